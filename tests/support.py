@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.schemas import Schema
+from gaugeline.settings import Settings
 from gaugeline.tables import Table
 
 START = datetime(2025, 3, 9, 9, 0, tzinfo=UTC)
@@ -82,11 +84,29 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], columns: Schema) -> Data
     return spark.createDataFrame(arrow(rows, columns))
 
 
-def land(folder: str | Path, table: Table, rows: Iterable[Mapping], **options) -> None:
-    """Add one file to a table."""
+def land(folder: str | Path, table: Table, rows: Iterable[Mapping]) -> None:
+    """Add one file to a table. It appears whole, since a stream may be watching."""
     path = Path(table.path(str(folder)))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(rows, table.columns), path / f"{uuid4().hex}.parquet", **options)
+    pq.write_table(arrow(rows, table.columns), path / ".landing")
+    (path / ".landing").rename(path / f"{uuid4().hex}.parquet")
+
+
+def forget_last_commit(settings: Settings) -> None:
+    """Leave each checkpoint as if the stream had died after writing its last batch."""
+    logs = list(Path(settings.output_dir).glob("_checkpoints/*/queries/*/commits"))
+    assert logs
+    for log in logs:
+        last = max(int(entry.name) for entry in log.iterdir() if entry.name.isdigit())
+        (log / str(last)).unlink()
+        (log / f".{last}.crc").unlink(missing_ok=True)
+
+
+def wait_until(condition: Callable[[], bool], seconds: float = 60) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.1)
 
 
 def fetch(result: DataFrame, *columns: str) -> list[tuple]:
