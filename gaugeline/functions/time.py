@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,6 +57,17 @@ def utc_hour(time: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(time), F.lit(86_400)) / 3_600).cast("int")
 
 
+def utc_clock(time: Column | str) -> Column:
+    """The UTC time of day as ``HHmm``."""
+    minute = (F.pmod(F.unix_seconds(time), F.lit(3_600)) / 60).cast("int")
+    return F.lpad((100 * utc_hour(time) + minute).cast("string"), 4, "0")
+
+
+def before_today(time: Column | str) -> Column:
+    """Whether the UTC day of ``time`` is over. Today is fixed now, for every use of the column."""
+    return utc_date(time) < datetime.now(UTC).date()
+
+
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text (extended format) as UTC unless it has an offset; null if invalid.
 

@@ -52,8 +52,9 @@ def cluster(levels: DataFrame, clusters: int = 6, restarts: int = 8) -> DataFram
     with cached(points.repartition(tasks, "device_id").sortWithinPartitions("device_id")) as ordered:
 
         def fit(seed: int) -> KMeansModel:
-            means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id")
-            return means.fit(ordered)
+            # The block solver fails if there are fewer distinct points than clusters.
+            means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+            return means.setPredictionCol("cluster_id").fit(ordered)
 
         with ThreadPoolExecutor(restarts) as pool:
             best = min(pool.map(fit, range(restarts)), key=_cost)

@@ -6,7 +6,9 @@ per day, are ever sorted per device.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import severity
@@ -30,14 +32,18 @@ def episode_fragments(breaches: DataFrame, gap: str) -> DataFrame:
     return slots.drop("slot")
 
 
-def merge_episodes(episodes: DataFrame, gap: str) -> DataFrame:
-    """Join episodes or fragments of a device that overlap or lie at most ``gap`` apart."""
+def merge_episodes(episodes: DataFrame, gap: str, also: Iterable[Column] = ()) -> DataFrame:
+    """Join episodes or fragments of a device that overlap or lie at most ``gap`` apart.
+
+    ``also`` are further aggregates over the parts of each episode.
+    """
     sessions = number_sessions(episodes, "device_id", micros(gap))
     merged = sessions.groupBy("device_id", "session").agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         *(F.sum(name).alias(name) for name in ("anomaly_count", "critical_count")),
         *(F.max(name).alias(name) for name in ("peak_temperature", "peak_vibration")),
+        *also,
     )
     return merged.drop("session")
 

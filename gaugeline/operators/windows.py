@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,32 +12,53 @@ from gaugeline.functions.measures import weighted_mean
 from gaugeline.functions.time import elapsed, floor_time, micros, shift
 from gaugeline.operators.decode import identified
 from gaugeline.operators.registry import with_registered
-from gaugeline.schemas import STATISTICS, WINDOW_KEY, WINDOW_METRICS, WINDOW_VERSION
+from gaugeline.schemas import MEASURES, STATISTICS, WINDOW_KEY, WINDOW_METRICS, WINDOW_VERSION
 from gaugeline.settings import HALF_MINUTE, MINUTE, MetricWindow
 
 _AGGREGATES = {"avg": F.avg, "max": F.max, "min": F.min}
 
 
-def window_metrics(readings: DataFrame, window: MetricWindow) -> DataFrame:
-    """One row of statistics per device and event-time window, from a batch or a stream."""
-    span = F.window("event_time", window.duration, window.slide)
+def window_metrics(readings: DataFrame, *windows: MetricWindow) -> DataFrame:
+    """One row of statistics per device and event-time window, from a batch or a stream.
+
+    Several tumbling ``windows`` share one pass over the readings, and so one decode.
+    """
+    if len(passes(windows)) != 1:
+        raise ValueError("give any number of tumbling windows, or a single sliding one")
+    rows = identified(readings)
+    for window in windows:
+        span = F.window("event_time", window.duration, window.slide)
+        rows = rows.withColumn(window.duration, span)
+    durations = [window.duration for window in windows]
+    placed = rows.unpivot(["device_id", *MEASURES], durations, "window_duration", "window")
+    # A stream knows its event-time column by the column's metadata, which unpivot drops.
+    placed = placed.withMetadata("window", rows.schema[durations[0]].metadata)
+
     statistics = []
     for name in STATISTICS:
         kind, measure = name.split("_")
         statistics.append(_AGGREGATES[kind](measure).alias(name))
-    grouped = identified(readings).groupBy("device_id", span)
+    grouped = placed.groupBy("device_id", "window", "window_duration")
     return grouped.agg(*statistics, F.count("*").alias("reading_count")).select(
         "device_id",
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        F.lit(window.duration).alias("window_duration"),
+        "window_duration",
         *STATISTICS,
         "reading_count",
     )
 
 
-def all_window_metrics(readings: DataFrame, windows: Iterable[MetricWindow]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (window_metrics(readings, window) for window in windows))
+def passes(windows: Sequence[MetricWindow]) -> list[list[MetricWindow]]:
+    """The windows in groups for :func:`window_metrics`: tumbling together, sliding alone."""
+    tumbling = [window for window in windows if not window.slide]
+    sliding = [[window] for window in windows if window.slide]
+    return [tumbling, *sliding] if tumbling else sliding
+
+
+def all_window_metrics(readings: DataFrame, windows: Sequence[MetricWindow]) -> DataFrame:
+    parts = (window_metrics(readings, *group) for group in passes(windows))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def as_stored(versions: DataFrame, batch_id: Column | int | None) -> DataFrame:
@@ -60,7 +81,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def fullest_versions(versions: DataFrame) -> DataFrame:
-    """Like :func:`latest_versions`, but the most readings win: for versions made outside a stream."""
+    """Like :func:`latest_versions`, but the most readings win: for versions from a batch job."""
     return _winners(versions, "reading_count", "batch_id")
 
 

@@ -8,7 +8,7 @@ from gaugeline.operators import fleet, registry
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sinks.parquet import replace, upsert
-from gaugeline.sources.parquet import read_output, read_table
+from gaugeline.sources.parquet import read_output, read_table, read_to_parse
 from gaugeline.storage import output_folder
 from gaugeline.tables import (
     ANOMALY_EVENTS,
@@ -49,7 +49,7 @@ def device_daily_health(
 ) -> DataFrame:
     """Write each device's daily report from raw messages: volume, retries, anomalies, delays."""
     out = output_folder(spark, settings)
-    messages = read_table(spark, data_dir, BROKER_MESSAGES)
+    messages = read_to_parse(spark, data_dir, BROKER_MESSAGES)
     devices = read_table(spark, data_dir, DEVICE_REGISTRY)
     report = fleet.daily_health(messages, devices, settings.limits, settings.lateness)
     replace(report, out, DAILY_HEALTH)

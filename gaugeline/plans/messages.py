@@ -9,14 +9,14 @@ from gaugeline.operators.decode import decode, field_profile, identified, uniden
 from gaugeline.schemas import POSITION, RECORD
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sinks.parquet import append
-from gaugeline.sources.parquet import read_output, read_table
+from gaugeline.sources.parquet import read_output, read_table, read_to_parse
 from gaugeline.storage import load_name, output_folder
 from gaugeline.tables import BROKER_MESSAGES, MESSAGE_QUARANTINE, MQTT_MESSAGES, SENSOR_READINGS
 
 
 def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker message as a typed reading with an event time, whatever its payload holds."""
-    return decode(read_table(spark, data_dir, BROKER_MESSAGES)).select(*POSITION, *RECORD)
+    return decode(read_to_parse(spark, data_dir, BROKER_MESSAGES)).select(*POSITION, *RECORD)
 
 
 def message_quarantine(
@@ -28,7 +28,7 @@ def message_quarantine(
     device id, which is cheaper than holding all decoded messages for it.
     """
     out, load = output_folder(spark, settings), load_name(spark, data_dir)
-    messages = read_table(spark, data_dir, BROKER_MESSAGES)
+    messages = read_to_parse(spark, data_dir, BROKER_MESSAGES)
     append(identified(decode(messages)), out, SENSOR_READINGS, load)
     append(unidentified(decode(messages, ["device_id"])), out, MESSAGE_QUARANTINE, load)
     return read_output(spark, out, MESSAGE_QUARANTINE).drop("message_key")
@@ -36,7 +36,7 @@ def message_quarantine(
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How payloads drift from the declared schema: fields, JSON types, counts, first and last."""
-    return field_profile(read_table(spark, data_dir, BROKER_MESSAGES))
+    return field_profile(read_to_parse(spark, data_dir, BROKER_MESSAGES))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's load per minute, with running totals to compare with the publishers' counts."""
-    return transport.throughput(read_table(spark, data_dir, BROKER_MESSAGES))
+    return transport.throughput(read_to_parse(spark, data_dir, BROKER_MESSAGES))
 
 
 def approx_noisy_devices(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:
@@ -56,8 +56,8 @@ def approx_noisy_devices(spark: SparkSession, data_dir: str, one_in: int = 1_000
 
 def transport_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: the readings that came over both Kafka and MQTT, or over only one of them."""
-    kafka = read_table(spark, data_dir, BROKER_MESSAGES)
-    return transport.reconcile(kafka, read_table(spark, data_dir, MQTT_MESSAGES))
+    kafka = read_to_parse(spark, data_dir, BROKER_MESSAGES)
+    return transport.reconcile(kafka, read_to_parse(spark, data_dir, MQTT_MESSAGES))
 
 
 def late_reading_audit(

@@ -23,7 +23,7 @@ from gaugeline.operators.windows import of_duration
 from gaugeline.schemas import ANOMALY, MEASURES, WINDOW_METRICS
 from gaugeline.settings import DEFAULTS, HALF_MINUTE, MINUTE, MetricWindow, Settings
 from gaugeline.sinks.parquet import upsert
-from gaugeline.sources.archive import archive_root, read_records
+from gaugeline.sources.archive import archive_root, read_records, read_text
 from gaugeline.sources.parquet import read_table
 from gaugeline.storage import exists, same_folder
 from gaugeline.streaming import devices, incidents, ingest, inputs, transports, windows
@@ -40,15 +40,14 @@ def stream_processor_run(
     with Streams(spark, "processor", settings) as streams:
         messages = inputs.messages(streams, data_dir)
         ingest.start_ingest(streams, messages)
-        readings = _measured(messages, settings)
-        for window in settings.windows:
-            windows.start_metrics(streams, readings, window)
+        windows.start_metrics(streams, _measured(messages, settings), settings.windows)
 
     rows, readings = F.count("*"), F.sum("reading_count")
     listed = F.sum("record_count")
     metrics = streams.read(tables.AGGREGATED_METRICS)
+    archived = read_text(spark, archive_root(streams.output_dir, settings))
     tallies = [
-        _tally("archive", read_records(spark, archive_root(streams.output_dir, settings)), rows, rows),
+        _tally("archive", archived, rows, rows),
         _tally("manifest", streams.read(tables.MANIFEST), listed, listed),
         _tally("quarantine", streams.read(tables.MESSAGE_QUARANTINE), rows, rows),
         _tally("anomalies", streams.read(tables.ANOMALY_EVENTS), rows, rows),
@@ -152,8 +151,7 @@ def stream_processed_windows(
     """Write each window once, when it has closed, to the processed store; open ones wait."""
     with Streams(spark, "processed_windows", settings) as streams:
         readings = _measured(inputs.messages(streams, data_dir), settings)
-        for window in settings.windows:
-            windows.start_closed_windows(streams, readings, window)
+        windows.start_closed_windows(streams, readings, settings.windows)
     return streams.read(tables.PROCESSED_WINDOWS)
 
 
@@ -168,7 +166,7 @@ def stream_sliding_window_metrics(
     with Streams(spark, "sliding_metrics", settings) as streams:
         readings = windows.watermarked(inputs.readings(streams, data_dir), settings.lateness)
         window = MetricWindow(duration, slide)
-        windows.start_metrics(streams, readings, window, tables.SLIDING_METRICS)
+        windows.start_metrics(streams, readings, [window], tables.SLIDING_METRICS)
     return streams.read(tables.SLIDING_METRICS).select(*WINDOW_METRICS)
 
 
@@ -179,7 +177,7 @@ def stream_deduplicated_window_metrics(
     window, table = settings.window(MINUTE.duration), tables.DEDUPLICATED_METRICS
     with Streams(spark, "deduplicated_metrics", settings) as streams:
         readings = windows.watermarked(inputs.readings(streams, data_dir), settings.lateness)
-        windows.start_metrics(streams, windows.without_retries(readings), window, table)
+        windows.start_metrics(streams, windows.without_retries(readings), [window], table)
     return streams.read(table).select(*WINDOW_METRICS)
 
 
@@ -217,7 +215,7 @@ def stream_anomaly_episodes(
     """Merge each device's bursts of anomalies into episodes, so that one fault is one incident."""
     with Streams(spark, "episodes", settings) as streams:
         incidents.start_episodes(streams, inputs.readings(streams, data_dir), gap)
-    return streams.read(tables.ANOMALY_EPISODES)
+    return incidents.current_episodes(streams.read(tables.ANOMALY_EPISODES))
 
 
 def stream_alert_cooldown(
@@ -258,7 +256,7 @@ def stream_mqtt_ingest(
     """Store each reading that was landed from MQTT once, though it is published on two topics."""
     with Streams(spark, "mqtt_ingest", settings) as streams:
         transports.start_mqtt_ingest(streams, inputs.mqtt_messages(streams, data_dir))
-    return streams.read(tables.MQTT_READINGS).drop("digest", "filed_at")
+    return streams.read(tables.MQTT_READINGS).drop("digest", "filed_by", "filed_at")
 
 
 def stream_transport_match(
@@ -285,7 +283,8 @@ def _run_metrics(
     spark: SparkSession, data_dir: str, settings: Settings, window: MetricWindow
 ) -> DataFrame:
     with Streams(spark, f"metrics_{window.name}", settings) as streams:
-        windows.start_metrics(streams, _measured(inputs.messages(streams, data_dir), settings), window)
+        readings = _measured(inputs.messages(streams, data_dir), settings)
+        windows.start_metrics(streams, readings, [window])
     metrics = streams.read(tables.AGGREGATED_METRICS)
     return of_duration(metrics, window.duration).select(*WINDOW_METRICS)
 

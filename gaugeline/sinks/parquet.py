@@ -7,28 +7,45 @@ a partition; writers to different partitions of a table can run side by side.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.time import before_today, floor_time, utc_clock
 from gaugeline.session import configured
-from gaugeline.sources.parquet import no_rows, read_existing, read_output
-from gaugeline.storage import Scratch, cached, children, exists
+from gaugeline.sources.parquet import read_existing
+from gaugeline.storage import Scratch, cached, children, exists, holds_plain_files
 from gaugeline.tables import Table
 
 _WRITE_CONF = {
     # Stateful streams turn adaptive execution off, but it is what splits a hot partition.
     "spark.sql.adaptive.enabled": "true",
-    # Opening files costs more than a few rows do, so many small folders get many tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Spark's default timestamp encoding has no statistics for time filters to skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Lets several tasks share a folder. Spark joins shares that are small and splits large ones.
+_SHARE = "pmod(hash(*), 16) AS _share"
 
+_SLICE = "5 minutes"
+_WHOLE_DAY = "day"
 
-def replace(rows: DataFrame, folder: str, table: Table) -> None:
+
+class Placement(NamedTuple):
+    """The partition columns by which some rows are filed, and the folders that they fall into."""
+
+    layout: dict[str, Column]
+    folders: list[str]
+
+    def under(self, root: str) -> list[str]:
+        return [f"{root}/{folder}" for folder in self.folders]
+
+
+def replace(
+    rows: DataFrame, folder: str, table: Table, layout: dict[str, Column] | None = None
+) -> None:
     """Replace the partitions that ``rows`` fall into. No rows, no files."""
-    layout = table.layout()
+    layout = layout or table.layout()
     if not layout:
         raise ValueError(f"{table.name} has no partitions to replace")
     _write(rows, table.path(folder), table, layout)
@@ -41,7 +58,7 @@ def append(rows: DataFrame, folder: str, table: Table, load: str) -> None:
 
 def upsert(
     changes: DataFrame, folder: str, table: Table, merge: Callable[[DataFrame], DataFrame]
-) -> Callable[[], DataFrame]:
+) -> Placement:
     """Merge ``changes``, one row per key, into the partitions that they fall into.
 
     ``merge`` reduces any mix of stored and new rows to one row per key, and meeting a row again
@@ -50,56 +67,83 @@ def upsert(
     Swapping a partition's files is not atomic, so the stored rows are first copied to
     ``_undo/``. The copy is removed on success. After a crash it stays, and the next merge reads
     it along with the table, which restores whatever the swap had lost.
-
-    Returns a function that reads the merged partitions, for tables derived from this one.
     """
     spark = changes.sparkSession
     path = table.path(folder)
     changes = changes.select(*table.columns)
     if not exists(spark, path):
-        replace(changes, folder, table)
-        return lambda: read_output(spark, folder, table)
+        layout = _sliced(table, before_today(table.slice_by)) if table.slice_by else table.layout()
+        replace(changes, folder, table, layout)
+        return Placement(layout, [""])
 
     undo = f"{path}/_undo"
+    roots = [path, *(f"{undo}/{name}" for name in children(spark, undo))]
     with cached(changes):
-        touched = partitions_of(changes, table)
-        roots = [path, *(f"{undo}/{name}" for name in children(spark, undo))]
-        candidates = (f"{root}/{partition}" for root in roots for partition in touched)
-        occupied = [candidate for candidate in candidates if exists(spark, candidate)]
+        placed = _place(changes, table, roots)
+        occupied = [found for root in roots for found in placed.under(root) if exists(spark, found)]
         if occupied:
             with Scratch(spark, undo) as copy:
                 stored = read_existing(spark, table.columns, occupied)
-                _write(stored, copy.path, table, table.layout(), arrange=False)
+                _write(stored, copy.path, table, placed.layout, arrange=False)
                 stored = read_existing(spark, table.columns, [copy.path])
-                replace(merge(stored.unionByName(changes)), folder, table)
-        elif touched:
-            replace(changes, folder, table)
-    return lambda: read_existing(spark, table.columns, (f"{path}/{name}" for name in touched))
+                replace(merge(stored.unionByName(changes)), folder, table, placed.layout)
+        elif placed.folders:
+            replace(changes, folder, table, placed.layout)
+    return placed
+
+
+def _place(rows: DataFrame, table: Table, roots: list[str]) -> Placement:
+    """Find the folders of ``rows``. Only their names are collected.
+
+    A merge rewrites whole folders. A day that is still running when it is first written is
+    therefore cut into slices, and each batch of a live stream rewrites only the last few minutes.
+    A day that is already over is one folder, so that history does not become many small files.
+    """
+    layout = table.layout()
+    folder = _folder_name(layout)
+    if not table.slice_by:
+        return Placement(layout, [row[0] for row in rows.select(folder).distinct().collect()])
+
+    days = rows.groupBy(folder.alias("day"), before_today(table.slice_by).alias("over"))
+    whole_days, folders = [], []
+    for day, over, slices in days.agg(F.collect_set(_slice_name(table))).collect():
+        if _is_whole(rows.sparkSession, roots, day, default=over):
+            whole_days.append(day)
+            slices = [_WHOLE_DAY]
+        folders += [f"{day}/slice={name}" for name in slices]
+    return Placement(_sliced(table, folder.isin(whole_days)), folders)
+
+
+def _is_whole(spark: SparkSession, roots: list[str], day: str, default: bool) -> bool:
+    """A stored day keeps its form, so that a key always has one place."""
+    stored = [f"{root}/{day}" for root in roots if exists(spark, f"{root}/{day}")]
+    if not stored:
+        return default
+    return any(exists(spark, f"{path}/slice={_WHOLE_DAY}") for path in stored)
+
+
+def _sliced(table: Table, whole_day: Column) -> dict[str, Column]:
+    return {**table.layout(), "slice": F.when(whole_day, _WHOLE_DAY).otherwise(_slice_name(table))}
 
 
-def rewrite(rows: DataFrame, folder: str, table: Table, partitions: list[str]) -> None:
-    """Like :func:`replace`, and those of ``partitions`` that get no row are left without any."""
-    with cached(rows):
-        replace(rows, folder, table)
-        vacated = set(partitions) - set(partitions_of(rows, table)) if partitions else set()
-    for partition in sorted(vacated):
-        nothing = no_rows(rows.sparkSession, table.columns)
-        nothing.write.mode("overwrite").parquet(f"{table.path(folder)}/{partition}")
+def _slice_name(table: Table) -> Column:
+    return utc_clock(floor_time(table.slice_by, _SLICE))
 
 
-def partitions_of(rows: DataFrame, table: Table) -> list[str]:
-    """The folders, relative to the table, that ``rows`` fall into. Only names are collected."""
-    levels = [F.concat(F.lit(f"{name}="), value) for name, value in table.layout().items()]
-    return [row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()]
+def _folder_name(layout: dict[str, Column]) -> Column:
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in layout.items()))
 
 
 def _write(
     rows: DataFrame, path: str, table: Table, layout: dict[str, Column], arrange: bool = True
 ) -> None:
-    with configured(rows.sparkSession, _WRITE_CONF):
-        rows = rows.withColumns(layout).select(*{**table.columns, **layout})
+    spark = rows.sparkSession
+    if holds_plain_files(spark, path):
+        raise ValueError(f"{path} is not partitioned as jobs write it; choose another output_dir")
+    with configured(spark, _WRITE_CONF):
+        rows = rows.withColumns(layout).selectExpr(*{**table.columns, **layout})
         if arrange and table.gather:
-            rows = rows.hint("rebalance", *layout)
+            rows = rows.selectExpr("*", _SHARE).hint("rebalance", *layout, "_share").drop("_share")
         if arrange and table.sort_by:
             rows = rows.sortWithinPartitions(*layout, *table.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

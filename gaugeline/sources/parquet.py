@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.schemas import Schema, ddl
-from gaugeline.storage import exists, literal_glob
+from gaugeline.storage import exists, literal_glob, parquet_shape
 from gaugeline.tables import Table
 
+_ROWS_PER_CHUNK = 4_096
+
 
 def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
@@ -21,6 +24,12 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return _read(spark, table.columns, [table.path(folder)])
 
 
+def read_to_parse(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """An input table that holds JSON, :func:`spread` over the cores that will parse it."""
+    rows = read_table(spark, folder, table)
+    return spread(rows, rows.inputFiles())
+
+
 def read_output(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table that a job writes, which is empty until the job has had something to write."""
     return read_existing(spark, table.columns, [table.path(folder)])
@@ -46,6 +55,25 @@ def stream_table(
     return reader.parquet(f"{literal_glob(path[:-1])}[{path[-1]}]")
 
 
+def spread(rows: DataFrame, files: list[str]) -> DataFrame:
+    """Deal the rows scanned from ``files`` out to all cores, if most would otherwise stay idle.
+
+    One task reads a whole row group, and parsing a row costs several times as much as moving it.
+    Inputs with a row group for every second core, which all large ones have, are not shuffled.
+    Rows move in chunks, so those of one hour still end up in few files.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) >= cores:
+        return rows
+    shapes = [parquet_shape(spark, file) for file in files]
+    tasks = min(cores, sum(shape.rows for shape in shapes) // _ROWS_PER_CHUNK)
+    if 2 * sum(shape.row_groups for shape in shapes) >= tasks:
+        return rows
+    chunk = f"_metadata.row_index DIV {_ROWS_PER_CHUNK} + hash(_metadata.file_path)"
+    return rows.repartitionById(tasks, F.expr(f"int(pmod({chunk}, {tasks}))"))
+
+
 def _read(spark: SparkSession, columns: Schema, paths: list[str]) -> DataFrame:
     rows = spark.read.schema(ddl(columns)).parquet(*map(literal_glob, paths))
     return rows.selectExpr(*(f"`{name}`" for name in columns))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from hashlib import sha256
-from typing import Self
+from typing import NamedTuple, Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +55,11 @@ def same_folder(spark: SparkSession, one: str, other: str) -> bool:
     return _qualified(spark, one) == _qualified(spark, other)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a local or mounted disk rather than in HDFS or an object store."""
+    return _qualified(spark, path).startswith("file:")
+
+
 def load_name(spark: SparkSession, source: str) -> str:
     """The name under which a batch job appends what it took from the folder ``source``.
 
@@ -70,6 +76,31 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def holds_plain_files(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` is unpartitioned, judged by its first visible entry."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        entries = filesystem.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                return entry.isFile()
+    return False
+
+
+class ParquetShape(NamedTuple):
+    rows: int
+    row_groups: int
+
+
+def parquet_shape(spark: SparkSession, uri: str) -> ParquetShape:
+    """What the footer of a Parquet file says about its size."""
+    filesystem, location = _locate(spark, unquote(uri))
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    with closing(reader.open(filesystem.getConf(), location)) as file:
+        return ParquetShape(file.getRecordCount(), file.getRowGroups().size())
+
+
 def literal_glob(path: str) -> str:
     """``path`` for Spark's readers, which would take brackets and stars in it as a pattern."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

@@ -11,11 +11,11 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.time import micros
+from gaugeline.functions.time import before_today, micros
 from gaugeline.operators import incidents
 from gaugeline.operators.anomalies import breaching
 from gaugeline.schemas import EPISODE
-from gaugeline.sinks.parquet import append, rewrite
+from gaugeline.sinks.parquet import append, replace
 from gaugeline.sources.parquet import no_rows, read_existing
 from gaugeline.storage import Scratch, cached, children
 from gaugeline.streaming.runner import Batch, Streams
@@ -31,23 +31,57 @@ def start_episodes(streams: Streams, readings: DataFrame, gap: str) -> None:
     Counts add up, so a retry must not see its own first attempt. Each batch therefore takes a
     snapshot of the stored episodes near it, and every attempt merges into that.
     """
-    path = ANOMALY_EPISODES.path(streams.output_dir)
-    snapshots = Snapshots(f"{streams.checkpoint_dir}/episodes_before", EPISODE)
+    table, path = ANOMALY_EPISODES, ANOMALY_EPISODES.path(streams.output_dir)
+    snapshots = Snapshots(f"{streams.checkpoint_dir}/episodes_before", table.columns)
+    filing = (
+        F.min("first_hour").alias("first_hour"),
+        F.max("last_hour").alias("last_hour"),
+        F.lit(False).alias("superseded"),
+    )
 
     def write(breaches: DataFrame, batch: Batch) -> None:
         spark = breaches.sparkSession
-        with cached(incidents.episode_fragments(breaches, gap)) as fragments:
+        with cached(_filed(incidents.episode_fragments(breaches, gap))) as fragments:
             near = _partitions_near(fragments, children(spark, path), gap)
             before = snapshots.load(spark, batch.id)
             if before is None:
-                stored = read_existing(spark, EPISODE, (f"{path}/{name}" for name in near))
-                before = snapshots.save(stored, batch.id)
-            merged = incidents.merge_episodes(before.unionByName(fragments), gap)
-            rewrite(merged, streams.output_dir, ANOMALY_EPISODES, near)
+                stored = read_existing(spark, table.columns, (f"{path}/{name}" for name in near))
+                before = snapshots.save(stored.where(~F.col("superseded")), batch.id)
+            parts = before.drop("superseded").unionByName(fragments)
+            merged = incidents.merge_episodes(parts, gap, also=filing)
+            if near:
+                merged = merged.unionByName(_left_behind(before, merged))
+            replace(merged, streams.output_dir, table)
 
     streams.start("episodes", _breaches(streams, readings), write, streams.settings.anomaly_trigger)
 
 
+def current_episodes(stored: DataFrame) -> DataFrame:
+    return stored.where(~F.col("superseded")).select(*EPISODE)
+
+
+def _filed(fragments: DataFrame) -> DataFrame:
+    """File each fragment under the hours that it covers, or under whole days once they are over."""
+    first, last = (F.floor(F.unix_seconds(time) / 3_600) for time in ("first_at", "last_at"))
+    hours = F.when(before_today("last_at"), 24).otherwise(1)
+    return fragments.withColumns(
+        {
+            "first_hour": first - F.pmod(first, hours),
+            "last_hour": last - F.pmod(last, hours) + hours - 1,
+        }
+    )
+
+
+def _left_behind(before: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows of folders whose episodes have all grown into others, marked as superseded.
+
+    Spark replaces only folders that get a row, so without these the old episodes would stay.
+    """
+    folder = ["first_hour", "last_hour"]
+    vacated = before.join(merged.select(*folder).distinct(), folder, "left_anti")
+    return vacated.withColumn("superseded", F.lit(True))
+
+
 def _partitions_near(fragments: DataFrame, names: list[str], gap: str) -> list[str]:
     """The episode partitions (``hours=<first>_<last>``) that lie within ``gap`` of a fragment."""
     spans = {name: name.removeprefix("hours=") for name in names if name.startswith("hours=")}

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from gaugeline.operators.decode import decode
 from gaugeline.schemas import MESSAGE, READING
 from gaugeline.sources.kafka import subscribe
-from gaugeline.sources.parquet import read_table, stream_table
+from gaugeline.sources.parquet import read_table, spread, stream_table
+from gaugeline.storage import exists
 from gaugeline.streaming.runner import Streams
 from gaugeline.streaming.snapshots import Snapshots
-from gaugeline.storage import exists
 from gaugeline.tables import BROKER_MESSAGES, MQTT_MESSAGES, SENSOR_READINGS, Table
 
 _START_OFFSET = {"kafka_partition": "bigint", "start_offset": "bigint"}
@@ -30,7 +30,7 @@ def messages(streams: Streams, data_dir: str) -> DataFrame:
     if settings.topic:
         return subscribe(spark, settings.topic, settings.start_at)
 
-    landed = _landed(streams, data_dir, BROKER_MESSAGES)
+    landed = _landed_to_parse(streams, data_dir, BROKER_MESSAGES)
     pinned = Snapshots(f"{streams.checkpoint_dir}/start_offsets", _START_OFFSET)
     starts = pinned.load(spark, 0)
     first_start = starts is None and not exists(spark, streams.progress_dir)
@@ -61,8 +61,16 @@ def readings(streams: Streams, data_dir: str) -> DataFrame:
 
 def mqtt_messages(streams: Streams, data_dir: str) -> DataFrame:
     """The messages that an MQTT bridge lands as files."""
-    return _landed(streams, data_dir, MQTT_MESSAGES)
+    return _landed_to_parse(streams, data_dir, MQTT_MESSAGES)
 
 
 def _landed(streams: Streams, data_dir: str, table: Table) -> DataFrame:
     return stream_table(streams.spark, data_dir, table, streams.settings.max_files_per_batch)
+
+
+def _landed_to_parse(streams: Streams, data_dir: str, table: Table) -> DataFrame:
+    """A backlog is spread over the cores if need be. What a live stream will get is not known."""
+    landed = _landed(streams, data_dir, table)
+    if streams.settings.live:
+        return landed
+    return spread(landed, read_table(streams.spark, data_dir, table).inputFiles())

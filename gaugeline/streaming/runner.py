@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -14,17 +15,30 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeline.session import configured
 from gaugeline.settings import Settings
 from gaugeline.sources.parquet import read_output
-from gaugeline.storage import output_folder
+from gaugeline.storage import is_mounted, output_folder
 from gaugeline.tables import Table
 
+_log = logging.getLogger(__name__)
+
+# The settings below are defaults: a session that sets one of them keeps its own value.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # State grows with the fleet, so it is kept off the heap and only its changes are uploaded.
-# A session that sets one of these keeps its own value.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+_ROCKSDB_STATE = {
+    _PROVIDER: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store for each partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+# On a mounted disk a plain rename is atomic and Hadoop keeps checksums itself. Spark's defaults
+# would start some twenty processes there for every checkpoint file.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -50,6 +64,9 @@ class Batch:
         )
 
 
+Write = Callable[[DataFrame, Batch], None]
+
+
 class Streams:
     """The queries of one job, which run side by side and end together.
 
@@ -64,7 +81,8 @@ class Streams:
         self.output_dir = output_folder(spark, settings)
         checkpoints = settings.checkpoint_dir or f"{self.output_dir}/_checkpoints"
         self.checkpoint_dir = f"{checkpoints.rstrip('/')}/{job}"
-        self.queries: list[StreamingQuery] = []
+        self.queries: dict[str, StreamingQuery] = {}
+        self._logged: dict[str, int] = {}
 
     @property
     def progress_dir(self) -> str:
@@ -72,12 +90,7 @@ class Streams:
         return f"{self.checkpoint_dir}/queries"
 
     def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        write: Callable[[DataFrame, Batch], object],
-        trigger: str,
-        mode: str = "append",
+        self, name: str, rows: DataFrame, write: Write, trigger: str, mode: str = "append"
     ) -> StreamingQuery:
         """Hand each micro-batch of ``rows`` to ``write``; when live, one every ``trigger``."""
         stream_id: Future[str] = Future()
@@ -88,11 +101,10 @@ class Streams:
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
         writer = writer.option("checkpointLocation", f"{self.progress_dir}/{name}")
         pace = {"processingTime": trigger} if self.settings.live else {"availableNow": True}
-        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        with configured(self.spark, state):
+        with configured(self.spark, self._query_conf()):
             query = writer.trigger(**pace).start()
         stream_id.set_result(str(query.id))
-        self.queries.append(query)
+        self.queries[name] = query
         return query
 
     def read(self, table: Table) -> DataFrame:
@@ -106,12 +118,37 @@ class Streams:
             if error_type is None:
                 self._wait()
         finally:
-            for query in self.queries:
+            for query in self.queries.values():
                 query.stop()
 
+    def _query_conf(self) -> dict[str, str]:
+        conf = self.spark.conf
+        defaults = {}
+        if conf.get(_PROVIDER, _ROCKSDB) == _ROCKSDB:
+            defaults |= _ROCKSDB_STATE
+        if is_mounted(self.spark, self.checkpoint_dir):
+            defaults |= _MOUNTED_CHECKPOINTS
+        return {key: value for key, value in defaults.items() if conf.get(key, None) is None}
+
     def _wait(self) -> None:
-        running = self.queries
+        running = list(self.queries.values())
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+            if _log.isEnabledFor(logging.INFO):
+                self._log_new_batches()
             if self.settings.live and len(running) < len(self.queries):
                 return
+
+    def _log_new_batches(self) -> None:
+        for name, query in self.queries.items():
+            for done in query.recentProgress:
+                if "addBatch" in done.durationMs and done.batchId > self._logged.get(name, -1):
+                    self._logged[name] = done.batchId
+                    _log.info(
+                        "%s batch %d: %d rows in %d ms, %d updates dropped as late",
+                        name,
+                        done.batchId,
+                        done.numInputRows,
+                        done.batchDuration,
+                        sum(state.numRowsDroppedByWatermark for state in done.stateOperators),
+                    )

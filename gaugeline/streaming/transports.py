@@ -19,8 +19,8 @@ def start_mqtt_ingest(streams: Streams, messages: DataFrame) -> None:
     """Store each distinct payload once, with its earliest arrival, however far apart copies come.
 
     That rules out a watermark, so the table itself recognises copies, by the payload's SHA-256.
-    Copies carry the same device time and meet in the same hourly partition. A payload without a
-    valid time is filed under the arrival with which it was first stored, and looked up there.
+    Copies carry the same device time and meet in the same folder. A payload without a valid
+    time is filed under the arrival with which it was first stored, and looked up there.
     """
     undated_path = f"{MQTT_READINGS.path(streams.output_dir)}/clock=arrival"
 
@@ -34,7 +34,8 @@ def start_mqtt_ingest(streams: Streams, messages: DataFrame) -> None:
     decoded = decode(messages, arrival="received_at").withColumns(
         {
             "digest": F.unhex(F.sha2("payload", 256)),
-            "filed_at": F.when(F.col("device_time").isNull(), F.col("received_at")),
+            "filed_by": F.when(F.col("device_time").isNull(), "arrival").otherwise("device"),
+            "filed_at": F.col("event_time"),
             "payload": F.when(F.col("device_id").isNull(), F.col("payload")),
         }
     )
@@ -44,7 +45,7 @@ def start_mqtt_ingest(streams: Streams, messages: DataFrame) -> None:
 
 def _earliest_copies(readings: DataFrame) -> DataFrame:
     times = (F.min(name).alias(name) for name in ("received_at", "event_time", "filed_at"))
-    return readings.groupBy("digest", *READING_FIELDS).agg(*times)
+    return readings.groupBy("digest", "filed_by", *READING_FIELDS).agg(*times)
 
 
 def _refiled(readings: DataFrame, undated: DataFrame) -> DataFrame:

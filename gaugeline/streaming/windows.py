@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import tables
 from gaugeline.functions.measures import breaches_any, breaches_both
+from gaugeline.functions.time import micros
 from gaugeline.operators.decode import identified
 from gaugeline.operators.registry import with_registered
-from gaugeline.operators.windows import as_stored, latest_versions, window_metrics
+from gaugeline.operators.windows import as_stored, latest_versions, passes, window_metrics
 from gaugeline.schemas import MEASURES
 from gaugeline.settings import MetricWindow
 from gaugeline.sinks import database
 from gaugeline.sinks.parquet import append, replace, upsert
-from gaugeline.sources.parquet import read_table
+from gaugeline.sources.parquet import read_existing, read_table
 from gaugeline.storage import cached
 from gaugeline.streaming.ingest import serve
-from gaugeline.streaming.runner import Batch, Streams
+from gaugeline.streaming.runner import Batch, Streams, Write
 
 
 def watermarked(readings: DataFrame, lateness: str) -> DataFrame:
@@ -34,13 +37,14 @@ def without_retries(readings: DataFrame) -> DataFrame:
     """
     own_id = F.when(F.col("reading_id").isNull(), F.uuid()).alias("own_id")
     measures = (F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))).alias(name) for name in MEASURES)
-    return readings.select("reading_id", own_id, "device_id", "event_time", *measures).dropDuplicates()
+    identities = readings.select("reading_id", own_id, "device_id", "event_time", *measures)
+    return identities.dropDuplicates()
 
 
 def start_metrics(
     streams: Streams,
     readings: DataFrame,
-    window: MetricWindow,
+    windows: Sequence[MetricWindow],
     table: tables.Table = tables.AGGREGATED_METRICS,
 ) -> None:
     """Upsert every changed window of a :func:`watermarked` stream; the later batch wins."""
@@ -54,18 +58,33 @@ def start_metrics(
             write(versions, batch)
             serve(streams, as_stored(versions, batch.id), database.AGGREGATED_METRICS, batch)
 
-    name = f"{table.name}_{window.name}"
-    handler = write_and_serve if served else write
-    streams.start(name, window_metrics(readings, window), handler, window.refresh, mode="update")
+    _start(streams, table.name, readings, windows, write_and_serve if served else write, "update")
 
 
-def start_closed_windows(streams: Streams, readings: DataFrame, window: MetricWindow) -> None:
+def start_closed_windows(
+    streams: Streams, readings: DataFrame, windows: Sequence[MetricWindow]
+) -> None:
     """Append each window of a :func:`watermarked` stream to the processed store as it closes."""
 
     def write(closed: DataFrame, batch: Batch) -> None:
         append(closed, streams.output_dir, tables.PROCESSED_WINDOWS, batch.load)
 
-    streams.start(f"closed_{window.name}", window_metrics(readings, window), write, window.refresh)
+    _start(streams, "closed", readings, windows, write, "append")
+
+
+def _start(
+    streams: Streams,
+    prefix: str,
+    readings: DataFrame,
+    windows: Sequence[MetricWindow],
+    write: Write,
+    mode: str,
+) -> None:
+    """Windows that can share a pass share a query, which runs as often as any of them asks."""
+    for group in passes(windows):
+        name = "_".join([prefix, *(window.name for window in group)])
+        trigger = min((window.refresh for window in group), key=micros)
+        streams.start(name, window_metrics(readings, *group), write, trigger, mode)
 
 
 def start_location_counts(
@@ -75,9 +94,10 @@ def start_location_counts(
 
     An exact device count would need each location's set of devices as one state value. The state
     is kept per device instead, and the location table is summed again from the device table for
-    the hours that a batch changed. The registry is read anew for each batch.
+    the folders that a batch changed. The registry is read anew for each batch.
     """
-    limits = streams.settings.limits
+    limits, out = streams.settings.limits, streams.output_dir
+    by_device = tables.DEVICE_ANOMALY_MINUTES
     anomalies = watermarked(readings.where(breaches_any(limits)), streams.settings.lateness)
     counts = anomalies.groupBy("device_id", F.window("event_time", window.duration)).agg(
         F.count("*").alias("anomaly_count"),
@@ -85,15 +105,19 @@ def start_location_counts(
     )
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        registry = read_table(changed.sparkSession, registry_dir, tables.DEVICE_REGISTRY)
+        spark = changed.sparkSession
+        registry = read_table(spark, registry_dir, tables.DEVICE_REGISTRY)
         located = with_registered(changed, registry, "location")
-        merged = upsert(located, streams.output_dir, tables.DEVICE_ANOMALY_MINUTES, _highest_counts)
-        totals = merged().groupBy("location", "window_start").agg(
+        placed = upsert(located, out, by_device, _highest_counts)
+        if not placed.folders:
+            return
+        merged = read_existing(spark, by_device.columns, placed.under(by_device.path(out)))
+        totals = merged.groupBy("location", "window_start").agg(
             F.sum("anomaly_count").alias("anomaly_count"),
             F.sum("critical_count").alias("critical_count"),
             F.count("*").alias("device_count"),
         )
-        replace(totals, streams.output_dir, tables.LOCATION_ANOMALY_MINUTES)
+        replace(totals, out, tables.LOCATION_ANOMALY_MINUTES, placed.layout)
 
     counts = counts.withColumn("window_start", F.col("window.start"))
     streams.start("location_counts", counts, write, window.refresh, mode="update")

@@ -7,13 +7,13 @@ definitions, so the output folder of one job is a data folder for the next.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugeline import schemas as S
-from gaugeline.functions.time import elapsed, utc_date, utc_hour
+from gaugeline.functions.time import elapsed, utc_date
 
 Layout = Callable[[], dict[str, Column]]
 
@@ -29,6 +29,8 @@ class Table:
         gather: Shuffle rows by folder before writing, for few and evenly sized files. Off for
             tables that take every reading in arrival order, where a shuffle would gain nothing.
         sort_by: Order inside each file, which lets Parquet statistics serve as an index.
+        slice_by: For tables that streams merge into: the time by which the folder of a running
+            day is cut into slices.
     """
 
     name: str
@@ -36,6 +38,7 @@ class Table:
     layout: Layout = dict
     gather: bool = True
     sort_by: tuple[str, ...] = ()
+    slice_by: str | None = None
 
     def path(self, folder: str) -> str:
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
@@ -45,36 +48,27 @@ def _daily(prefix: str, time: str) -> Layout:
     return lambda: {f"{prefix}_date": utc_date(time)}
 
 
-def _hourly(prefix: str, time: Column | str) -> dict[str, Column]:
-    return {f"{prefix}_date": utc_date(time), f"{prefix}_hour": utc_hour(time)}
-
-
-def _by_window_hour() -> dict[str, Column]:
-    return _hourly("window", "window_start")
-
-
-def _by_window_length_and_hour() -> dict[str, Column]:
-    """Each length has its own stream, and this keeps them out of each other's folders."""
+def _by_window_length_and_day() -> dict[str, Column]:
+    """Streams for different lengths may run at once, and this keeps their folders apart."""
     milliseconds = (elapsed("window_start", "window_end") / 1_000).cast("bigint")
-    return {"window_ms": milliseconds, **_by_window_hour()}
+    return {"window_ms": milliseconds, "window_date": utc_date("window_start")}
 
 
 def _by_device() -> dict[str, Column]:
     return {"device_bucket": F.pmod(F.xxhash64("device_id"), F.lit(DEVICE_BUCKETS))}
 
 
-def _by_clock_and_hour() -> dict[str, Column]:
-    clock = F.when(F.col("filed_at").isNull(), "device").otherwise("arrival")
-    return {"clock": clock, **_hourly("filed", F.coalesce("filed_at", "event_time"))}
+def _by_clock_and_day() -> dict[str, Column]:
+    return {"clock": F.col("filed_by"), "filed_date": utc_date("filed_at")}
 
 
-def _by_hours_spanned() -> dict[str, Column]:
-    """``<first>_<last>`` in hours since 1970, so the name tells which times a folder overlaps."""
-    first, last = (F.floor(F.unix_seconds(time) / 3_600) for time in ("first_at", "last_at"))
-    return {"hours": F.concat_ws("_", first, last)}
+def _by_hours_covered() -> dict[str, Column]:
+    """``<first>_<last>`` in hours since 1970, so the name tells which times a folder can hold."""
+    return {"hours": F.concat_ws("_", "first_hour", "last_hour")}
 
 
 _BY_ARRIVAL = _daily("arrival", "kafka_timestamp")
+_BY_WINDOW_DAY = _daily("window", "window_start")
 _REASON = {"reason": "string"}
 _ANOMALY_COUNTS = {"anomaly_count": "bigint", "critical_count": "bigint"}
 _STORED_ANOMALY = {"id": "bigint", **S.ANOMALY, **S.LINEAGE}
@@ -97,9 +91,11 @@ MQTT_READINGS = Table(
         "received_at": "timestamp",
         "event_time": "timestamp",
         "digest": "binary",
+        "filed_by": "string",
         "filed_at": "timestamp",
     },
-    _by_clock_and_hour,
+    _by_clock_and_day,
+    slice_by="filed_at",
 )
 LATE_READINGS = Table(
     "late_readings",
@@ -126,6 +122,7 @@ DELIVERIES = Table(
         ("kafka_partition", "first_offset", "last_offset", "message_count", "anomaly_count"),
         "bigint",
     ),
+    gather=False,
 )
 
 # Quarantines
@@ -145,7 +142,7 @@ MANIFEST_QUARANTINE = Table("manifest_quarantine", {**S.MANIFEST_ENTRY, **_REASO
 # Archive
 
 ARCHIVE_LINES = Table("archive_lines", S.ARCHIVE_LINE)
-MANIFEST = Table("raw_batch_manifest", S.MANIFEST_ENTRY)
+MANIFEST = Table("raw_batch_manifest", S.MANIFEST_ENTRY, gather=False)
 
 # Anomalies
 
@@ -158,13 +155,17 @@ CLEANED_ANOMALY_EVENTS = Table(
     ANOMALY_EVENTS.layout,
     sort_by=("device_id",),
 )
-CONSOLE_FEED = Table("console_feed", {**S.ANOMALY, "batch_id": "bigint"})
+CONSOLE_FEED = Table("console_feed", {**S.ANOMALY, "batch_id": "bigint"}, gather=False)
 ALERTS = Table(
     "alerts",
     {"device_id": "string", "alert_at": "timestamp", "severity": "string"},
     _daily("alert", "alert_at"),
 )
-ANOMALY_EPISODES = Table("anomaly_episodes", S.EPISODE, _by_hours_spanned)
+ANOMALY_EPISODES = Table(
+    "anomaly_episodes",
+    {**S.EPISODE, "first_hour": "bigint", "last_hour": "bigint", "superseded": "boolean"},
+    _by_hours_covered,
+)
 DEVICE_ANOMALY_MINUTES = Table(
     "device_anomaly_minutes",
     {
@@ -173,7 +174,8 @@ DEVICE_ANOMALY_MINUTES = Table(
         **_ANOMALY_COUNTS,
         "location": "string",
     },
-    _by_window_hour,
+    _BY_WINDOW_DAY,
+    slice_by="window_start",
 )
 LOCATION_ANOMALY_MINUTES = Table(
     "location_anomaly_minutes",
@@ -183,7 +185,7 @@ LOCATION_ANOMALY_MINUTES = Table(
         **_ANOMALY_COUNTS,
         "device_count": "bigint",
     },
-    _by_window_hour,
+    _BY_WINDOW_DAY,
 )
 
 # Window statistics. Rows that came from the database keep its `id`; the key is WINDOW_KEY.
@@ -191,14 +193,13 @@ LOCATION_ANOMALY_MINUTES = Table(
 AGGREGATED_METRICS = Table(
     "aggregated_metrics",
     {"id": "bigint", **S.WINDOW_METRICS, **S.LINEAGE},
-    _by_window_length_and_hour,
+    _by_window_length_and_day,
     sort_by=("device_id",),
+    slice_by="window_start",
 )
 METRIC_UPDATES = Table("metric_updates", S.WINDOW_VERSION)
-SLIDING_METRICS = Table("sliding_metrics", AGGREGATED_METRICS.columns, _by_window_length_and_hour)
-DEDUPLICATED_METRICS = Table(
-    "deduplicated_metrics", AGGREGATED_METRICS.columns, _by_window_length_and_hour
-)
+SLIDING_METRICS = replace(AGGREGATED_METRICS, name="sliding_metrics")
+DEDUPLICATED_METRICS = replace(AGGREGATED_METRICS, name="deduplicated_metrics")
 
 # The processed store
 

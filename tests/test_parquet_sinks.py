@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gaugeline import storage
 from gaugeline.session import configured
 from gaugeline.sinks import parquet
-from gaugeline.sources.parquet import read_output
+from gaugeline.sources.parquet import read_existing, read_output
 from gaugeline.streaming.snapshots import Snapshots
 from gaugeline.tables import Table
 from tests.support import fetch, frame
@@ -55,9 +55,10 @@ def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     out = str(tmp_path / "odd [name] *")
     parquet.upsert(counts(spark, {1: 5, 2: 5, 11: 5}), out, COUNTS, highest)
     untouched = files(out, "tens=1")
-    merged = parquet.upsert(counts(spark, {1: 6, 2: 4, 21: 1}), out, COUNTS, highest)
+    placed = parquet.upsert(counts(spark, {1: 6, 2: 4, 21: 1}), out, COUNTS, highest)
     assert stored(spark, out) == [(1, 6), (2, 5), (11, 5), (21, 1)]
-    assert fetch(merged()) == [(1, 6), (2, 5), (21, 1)]
+    merged = read_existing(spark, COUNTS.columns, placed.under(COUNTS.path(out)))
+    assert fetch(merged) == [(1, 6), (2, 5), (21, 1)]
     assert files(out, "tens=1") == untouched
     assert not files(out, "_undo")
 
