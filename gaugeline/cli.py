@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
@@ -40,6 +41,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     if args.command == "sql":
         spark = build_session(args.master, dict(args.conf))
         register_views(spark, args.data)

@@ -7,15 +7,17 @@ model scores plain readings.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.schemas import MEASURES
-from gaugeline.storage import cached
+from gaugeline.storage import Scratch, cached, sealed_folders
 
 # Per measure: the range to clip to, the stand-in for a missing value, and the training grid.
 _SCALES = {
@@ -26,6 +28,8 @@ _SCALES = {
 }
 _HINGES = {"temperature": (60, 75, 90), "vibration": (65, 80, 95)}
 
+_MODELS = "models/fault_detector"
+
 
 def train(readings: DataFrame) -> PipelineModel:
     """Fit the detector to the labelled readings.
@@ -39,14 +43,29 @@ def train(readings: DataFrame) -> PipelineModel:
     ]
     labelled = readings.where(F.col("simulated_anomaly").isNotNull())
     labelled = labelled.select(*MEASURES, "simulated_anomaly").union(_prior(readings))
-    cells = labelled.groupBy(*grid, F.col("simulated_anomaly").cast("double").alias("label")).count()
+    label = F.col("simulated_anomaly").cast("double").alias("label")
+    cells = labelled.groupBy(*grid, label).count()
     # Two sorted partitions add up the same in either order, so training repeats to the last bit.
     cells = cells.repartition(2, *MEASURES).sortWithinPartitions(*MEASURES, "label")
 
     recipe = _feature_stages()
     regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-5)
-    with cached(PipelineModel(recipe).transform(cells).select("features", "label", "count")) as rows:
-        return PipelineModel([*recipe, regression.fit(rows)])
+    examples = PipelineModel(recipe).transform(cells).select("features", "label", "count")
+    with cached(examples):
+        return PipelineModel([*recipe, regression.fit(examples)])
+
+
+def store(spark: SparkSession, model: PipelineModel, output_dir: str) -> None:
+    """Keep a model beside the earlier ones, in a folder named by the time of training."""
+    version = Scratch(spark, f"{output_dir}/{_MODELS}", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-")
+    model.save(version.path)
+    version.seal()
+
+
+def load_latest(spark: SparkSession, output_dir: str) -> PipelineModel | None:
+    """The newest model that was stored to the end, if there is one."""
+    versions = sealed_folders(spark, f"{output_dir}/{_MODELS}")
+    return PipelineModel.load(versions[-1]) if versions else None
 
 
 def score(readings: DataFrame, model: PipelineModel) -> DataFrame:
@@ -73,7 +92,8 @@ def _clipped(measure: str) -> str:
 def _feature_stages() -> list[SQLTransformer | VectorAssembler]:
     terms = {f"{measure}_level": _clipped(measure) for measure in MEASURES}
     for measure, knots in _HINGES.items():
-        terms |= {f"{measure}_over_{knot}": f"greatest({_clipped(measure)} - {knot}, 0)" for knot in knots}
+        for knot in knots:
+            terms[f"{measure}_over_{knot}"] = f"greatest({_clipped(measure)} - {knot}, 0)"
     columns = ", ".join(f"{term} AS {name}" for name, term in terms.items())
     return [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),

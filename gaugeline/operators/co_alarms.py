@@ -1,15 +1,24 @@
 """Groups of neighbouring devices that keep raising anomalies together.
 
 Two devices of one location are linked if they share enough windows with an anomaly. Listing the
-pairs in every window would be quadratic when a whole hall fails at once, so windows come in two
-kinds. In a small window the devices are paired, which gives each a bounded number of partners.
-Crowded windows are settled between cohorts, the sets of devices that were in exactly the same
-crowded windows, and count by the cohorts' sizes. Together the two ways are exact.
+pairs in every window would be quadratic at a large site, so each link is found in one of three
+ways, which together are exact:
+
+* A device whose windows hold few others is simply compared with those others.
+* A device whose windows are crowded is looked up by its combinations of ``min_shared`` windows.
+  Devices that alarm by chance rarely share one, and those that do are linked.
+* A combination that is crowded too is a storm, as when a whole hall fails. Devices that were in
+  the same storm windows form a cohort, and links are counted between cohorts by their sizes.
+
+All three give rows of ``device_id``, ``location``, an ``other_id`` of the same group, and the
+number of the device's ``links`` that the row stands for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import prod
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import floor_time
@@ -29,33 +38,20 @@ def co_alarm_groups(
 ) -> DataFrame:
     """One row per linked device: its group, the group's size, and its number of direct links.
 
-    ``crowd`` is the number of devices above which a window counts as crowded. It changes the
-    plan, never the result.
+    ``crowd`` is the number of devices above which they are no longer paired one by one. It
+    changes the plan, never the result.
     """
-    alarms = materialise(_shared_alarms(events, registry, window, crowd))
-    members, overlaps = _cohorts(alarms.where("crowded"))
-    cohort_links = overlaps.where(F.col("crowded_shared") >= min_shared)
-    device_links = _device_links(alarms.where(~F.col("crowded")), members, overlaps, min_shared)
-    device_links = materialise(device_links)
-
-    # A linked cohort is linked to itself as well, and no device is its own partner.
-    reach = cohort_links.groupBy("cohort").agg((F.sum("other_size") - 1).alias("links"))
-    in_crowds = lookup(members, reach.where(F.col("links") > 0), ["cohort"], "inner")
-    in_pairs = device_links.select(
-        F.explode(F.array("device_id", "other_id")).alias("device_id"),
-        "location",
-        F.lit(1).alias("links"),
-    )
-    linked = in_pairs.unionByName(in_crowds.drop("cohort")).groupBy("device_id", "location")
-    linked = linked.agg(F.sum("links").alias("link_count"))
-
-    edges = (
-        device_links.select(_device_node("device_id"), _device_node("other_id"))
-        .union(in_crowds.select(_device_node("device_id"), "cohort"))
-        .union(cohort_links.where(F.col("cohort") < F.col("other")).select("cohort", "other"))
-    )
-    components = connected_components(edges.toDF("source", "target"))
-    placed = materialise(linked.withColumn("node", _device_node("device_id")).join(components, "node"))
+    alarms = materialise(_routed(_shared_alarms(events, registry, window), min_shared, crowd))
+    links = _links_by_window(alarms, min_shared)
+    in_crowds = alarms.where("in_crowds")
+    if not in_crowds.isEmpty():
+        links = links.unionByName(_links_in_crowds(in_crowds, min_shared, crowd))
+    links = materialise(links)
+
+    edges = links.select(F.col("device_id").alias("source"), F.col("other_id").alias("target"))
+    components = connected_components(edges).withColumnRenamed("node", "device_id")
+    linked = links.groupBy("device_id", "location").agg(F.sum("links").alias("link_count"))
+    placed = materialise(linked.join(components, "device_id"))
     groups = placed.groupBy("component").agg(
         F.min("device_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -64,46 +60,90 @@ def co_alarm_groups(
     )
 
 
-def _shared_alarms(events: DataFrame, registry: DataFrame, window: str, crowd: int) -> DataFrame:
-    """One row per located device and window in which it was not the only one in alarm."""
+def _shared_alarms(events: DataFrame, registry: DataFrame, window: str) -> DataFrame:
+    """One row per located device and window in which ``others`` were in alarm as well."""
     alarms = events.select("device_id", floor_time("event_timestamp", window).alias("window"))
     located = registry.where(F.col("location").isNotNull()).select("device_id", "location")
-    alarms = lookup(alarms.distinct(), located, ["device_id"], "inner")
-    sizes = alarms.groupBy(*_PLACE).count().where(F.col("count") > 1)
-    kinds = sizes.select(*_PLACE, (F.col("count") > crowd).alias("crowded"))
-    return lookup(alarms, kinds, _PLACE, "inner")
+    return _in_company(lookup(alarms.distinct(), located, ["device_id"], "inner"), _PLACE)
 
 
-def _cohorts(crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each device's cohort, and the crowded windows that a ``cohort`` shares with an ``other``."""
-    attended = crowded.groupBy("device_id", "location").agg(
-        F.sort_array(F.collect_list(F.unix_micros("window"))).alias("windows")
-    )
-    members = attended.withColumn("cohort", F.sha2(F.to_json(F.struct("location", "windows")), 256))
-    members = materialise(members)
-    cohorts = members.groupBy("cohort", "location", "windows").count()
-    presence = cohorts.select("location", F.explode("windows").alias("window"), "cohort", "count")
-    others = presence.withColumnsRenamed({"cohort": "other", "count": "other_size"})
-    overlaps = presence.join(others, _PLACE).groupBy("cohort", "other", "other_size")
-    return members.drop("windows"), materialise(overlaps.agg(F.count("*").alias("crowded_shared")))
+def _in_company(rows: DataFrame, keys: list[str]) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg((F.count("*") - 1).alias("others"))
+    return lookup(rows, sizes.where(F.col("others") > 0), keys, "inner")
 
 
-def _device_links(
-    small: DataFrame, members: DataFrame, overlaps: DataFrame, min_shared: int
-) -> DataFrame:
-    """The links that need a small window, that is, all which their cohorts do not give already."""
-    others = small.select(*_PLACE, F.col("device_id").alias("other_id"))
-    pairs = small.join(others, _PLACE).where(F.col("device_id") < F.col("other_id"))
-    pairs = pairs.groupBy("device_id", "other_id", "location").count()
+def _routed(alarms: DataFrame, min_shared: int, crowd: int) -> DataFrame:
+    """Mark a device as ``in_crowds`` if its combinations are less work than its encounters."""
+    windows = F.count("*")
+    combinations = prod((windows - taken) / (taken + 1) for taken in range(min_shared))
+    in_crowds = F.sum("others") > F.greatest(crowd * windows, combinations)
+    devices = alarms.groupBy("device_id").agg(windows.alias("count"), in_crowds.alias("in_crowds"))
+    routed = lookup(alarms, devices.where(F.col("count") >= min_shared), ["device_id"], "inner")
+    return routed.select("device_id", *_PLACE, "in_crowds")
+
+
+def _links_by_window(alarms: DataFrame, min_shared: int) -> DataFrame:
+    """The links in which at least one device is not ``in_crowds``."""
+    others = alarms.withColumnRenamed("device_id", "other_id")
+    met = alarms.where(~F.col("in_crowds")).drop("in_crowds").join(others, _PLACE)
+    once = met.where(F.col("in_crowds") | (F.col("device_id") < F.col("other_id")))
+    pairs = once.groupBy("device_id", "other_id", "location").count()
+    return _both_ways(pairs.where(F.col("count") >= min_shared))
+
+
+def _links_in_crowds(alarms: DataFrame, min_shared: int, crowd: int) -> DataFrame:
+    """The links between two devices that are both ``in_crowds``."""
+    key = ["location", "combination"]
+    shared = materialise(_in_company(_combinations(alarms, min_shared), key))
+    storms = shared.where(F.col("others") >= crowd).withColumn("window", F.explode("combination"))
+    members, overlaps = _cohorts(storms, min_shared)
+
+    small = shared.where(F.col("others") < crowd).select(*key, "device_id")
+    pairs = small.join(small.withColumnRenamed("device_id", "other_id"), key).drop("combination")
+    pairs = pairs.where(F.col("device_id") < F.col("other_id")).distinct()
     cohorts = members.select("device_id", "cohort")
     pairs = lookup(pairs, cohorts, ["device_id"])
     pairs = lookup(pairs, cohorts.toDF("other_id", "other"), ["other_id"])
-    pairs = lookup(pairs, overlaps, ["cohort", "other"])
-    crowded = F.coalesce("crowded_shared", F.lit(0))
-    links = pairs.where((crowded < min_shared) & (crowded + F.col("count") >= min_shared))
-    return links.select("device_id", "other_id", "location")
+    uncounted = lookup(pairs, overlaps.select("cohort", "other"), ["cohort", "other"], "left_anti")
+
+    # A cohort overlaps itself as well, and no device is its own partner.
+    reach = overlaps.groupBy("cohort").agg((F.sum("other_size") - 1).alias("links"))
+    within = lookup(members, reach, ["cohort"]).withColumnRenamed("cohort", "other_id")
+    between = overlaps.withColumnsRenamed({"cohort": "device_id", "other": "other_id"})
+    between = between.drop("other_size").withColumn("links", F.lit(0))
+    return _both_ways(uncounted).unionByName(within).unionByName(between)
+
+
+def _combinations(alarms: DataFrame, size: int) -> DataFrame:
+    """One row per device and ascending ``combination`` of ``size`` of its windows."""
+    rows = _attended(alarms)
+    names = [f"window_{place}" for place in range(size)]
+    for place, name in enumerate(names):
+        rows = rows.withColumn(name, F.explode("windows"))
+        if place:
+            rows = rows.where(F.col(name) > F.col(names[place - 1]))
+    return rows.select("device_id", "location", F.array(*names).alias("combination"))
+
+
+def _attended(alarms: DataFrame) -> DataFrame:
+    windows = F.sort_array(F.collect_set("window")).alias("windows")
+    return alarms.groupBy("device_id", "location").agg(windows)
+
+
+def _cohorts(storms: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """Each device's ``cohort``, named by its least member, and the ``other`` cohorts it links to."""
+    attended = materialise(_attended(storms))
+    key = ["location", "windows"]
+    cohorts = attended.groupBy(*key).agg(
+        F.min("device_id").alias("cohort"), F.count("*").alias("size")
+    )
+    members = lookup(attended, cohorts, key).select("device_id", "location", "cohort")
+    presence = cohorts.select("location", F.explode("windows").alias("window"), "cohort", "size")
+    others = presence.withColumnsRenamed({"cohort": "other", "size": "other_size"})
+    met = presence.join(others, _PLACE).groupBy("location", "cohort", "other", "other_size").count()
+    return members, materialise(met.where(F.col("count") >= min_shared).drop("count"))
 
 
-def _device_node(device: str) -> Column:
-    """Devices and cohorts are nodes of one graph, and no digest starts like this."""
-    return F.concat(F.lit("device "), device)
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    ends = F.stack(F.lit(2), "device_id", "other_id", "other_id", "device_id")
+    return pairs.select(ends.alias("device_id", "other_id"), "location", F.lit(1).alias("links"))

@@ -14,10 +14,10 @@ def connected_components(edges: DataFrame, save: Save = materialise) -> DataFram
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour that
     comes first in a fresh pseudo-random order, until no edge is left. Whatever its shape, the
-    graph is expected to lose a fixed share of its nodes in each step.
+    graph is expected to lose a fixed share of its nodes in each step. ``edges`` is read several
+    times, so pass a stored table.
     """
     source, target = F.col("source"), F.col("target")
-    edges = save(edges.select("source", "target"))
     steps = []
     while True:
         leaders = _leaders(edges, seed=len(steps))

@@ -1,7 +1,7 @@
 """From single anomalies to what operators act on: episodes and rate-limited alerts.
 
-Both start from one row per device and time slot, so that only such summaries, a bounded number
-per day, are ever sorted per device.
+A busy device is reduced to one row per time slot first, so that only such summaries, a bounded
+number per day, are ever sorted for it.
 """
 
 from __future__ import annotations
@@ -55,12 +55,40 @@ def past_cooldown(breaches: DataFrame, last_alerts: DataFrame, cooldown: str) ->
     return known.where(F.col("alert_at").isNull() | waited).drop("alert_at")
 
 
-def alerts(breaches: DataFrame, cooldown: str, save: Save = materialise) -> DataFrame:
+def alerts(
+    breaches: DataFrame, cooldown: str, save: Save = materialise, walk_limit: int = 200_000
+) -> DataFrame:
     """A device's first anomaly, then always the first one at least ``cooldown`` after an alert.
 
-    The rule is sequential, but it need not run as a loop over a device's anomalies. One that
-    follows a quiet ``cooldown`` is certain to alert, and starts a burst. Inside a longer burst
-    each anomaly knows which one would alert after it, and these hops are followed by joins.
+    The rule is sequential. A device with up to ``walk_limit`` anomalies is walked through in one
+    task, and a busier one is worked out by joins. The limit changes the plan, never the result.
+    """
+    breaches = save(breaches.select("device_id", "event_time", "critical"))
+    busy = breaches.groupBy("device_id").count().where(F.col("count") > walk_limit)
+    if busy.isEmpty():
+        return _walked_alerts(breaches, cooldown)
+    walked = _walked_alerts(lookup(breaches, busy, ["device_id"], "left_anti"), cooldown)
+    joined = _joined_alerts(lookup(breaches, busy, ["device_id"], "left_semi"), cooldown, save)
+    return walked.unionByName(joined)
+
+
+def _walked_alerts(breaches: DataFrame, cooldown: str) -> DataFrame:
+    def step(raised: Column, anomaly: Column) -> Column:
+        due = elapsed(F.element_at(raised, -1)["alert_at"], anomaly["alert_at"]) >= micros(cooldown)
+        return F.when(due, F.concat(raised, F.array(anomaly))).otherwise(raised)
+
+    # Of the anomalies at one instant a critical one sorts first, and so raises the alert.
+    anomaly = F.struct(F.col("event_time").alias("alert_at"), (~F.col("critical")).alias("mild"))
+    devices = breaches.groupBy("device_id").agg(F.sort_array(F.collect_list(anomaly)).alias("all"))
+    raised = devices.select("device_id", F.inline(F.aggregate("all", F.slice("all", 1, 1), step)))
+    return raised.withColumn("severity", severity(~F.col("mild"))).drop("mild")
+
+
+def _joined_alerts(breaches: DataFrame, cooldown: str, save: Save) -> DataFrame:
+    """The same without bringing a device's anomalies together.
+
+    An anomaly that follows a quiet ``cooldown`` is certain to alert, and starts a burst. Inside a
+    longer burst each anomaly knows which one would alert after it, and these hops are followed.
     """
     wait = micros(cooldown)
     instants = breaches.groupBy("device_id", F.col("event_time").alias("source")).agg(
@@ -74,7 +102,9 @@ def alerts(breaches: DataFrame, cooldown: str, save: Save = materialise) -> Data
     starts = bursts.groupBy("device_id", "session").agg(F.min("first_at").alias("source"))
     raised = follow(starts, _next_alerts(instants, bursts, wait), "device_id", save)
     return instants.join(raised, ["device_id", "source"], "left_semi").select(
-        "device_id", F.col("source").alias("alert_at"), severity(F.col("critical")).alias("severity")
+        "device_id",
+        F.col("source").alias("alert_at"),
+        severity(F.col("critical")).alias("severity"),
     )
 
 

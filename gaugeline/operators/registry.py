@@ -61,6 +61,45 @@ def enrich(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return enriched.fillna({"registered": False})
 
 
+def audit(registry: DataFrame, readings: DataFrame) -> DataFrame:
+    """The devices on which the registry and the readings disagree, with the first ``finding``.
+
+    An attribute that a device has never reported cannot disagree.
+    """
+    known = registry.select(
+        "device_id",
+        F.lit(True).alias("known"),
+        F.col("device_type").alias("registered_type"),
+        F.col("location").alias("registered_location"),
+    )
+    heard = build(readings).select(
+        "device_id",
+        F.lit(True).alias("heard"),
+        F.col("device_type_sighting.value").alias("reported_type"),
+        F.col("location_sighting.value").alias("reported_location"),
+    )
+
+    def differs(attribute: str) -> Column:
+        reported = F.col(f"reported_{attribute}")
+        return reported.isNotNull() & ~reported.eqNullSafe(F.col(f"registered_{attribute}"))
+
+    finding = (
+        F.when(F.col("known").isNull(), "unregistered")
+        .when(F.col("heard").isNull(), "not_reporting")
+        .when(differs("location"), "location_differs")
+        .when(differs("type"), "type_differs")
+    )
+    compared = known.join(heard, "device_id", "full").select(
+        "device_id",
+        finding.alias("finding"),
+        "registered_type",
+        "reported_type",
+        "registered_location",
+        "reported_location",
+    )
+    return compared.where(F.col("finding").isNotNull())
+
+
 def location_history(readings: DataFrame) -> DataFrame:
     """Each device's stays: the periods in which it kept reporting one location."""
     located = readings.where(F.col("device_id").isNotNull() & F.col("location").isNotNull())

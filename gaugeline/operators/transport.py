@@ -101,6 +101,25 @@ def heavy_keys(messages: DataFrame, one_in: int = 1_000) -> DataFrame:
     return counts.where(F.col("message_estimate") * one_in >= F.col("total_messages"))
 
 
+def partition_balance(messages: DataFrame) -> DataFrame:
+    """Per topic partition: its load against the mean, and how much of it one key sends."""
+    key, sent = F.col("message_key"), F.col("count")
+    busiest = F.min(F.when(key.isNotNull(), F.struct((-sent).alias("rank"), key)))
+    partitions = (
+        messages.groupBy("kafka_partition", key)
+        .count()
+        .groupBy("kafka_partition")
+        .agg(
+            F.sum(sent).alias("message_count"),
+            F.count(key).alias("key_count"),
+            busiest["message_key"].alias("busiest_key"),
+            (-busiest["rank"] / F.sum(sent)).alias("busiest_key_share"),
+        )
+    )
+    mean = partitions.agg(F.avg("message_count")).scalar()
+    return partitions.withColumn("relative_load", F.col("message_count") / mean)
+
+
 def active_devices(readings: DataFrame, precision: int = 14) -> DataFrame:
     """Messages, and estimates of distinct devices and readings, per hour, per day and in all.
 

@@ -13,8 +13,7 @@ from gaugeline.operators.registry import with_registered
 from gaugeline.operators.windows import of_duration
 
 PANEL_ROWS = 20
-
-_ANOMALY_PANEL = (
+ANOMALY_PANEL = (
     "device_id",
     "event_timestamp",
     "temperature",
@@ -30,7 +29,7 @@ def recent_anomalies(
     """The anomalies from ``period`` before ``as_of`` (by default now) onward, newest first."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of)
     recent = events.where(F.col("event_timestamp") >= shift(now, -micros(period)))
-    return recent.select(*_ANOMALY_PANEL).orderBy(F.desc("event_timestamp"))
+    return recent.select(*ANOMALY_PANEL).orderBy(F.desc("event_timestamp"))
 
 
 def anomaly_counts(events: DataFrame) -> DataFrame:
@@ -52,7 +51,7 @@ def anomaly_total(events: DataFrame) -> DataFrame:
 
 def latest_anomalies(events: DataFrame, rows: int = PANEL_ROWS) -> DataFrame:
     newest = events.orderBy(F.desc("event_timestamp"), "device_id", "id").limit(rows)
-    return newest.select(*_ANOMALY_PANEL)
+    return newest.select(*ANOMALY_PANEL)
 
 
 def latest_windows(metrics: DataFrame, rows: int = PANEL_ROWS) -> DataFrame:
@@ -80,7 +79,8 @@ def filter_values(registry: DataFrame, events: DataFrame) -> DataFrame:
     choices = devices.unpivot(
         "anomaly_count", ["device_type", "location"], "filter_name", "filter_value"
     )
-    return choices.where(F.col("filter_value").isNotNull()).groupBy("filter_name", "filter_value").agg(
+    named = choices.where(F.col("filter_value").isNotNull())
+    return named.groupBy("filter_name", "filter_value").agg(
         F.count("*").alias("device_count"),
         F.count("anomaly_count").alias("alarmed_device_count"),
         F.coalesce(F.sum("anomaly_count"), F.lit(0)).alias("anomaly_count"),

@@ -30,6 +30,12 @@ def device_registry_build(
     return read_output(spark, out, DEVICE_REGISTRY)
 
 
+def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the registry is out of date: unregistered, silent, moved and retyped devices."""
+    devices = read_table(spark, data_dir, DEVICE_REGISTRY)
+    return registry.audit(devices, read_table(spark, data_dir, SENSOR_READINGS))
+
+
 def device_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each device spent at each location."""
     return registry.location_history(read_table(spark, data_dir, SENSOR_READINGS))

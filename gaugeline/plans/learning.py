@@ -1,21 +1,22 @@
-"""Jobs that train a model. Those that predict are judged on the newest day, which they never see."""
+"""Jobs that train a model. Those that predict are tried on readings that they have never seen."""
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import breaches_any
 from gaugeline.functions.time import micros
 from gaugeline.models import faults, profiles
 from gaugeline.models.forecast import forecast
-from gaugeline.operators.decode import identified
+from gaugeline.operators.decode import MEASURED_FIELDS, decode, identified
 from gaugeline.operators.series import minute_temperatures
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.parquet import read_table
 from gaugeline.storage import output_folder
-from gaugeline.tables import SENSOR_READINGS
+from gaugeline.streaming import ingest, inputs
+from gaugeline.streaming.runner import Streams
+from gaugeline.tables import FAULT_WARNINGS, SENSOR_READINGS
 
 
 def anomaly_classifier(
@@ -23,19 +24,39 @@ def anomaly_classifier(
 ) -> DataFrame:
     """Train a fault detector on the labelled readings, store it, and score the newest day.
 
-    Each model is kept under ``<output_dir>/models/fault_detector/<time of training>``.
+    Each model is kept under ``<output_dir>/models/fault_detector``.
     """
     readings = identified(read_table(spark, data_dir, SENSOR_READINGS))
     known = F.col("kafka_timestamp") <= _cut(readings, held_out)
     model = faults.train(readings.where(known))
-    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    model.save(f"{output_folder(spark, settings)}/models/fault_detector/{version}")
+    faults.store(spark, model, output_folder(spark, settings))
     return faults.score(readings.where(~known), model).select(
         "reading_id", "device_id", "event_time", "simulated_anomaly", "score", "predicted"
     )
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, held_out: str = "24 hours") -> DataFrame:
+def stream_fault_warnings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score the message stream with the fault detector, and keep the readings that it suspects.
+
+    Those without ``breaches_limit`` are the early warnings that the fixed limits miss. The job
+    takes the newest stored model, and first trains one on the history of readings if there is none.
+    """
+    with Streams(spark, "fault_warnings", settings) as streams:
+        model = faults.load_latest(spark, streams.output_dir)
+        if model is None:
+            model = faults.train(identified(read_table(spark, data_dir, SENSOR_READINGS)))
+            faults.store(spark, model, streams.output_dir)
+        readings = identified(decode(inputs.messages(streams, data_dir), MEASURED_FIELDS))
+        graded = readings.withColumn("breaches_limit", breaches_any(settings.limits))
+        ingest.start_fault_warnings(streams, faults.score(graded, model).where("predicted"))
+    return streams.read(FAULT_WARNINGS)
+
+
+def temperature_forecast(
+    spark: SparkSession, data_dir: str, held_out: str = "24 hours"
+) -> DataFrame:
     """Forecast each device's mean temperature a minute ahead, over the newest day."""
     readings = read_table(spark, data_dir, SENSOR_READINGS)
     return forecast(minute_temperatures(readings), _cut(readings, held_out))

@@ -54,6 +54,11 @@ def approx_noisy_devices(spark: SparkSession, data_dir: str, one_in: int = 1_000
     return transport.heavy_keys(read_table(spark, data_dir, BROKER_MESSAGES), one_in)
 
 
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which partitions of the topic run hot, and whether a single device is the cause."""
+    return transport.partition_balance(read_table(spark, data_dir, BROKER_MESSAGES))
+
+
 def transport_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device: the readings that came over both Kafka and MQTT, or over only one of them."""
     kafka = read_to_parse(spark, data_dir, BROKER_MESSAGES)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from gaugeline import jdbc, tables
 from gaugeline.functions.measures import finite
 from gaugeline.operators import quality
-from gaugeline.schemas import LINEAGE, MANIFEST_ENTRY, WINDOW_KEY, WINDOW_METRICS, Schema
+from gaugeline.operators.views import ANOMALY_PANEL
+from gaugeline.schemas import DEVICE, LINEAGE, MANIFEST_ENTRY, WINDOW_KEY, WINDOW_METRICS, Schema
 from gaugeline.settings import Database
 from gaugeline.sinks.parquet import append
 from gaugeline.storage import cached
@@ -25,14 +26,20 @@ from gaugeline.storage import cached
 
 @dataclass(frozen=True)
 class ServingTable:
-    """A database table. A row replaces the stored one if its ``version`` columns are greater."""
+    """A database table.
+
+    Attributes:
+        indexed: Columns beside the key that dashboards search by.
+        replaced_if: When a staged row ``s`` replaces the stored row ``t``; by default never.
+    """
 
     name: str
     columns: Schema
     key: tuple[str, ...]
     required: tuple[str, ...]
     quarantine: tables.Table
-    version: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
+    replaced_if: str | None = None
 
 
 ANOMALY_EVENTS = ServingTable(
@@ -41,6 +48,7 @@ ANOMALY_EVENTS = ServingTable(
     key=("event_timestamp", "id"),
     required=("device_id", "event_timestamp", "id", "anomaly_type", "severity"),
     quarantine=tables.ANOMALY_QUARANTINE,
+    indexed=("device_id",),
 )
 AGGREGATED_METRICS = ServingTable(
     "aggregated_metrics",
@@ -48,7 +56,10 @@ AGGREGATED_METRICS = ServingTable(
     key=tuple(WINDOW_KEY),
     required=(*WINDOW_KEY, "reading_count", "batch_id"),
     quarantine=tables.METRIC_QUARANTINE,
-    version=("batch_id", "reading_count"),
+    indexed=("window_start",),
+    replaced_if=(
+        "s.batch_id > t.batch_id OR (s.batch_id = t.batch_id AND s.reading_count > t.reading_count)"
+    ),
 )
 MANIFEST = ServingTable(
     "raw_batch_manifest",
@@ -56,6 +67,15 @@ MANIFEST = ServingTable(
     key=("s3_bucket", "s3_key"),
     required=tuple(MANIFEST_ENTRY),
     quarantine=tables.MANIFEST_QUARANTINE,
+    indexed=("batch_id",),
+)
+DEVICE_REGISTRY = ServingTable(
+    "device_registry",
+    DEVICE,
+    key=("device_id",),
+    required=("device_id", "device_type", "first_seen", "last_seen"),
+    quarantine=tables.DEVICE_QUARANTINE,
+    replaced_if="s.last_seen >= t.last_seen",
 )
 
 # Streams that share a table take turns, so that their transactions cannot deadlock.
@@ -91,12 +111,11 @@ def merge(rows: DataFrame, database: Database, table: ServingTable) -> None:
 
     target = jdbc.table_name(database, table.name)
     stage = jdbc.table_name(database, f"stage_{uuid4().hex}")
-    definitions = _definitions(table, database)
     with _TURN, jdbc.transaction(spark, database) as sql:
         if not jdbc.table_exists(sql, database, table.name):
-            key = ", ".join(table.key)
-            sql.execute(f"CREATE TABLE {target} ({definitions}, PRIMARY KEY ({key}))")
-        sql.execute(f"CREATE TABLE {stage} ({definitions})")
+            for statement in _create_statements(table, database):
+                sql.execute(statement)
+        sql.execute(f"CREATE TABLE {stage} ({_definitions(table, database)})")
     try:
         writer = rows.repartition(database.max_connections, *table.key).write
         writer.jdbc(database.url, stage, "append", jdbc.properties(database))
@@ -108,6 +127,33 @@ def merge(rows: DataFrame, database: Database, table: ServingTable) -> None:
             sql.execute(f"DROP TABLE {stage}")
 
 
+def _create_statements(table: ServingTable, database: Database) -> list[str]:
+    target, key = jdbc.table_name(database, table.name), ", ".join(table.key)
+    return [
+        f"CREATE TABLE {target} ({_definitions(table, database)}, PRIMARY KEY ({key}))",
+        *(f"CREATE INDEX {table.name}_by_{name} ON {target} ({name})" for name in table.indexed),
+        *(_anomaly_views(target, database) if table.name == ANOMALY_EVENTS.name else ()),
+    ]
+
+
+def _anomaly_views(events: str, database: Database) -> list[str]:
+    """The two views that dashboards read, for those that query the database directly."""
+    yesterday = "CURRENT_TIMESTAMP - INTERVAL '24' HOUR"
+    if jdbc.is_derby(database):
+        yesterday = "{fn TIMESTAMPADD(SQL_TSI_HOUR, -24, CURRENT_TIMESTAMP)}"
+    queries = {
+        "recent_anomalies": (
+            f"SELECT {', '.join(ANOMALY_PANEL)} FROM {events} "
+            f"WHERE event_timestamp >= {yesterday} ORDER BY event_timestamp DESC"
+        ),
+        "anomaly_counts_by_device": (
+            "SELECT device_id, COUNT(*) AS anomaly_count, MAX(event_timestamp) AS last_anomaly_at "
+            f"FROM {events} GROUP BY device_id ORDER BY anomaly_count DESC, device_id"
+        ),
+    }
+    return [f"CREATE VIEW {jdbc.table_name(database, n)} AS {sql}" for n, sql in queries.items()]
+
+
 def _merge_statements(table: ServingTable, stage: str, target: str) -> list[str]:
     same_key = " AND ".join(f"t.{name} = s.{name}" for name in table.key)
     names = ", ".join(table.columns)
@@ -115,15 +161,12 @@ def _merge_statements(table: ServingTable, stage: str, target: str) -> list[str]
         f"INSERT INTO {target} ({names}) SELECT DISTINCT {names} FROM {stage} s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
     )
-    if not table.version:
+    if not table.replaced_if:
         return [insert_absent]
-    newer = "1 = 0"
-    for name in reversed(table.version):
-        newer = f"s.{name} > t.{name} OR (s.{name} = t.{name} AND ({newer}))"
     return [
         f"CREATE INDEX key_{uuid4().hex} ON {stage} ({', '.join(table.key)})",
         f"DELETE FROM {target} t WHERE EXISTS "
-        f"(SELECT 1 FROM {stage} s WHERE {same_key} AND ({newer}))",
+        f"(SELECT 1 FROM {stage} s WHERE {same_key} AND ({table.replaced_if}))",
         insert_absent,
     ]
 

@@ -146,6 +146,12 @@ class Scratch:
             self.remove()
 
 
+def sealed_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """The complete :class:`Scratch` folders in ``parent`` whose names start so, sorted by name."""
+    paths = (f"{parent}/{name}" for name in children(spark, parent) if name.startswith(prefix))
+    return [path for path in paths if exists(spark, f"{path}/{Scratch.SEAL}")]
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read more than once."""
     return Scratch(rows.sparkSession).save(rows)

@@ -5,14 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gaugeline.operators import fleet, registry
+from gaugeline.sinks import database
 from gaugeline.sinks.parquet import upsert
+from gaugeline.sources.parquet import read_output
+from gaugeline.storage import cached
+from gaugeline.streaming.ingest import serve
 from gaugeline.streaming.runner import Batch, Streams
 from gaugeline.tables import DEVICE_BOARD, TRACKED_REGISTRY
 
 
 def start_registry(streams: Streams, readings: DataFrame) -> None:
+    """Merge each batch into the registry. A database gets all of it once, then what changes."""
+    out = streams.output_dir
+
     def write(rows: DataFrame, batch: Batch) -> None:
-        upsert(registry.build(rows), streams.output_dir, TRACKED_REGISTRY, registry.merge)
+        with cached(registry.build(rows)) as reported:
+            upsert(reported, out, TRACKED_REGISTRY, registry.merge)
+            if streams.settings.database:
+                devices = read_output(rows.sparkSession, out, TRACKED_REGISTRY)
+                changed = devices.join(reported, "device_id", "left_semi") if batch.id else devices
+                serve(streams, changed, database.DEVICE_REGISTRY, batch)
 
     reports = readings.select("device_id", "device_type", "location", "event_time")
     streams.start("registry", reports, write, streams.settings.board_trigger)
@@ -22,5 +34,5 @@ def start_status_board(streams: Streams, readings: DataFrame) -> None:
     def write(rows: DataFrame, batch: Batch) -> None:
         upsert(fleet.latest_readings(rows), streams.output_dir, DEVICE_BOARD, fleet.latest_readings)
 
-    shown = readings.select("device_id", "event_time", "kafka_timestamp", "temperature", "vibration")
-    streams.start("status_board", shown, write, streams.settings.board_trigger)
+    shown = ("device_id", "event_time", "kafka_timestamp", "temperature", "vibration")
+    streams.start("status_board", readings.select(*shown), write, streams.settings.board_trigger)

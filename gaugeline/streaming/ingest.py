@@ -56,13 +56,13 @@ def start_archive(streams: Streams, messages: DataFrame) -> None:
 
 
 def start_anomalies(streams: Streams, messages: DataFrame) -> None:
-    write = partial(_store_anomalies, streams)
-    streams.start("anomalies", _anomalies(streams, messages), write, streams.settings.anomaly_trigger)
+    write, trigger = partial(_store_anomalies, streams), streams.settings.anomaly_trigger
+    streams.start("anomalies", _anomalies(streams, messages), write, trigger)
 
 
 def start_console(streams: Streams, messages: DataFrame) -> None:
-    write = partial(_print_anomalies, streams)
-    streams.start("console", _anomalies(streams, messages), write, streams.settings.anomaly_trigger)
+    write, trigger = partial(_print_anomalies, streams), streams.settings.anomaly_trigger
+    streams.start("console", _anomalies(streams, messages), write, trigger)
 
 
 def start_audited_anomalies(streams: Streams, messages: DataFrame) -> None:
@@ -95,6 +95,13 @@ def start_landing(streams: Streams, messages: DataFrame) -> None:
     streams.start("landing", messages, write, streams.settings.anomaly_trigger)
 
 
+def start_fault_warnings(streams: Streams, warnings: DataFrame) -> None:
+    def write(rows: DataFrame, batch: Batch) -> None:
+        append(rows, streams.output_dir, tables.FAULT_WARNINGS, batch.load)
+
+    streams.start("fault_warnings", warnings, write, streams.settings.anomaly_trigger)
+
+
 def start_late_routing(streams: Streams, readings: DataFrame, window: MetricWindow) -> None:
     """Store readings in the main table or, if their window had closed, in a side table.
 
@@ -105,8 +112,9 @@ def start_late_routing(streams: Streams, readings: DataFrame, window: MetricWind
     late = F.col("overdue_us") > 0
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        append(rows.where(~late), streams.output_dir, tables.ON_TIME_READINGS, batch.load)
-        append(rows.where(late), streams.output_dir, tables.LATE_READINGS, batch.load)
+        with cached(rows):
+            append(rows.where(~late), streams.output_dir, tables.ON_TIME_READINGS, batch.load)
+            append(rows.where(late), streams.output_dir, tables.LATE_READINGS, batch.load)
 
     judged = with_overdue(identified(readings), window.duration, settings.lateness)
     streams.start("late_routing", judged, write, settings.anomaly_trigger)

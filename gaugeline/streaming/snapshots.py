@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.schemas import Schema
 from gaugeline.sources.parquet import read_existing
-from gaugeline.storage import Scratch, children, exists
+from gaugeline.storage import Scratch, sealed_folders
 
 
 class Snapshots:
@@ -19,11 +19,8 @@ class Snapshots:
 
     def load(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         """The batch's snapshot, or None if none was written to the end."""
-        for name in children(spark, self._folder):
-            path = f"{self._folder}/{name}"
-            if name.startswith(f"{batch_id}-") and exists(spark, f"{path}/{Scratch.SEAL}"):
-                return read_existing(spark, self._columns, [path])
-        return None
+        complete = sealed_folders(spark, self._folder, prefix=f"{batch_id}-")
+        return read_existing(spark, self._columns, complete[:1]) if complete else None
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         spark = rows.sparkSession

@@ -17,8 +17,6 @@ from gaugeline.functions.time import elapsed, utc_date
 
 Layout = Callable[[], dict[str, Column]]
 
-DEVICE_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Table:
@@ -54,8 +52,9 @@ def _by_window_length_and_day() -> dict[str, Column]:
     return {"window_ms": milliseconds, "window_date": utc_date("window_start")}
 
 
-def _by_device() -> dict[str, Column]:
-    return {"device_bucket": F.pmod(F.xxhash64("device_id"), F.lit(DEVICE_BUCKETS))}
+def _as_a_whole() -> dict[str, Column]:
+    """For one row per device. Every batch has devices from all over the fleet, so none is spared."""
+    return {"devices": F.lit("all")}
 
 
 def _by_clock_and_day() -> dict[str, Column]:
@@ -138,6 +137,7 @@ ARCHIVE_QUARANTINE = Table("archive_quarantine", {**S.ARCHIVE_LINE, **_REASON})
 ANOMALY_QUARANTINE = Table("anomaly_quarantine", {**_STORED_ANOMALY, **_REASON})
 METRIC_QUARANTINE = Table("metric_quarantine", {**S.WINDOW_VERSION, **_REASON})
 MANIFEST_QUARANTINE = Table("manifest_quarantine", {**S.MANIFEST_ENTRY, **_REASON})
+DEVICE_QUARANTINE = Table("device_quarantine", {**S.DEVICE, **_REASON})
 
 # Archive
 
@@ -156,6 +156,18 @@ CLEANED_ANOMALY_EVENTS = Table(
     sort_by=("device_id",),
 )
 CONSOLE_FEED = Table("console_feed", {**S.ANOMALY, "batch_id": "bigint"}, gather=False)
+FAULT_WARNINGS = Table(
+    "fault_warnings",
+    {
+        **S.POSITION,
+        "device_id": "string",
+        "event_time": "timestamp",
+        **S.MEASURES,
+        "score": "double",
+        "breaches_limit": "boolean",
+    },
+    _daily("event", "event_time"),
+)
 ALERTS = Table(
     "alerts",
     {"device_id": "string", "alert_at": "timestamp", "severity": "string"},
@@ -240,7 +252,7 @@ DEVICE_REGISTRY = Table("device_registry", S.DEVICE)
 TRACKED_REGISTRY = Table(
     "device_registry",
     {**S.DEVICE, "device_type_sighting": _SIGHTING, "location_sighting": _SIGHTING},
-    _by_device,
+    _as_a_whole,
     sort_by=("device_id",),
 )
 DEVICE_BOARD = Table(
@@ -253,6 +265,6 @@ DEVICE_BOARD = Table(
         "vibration": "double",
         "last_arrival": "timestamp",
     },
-    _by_device,
+    _as_a_whole,
     sort_by=("device_id",),
 )
