@@ -1,6 +1,7 @@
 """Device telemetry on Spark: decode, archive, detect, aggregate and serve sensor readings."""
 
+from gaugeline.days import Days
 from gaugeline.session import build_session
 from gaugeline.settings import Database, Limits, MetricWindow, Settings, Topic
 
-__all__ = ["Database", "Limits", "MetricWindow", "Settings", "Topic", "build_session"]
+__all__ = ["Database", "Days", "Limits", "MetricWindow", "Settings", "Topic", "build_session"]

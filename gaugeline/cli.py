@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from gaugeline import plans
 from gaugeline.catalog import register_views
+from gaugeline.days import Days
 from gaugeline.session import build_session
 from gaugeline.settings import DEFAULTS, Settings
 
@@ -65,6 +66,8 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     """The job's keyword arguments, checked before Spark starts."""
     signature = inspect.signature(job)
     options = {name: _value(text) for name, text in args.set}
+    if args.days:
+        options["days"] = Days.parse(args.days)
     if "settings" in signature.parameters:
         settings = Settings.from_toml(args.config) if args.config else DEFAULTS
         options["settings"] = replace(
@@ -109,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config", help="settings as a TOML file")
     run.add_argument("--output", help="folder for the tables that the job keeps")
     run.add_argument("--live", action="store_true", help="keep streams running until stopped")
+    run.add_argument("--days", metavar="FIRST[..LAST]", help="limit a batch job to these UTC days")
     run.add_argument("--set", help="a parameter of the job", **assignments)
     sql = commands.add_parser("sql", parents=[common], help="query the serving tables and views")
     sql.add_argument("statement")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +13,7 @@ from gaugeline.schemas import Schema, ddl
 
 _UNPARSED = "_unparsed"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNPARSED}
+_ESCAPED_ASCII = r"\\u00[2-7]"
 
 
 def exploded_object(text: Column, fields: Schema) -> Column:
@@ -25,6 +30,31 @@ def exploded_object(text: Column, fields: Schema) -> Column:
     return F.explode_outer(F.filter(F.array(parsed), lambda p: p[_UNPARSED].isNull() | well_formed))
 
 
+def may_exceed(text: Column, limits: Mapping[str, float]) -> Column:
+    """False only if parsing ``text`` is certain to put none of these fields above its limit.
+
+    Searching a text costs a fraction of parsing it (Palkar et al., "Filter Before You Parse",
+    2018). It is ruled out if each mention of a field is followed by null or by a plain decimal
+    under the limit. Exponents, NaN and escapes that could spell a name are left to the parser.
+    """
+    doubts = [
+        rf'"{name}"(?!\s*:\s*(?:{_values_under(limit)})\s*[,}}])' for name, limit in limits.items()
+    ]
+    return reduce(or_, map(text.rlike, [*doubts, _ESCAPED_ASCII]))
+
+
+def _values_under(limit: float) -> str:
+    """A pattern for null and for the decimals whose whole part is less than the limit's."""
+    digits = str(int(min(max(limit, 0), 1e9)))
+    shorter = [r"\d" * length for length in range(1, len(digits))]
+    lower = [
+        digits[:place] + f"[0-{int(digit) - 1}]" + r"\d" * (len(digits) - place - 1)
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return "|".join([*(rf"-?{whole}(?:\.\d+)?" for whole in lower + shorter), "null"])
+
+
 def is_blank(text: Column) -> Column:
     """Whether ``text`` is null or holds nothing but JSON white space."""
     return text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from dataclasses import asdict
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.json import may_exceed
 from gaugeline.settings import Limits
 
 # The values that a sensor can physically report, limits included.
@@ -50,6 +52,11 @@ def breaches_both(limits: Limits) -> Column:
     return exceeds("temperature", limits.temperature) & exceeds("vibration", limits.vibration)
 
 
+def may_breach(json_column: str, limits: Limits) -> Column:
+    """True for every JSON text that breaches a limit and for few others, without parsing any."""
+    return may_exceed(F.col(json_column).cast("string"), asdict(limits))
+
+
 def severity(critical: Column) -> Column:
     return F.when(critical, CRITICAL).otherwise(HIGH)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,34 @@ from gaugeline.settings import Database
 _DROPPED = "08006"
 
 
+class Dialect(NamedTuple):
+    """Where the supported databases differ.
+
+    Attributes:
+        timestamp: The type of an instant.
+        null_text: The type as which Spark sends a text that is null.
+        yesterday: The expression for 24 hours ago.
+        units_per_character: How much of a ``VARCHAR``'s length one character can take.
+        pads_text: Whether trailing spaces are ignored when texts are compared.
+    """
+
+    timestamp: str
+    null_text: str
+    yesterday: str
+    units_per_character: int = 1
+    pads_text: bool = False
+
+
+POSTGRESQL = Dialect("TIMESTAMP WITH TIME ZONE", "TEXT", "CURRENT_TIMESTAMP - INTERVAL '24' HOUR")
+DERBY = Dialect(
+    "TIMESTAMP",
+    "CLOB",
+    "{fn TIMESTAMPADD(SQL_TSI_HOUR, -24, CURRENT_TIMESTAMP)}",
+    units_per_character=2,
+    pads_text=True,
+)
+
+
 def properties(database: Database) -> dict[str, str]:
     login = {"user": database.user, "password": database.password}
     return {**{name: value for name, value in login.items() if value}, **database.options}
@@ -26,8 +55,8 @@ def table_name(database: Database, name: str) -> str:
     return f"{database.schema}.{name}" if database.schema else name
 
 
-def is_derby(database: Database) -> bool:
-    return database.url.startswith("jdbc:derby:")
+def dialect(database: Database) -> Dialect:
+    return DERBY if database.url.startswith("jdbc:derby:") else POSTGRESQL
 
 
 @contextmanager
@@ -61,7 +90,7 @@ def private_database(spark: SparkSession) -> Iterator[Database]:
     url = f"jdbc:derby:memory:{uuid4().hex}"
     _connect(spark, Database(f"{url};create=true")).close()
     try:
-        yield Database(url)
+        yield Database(url, max_connections=4)
     finally:
         try:
             _connect(spark, Database(f"{url};drop=true"))

@@ -1,101 +1,117 @@
 """A fault detector that also sees weak faults under the fixed limits.
 
 It is a logistic regression on the four measures, with hinge terms that let the risk bend along
-temperature and vibration. The feature recipe is the first stage of the stored model, so a loaded
-model scores plain readings.
+temperature and vibration. A model is no more than its weights, so scoring is one column
+expression that runs in the same generated code as the scan before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.schemas import MEASURES
+from gaugeline.sources.parquet import read_existing
 from gaugeline.storage import Scratch, cached, sealed_folders
 
-# Per measure: the range to clip to, the stand-in for a missing value, and the training grid.
+
+class FaultModel(NamedTuple):
+    """The log odds of a fault are the intercept plus each term times its weight."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+
+class _Scale(NamedTuple):
+    """The range to clip a measure to, the stand-in for a missing one, and the training grid."""
+
+    least: float
+    most: float
+    typical: float
+    step: float
+
+
 _SCALES = {
-    "temperature": (0, 130, 45, 2),
-    "humidity": (0, 100, 50, 25),
-    "pressure": (90, 110, 100, 5),
-    "vibration": (0, 160, 35, 2),
+    "temperature": _Scale(0.0, 130.0, 45.0, 2.0),
+    "humidity": _Scale(0.0, 100.0, 50.0, 25.0),
+    "pressure": _Scale(90.0, 110.0, 100.0, 5.0),
+    "vibration": _Scale(0.0, 160.0, 35.0, 2.0),
 }
 _HINGES = {"temperature": (60, 75, 90), "vibration": (65, 80, 95)}
 
 _MODELS = "models/fault_detector"
+_STORED = {"intercept": "double", "weights": "map<string, double>"}
 
 
-def train(readings: DataFrame) -> PipelineModel:
+def train(readings: DataFrame) -> FaultModel:
     """Fit the detector to the labelled readings.
 
     They are read once and counted per cell of a fine grid. The optimiser iterates over these
     weighted cells, whose number does not grow with the data.
     """
     grid = [
-        F.expr(f"rint({_clipped(measure)} / {step}) * {step} AS {measure}")
-        for measure, (*_, step) in _SCALES.items()
+        (F.rint(_clipped(measure) / scale.step) * scale.step).alias(measure)
+        for measure, scale in _SCALES.items()
     ]
-    labelled = readings.where(F.col("simulated_anomaly").isNotNull())
-    labelled = labelled.select(*MEASURES, "simulated_anomaly").union(_prior(readings))
-    label = F.col("simulated_anomaly").cast("double").alias("label")
-    cells = labelled.groupBy(*grid, label).count()
+    labelled = readings.select(*MEASURES, F.col("simulated_anomaly").cast("double").alias("label"))
+    labelled = labelled.where(F.col("label").isNotNull()).union(_prior(readings.sparkSession))
+    cells = labelled.groupBy(*grid, "label").count()
     # Two sorted partitions add up the same in either order, so training repeats to the last bit.
     cells = cells.repartition(2, *MEASURES).sortWithinPartitions(*MEASURES, "label")
 
-    recipe = _feature_stages()
+    terms = _terms()
+    examples = cells.withColumn("features", array_to_vector(F.array(*terms.values())))
     regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-5)
-    examples = PipelineModel(recipe).transform(cells).select("features", "label", "count")
     with cached(examples):
-        return PipelineModel([*recipe, regression.fit(examples)])
+        fitted = regression.fit(examples)
+    return FaultModel(fitted.intercept, dict(zip(terms, map(float, fitted.coefficients))))
 
 
-def store(spark: SparkSession, model: PipelineModel, output_dir: str) -> None:
+def score(readings: DataFrame, model: FaultModel) -> DataFrame:
+    """Add ``score``, the probability of a fault, and ``predicted``, whether it is at least half."""
+    terms = _terms()
+    log_odds = model.intercept + sum(terms[name] * model.weights[name] for name in terms)
+    scored = readings.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    return scored.withColumn("predicted", F.col("score") >= 0.5)
+
+
+def store(spark: SparkSession, model: FaultModel, output_dir: str) -> None:
     """Keep a model beside the earlier ones, in a folder named by the time of training."""
     version = Scratch(spark, f"{output_dir}/{_MODELS}", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-")
-    model.save(version.path)
+    weights = F.map_from_arrays(F.lit(list(model.weights)), F.lit(list(model.weights.values())))
+    row = spark.range(1, numPartitions=1).select(F.lit(model.intercept), weights).toDF(*_STORED)
+    row.write.parquet(version.path)
     version.seal()
 
 
-def load_latest(spark: SparkSession, output_dir: str) -> PipelineModel | None:
+def load_latest(spark: SparkSession, output_dir: str) -> FaultModel | None:
     """The newest model that was stored to the end, if there is one."""
     versions = sealed_folders(spark, f"{output_dir}/{_MODELS}")
-    return PipelineModel.load(versions[-1]) if versions else None
-
-
-def score(readings: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``score``, the probability of a fault, and ``predicted``, whether it is at least half."""
-    risk = vector_to_array(F.col("probability"))[1]
-    scored = model.transform(readings).select(*readings.columns, risk.alias("score"))
-    return scored.withColumn("predicted", F.col("score") >= 0.5)
+    return FaultModel(*read_existing(spark, _STORED, versions[-1:]).first()) if versions else None
 
 
-def _prior(readings: DataFrame) -> DataFrame:
+def _prior(spark: SparkSession) -> DataFrame:
     """One typical healthy reading and one at the top of the scales, so both labels occur."""
-    rows = [
-        ", ".join([*(f"{scale[place]}D" for scale in _SCALES.values()), label])
-        for place, label in ((2, "false"), (1, "true"))
-    ]
-    return readings.sparkSession.sql(f"VALUES ({rows[0]}), ({rows[1]})")
+    healthy = [_SCALES[measure].typical for measure in MEASURES] + [0.0]
+    faulty = [_SCALES[measure].most for measure in MEASURES] + [1.0]
+    return spark.tvf.stack(F.lit(2), *map(F.lit, healthy + faulty))
 
 
-def _clipped(measure: str) -> str:
-    least, most, typical, _ = _SCALES[measure]
-    return f"least(greatest(coalesce(nanvl({measure}, NULL), {typical}), {least}), {most})"
+def _clipped(measure: str) -> Column:
+    scale = _SCALES[measure]
+    known = F.coalesce(F.nanvl(measure, F.lit(None)), F.lit(scale.typical))
+    return F.least(F.greatest(known, F.lit(scale.least)), F.lit(scale.most))
 
 
-def _feature_stages() -> list[SQLTransformer | VectorAssembler]:
-    terms = {f"{measure}_level": _clipped(measure) for measure in MEASURES}
+def _terms() -> dict[str, Column]:
+    terms = {measure: _clipped(measure) for measure in MEASURES}
     for measure, knots in _HINGES.items():
         for knot in knots:
-            terms[f"{measure}_over_{knot}"] = f"greatest({_clipped(measure)} - {knot}, 0)"
-    columns = ", ".join(f"{term} AS {name}" for name, term in terms.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(terms), outputCol="features"),
-    ]
+            terms[f"{measure}_over_{knot}"] = F.greatest(terms[measure] - knot, F.lit(0.0))
+    return terms

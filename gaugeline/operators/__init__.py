@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame functions. They know nothing of paths, tables or batches.
 
-``joins``, ``ordering``, ``quantiles`` and ``graph`` are the building blocks that keep a single
-busy device, partition or location from ending up in one task. The others hold the telemetry logic.
+``joins``, ``groups``, ``ordering``, ``quantiles`` and ``graph`` are the building blocks that keep
+a single busy device, partition or location from ending up in one task. The others hold the
+telemetry logic.
 """

@@ -7,6 +7,7 @@ number per day, are ever sorted for it.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.measures import severity
 from gaugeline.functions.time import elapsed, floor_time, micros, shift
 from gaugeline.operators.graph import follow
+from gaugeline.operators.groups import GROUP_LIMIT, by_group_size
 from gaugeline.operators.joins import lookup
 from gaugeline.operators.ordering import number_sessions
 from gaugeline.storage import Save, materialise
@@ -56,20 +58,17 @@ def past_cooldown(breaches: DataFrame, last_alerts: DataFrame, cooldown: str) ->
 
 
 def alerts(
-    breaches: DataFrame, cooldown: str, save: Save = materialise, walk_limit: int = 200_000
+    breaches: DataFrame, cooldown: str, save: Save = materialise, limit: int = GROUP_LIMIT
 ) -> DataFrame:
     """A device's first anomaly, then always the first one at least ``cooldown`` after an alert.
 
-    The rule is sequential. A device with up to ``walk_limit`` anomalies is walked through in one
-    task, and a busier one is worked out by joins. The limit changes the plan, never the result.
+    The rule is sequential. A device with up to ``limit`` anomalies is walked through in one task,
+    and a busier one is worked out by joins.
     """
     breaches = save(breaches.select("device_id", "event_time", "critical"))
-    busy = breaches.groupBy("device_id").count().where(F.col("count") > walk_limit)
-    if busy.isEmpty():
-        return _walked_alerts(breaches, cooldown)
-    walked = _walked_alerts(lookup(breaches, busy, ["device_id"], "left_anti"), cooldown)
-    joined = _joined_alerts(lookup(breaches, busy, ["device_id"], "left_semi"), cooldown, save)
-    return walked.unionByName(joined)
+    walked = partial(_walked_alerts, cooldown=cooldown)
+    joined = partial(_joined_alerts, cooldown=cooldown, save=save)
+    return by_group_size(breaches, ["device_id"], walked, joined, limit, save)
 
 
 def _walked_alerts(breaches: DataFrame, cooldown: str) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.time import elapsed, floor_time, micros, shift
+from gaugeline.storage import materialise
+
+RUN_BLOCK = "10 minutes"
 
 _START = Window.unboundedPreceding
 
@@ -113,18 +116,19 @@ def trailing(
 
 
 def value_runs(
-    rows: DataFrame, key: str, time: str, value: str, block: str = "10 minutes"
+    rows: DataFrame, key: str, time: str, value: str, block: str = RUN_BLOCK, min_instants: int = 1
 ) -> DataFrame:
-    """The longest runs of one value in each key's time order.
+    """The longest runs of one value in each key's time order, if they have ``min_instants``.
 
     An instant counts once, with its greatest value. Returns the key, the value, ``run_no`` (from
     1), ``first_at``, ``last_at``, ``next_at`` (the start of the next run) and ``instant_count``.
     """
-    pieces = _runs_in_blocks(rows, key, time, value, block)
+    # Only a block's first and last piece can go on in another block.
     piece = F.col("_piece")
     at_edge = (piece == 1) | F.col("next_at").isNull()
+    long_enough = F.col("instant_count") >= min_instants
+    pieces = materialise(_runs_in_blocks(rows, key, time, value, block).where(at_edge | long_enough))
 
-    # Only a block's first and last piece can go on in another block.
     by_time = Window.partitionBy(key).orderBy("first_at")
     continues = F.lag(value).over(by_time) == F.col(value)
     edges = pieces.where(at_edge).withColumns(
@@ -144,7 +148,7 @@ def value_runs(
     first_runs = edges.groupBy(key, "_block").agg(F.min("run_no").alias("_first_run"))
     whole = pieces.where(~at_edge).join(first_runs, [key, "_block"], "left")
     whole = whole.withColumn("run_no", F.col("_first_run") + piece - 1)
-    return mended.unionByName(whole.select(*mended.columns))
+    return mended.unionByName(whole.select(*mended.columns)).where(long_enough)
 
 
 def _runs_in_blocks(rows: DataFrame, key: str, time: str, value: str, block: str) -> DataFrame:
@@ -158,12 +162,15 @@ def _runs_in_blocks(rows: DataFrame, key: str, time: str, value: str, block: str
             "next_at": F.lead("last_at").over(inside),
         }
     )
-    return marked.where(~F.col("_goes_on")).withColumns(
-        {
-            "_piece": F.row_number().over(inside),
-            "first_at": F.coalesce(F.lag("next_at").over(inside), "_block_start"),
-            "instant_count": F.col("_position") - F.lag("_position", default=0).over(inside),
-        }
+    return marked.where(~F.col("_goes_on")).select(
+        key,
+        value,
+        "_block",
+        F.row_number().over(inside).alias("_piece"),
+        F.coalesce(F.lag("next_at").over(inside), "_block_start").alias("first_at"),
+        "last_at",
+        "next_at",
+        (F.col("_position") - F.lag("_position", default=0).over(inside)).alias("instant_count"),
     )
 
 

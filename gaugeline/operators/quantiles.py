@@ -1,4 +1,4 @@
-"""Exact quantiles per group, without sorting or collecting a whole group."""
+"""Exact quantiles per group. A group that is too large for a task is never sorted or held whole."""
 
 from __future__ import annotations
 
@@ -9,57 +9,122 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.operators.groups import GROUP_LIMIT, by_group_size
 from gaugeline.operators.joins import lookup
+from gaugeline.storage import materialise
+
+_SKETCH_ACCURACY = 2_000
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int = 2_000
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    also: Sequence[Column] = (),
+    limit: int = GROUP_LIMIT,
+    accuracy: int = _SKETCH_ACCURACY,
 ) -> DataFrame:
     """Per group of n non-null values: ``value_count``, and two exact values for each percent p.
 
     ``p<p>_low`` is the value at position ``ceil(n * p / 100)`` in ascending order, counted from 1,
     and ``p<p>_high`` the one at ``floor(n * p / 100) + 1``. Their mean at 50 is the median.
+    ``also`` are further aggregates of ``value``.
+    """
+
+    def ordinary(groups: DataFrame) -> DataFrame:
+        return _pick_from_list(_listed(groups, keys, value, also), percents).drop("_values")
+
+    def busy(groups: DataFrame) -> DataFrame:
+        return _pick_by_brackets(groups, keys, value, percents, also, accuracy)
+
+    return by_group_size(rows.select(*keys, value), keys, ordinary, busy, limit)
+
+
+def median_and_spread(
+    rows: DataFrame, keys: Sequence[str], value: str, limit: int = GROUP_LIMIT
+) -> DataFrame:
+    """Per group: ``value_count``, the exact ``median``, and the median distance from it."""
+    middle = F.col("p50_low") / 2 + F.col("p50_high") / 2
+    result = [*keys, "value_count", "median", middle.alias("spread")]
+
+    def distance(level: Column) -> Column:
+        return F.abs(level - F.col("median"))
+
+    def ordinary(groups: DataFrame) -> DataFrame:
+        centred = _pick_from_list(_listed(groups, keys, value), [50]).withColumn("median", middle)
+        distances = centred.withColumn("_values", F.transform("_values", distance))
+        return _pick_from_list(distances, [50]).select(*result)
+
+    def busy(groups: DataFrame) -> DataFrame:
+        groups = materialise(groups)
+        medians = _pick_by_brackets(groups, keys, value, [50]).select(*keys, middle.alias("median"))
+        centred = lookup(groups, materialise(medians), keys)
+        distances = centred.withColumn(value, distance(F.col(value)))
+        median = F.max("median").alias("median")
+        return _pick_by_brackets(distances, keys, value, [50], [median]).select(*result)
+
+    return by_group_size(rows.select(*keys, value), keys, ordinary, busy, limit)
+
+
+def _listed(
+    groups: DataFrame, keys: Sequence[str], value: str, also: Sequence[Column] = ()
+) -> DataFrame:
+    """Only for groups whose size has been checked."""
+    values = F.collect_list(value).alias("_values")
+    return groups.groupBy(*keys).agg(F.count(value).alias("value_count"), *also, values)
+
+
+def _pick_from_list(listed: DataFrame, percents: Sequence[int]) -> DataFrame:
+    picks = {}
+    for percent in percents:
+        position = F.col("value_count") * percent / 100
+        picks[f"p{percent}_low"] = F.col("_values")[F.ceil(position) - 1]
+        picks[f"p{percent}_high"] = F.col("_values")[F.floor(position)]
+    return listed.withColumn("_values", F.sort_array("_values")).withColumns(picks)
+
+
+def _pick_by_brackets(
+    groups: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    also: Sequence[Column] = (),
+    accuracy: int = _SKETCH_ACCURACY,
+) -> DataFrame:
+    """A first pass brackets each position with a sketch, whose rank error is n / accuracy at most.
 
-    A first pass brackets each position with a sketch, whose rank error is at most n / accuracy.
     A second pass counts the distinct values inside the brackets and merely tallies the stretches
     between them, so that a group of any size shrinks to about 4 / accuracy of it per percent.
     """
     margin = 2 / accuracy
     bounds = [min(max(p / 100 + side, 0.0), 1.0) for p in percents for side in (-margin, margin)]
-    values = rows.select(*keys, value)
     level = F.col(value).cast("double")
-    brackets = values.groupBy(*keys).agg(F.percentile_approx(level, bounds, accuracy).alias("_at"))
+    sketch = F.percentile_approx(level, bounds, accuracy).alias("_at")
+    brackets = materialise(
+        groups.groupBy(*keys).agg(F.count(value).alias("value_count"), *also, sketch)
+    )
 
     ends = [(F.col("_at")[2 * i], F.col("_at")[2 * i + 1]) for i in range(len(percents))]
     bracketed = reduce(or_, (level.between(low, high) for low, high in ends))
     stretch = reduce(add, ((level > high).cast("int") for _, high in ends))
     tallies = (
-        lookup(values, brackets, keys, "inner")
+        lookup(groups, brackets.select(*keys, "_at"), keys)
         .groupBy(*keys, stretch.alias("_stretch"), F.when(bracketed, F.col(value)).alias("_exact"))
         .agg(F.min(value).alias(value), F.max(value).alias("_top"), F.count("*").alias("_rows"))
     )
 
     group = Window.partitionBy(*keys)
     ranked = tallies.withColumns(
-        {
-            "_reached": F.sum("_rows").over(group.orderBy(value)),
-            "value_count": F.sum("_rows").over(group),
-        }
+        {"_reached": F.sum("_rows").over(group.orderBy(value)), "_all": F.sum("_rows").over(group)}
     )
     reached = F.col("_reached") * 100
     picks = []
     for percent in percents:
-        position = F.col("value_count") * percent
+        position = F.col("_all") * percent
         picks.append(_first_value(reached >= position, value).alias(f"p{percent}_low"))
         picks.append(_first_value(reached > position, value).alias(f"p{percent}_high"))
-    return ranked.groupBy(*keys, "value_count").agg(*picks)
-
-
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group: ``value_count``, and the median of ``value`` as ``name``."""
-    middle = exact_percentiles(rows, keys, value, [50])
-    median = F.col("p50_low") / 2 + F.col("p50_high") / 2
-    return middle.select(*keys, "value_count", median.alias(name))
+    return lookup(brackets.drop("_at"), ranked.groupBy(*keys).agg(*picks), keys)
 
 
 def _first_value(reached: Column, value: str) -> Column:

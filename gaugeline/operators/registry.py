@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.time import floor_time
 from gaugeline.operators.decode import identified
 from gaugeline.operators.joins import lookup
-from gaugeline.operators.ordering import value_runs
+from gaugeline.operators.ordering import RUN_BLOCK, value_runs
+from gaugeline.storage import materialise
 
 # The type of a device that has never reported one.
 DEFAULT_DEVICE_TYPE = "generic-sensor"
@@ -101,9 +103,19 @@ def audit(registry: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def location_history(readings: DataFrame) -> DataFrame:
-    """Each device's stays: the periods in which it kept reporting one location."""
-    located = readings.where(F.col("device_id").isNotNull() & F.col("location").isNotNull())
-    return value_runs(located, "device_id", "event_time", "location").select(
+    """Each device's stays: the periods in which it kept reporting one location.
+
+    Devices seldom move. A block of time with a single location is stood for by its first reading,
+    and only the readings of the other blocks are shuffled and put in order.
+    """
+    block = ["device_id", "block"]
+    located = identified(readings).where(F.col("location").isNotNull())
+    located = located.withColumn("block", floor_time("event_time", RUN_BLOCK))
+    firsts = located.groupBy(*block, "location").agg(F.min("event_time").alias("event_time"))
+    firsts = materialise(firsts)
+    mixed = materialise(firsts.groupBy(*block).count().where(F.col("count") > 1))
+    telling = firsts.unionByName(lookup(located, mixed, block, "left_semi").select(*firsts.columns))
+    return value_runs(telling, "device_id", "event_time", "location").select(
         "device_id",
         F.col("run_no").alias("stay_no"),
         "location",

@@ -14,7 +14,7 @@ from gaugeline.functions.time import elapsed, floor_time, micros, shift
 from gaugeline.operators.decode import identified
 from gaugeline.operators.joins import lookup
 from gaugeline.operators.ordering import MAX, SUM, trailing, value_runs
-from gaugeline.operators.quantiles import exact_median
+from gaugeline.operators.quantiles import median_and_spread
 from gaugeline.settings import USUAL_LIMITS, Limits
 from gaugeline.storage import materialise
 
@@ -122,8 +122,9 @@ def fill_short_gaps(minutes: DataFrame, max_missing: int) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, min_instants: int) -> DataFrame:
     """Runs of at least ``min_instants`` in which a device reports the very same temperature."""
-    runs = value_runs(_with_temperature(readings), "device_id", "event_time", "temperature")
-    return runs.where(F.col("instant_count") >= min_instants).select(
+    measured = _with_temperature(readings)
+    runs = value_runs(measured, "device_id", "event_time", "temperature", min_instants=min_instants)
+    return runs.select(
         "device_id",
         F.col("first_at").alias("run_start"),
         F.col("last_at").alias("run_end"),
@@ -174,18 +175,12 @@ def baseline_outliers(readings: DataFrame, min_values: int = 30, cutoff: float =
         ["device_id", "reading_id", "event_time"], list(_WATCHED), "measure", "observed"
     )
     values = values.where(is_finite("observed"))
-    offset = F.col("observed") - F.col("baseline")
-
-    medians = exact_median(values, series, "observed", "baseline")
-    baselines = materialise(medians.where(F.col("value_count") >= min_values).drop("value_count"))
-    distances = lookup(values, baselines, series, "inner").withColumn("distance", F.abs(offset))
-    spreads = exact_median(distances, series, "distance", "spread").where(F.col("spread") > 0)
-
-    scored = lookup(values, baselines.join(spreads, series), series, "inner").select(
-        *values.columns,
-        "baseline",
-        "spread",
-        (_NORMAL_QUARTILE * offset / F.col("spread")).alias("score"),
+    levels = median_and_spread(values, series, "observed").withColumnRenamed("median", "baseline")
+    # Stored before it is filtered, or the filter would work out both medians once more.
+    baselines = materialise(levels).where((F.col("value_count") >= min_values) & (F.col("spread") > 0))
+    score = F.try_divide(_NORMAL_QUARTILE * (F.col("observed") - F.col("baseline")), "spread")
+    scored = lookup(values, baselines, series, "inner").select(
+        *values.columns, "baseline", "spread", score.alias("score")
     )
     return scored.where(F.abs("score") > cutoff)
 

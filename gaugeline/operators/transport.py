@@ -72,13 +72,12 @@ def lag_by_device(readings: DataFrame) -> DataFrame:
     """Per device: the exact spread of arrival minus event time, in microseconds."""
     lag = elapsed("event_time", "kafka_timestamp")
     lags = identified(readings).select("device_id", lag.alias("lag"))
-    extremes = lags.groupBy("device_id").agg(
+    extremes = [
         F.min("lag").alias("min_lag_us"),
         F.max("lag").alias("max_lag_us"),
         F.count_if(F.col("lag") < 0).alias("ahead_count"),
-    )
-    middles = exact_percentiles(lags, ["device_id"], "lag", [50, 95])
-    return middles.join(extremes, "device_id").select(
+    ]
+    return exact_percentiles(lags, ["device_id"], "lag", [50, 95], extremes).select(
         "device_id",
         F.col("value_count").alias("reading_count"),
         "min_lag_us",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import CRITICAL
@@ -24,7 +24,7 @@ ANOMALY_PANEL = (
 
 
 def recent_anomalies(
-    events: DataFrame, as_of: Column | datetime | None = None, period: str = "24 hours"
+    events: DataFrame, as_of: datetime | None = None, period: str = "24 hours"
 ) -> DataFrame:
     """The anomalies from ``period`` before ``as_of`` (by default now) onward, newest first."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of)

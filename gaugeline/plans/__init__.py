@@ -1,5 +1,6 @@
 """The jobs: each reads its tables from a data folder, writes what it keeps, and returns its result.
 
 A job is a function ``job(spark, data_dir, ...)``. Those that write or that depend on the limits
-also take :class:`gaugeline.Settings`. Where SQL can state a job's result, ``sql/<job>.sql`` does.
+also take :class:`gaugeline.Settings`, and those that a schedule would run day by day take
+:class:`gaugeline.Days`. Where SQL can state a job's result, ``sql/<job>.sql`` does.
 """

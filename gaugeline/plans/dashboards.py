@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from gaugeline.days import Days, newest
+from gaugeline.functions.time import micros
 from gaugeline.operators import registry, views
 from gaugeline.sources.parquet import read_table
 from gaugeline.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, DEVICE_REGISTRY, MANIFEST
@@ -20,9 +21,9 @@ def recent_anomalies(
     ``as_of`` stands in for the current time. It defaults to the newest stored anomaly, so that
     the view of a table does not depend on when it is taken.
     """
-    events = read_table(spark, data_dir, ANOMALY_EVENTS)
-    now = as_of or events.agg(F.max("event_timestamp")).scalar()
-    return views.recent_anomalies(events, now, period)
+    as_of = as_of or newest(read_table(spark, data_dir, ANOMALY_EVENTS), "event_timestamp")
+    days = Days.since(as_of - timedelta(microseconds=micros(period)))
+    return views.recent_anomalies(read_table(spark, data_dir, ANOMALY_EVENTS, days), as_of, period)
 
 
 def anomaly_counts_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +55,11 @@ def latest_manifest_entries(
     return views.latest_manifest_entries(read_table(spark, data_dir, MANIFEST), rows)
 
 
-def temperature_panel(spark: SparkSession, data_dir: str, duration: str = "1 minute") -> DataFrame:
+def temperature_panel(
+    spark: SparkSession, data_dir: str, duration: str = "1 minute", days: Days | None = None
+) -> DataFrame:
     """Average temperature over time, one line per device, from the windows of one duration."""
-    return views.temperature_panel(read_table(spark, data_dir, AGGREGATED_METRICS), duration)
+    return views.temperature_panel(read_table(spark, data_dir, AGGREGATED_METRICS, days), duration)
 
 
 def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.days import Days
 from gaugeline.operators import fleet, registry
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.settings import DEFAULTS, Settings
@@ -21,11 +22,11 @@ from gaugeline.tables import (
 
 
 def device_registry_build(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Days | None = None
 ) -> DataFrame:
     """Build the registry from readings: each device's current type and location, first and last."""
     out = output_folder(spark, settings)
-    devices = registry.build(read_table(spark, data_dir, SENSOR_READINGS))
+    devices = registry.build(read_table(spark, data_dir, SENSOR_READINGS, days))
     upsert(devices, out, TRACKED_REGISTRY, registry.merge)
     return read_output(spark, out, DEVICE_REGISTRY)
 
@@ -51,11 +52,11 @@ def anomaly_rate_rollup(
 
 
 def device_daily_health(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Days | None = None
 ) -> DataFrame:
     """Write each device's daily report from raw messages: volume, retries, anomalies, delays."""
     out = output_folder(spark, settings)
-    messages = read_to_parse(spark, data_dir, BROKER_MESSAGES)
+    messages = read_to_parse(spark, data_dir, BROKER_MESSAGES, days)
     devices = read_table(spark, data_dir, DEVICE_REGISTRY)
     report = fleet.daily_health(messages, devices, settings.limits, settings.lateness)
     replace(report, out, DAILY_HEALTH)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.days import Days
 from gaugeline.operators import transport
 from gaugeline.operators.decode import decode, field_profile, identified, unidentified
 from gaugeline.schemas import POSITION, RECORD
@@ -20,7 +21,7 @@ def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quarantine(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Days | None = None
 ) -> DataFrame:
     """Store the messages that name a device as readings, and quarantine and return the others.
 
@@ -28,10 +29,10 @@ def message_quarantine(
     device id, which is cheaper than holding all decoded messages for it.
     """
     out, load = output_folder(spark, settings), load_name(spark, data_dir)
-    messages = read_to_parse(spark, data_dir, BROKER_MESSAGES)
+    messages = read_to_parse(spark, data_dir, BROKER_MESSAGES, days)
     append(identified(decode(messages)), out, SENSOR_READINGS, load)
     append(unidentified(decode(messages, ["device_id"])), out, MESSAGE_QUARANTINE, load)
-    return read_output(spark, out, MESSAGE_QUARANTINE).drop("message_key")
+    return read_output(spark, out, MESSAGE_QUARANTINE, days).drop("message_key")
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

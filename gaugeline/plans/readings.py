@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeline.days import Days
 from gaugeline.operators import quality
 from gaugeline.schemas import MEASURES
 from gaugeline.settings import DEFAULTS, Settings
@@ -14,17 +15,18 @@ from gaugeline.tables import ACCEPTED_READINGS, READING_QUARANTINE, SENSOR_READI
 
 
 def serving_constraint_check(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Days | None = None
 ) -> DataFrame:
     """Quarantine and return the readings that the serving tables would refuse; store the rest.
 
     A database refuses a whole write for one missing device id or one text that is too long.
     """
     out, load = output_folder(spark, settings), load_name(spark, data_dir)
-    checked = quality.with_violation(read_table(spark, data_dir, SENSOR_READINGS), ["device_id"])
+    readings = read_table(spark, data_dir, SENSOR_READINGS, days)
+    checked = quality.with_violation(readings, ["device_id"])
     append(quality.accepted(checked), out, ACCEPTED_READINGS, load)
     append(quality.rejected(checked), out, READING_QUARANTINE, load)
-    return read_output(spark, out, READING_QUARANTINE).select(
+    return read_output(spark, out, READING_QUARANTINE, days).select(
         "reading_id", "device_id", "event_time", "kafka_timestamp", "reason", "found_length"
     )
 

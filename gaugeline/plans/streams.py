@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import tables
+from gaugeline.days import newest
 from gaugeline.functions.time import micros
 from gaugeline.operators import fleet, registry
+from gaugeline.operators.anomalies import decode_suspects
 from gaugeline.operators.archive import HOUR_FOLDER_PATTERN
 from gaugeline.operators.decode import MEASURED_FIELDS, decode
 from gaugeline.operators.windows import of_duration
@@ -38,9 +40,9 @@ def stream_processor_run(
     Returns the number of rows, and of readings behind them, in each stored output.
     """
     with Streams(spark, "processor", settings) as streams:
-        messages = inputs.messages(streams, data_dir)
-        ingest.start_ingest(streams, messages)
-        windows.start_metrics(streams, _measured(messages, settings), settings.windows)
+        measured = _measured(inputs.messages(streams, data_dir), settings)
+        ingest.start_ingest(streams, inputs.messages(streams, data_dir, bounded=True))
+        windows.start_metrics(streams, measured, settings.windows)
 
     rows, readings = F.count("*"), F.sum("reading_count")
     listed = F.sum("record_count")
@@ -119,10 +121,10 @@ def stream_start_position(
     The point is ``Settings.start_at``, by default ``look_back`` before the newest message.
     """
     if settings.start_at is None:
-        newest = datetime.now(UTC) if settings.topic else _newest_arrival(spark, data_dir)
-        settings = replace(settings, start_at=newest - timedelta(microseconds=micros(look_back)))
+        now = datetime.now(UTC) if settings.topic else _newest_arrival(spark, data_dir)
+        settings = replace(settings, start_at=now - timedelta(microseconds=micros(look_back)))
     with Streams(spark, "audited_anomalies", settings) as streams:
-        ingest.start_audited_anomalies(streams, inputs.messages(streams, data_dir))
+        ingest.start_audited_anomalies(streams, inputs.messages(streams, data_dir, bounded=True))
     return streams.read(tables.DELIVERIES).groupBy("kafka_partition").agg(
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),
@@ -186,7 +188,7 @@ def stream_late_routing(
 ) -> DataFrame:
     """Keep the readings that arrive after their minute has closed in a side table, for repair."""
     with Streams(spark, "late_routing", settings) as streams:
-        ingest.start_late_routing(streams, inputs.readings(streams, data_dir), MINUTE)
+        ingest.start_late_routing(streams, inputs.readings(streams, data_dir, bounded=True), MINUTE)
     return streams.read(tables.LATE_READINGS).select(
         "reading_id",
         "device_id",
@@ -204,7 +206,7 @@ def stream_location_anomaly_counts(
 ) -> DataFrame:
     """Follow anomalies and alarmed devices per registered location, minute by minute."""
     with Streams(spark, "location_counts", settings) as streams:
-        readings = decode(inputs.messages(streams, data_dir), MEASURED_FIELDS)
+        readings = decode_suspects(inputs.messages(streams, data_dir), settings.limits)
         windows.start_location_counts(streams, readings, data_dir, settings.window(MINUTE.duration))
     return streams.read(tables.LOCATION_ANOMALY_MINUTES)
 
@@ -255,7 +257,7 @@ def stream_mqtt_ingest(
 ) -> DataFrame:
     """Store each reading that was landed from MQTT once, though it is published on two topics."""
     with Streams(spark, "mqtt_ingest", settings) as streams:
-        transports.start_mqtt_ingest(streams, inputs.mqtt_messages(streams, data_dir))
+        transports.start_mqtt_ingest(streams, inputs.mqtt_messages(streams, data_dir, bounded=True))
     return streams.read(tables.MQTT_READINGS).drop("digest", "filed_by", "filed_at")
 
 
@@ -275,7 +277,7 @@ def _measured(messages: DataFrame, settings: Settings) -> DataFrame:
 
 def _run_archive(spark: SparkSession, data_dir: str, settings: Settings) -> Streams:
     with Streams(spark, "archive", settings) as streams:
-        ingest.start_archive(streams, inputs.messages(streams, data_dir))
+        ingest.start_archive(streams, inputs.messages(streams, data_dir, bounded=True))
     return streams
 
 
@@ -298,6 +300,4 @@ def _tally(name: str, stored: DataFrame, rows: Column, readings: Column) -> Data
 
 
 def _newest_arrival(spark: SparkSession, data_dir: str) -> datetime:
-    messages = read_table(spark, data_dir, tables.BROKER_MESSAGES)
-    newest = messages.agg(F.unix_micros(F.max("kafka_timestamp"))).first()[0]
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest or 0)
+    return newest(read_table(spark, data_dir, tables.BROKER_MESSAGES), "kafka_timestamp")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import tomllib
@@ -20,6 +21,10 @@ class Limits:
     temperature: float = 85.0
     vibration: float = 90.0
 
+    def __post_init__(self) -> None:
+        if math.isnan(self.temperature) or math.isnan(self.vibration):
+            raise ValueError("a limit must be a number")
+
 
 @dataclass(frozen=True)
 class MetricWindow:
@@ -94,7 +99,9 @@ class Settings:
         archive_trigger: Interval between archive batches when live.
         anomaly_trigger: Interval between batches of anomalies, and of the other per-reading feeds.
         board_trigger: Interval between merges into the registry, status board and MQTT readings.
-        max_files_per_batch: Bound on the landed files in one batch.
+        max_bytes_per_batch: Bound on the landed data in a batch that is cached for several
+            outputs. Other streams take a backlog whole, so that none of it counts as late.
+        max_files_per_batch: Bound on the landed files in a batch of any stream, instead.
         console: Let the processor print new anomalies as well.
     """
 
@@ -111,6 +118,7 @@ class Settings:
     archive_trigger: str = "15 seconds"
     anomaly_trigger: str = "10 seconds"
     board_trigger: str = "1 minute"
+    max_bytes_per_batch: int = 64 * 2**30
     max_files_per_batch: int | None = None
     console: bool = False
 
@@ -133,9 +141,11 @@ class Settings:
     def from_toml(cls, path: str | Path) -> Settings:
         """Read settings from a TOML file, filling ``${NAME}`` in texts from the environment."""
         values = _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
-        for name, section in (("topic", Topic), ("database", Database), ("limits", Limits)):
+        for name, section in (("topic", Topic), ("database", Database)):
             if name in values:
                 values[name] = section(**values[name])
+        if "limits" in values:
+            values["limits"] = Limits(**{name: float(n) for name, n in values["limits"].items()})
         if "windows" in values:
             values["windows"] = tuple(MetricWindow(**window) for window in values["windows"])
         return cls(**values)

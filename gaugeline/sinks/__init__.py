@@ -1 +1 @@
-"""Writers. Every write raises when it fails and can be repeated without doubling a row."""
+"""Writers. Every write raises when it fails, and no table gets a row twice if one is repeated."""

@@ -53,10 +53,13 @@ def manifest_entries(messages: DataFrame, root: str, load: str, batch_id: int) -
 
 
 def _hour_levels(time: str) -> dict[str, Column]:
-    date = utc_date(time).cast("string")
+    def padded(number: Column, digits: int) -> Column:
+        return F.lpad(number.cast("string"), digits, "0")
+
+    date = utc_date(time)
     return {
-        "year": F.substring(date, 1, 4),
-        "month": F.substring(date, 6, 2),
-        "day": F.substring(date, 9, 2),
-        "hour": F.lpad(utc_hour(time).cast("string"), 2, "0"),
+        "year": padded(F.year(date), 4),
+        "month": padded(F.month(date), 2),
+        "day": padded(F.day(date), 2),
+        "hour": padded(utc_hour(time), 2),
     }

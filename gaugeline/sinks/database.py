@@ -106,21 +106,20 @@ def merge(rows: DataFrame, database: Database, table: ServingTable) -> None:
     spark = rows.sparkSession
     measures = [name for name, kind in table.columns.items() if kind == "double"]
     rows = rows.withColumns({name: finite(name) for name in measures}).select(*table.columns)
-    if jdbc.is_derby(database):
+    if jdbc.dialect(database).pads_text:
         rows, table = _with_key_lengths(rows, table)
 
-    target = jdbc.table_name(database, table.name)
     stage = jdbc.table_name(database, f"stage_{uuid4().hex}")
     with _TURN, jdbc.transaction(spark, database) as sql:
         if not jdbc.table_exists(sql, database, table.name):
             for statement in _create_statements(table, database):
                 sql.execute(statement)
-        sql.execute(f"CREATE TABLE {stage} ({_definitions(table, database)})")
+        sql.execute(f"CREATE TABLE {stage} ({_definitions(table, database, staged=True)})")
     try:
         writer = rows.repartition(database.max_connections, *table.key).write
         writer.jdbc(database.url, stage, "append", jdbc.properties(database))
         with _TURN, jdbc.transaction(spark, database) as sql:
-            for statement in _merge_statements(table, stage, target):
+            for statement in _merge_statements(table, database, stage):
                 sql.execute(statement)
     finally:
         with _TURN, jdbc.transaction(spark, database) as sql:
@@ -138,9 +137,7 @@ def _create_statements(table: ServingTable, database: Database) -> list[str]:
 
 def _anomaly_views(events: str, database: Database) -> list[str]:
     """The two views that dashboards read, for those that query the database directly."""
-    yesterday = "CURRENT_TIMESTAMP - INTERVAL '24' HOUR"
-    if jdbc.is_derby(database):
-        yesterday = "{fn TIMESTAMPADD(SQL_TSI_HOUR, -24, CURRENT_TIMESTAMP)}"
+    yesterday = jdbc.dialect(database).yesterday
     queries = {
         "recent_anomalies": (
             f"SELECT {', '.join(ANOMALY_PANEL)} FROM {events} "
@@ -154,11 +151,13 @@ def _anomaly_views(events: str, database: Database) -> list[str]:
     return [f"CREATE VIEW {jdbc.table_name(database, n)} AS {sql}" for n, sql in queries.items()]
 
 
-def _merge_statements(table: ServingTable, stage: str, target: str) -> list[str]:
+def _merge_statements(table: ServingTable, database: Database, stage: str) -> list[str]:
+    target = jdbc.table_name(database, table.name)
     same_key = " AND ".join(f"t.{name} = s.{name}" for name in table.key)
     names = ", ".join(table.columns)
+    values = ", ".join(f"CAST({name} AS {kind})" for name, kind in _types(table, database).items())
     insert_absent = (
-        f"INSERT INTO {target} ({names}) SELECT DISTINCT {names} FROM {stage} s "
+        f"INSERT INTO {target} ({names}) SELECT DISTINCT {values} FROM {stage} s "
         f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
     )
     if not table.replaced_if:
@@ -171,26 +170,30 @@ def _merge_statements(table: ServingTable, stage: str, target: str) -> list[str]
     ]
 
 
-def _definitions(table: ServingTable, database: Database) -> str:
-    kinds = {
-        "bigint": "BIGINT",
-        "double": "DOUBLE PRECISION",
-        "timestamp": "TIMESTAMP" if jdbc.is_derby(database) else "TIMESTAMP WITH TIME ZONE",
-    }
+def _definitions(table: ServingTable, database: Database, staged: bool = False) -> str:
     definitions = []
-    for name, kind in table.columns.items():
-        sql_type = f"VARCHAR({_width(name, database)})" if kind == "string" else kinds[kind]
-        definitions.append(f"{name} {sql_type}{' NOT NULL' if name in table.required else ''}")
+    for name, kind in _types(table, database).items():
+        if name in table.required:
+            definitions.append(f"{name} {kind} NOT NULL")
+        elif staged and table.columns[name] == "string":
+            definitions.append(f"{name} {jdbc.dialect(database).null_text}")
+        else:
+            definitions.append(f"{name} {kind}")
     return ", ".join(definitions)
 
 
-def _width(name: str, database: Database) -> int:
-    """Derby counts UTF-16 units, of which a character can take two."""
-    return quality.TEXT_LIMITS[name] * (2 if jdbc.is_derby(database) else 1)
+def _types(table: ServingTable, database: Database) -> dict[str, str]:
+    dialect = jdbc.dialect(database)
+    fixed = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": dialect.timestamp}
+
+    def text(name: str) -> str:
+        return f"VARCHAR({quality.TEXT_LIMITS[name] * dialect.units_per_character})"
+
+    return {name: fixed.get(kind) or text(name) for name, kind in table.columns.items()}
 
 
 def _with_key_lengths(rows: DataFrame, table: ServingTable) -> tuple[DataFrame, ServingTable]:
-    """Derby ignores trailing spaces when it compares text, so lengths join the key."""
+    """Lengths join the key, so that texts that differ only in trailing spaces stay apart."""
     texts = [name for name in table.key if table.columns[name] == "string"]
     lengths = {f"{name}_length": F.length(name).cast("bigint") for name in texts}
     widened = replace(

@@ -72,7 +72,7 @@ def upsert(
     path = table.path(folder)
     changes = changes.select(*table.columns)
     if not exists(spark, path):
-        layout = _sliced(table, before_today(table.slice_by)) if table.slice_by else table.layout()
+        layout = _sliced(table, before_today(table.daily.time)) if table.sliced else table.layout()
         replace(changes, folder, table, layout)
         return Placement(layout, [""])
 
@@ -101,10 +101,10 @@ def _place(rows: DataFrame, table: Table, roots: list[str]) -> Placement:
     """
     layout = table.layout()
     folder = _folder_name(layout)
-    if not table.slice_by:
+    if not table.sliced:
         return Placement(layout, [row[0] for row in rows.select(folder).distinct().collect()])
 
-    days = rows.groupBy(folder.alias("day"), before_today(table.slice_by).alias("over"))
+    days = rows.groupBy(folder.alias("day"), before_today(table.daily.time).alias("over"))
     whole_days, folders = [], []
     for day, over, slices in days.agg(F.collect_set(_slice_name(table))).collect():
         if _is_whole(rows.sparkSession, roots, day, default=over):
@@ -127,7 +127,7 @@ def _sliced(table: Table, whole_day: Column) -> dict[str, Column]:
 
 
 def _slice_name(table: Table) -> Column:
-    return utc_clock(floor_time(table.slice_by, _SLICE))
+    return utc_clock(floor_time(table.daily.time, _SLICE))
 
 
 def _folder_name(layout: dict[str, Column]) -> Column:

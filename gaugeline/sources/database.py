@@ -9,19 +9,17 @@ from gaugeline.settings import Database
 
 
 def read_serving_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
-    """A serving table, read over several connections by ranges of ``batch_id``."""
+    """A serving table, read over several connections by ranges of ``batch_id`` if it has one."""
     table = jdbc.table_name(database, name)
-    with jdbc.transaction(spark, database) as sql:
-        bounds = sql.executeQuery(f"SELECT MIN(batch_id), MAX(batch_id) FROM {table}")
-        bounds.next()
-        least, greatest = bounds.getLong(1), bounds.getLong(2)
-    rows = spark.read.jdbc(
-        database.url,
-        table,
-        column="batch_id",
-        lowerBound=least,
-        upperBound=greatest + 1,
-        numPartitions=min(database.max_connections, greatest + 1 - least),
-        properties=jdbc.properties(database),
-    )
-    return rows.toDF(*(column.lower() for column in rows.columns))
+
+    def read(source: str, **ranges: str | int) -> DataFrame:
+        rows = spark.read.jdbc(database.url, source, properties=jdbc.properties(database), **ranges)
+        return rows.toDF(*(column.lower() for column in rows.columns))
+
+    whole = read(table)
+    if "batch_id" not in whole.columns:
+        return whole
+    bounds = f"(SELECT MIN(batch_id) AS low, MAX(batch_id) AS high FROM {table}) AS bounds"
+    low, high = (bound or 0 for bound in read(bounds).first())
+    parts = min(database.max_connections, high + 1 - low)
+    return read(table, column="batch_id", lowerBound=low, upperBound=high + 1, numPartitions=parts)

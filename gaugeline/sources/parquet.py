@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.days import Days, on_days
 from gaugeline.schemas import Schema, ddl
 from gaugeline.storage import exists, literal_glob, parquet_shape
 from gaugeline.tables import Table
@@ -19,38 +20,48 @@ def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """An input table, which must exist."""
-    return _read(spark, table.columns, [table.path(folder)])
+def read_table(
+    spark: SparkSession, folder: str, table: Table, days: Days | None = None
+) -> DataFrame:
+    """An input table, which must exist. The folders of other ``days`` are not opened."""
+    rows = _scan(spark, table.columns, [table.path(folder)])
+    if days:
+        rows = on_days(rows, table.daily.time, days)
+        if table.daily.folder in rows.columns:
+            rows = rows.where(F.col(table.daily.folder).between(days.first, days.last))
+    return _declared(rows, table.columns)
 
 
-def read_to_parse(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_to_parse(
+    spark: SparkSession, folder: str, table: Table, days: Days | None = None
+) -> DataFrame:
     """An input table that holds JSON, :func:`spread` over the cores that will parse it."""
-    rows = read_table(spark, folder, table)
+    rows = read_table(spark, folder, table, days)
     return spread(rows, rows.inputFiles())
 
 
-def read_output(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_output(
+    spark: SparkSession, folder: str, table: Table, days: Days | None = None
+) -> DataFrame:
     """A table that a job writes, which is empty until the job has had something to write."""
-    return read_existing(spark, table.columns, [table.path(folder)])
+    if not exists(spark, table.path(folder)):
+        return no_rows(spark, table.columns)
+    return read_table(spark, folder, table, days)
 
 
 def read_existing(spark: SparkSession, columns: Schema, paths: Iterable[str]) -> DataFrame:
     """The rows under those of ``paths`` that exist. Nothing else of their table is listed."""
     found = [path for path in paths if exists(spark, path)]
-    return _read(spark, columns, found) if found else no_rows(spark, columns)
+    return _declared(_scan(spark, columns, found), columns) if found else no_rows(spark, columns)
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: Table, **options: int) -> DataFrame:
     """A table as a stream: the files that are there, then those that land later."""
     path = table.path(folder)
     if not exists(spark, path):
         raise FileNotFoundError(path)
-    reader = spark.readStream.schema(ddl(table.columns)).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(ddl(table.columns))
+    reader = reader.options(recursiveFileLookup=True, **options)
     # The file source takes a table that is a single file only when it is named by a pattern.
     return reader.parquet(f"{literal_glob(path[:-1])}[{path[-1]}]")
 
@@ -74,6 +85,10 @@ def spread(rows: DataFrame, files: list[str]) -> DataFrame:
     return rows.repartitionById(tasks, F.expr(f"int(pmod({chunk}, {tasks}))"))
 
 
-def _read(spark: SparkSession, columns: Schema, paths: list[str]) -> DataFrame:
-    rows = spark.read.schema(ddl(columns)).parquet(*map(literal_glob, paths))
+def _scan(spark: SparkSession, columns: Schema, paths: list[str]) -> DataFrame:
+    return spark.read.schema(ddl(columns)).parquet(*map(literal_glob, paths))
+
+
+def _declared(rows: DataFrame, columns: Schema) -> DataFrame:
+    """Without the columns that Spark adds for partition folders."""
     return rows.selectExpr(*(f"`{name}`" for name in columns))

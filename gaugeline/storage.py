@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.session import is_single_process
+from gaugeline.session import configured, is_single_process
 from gaugeline.settings import Settings
 
 Save = Callable[[DataFrame], DataFrame]
@@ -159,8 +159,12 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. Lost blocks are computed again from the lineage."""
-    rows.persist()
+    """Keep ``rows`` for several actions. Lost blocks are computed again from the lineage.
+
+    They are not kept for long enough to repay compressing them.
+    """
+    with configured(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
     try:
         yield rows
     finally:

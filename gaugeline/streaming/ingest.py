@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import tables
-from gaugeline.functions.measures import breaches_any
+from gaugeline.functions.measures import breaches_any, may_breach
 from gaugeline.functions.time import micros
-from gaugeline.operators.anomalies import detect_in_messages
+from gaugeline.operators.anomalies import decode_suspects, detect_in_messages
 from gaugeline.operators.decode import MEASURED_FIELDS, decode, identified, unidentified
 from gaugeline.operators.views import PANEL_ROWS
 from gaugeline.operators.windows import with_overdue
@@ -81,7 +81,9 @@ def start_audited_anomalies(streams: Streams, messages: DataFrame) -> None:
             )
             append(delivered, streams.output_dir, tables.DELIVERIES, batch.load)
 
-    decoded = decode(messages, MEASURED_FIELDS)
+    # Every message is counted, but only those that may breach a limit are parsed.
+    suspect = F.when(may_breach("payload", settings.limits), F.col("payload"))
+    decoded = decode(messages.withColumn("payload", suspect), MEASURED_FIELDS)
     decoded = decoded.drop("payload", "message_key", "timestamp", "device_time", "reason")
     streams.start("anomalies", decoded, write, settings.anomaly_trigger)
 
@@ -127,7 +129,8 @@ def serve(streams: Streams, rows: DataFrame, table: database.ServingTable, batch
 
 
 def _anomalies(streams: Streams, messages: DataFrame) -> DataFrame:
-    return detect_in_messages(decode(messages, MEASURED_FIELDS), streams.settings.limits)
+    limits = streams.settings.limits
+    return detect_in_messages(decode_suspects(messages, limits), limits)
 
 
 def _archive(streams: Streams, decoded: DataFrame, batch: Batch) -> None:

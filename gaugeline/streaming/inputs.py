@@ -1,4 +1,8 @@
-"""The streams that jobs consume, from Kafka if a topic is set and from landed files otherwise."""
+"""The streams that jobs consume, from Kafka if a topic is set and from landed files otherwise.
+
+A ``bounded`` stream takes a large backlog of files in several batches. That suits a job that
+caches each batch, and does not suit one with a watermark, which would drop the older files' rows.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,7 @@ from gaugeline.tables import BROKER_MESSAGES, MQTT_MESSAGES, SENSOR_READINGS, Ta
 _START_OFFSET = {"kafka_partition": "bigint", "start_offset": "bigint"}
 
 
-def messages(streams: Streams, data_dir: str) -> DataFrame:
+def messages(streams: Streams, data_dir: str, bounded: bool = False) -> DataFrame:
     """The topic's messages from the configured start position.
 
     Landed messages behave as Kafka's do: the position is turned into an offset per partition on
@@ -30,7 +34,7 @@ def messages(streams: Streams, data_dir: str) -> DataFrame:
     if settings.topic:
         return subscribe(spark, settings.topic, settings.start_at)
 
-    landed = _landed_to_parse(streams, data_dir, BROKER_MESSAGES)
+    landed = _landed_to_parse(streams, data_dir, BROKER_MESSAGES, bounded)
     pinned = Snapshots(f"{streams.checkpoint_dir}/start_offsets", _START_OFFSET)
     starts = pinned.load(spark, 0)
     first_start = starts is None and not exists(spark, streams.progress_dir)
@@ -52,25 +56,30 @@ def start_offsets(backlog: DataFrame, start_at: str | datetime) -> DataFrame:
     return backlog.groupBy("kafka_partition").agg(start.alias("start_offset"))
 
 
-def readings(streams: Streams, data_dir: str) -> DataFrame:
+def readings(streams: Streams, data_dir: str, bounded: bool = False) -> DataFrame:
     """Decoded readings: the live topic's, or those that land in the reading table."""
     if streams.settings.topic:
         return decode(messages(streams, data_dir)).select(*READING)
-    return _landed(streams, data_dir, SENSOR_READINGS)
+    return _landed(streams, data_dir, SENSOR_READINGS, bounded)
 
 
-def mqtt_messages(streams: Streams, data_dir: str) -> DataFrame:
+def mqtt_messages(streams: Streams, data_dir: str, bounded: bool = False) -> DataFrame:
     """The messages that an MQTT bridge lands as files."""
-    return _landed_to_parse(streams, data_dir, MQTT_MESSAGES)
+    return _landed_to_parse(streams, data_dir, MQTT_MESSAGES, bounded)
 
 
-def _landed(streams: Streams, data_dir: str, table: Table) -> DataFrame:
-    return stream_table(streams.spark, data_dir, table, streams.settings.max_files_per_batch)
+def _landed(streams: Streams, data_dir: str, table: Table, bounded: bool) -> DataFrame:
+    settings, bound = streams.settings, {}
+    if settings.max_files_per_batch:
+        bound = {"maxFilesPerTrigger": settings.max_files_per_batch}
+    elif bounded:
+        bound = {"maxBytesPerTrigger": settings.max_bytes_per_batch}
+    return stream_table(streams.spark, data_dir, table, **bound)
 
 
-def _landed_to_parse(streams: Streams, data_dir: str, table: Table) -> DataFrame:
+def _landed_to_parse(streams: Streams, data_dir: str, table: Table, bounded: bool) -> DataFrame:
     """A backlog is spread over the cores if need be. What a live stream will get is not known."""
-    landed = _landed(streams, data_dir, table)
+    landed = _landed(streams, data_dir, table, bounded)
     if streams.settings.live:
         return landed
     return spread(landed, read_table(streams.spark, data_dir, table).inputFiles())

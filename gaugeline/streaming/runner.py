@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.session import configured
+from gaugeline.session import configured, is_single_process
 from gaugeline.settings import Settings
 from gaugeline.sources.parquet import read_output
 from gaugeline.storage import is_mounted, output_folder
@@ -128,6 +128,10 @@ class Streams:
             defaults |= _ROCKSDB_STATE
         if is_mounted(self.spark, self.checkpoint_dir):
             defaults |= _MOUNTED_CHECKPOINTS
+        if is_single_process(self.spark):
+            # Each partition is a state store of its own, and Spark's 200 are meant for a cluster.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
         return {key: value for key, value in defaults.items() if conf.get(key, None) is None}
 
     def _wait(self) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,47 +19,60 @@ from gaugeline.functions.time import elapsed, utc_date
 Layout = Callable[[], dict[str, Column]]
 
 
+class Daily(NamedTuple):
+    """A level of folders, ``<folder>=<date>``, by the UTC date of the column ``time``."""
+
+    folder: str
+    time: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A declared table.
 
     Attributes:
-        layout: The partition folders, as expressions over the table's columns.
+        daily: The table's folders by day, which a read of some days can skip by.
         gather: Shuffle rows by folder before writing, for few and evenly sized files. Off for
             tables that take every reading in arrival order, where a shuffle would gain nothing.
+        folders: Other partition folders, as expressions over the columns. They lie above the days.
         sort_by: Order inside each file, which lets Parquet statistics serve as an index.
-        slice_by: For tables that streams merge into: the time by which the folder of a running
-            day is cut into slices.
+        sliced: For tables that streams merge into: a running day is cut into slices of minutes.
     """
 
     name: str
     columns: S.Schema
-    layout: Layout = dict
+    daily: Daily | None = None
     gather: bool = True
+    folders: Layout = dict
     sort_by: tuple[str, ...] = ()
-    slice_by: str | None = None
+    sliced: bool = False
 
     def path(self, folder: str) -> str:
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
+    def layout(self) -> dict[str, Column]:
+        days = {self.daily.folder: utc_date(self.daily.time)} if self.daily else {}
+        return {**self.folders(), **days}
 
-def _daily(prefix: str, time: str) -> Layout:
-    return lambda: {f"{prefix}_date": utc_date(time)}
 
-
-def _by_window_length_and_day() -> dict[str, Column]:
+def _by_window_length() -> dict[str, Column]:
     """Streams for different lengths may run at once, and this keeps their folders apart."""
-    milliseconds = (elapsed("window_start", "window_end") / 1_000).cast("bigint")
-    return {"window_ms": milliseconds, "window_date": utc_date("window_start")}
+    return {"window_ms": (elapsed("window_start", "window_end") / 1_000).cast("bigint")}
 
 
 def _as_a_whole() -> dict[str, Column]:
-    """For one row per device. Every batch has devices from all over the fleet, so none is spared."""
+    """For one row per device: a batch touches the whole fleet, so folders would spare nothing."""
     return {"devices": F.lit("all")}
 
 
-def _by_clock_and_day() -> dict[str, Column]:
-    return {"clock": F.col("filed_by"), "filed_date": utc_date("filed_at")}
+def _by_clock() -> dict[str, Column]:
+    return {"clock": F.col("filed_by")}
+
+
+def _by_archive_day() -> dict[str, Column]:
+    """The digits of the key's year, month and day folders."""
+    day = F.regexp_extract("s3_key", r"year=\d+/month=\d+/day=\d+", 0)
+    return {"archive_day": F.regexp_replace(day, r"\D", "")}
 
 
 def _by_hours_covered() -> dict[str, Column]:
@@ -66,8 +80,8 @@ def _by_hours_covered() -> dict[str, Column]:
     return {"hours": F.concat_ws("_", "first_hour", "last_hour")}
 
 
-_BY_ARRIVAL = _daily("arrival", "kafka_timestamp")
-_BY_WINDOW_DAY = _daily("window", "window_start")
+_BY_ARRIVAL = Daily("arrival_date", "kafka_timestamp")
+_BY_WINDOW_DAY = Daily("window_date", "window_start")
 _REASON = {"reason": "string"}
 _ANOMALY_COUNTS = {"anomaly_count": "bigint", "critical_count": "bigint"}
 _STORED_ANOMALY = {"id": "bigint", **S.ANOMALY, **S.LINEAGE}
@@ -93,8 +107,9 @@ MQTT_READINGS = Table(
         "filed_by": "string",
         "filed_at": "timestamp",
     },
-    _by_clock_and_day,
-    slice_by="filed_at",
+    Daily("filed_date", "filed_at"),
+    folders=_by_clock,
+    sliced=True,
 )
 LATE_READINGS = Table(
     "late_readings",
@@ -128,12 +143,14 @@ DELIVERIES = Table(
 
 MESSAGE_QUARANTINE = Table("message_quarantine", {**S.MESSAGE, **_REASON}, _BY_ARRIVAL)
 MQTT_QUARANTINE = Table(
-    "mqtt_quarantine", {**S.MQTT_MESSAGE, **_REASON}, _daily("arrival", "received_at")
+    "mqtt_quarantine", {**S.MQTT_MESSAGE, **_REASON}, Daily("arrival_date", "received_at")
 )
 READING_QUARANTINE = Table(
     "reading_quarantine", {**S.READING, **_REASON, "found_length": "bigint"}, _BY_ARRIVAL
 )
-ARCHIVE_QUARANTINE = Table("archive_quarantine", {**S.ARCHIVE_LINE, **_REASON})
+ARCHIVE_QUARANTINE = Table(
+    "archive_quarantine", {**S.ARCHIVE_LINE, **_REASON}, folders=_by_archive_day
+)
 ANOMALY_QUARANTINE = Table("anomaly_quarantine", {**_STORED_ANOMALY, **_REASON})
 METRIC_QUARANTINE = Table("metric_quarantine", {**S.WINDOW_VERSION, **_REASON})
 MANIFEST_QUARANTINE = Table("manifest_quarantine", {**S.MANIFEST_ENTRY, **_REASON})
@@ -147,12 +164,15 @@ MANIFEST = Table("raw_batch_manifest", S.MANIFEST_ENTRY, gather=False)
 # Anomalies
 
 ANOMALY_EVENTS = Table(
-    "anomaly_events", _STORED_ANOMALY, _daily("event", "event_timestamp"), sort_by=("device_id",)
+    "anomaly_events",
+    _STORED_ANOMALY,
+    Daily("event_date", "event_timestamp"),
+    sort_by=("device_id",),
 )
 CLEANED_ANOMALY_EVENTS = Table(
     "cleaned/anomaly_events",
     {**_STORED_ANOMALY, "copy_count": "bigint"},
-    ANOMALY_EVENTS.layout,
+    ANOMALY_EVENTS.daily,
     sort_by=("device_id",),
 )
 CONSOLE_FEED = Table("console_feed", {**S.ANOMALY, "batch_id": "bigint"}, gather=False)
@@ -166,17 +186,17 @@ FAULT_WARNINGS = Table(
         "score": "double",
         "breaches_limit": "boolean",
     },
-    _daily("event", "event_time"),
+    Daily("event_date", "event_time"),
 )
 ALERTS = Table(
     "alerts",
     {"device_id": "string", "alert_at": "timestamp", "severity": "string"},
-    _daily("alert", "alert_at"),
+    Daily("alert_date", "alert_at"),
 )
 ANOMALY_EPISODES = Table(
     "anomaly_episodes",
     {**S.EPISODE, "first_hour": "bigint", "last_hour": "bigint", "superseded": "boolean"},
-    _by_hours_covered,
+    folders=_by_hours_covered,
 )
 DEVICE_ANOMALY_MINUTES = Table(
     "device_anomaly_minutes",
@@ -187,7 +207,7 @@ DEVICE_ANOMALY_MINUTES = Table(
         "location": "string",
     },
     _BY_WINDOW_DAY,
-    slice_by="window_start",
+    sliced=True,
 )
 LOCATION_ANOMALY_MINUTES = Table(
     "location_anomaly_minutes",
@@ -205,9 +225,10 @@ LOCATION_ANOMALY_MINUTES = Table(
 AGGREGATED_METRICS = Table(
     "aggregated_metrics",
     {"id": "bigint", **S.WINDOW_METRICS, **S.LINEAGE},
-    _by_window_length_and_day,
+    _BY_WINDOW_DAY,
+    folders=_by_window_length,
     sort_by=("device_id",),
-    slice_by="window_start",
+    sliced=True,
 )
 METRIC_UPDATES = Table("metric_updates", S.WINDOW_VERSION)
 SLIDING_METRICS = replace(AGGREGATED_METRICS, name="sliding_metrics")
@@ -216,9 +237,7 @@ DEDUPLICATED_METRICS = replace(AGGREGATED_METRICS, name="deduplicated_metrics")
 # The processed store
 
 PROCESSED_RECORDS = Table("processed/records", {**S.RECORD, "arrival_date": "date"}, _BY_ARRIVAL)
-PROCESSED_WINDOWS = Table(
-    "processed/windows", S.WINDOW_METRICS, _daily("window", "window_start"), gather=False
-)
+PROCESSED_WINDOWS = Table("processed/windows", S.WINDOW_METRICS, _BY_WINDOW_DAY, gather=False)
 HOURLY_METRICS = Table(
     "processed/hourly_metrics",
     {
@@ -228,7 +247,7 @@ HOURLY_METRICS = Table(
         "reading_count": "bigint",
         **S.STATISTICS,
     },
-    _daily("hour", "hour_start"),
+    Daily("hour_date", "hour_start"),
 )
 DAILY_HEALTH = Table(
     "processed/daily_health",
@@ -243,7 +262,7 @@ DAILY_HEALTH = Table(
         "incomplete_count": "bigint",
         "avg_temperature": "double",
     },
-    lambda: {"report_date": F.col("report_date")},
+    folders=lambda: {"report_date": F.col("report_date")},
 )
 
 # Devices. A registry that jobs keep current also stores when each attribute was last reported.
@@ -252,7 +271,7 @@ DEVICE_REGISTRY = Table("device_registry", S.DEVICE)
 TRACKED_REGISTRY = Table(
     "device_registry",
     {**S.DEVICE, "device_type_sighting": _SIGHTING, "location_sighting": _SIGHTING},
-    _as_a_whole,
+    folders=_as_a_whole,
     sort_by=("device_id",),
 )
 DEVICE_BOARD = Table(
@@ -265,6 +284,6 @@ DEVICE_BOARD = Table(
         "vibration": "double",
         "last_arrival": "timestamp",
     },
-    _as_a_whole,
+    folders=_as_a_whole,
     sort_by=("device_id",),
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import combinations, groupby, pairwise
 from random import Random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators import incidents, ordering
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.operators.graph import connected_components
-from gaugeline.operators.quantiles import exact_percentiles
+from gaugeline.operators.quantiles import exact_percentiles, median_and_spread
 from tests.support import assert_rows, at, fetch, frame
 
 POINT = {"key": "string", "time": "timestamp", "value": "bigint"}
@@ -43,8 +44,10 @@ def test_neighbours(spark):
     assert_rows(fetch(pairs, "key", "before.time", "before.value", "after.time"), expected)
 
 
-@pytest.mark.parametrize("block", ["1 second", "17 seconds", "1 day"])
-def test_value_runs(spark, block):
+@pytest.mark.parametrize(
+    "block, min_instants", [("1 second", 1), ("17 seconds", 1), ("1 day", 1), ("40 seconds", 5)]
+)
+def test_value_runs(spark, block, min_instants):
     by_key = series(2, 400, [1] * 6 + [2, 3])
     expected = []
     for key, found in by_key.items():
@@ -54,9 +57,9 @@ def test_value_runs(spark, block):
             expected.append((key, value, number, at(times[0]), at(times[-1]), starts[number], len(times)))
     rows = points(spark, by_key)
     with_lesser_copies = rows.union(rows.withColumn("value", F.col("value") - 1)).union(rows)
-    runs = ordering.value_runs(with_lesser_copies, "key", "time", "value", block)
+    runs = ordering.value_runs(with_lesser_copies, "key", "time", "value", block, min_instants)
     columns = ("key", "value", "run_no", "first_at", "last_at", "next_at", "instant_count")
-    assert_rows(fetch(runs, *columns), expected)
+    assert_rows(fetch(runs, *columns), [run for run in expected if run[-1] >= min_instants])
 
 
 @pytest.mark.parametrize("up_to_now", [True, False])
@@ -85,8 +88,8 @@ def test_preceding(spark):
     assert_rows(fetch(folded, "time", "earlier_value", "earlier_peak"), expected)
 
 
-@pytest.mark.parametrize("accuracy", [20, 2_000])
-def test_exact_percentiles_do_not_depend_on_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("limit, accuracy", [(0, 20), (0, 2_000), (30, 2_000), (10**6, 2_000)])
+def test_exact_percentiles_depend_on_neither_the_plan_nor_the_sketch(spark, limit, accuracy):
     draw = Random(5)
     groups = {f"size-{n}": [draw.randrange(-50, 50) for _ in range(n)] for n in range(1, 45)}
     groups["wide"] = [draw.randrange(10**9) for _ in range(60_000)]
@@ -97,8 +100,24 @@ def test_exact_percentiles_do_not_depend_on_the_sketch(spark, accuracy):
     for key, values in groups.items():
         ordered, n = sorted(values), len(values)
         picks = [ordered[i] for p in (50, 95) for i in (-(-n * p // 100) - 1, n * p // 100)]
-        expected.append((key, n, *picks))
-    assert_rows(fetch(exact_percentiles(rows.repartition(7), ["key"], "value", [50, 95], accuracy)), expected)
+        expected.append((key, n, ordered[-1], *picks))
+    also = [F.max("value").alias("top")]
+    found = exact_percentiles(rows.repartition(7), ["key"], "value", [50, 95], also, limit, accuracy)
+    assert_rows(fetch(found), expected)
+
+
+@pytest.mark.parametrize("limit", [0, 8, 10**6])
+def test_median_and_spread(spark, limit):
+    draw = Random(9)
+    groups = {f"size-{n}": [draw.gauss(40, 5) for _ in range(n)] for n in [*range(1, 16), 30_000]}
+    groups[None] = [1.5] * 20 + [-0.0, 0.0, 1e300]
+    expected = []
+    for key, values in groups.items():
+        middle = median(values)
+        expected.append((key, len(values), middle, median(abs(v - middle) for v in values)))
+    rows = ({"key": key, "value": value} for key, values in groups.items() for value in values)
+    rows = frame(spark, rows, {"key": "string", "value": "double"})
+    assert_rows(fetch(median_and_spread(rows, ["key"], "value", limit)), expected)
 
 
 def test_connected_components_of_a_long_path_a_star_and_a_pair(spark):
@@ -113,7 +132,8 @@ def test_connected_components_of_a_long_path_a_star_and_a_pair(spark):
     assert sorted(members.values()) == [list(range(301)), list(range(1_000, 1_200)), [5_000, 5_001]]
 
 
-def test_alerts_follow_a_long_unbroken_burst(spark):
+@pytest.mark.parametrize("limit", [0, 500, 10**6])
+def test_alerts_follow_a_long_unbroken_burst(spark, limit):
     draw = Random(6)
     seconds = {
         "dense": draw.choices(range(1_500), k=900),
@@ -135,7 +155,7 @@ def test_alerts_follow_a_long_unbroken_burst(spark):
         for critical in (True, False)
     ]
     breaches = frame(spark, rows, {"device_id": "string", "event_time": "timestamp", "critical": "boolean"})
-    assert_rows(fetch(incidents.alerts(breaches, "10 seconds")), expected)
+    assert_rows(fetch(incidents.alerts(breaches, "10 seconds", limit=limit)), expected)
 
 
 @pytest.mark.parametrize("crowd, min_shared", [(1, 2), (4, 1), (4, 2), (4, 3), (1_000, 2)])

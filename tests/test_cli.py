@@ -52,7 +52,16 @@ def test_parameters_can_be_set_and_a_result_saved(spark, run, data, out):
     assert fetch(spark.read.parquet(out), "temp_threshold", "anomaly_count") == [(39, 1), (40, 0)]
 
 
-@pytest.mark.parametrize("mistake", [["--set", "colour=red"], ["--output", "anywhere"], ["--set", "rows"]])
+def test_a_job_can_be_limited_to_some_days(run, data, out):
+    land(data, SENSOR_READINGS, [reading("today"), reading("tomorrow", 86_400)])
+    shown = run("run", "device_registry_build", "--data", data, "--days", "2025-03-09")
+    assert "today" in shown and "tomorrow" not in shown
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [["--set", "colour=red"], ["--output", "anywhere"], ["--set", "rows"], ["--days", "2025-03-09"]],
+)
 def test_mistakes_are_refused_before_anything_runs(run, mistake):
     with pytest.raises(SystemExit):
         run("run", "latest_anomalies", *mistake)

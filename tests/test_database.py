@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from gaugeline import Database, jdbc, tables
+from gaugeline.operators.anomalies import OFFSET_BITS
 from gaugeline.plans import sql, streams
 from gaugeline.plans.serving import serving_database_load
 from gaugeline.sinks import database as serving
@@ -85,9 +87,33 @@ def test_the_processor_keeps_the_database_current(spark, data, settings, databas
     streams.stream_processor_run(spark, data, served)
 
     assert held(spark, database, "window_duration", "reading_count") == [("1 minute", 2), ("30 seconds", 2)]
-    assert fetch(read_serving_table(spark, database, "anomaly_events"), "id") == [(0,), (1,)]
+    ids = [(2**OFFSET_BITS + offset,) for offset in range(3)]
+    assert fetch(read_serving_table(spark, database, "anomaly_events"), "id") == ids[:2]
     assert read_serving_table(spark, database, "raw_batch_manifest").count() == 3
-    assert fetch(read_output(spark, settings.output_dir, tables.ANOMALY_QUARANTINE), "id") == [(2,)]
+    assert fetch(read_output(spark, settings.output_dir, tables.ANOMALY_QUARANTINE), "id") == ids[2:]
+
+
+def test_the_database_has_the_views_that_dashboards_read(spark, data, settings, database):
+    def view(name: str, *columns: str) -> list[tuple]:
+        return fetch(read_serving_table(spark, database, name), *columns)
+
+    for offset, (device, hours) in enumerate([("fresh", 23), ("stale", 25), ("stale", 26)]):
+        taken = (datetime.now(UTC) - timedelta(hours=hours)).isoformat()
+        body = payload(device, timestamp=taken, vibration=99.0)
+        land(data, tables.BROKER_MESSAGES, [message(offset, body)])
+    streams.stream_anomaly_events(spark, data, replace(settings, database=database))
+    assert view("recent_anomalies", "device_id") == [("fresh",)]
+    assert view("anomaly_counts_by_device", "anomaly_count") == [(1,), (2,)]
+
+
+def test_the_registry_reaches_the_database_whole_and_then_by_changes(spark, data, settings, database):
+    retired = {"device_id": "retired", "device_type": "fan", "first_seen": at(0), "last_seen": at(0)}
+    land(data, tables.DEVICE_REGISTRY, [retired])
+    for offset, location in enumerate(["hall", "yard"]):
+        land(data, tables.BROKER_MESSAGES, [message(offset, payload("a", offset, location=location))])
+        streams.stream_device_registry_upsert(spark, data, replace(settings, database=database))
+        devices = read_serving_table(spark, database, "device_registry")
+        assert fetch(devices, "device_id", "location") == [("a", location), ("retired", None)]
 
 
 def test_an_unreachable_database_raises(spark):

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline import Topic
-from gaugeline.plans import streams
+from gaugeline.plans import archive, streams
 from gaugeline.sources.kafka import topic_options
 from gaugeline.sources.parquet import stream_table
 from gaugeline.tables import BROKER_MESSAGES, Table
@@ -61,3 +63,27 @@ def test_landed_messages_can_be_joined_at_their_latest_offsets_too(spark, data,
     assert fetch(streams.stream_topic_landing(spark, data, settings), "kafka_offset") == [(90,)]
     with pytest.raises(ValueError, match="own output"):
         streams.stream_topic_landing(spark, data, replace(settings, output_dir=data))
+
+
+def test_the_archive_can_be_published_to_another_topic(spark, data, settings, monkeypatch):
+    def send(writer, format, **options):
+        assert format == "kafka"
+        assert options == {
+            "kafka.bootstrap.servers": TOPIC.servers,
+            "topic": "replayed",
+            "kafka.acks": "all",
+            "kafka.security.protocol": "SSL",
+        }
+        writer.parquet(f"{data}/sent")
+
+    land(data, BROKER_MESSAGES, [message(0, payload("a")), message(1, None)])
+    streams.stream_raw_archive(spark, data, settings)
+    with pytest.raises(ValueError, match="brokers"):
+        archive.archive_replay_messages(spark, settings.output_dir, publish_to="replayed")
+
+    monkeypatch.setattr(DataFrameWriter, "save", send)
+    topic = replace(TOPIC, options={"kafka.security.protocol": "SSL", "minPartitions": "4"})
+    connected = replace(settings, topic=topic)
+    archive.archive_replay_messages(spark, settings.output_dir, connected, publish_to="replayed")
+    ((key, value),) = fetch(spark.read.parquet(f"{data}/sent"), "key", "value")
+    assert (key, json.loads(value)) == ("a", json.loads(payload("a")))

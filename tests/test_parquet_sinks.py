@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import shutil
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeline import storage
 from gaugeline.session import configured
 from gaugeline.sinks import parquet
-from gaugeline.sources.parquet import read_existing, read_output
+from gaugeline.sources.parquet import read_existing, read_output, read_to_parse
 from gaugeline.streaming.snapshots import Snapshots
-from gaugeline.tables import Table
-from tests.support import fetch, frame
+from gaugeline.tables import BROKER_MESSAGES, Daily, Table
+from tests.support import at, fetch, frame, land, message
 
-COUNTS = Table("counts", {"key": "bigint", "n": "bigint"}, lambda: {"tens": F.floor(F.col("key") / 10)})
+COUNTS = Table(
+    "counts", {"key": "bigint", "n": "bigint"}, folders=lambda: {"tens": F.floor(F.col("key") / 10)}
+)
 
 
 def counts(spark, values: dict[int, int]):
@@ -79,6 +83,47 @@ def test_upsert_restores_a_partition_that_a_crash_lost_in_mid_swap(spark, out, m
     assert stored(spark, out) == [(1, 6), (2, 7)]
 
 
+def test_a_running_day_is_merged_in_slices_and_keeps_them_when_it_is_over(spark, out, monkeypatch):
+    columns = {"key": "timestamp", "n": "bigint"}
+    table = Table("counts", columns, Daily("date", "key"), sliced=True)
+    noon = (datetime.now(UTC) + timedelta(days=1)).replace(hour=12, minute=0)
+    later, past = noon + timedelta(minutes=7), at(0)
+
+    def merge(values: dict) -> None:
+        rows = frame(spark, ({"key": key, "n": n} for key, n in values.items()), columns)
+        parquet.upsert(rows, out, table, highest)
+
+    merge({past: 1, noon: 1, later: 1})
+    assert {file.parent.name for file in files(out)} == {"slice=day", "slice=1200", "slice=1205"}
+    untouched = files(out, f"date={noon.date()}/slice=1200")
+    monkeypatch.setattr(parquet, "before_today", lambda _: F.lit(True))
+    merge({past: 2, later: 2})
+    assert fetch(read_output(spark, out, table)) == [(past, 2), (noon, 1), (later, 2)]
+    assert files(out, f"date={noon.date()}/slice=1200") == untouched
+
+
+def test_tasks_that_die_halfway_and_run_again_neither_lose_nor_double_rows(spark, out):
+    @F.udf("bigint")
+    def flaky(key):
+        if key % 10 == 9 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost the executor")
+        return 1
+
+    rows = spark.range(0, 40, numPartitions=4).select(F.col("id").alias("key"), flaky("id").alias("n"))
+    unshuffled = Table(COUNTS.name, COUNTS.columns, folders=COUNTS.folders, gather=False)
+    for _ in range(2):
+        parquet.upsert(rows, out, unshuffled, highest)
+        assert stored(spark, out) == [(key, 1) for key in range(40)]
+
+
+def test_a_single_large_row_group_is_spread_over_the_cores_for_parsing(spark, data, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    land(data, BROKER_MESSAGES, [message(offset, None) for offset in range(40_000)])
+    messages = read_to_parse(spark, data, BROKER_MESSAGES)
+    assert messages.rdd.getNumPartitions() == 8
+    assert fetch(messages, "kafka_offset") == [(offset,) for offset in range(40_000)]
+
+
 def test_snapshots_keep_what_a_retry_needs_and_leave_those_of_earlier_runs(spark, out):
     Snapshots(out, COUNTS.columns).save(counts(spark, {}), 0)
     snapshots = Snapshots(out, COUNTS.columns)

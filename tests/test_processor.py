@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeline import Limits, MetricWindow, tables
+from gaugeline.operators.anomalies import OFFSET_BITS
 from gaugeline.plans import archive, dashboards, streams
 from gaugeline.sinks import archive as archive_sink
 from gaugeline.sources.parquet import read_output
@@ -52,6 +53,15 @@ def test_processor_resumes_and_its_output_feeds_the_dashboards(spark, data, sett
     assert fetch(archive.manifest_reconcile(spark, out), "status") == [("ok",), ("ok",)]
 
 
+def test_a_large_backlog_is_archived_in_parts_but_no_reading_in_it_is_late(spark, data, settings):
+    for offset, second in enumerate([9_000, 9_001, 0]):
+        land(data, BROKER_MESSAGES, [message(offset, payload("a", second), 9_000)])
+    counts = streams.stream_processor_run(spark, data, replace(settings, max_bytes_per_batch=1))
+    assert ("metrics_30s", 2, 3) in fetch(counts)
+    manifest = read_output(spark, settings.output_dir, tables.MANIFEST)
+    assert fetch(manifest, "batch_id", "record_count") == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_a_failed_write_ends_the_run_and_the_next_run_makes_up_for_it(spark, data, settings, monkeypatch):
     def refuse(*_):
         raise OSError("the store is away")
@@ -65,17 +75,19 @@ def test_a_failed_write_ends_the_run_and_the_next_run_makes_up_for_it(spark, dat
     assert fetch(streams.stream_processor_run(spark, data, settings)) == report(3, 1, 1)
 
 
-def test_a_live_processor_takes_new_messages_until_one_of_its_queries_is_stopped(spark, data, settings):
-    windows = (MetricWindow("30 seconds", trigger="1 second"), MetricWindow("1 minute", trigger="1 second"))
+def test_a_live_processor_runs_until_one_of_its_queries_is_stopped(spark, data, settings):
+    windows = (MetricWindow("30 seconds", trigger="1 second"), MetricWindow("1 minute"))
     live = replace(settings, live=True, windows=windows, anomaly_trigger="1 second")
     land(data, BROKER_MESSAGES, FIRST)
     with ThreadPoolExecutor(1) as pool:
         run = pool.submit(streams.stream_processor_run, spark, data, live)
-        wait_until(lambda: len(spark.streams.active) == 3 or run.done())
-        land(data, BROKER_MESSAGES, SECOND)
-        for query in spark.streams.active:
-            query.processAllAvailable()
-        spark.streams.active[0].stop()
+        try:
+            wait_until(lambda: len(spark.streams.active) == 2 or run.done())
+            land(data, BROKER_MESSAGES, SECOND)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            spark.streams.active[0].stop()
         assert fetch(run.result(timeout=60)) == report(4, 1, 2)
     assert not spark.streams.active
 
@@ -107,8 +119,9 @@ def test_anomalies_are_stamped_and_a_batch_without_any_writes_no_file(spark, dat
 
     land(data, BROKER_MESSAGES, SECOND)
     streams.stream_anomaly_events(spark, data, lowered)
-    stored = read_output(spark, settings.output_dir, tables.ANOMALY_EVENTS).where("ingested_at IS NOT NULL")
-    assert fetch(stored, "id", "batch_id", "severity", "temp_threshold") == [(3, 1, "HIGH", 100.0)]
+    stored = read_output(spark, settings.output_dir, tables.ANOMALY_EVENTS)
+    stamped = fetch(stored.dropna(), "id", "batch_id", "severity", "temp_threshold")
+    assert stamped == [(2**OFFSET_BITS + 3, 1, "HIGH", 100.0)]
 
 
 def test_a_new_checkpoint_does_not_overwrite_what_an_old_one_wrote(spark, tmp_path, settings):

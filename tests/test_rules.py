@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gaugeline import Limits
 from gaugeline.operators import anomalies, quality
+from gaugeline.operators.decode import decode
 from gaugeline.plans.detection import anomalies_custom_thresholds
 from gaugeline.plans.readings import serving_constraint_check
-from gaugeline.schemas import READING
+from gaugeline.schemas import MESSAGE, READING
 from gaugeline.sources.parquet import read_table
 from gaugeline.tables import ACCEPTED_READINGS, READING_QUARANTINE, SENSOR_READINGS
-from tests.support import INF, NAN, assert_rows, at, fetch, frame, land, reading
+from tests.support import INF, NAN, assert_rows, at, fetch, frame, land, message, payload, reading
 
 
 def test_limits_are_strict_nan_breaches_and_null_does_not(spark):
@@ -38,6 +41,42 @@ def test_a_nan_is_found_in_a_file_whose_statistics_stay_under_the_limits(spark,
     assert fetch(anomalies_custom_thresholds(spark, data), "device_id") == [("b",)]
 
 
+@pytest.mark.parametrize("limit", [85, 85.5, 90, 100, 209, 9, 1, 0.5, 0, -3, 1e12, INF])
+def test_searching_payloads_before_parsing_them_misses_no_anomaly(spark, limit):
+    # Made-up payloads, many of them spelled so as to mislead a search.
+    values = [f"{whole}{part}" for whole in range(-12, 215) for part in ("", ".5", "." + "9" * 20)]
+    values += ["1e2", "8.6E+1", "1e999", "NaN", '"NaN"', "Infinity", '"Infinity"', "null", "9" * 13]
+    members = [f'"{name}": {value}' for name in ("temperature", "vibration") for value in values]
+    members += [
+        r'"temper\u0061ture": 999',
+        r'"vibratio\u006E": 999',
+        '"temperature"\n\t:\r 999 ',
+        '"temperature": -20, "temperature": 999',
+        '"temperature": 999, "temperature": "-20"',
+        '"inner": {"vibration": -20}, "vibration":999',
+        r'"note": "\"vibration\": -20,", "vibration": 999',
+    ]
+    bodies = (f'{{"device_id": "a", {member}}}'.encode() for member in members)
+    messages = frame(spark, (message(n, body) for n, body in enumerate(bodies)), MESSAGE)
+    limits = Limits(limit, limit)
+    searched, parsed = (
+        fetch(anomalies.breaching(decoded, limits), "kafka_offset")
+        for decoded in (anomalies.decode_suspects(messages, limits), decode(messages))
+    )
+    assert searched == parsed
+
+
+def test_payloads_that_are_plainly_under_the_limits_are_not_parsed(spark):
+    bodies = [
+        payload(temperature=84.99, vibration=89, location="kühlraum"),
+        payload(temperature=None, vibration=-5.5),
+        payload(temperature=85.01),
+        None,
+    ]
+    messages = frame(spark, (message(n, body) for n, body in enumerate(bodies)), MESSAGE)
+    assert fetch(anomalies.decode_suspects(messages), "kafka_offset") == [(2,)]
+
+
 def test_normalising_clamps_then_takes_halves_to_the_even_digit(spark):
     cases = [
         (2.675, 2.68, False),
