@@ -59,7 +59,9 @@ def on_days(rows: DataFrame, column: str, days: Days | None) -> DataFrame:
     return rows if days.endless else rows.where(F.col(column) < days.end)
 
 
-def newest(rows: DataFrame, column: str) -> datetime:
-    """The greatest time in ``column``, as a value that scans can skip by; 1970 if there is none."""
-    since_1970 = rows.agg(F.unix_micros(F.max(column))).first()[0] or 0
+def newest(rows: DataFrame, column: str) -> datetime | None:
+    """The greatest time in ``column``, if there is one, as a value that scans can skip by."""
+    since_1970 = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    if since_1970 is None:
+        return None
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_1970)

@@ -60,6 +60,19 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.btrim(text, F.lit(" \t\r\n")) == "")
 
 
+def without_values(text: Column) -> Column:
+    """``text`` with its plain strings emptied and its plain numbers zeroed.
+
+    Names, types and broken syntax stay as they are: in valid JSON, a quote that follows a letter
+    always closes a string, so nothing inside a name is ever touched.
+    """
+    after_name = r'":(?<=\w":) ?'
+    string = r'"(?:[^"\\\x00-\x1f]++|\\u\p{XDigit}{4})*+"'
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])"
+    text = F.regexp_replace(text, after_name + string, '":""')
+    return F.regexp_replace(text, after_name + number, '":0')
+
+
 def marked_members(text: Column) -> Column:
     """The object's top-level members as a map of text, every name and string ending in a space.
 

@@ -1,6 +1,6 @@
 """A fault detector that also sees weak faults under the fixed limits.
 
-It is a logistic regression on the four measures, with hinge terms that let the risk bend along
+It is a logistic regression on the four measures, piecewise so that the risk can bend along
 temperature and vibration. A model is no more than its weights, so scoring is one column
 expression that runs in the same generated code as the scan before it.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, datetime
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -43,7 +44,7 @@ _SCALES = {
     "pressure": _Scale(90.0, 110.0, 100.0, 5.0),
     "vibration": _Scale(0.0, 160.0, 35.0, 2.0),
 }
-_HINGES = {"temperature": (60, 75, 90), "vibration": (65, 80, 95)}
+_BENDS = {"temperature": (60, 75, 90), "vibration": (65, 80, 95)}
 
 _MODELS = "models/fault_detector"
 _STORED = {"intercept": "double", "weights": "map<string, double>"}
@@ -106,12 +107,18 @@ def _prior(spark: SparkSession) -> DataFrame:
 def _clipped(measure: str) -> Column:
     scale = _SCALES[measure]
     known = F.coalesce(F.nanvl(measure, F.lit(None)), F.lit(scale.typical))
-    return F.least(F.greatest(known, F.lit(scale.least)), F.lit(scale.most))
+    return _within(known, scale.least, scale.most)
 
 
 def _terms() -> dict[str, Column]:
-    terms = {measure: _clipped(measure) for measure in MEASURES}
-    for measure, knots in _HINGES.items():
-        for knot in knots:
-            terms[f"{measure}_over_{knot}"] = F.greatest(terms[measure] - knot, F.lit(0.0))
+    """Each measure, held within each stretch of its scale between two bends."""
+    terms = {}
+    for measure, scale in _SCALES.items():
+        value = _clipped(measure)
+        for low, high in pairwise([scale.least, *_BENDS.get(measure, ()), scale.most]):
+            terms[f"{measure}_{low:g}_to_{high:g}"] = _within(value, low, high)
     return terms
+
+
+def _within(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -48,8 +48,8 @@ def co_alarm_groups(
         links = links.unionByName(_links_in_crowds(in_crowds, min_shared, crowd))
     links = materialise(links)
 
-    edges = links.select(F.col("device_id").alias("source"), F.col("other_id").alias("target"))
-    components = connected_components(edges).withColumnRenamed("node", "device_id")
+    edges = links.withColumnsRenamed({"device_id": "source", "other_id": "target"})
+    components = connected_components(edges, "location").withColumnRenamed("node", "device_id")
     linked = links.groupBy("device_id", "location").agg(F.sum("links").alias("link_count"))
     placed = materialise(linked.join(components, "device_id"))
     groups = placed.groupBy("component").agg(

@@ -64,26 +64,24 @@ def encode(records: DataFrame) -> DataFrame:
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often each top-level field arrives with each JSON type, and since when.
 
-    Payloads come in few shapes, so messages are counted per shape (the list of names and types)
-    and only the shapes are taken apart. A name given twice counts by its last value.
+    Payloads come in few shapes, so messages are counted by their text without its values, and
+    only these shapes are parsed. A name given twice counts by its last value.
     """
-    members = json.marked_members(F.col("payload").cast("string"))
-    shape = F.map_entries(F.transform_values(members, lambda _, value: json.marked_type(value)))
-    shapes = messages.groupBy(shape.alias("shape")).agg(
+    shape = json.without_values(F.col("payload").cast("string")).alias("shape")
+    shapes = messages.groupBy(shape).agg(
         F.count("*").alias("message_count"),
         F.min("kafka_timestamp").alias("first_seen"),
         F.max("kafka_timestamp").alias("last_seen"),
     )
-    latest_first = F.reverse("shape")
+    latest_first = F.reverse(F.map_entries(json.marked_members(F.col("shape"))))
     last_values = F.filter(
-        latest_first,
-        lambda member, i: F.array_position(latest_first["key"], member["key"]) == i + 1,
+        "members", lambda member, i: F.array_position("members.key", member["key"]) == i + 1
     )
-    fields = shapes.withColumn("member", F.explode(last_values))
+    fields = shapes.withColumn("members", latest_first).withColumn("member", F.explode(last_values))
     name = json.unmarked(F.col("member.key"))
     return fields.groupBy(
         name.alias("field_name"),
-        F.col("member.value").alias("json_type"),
+        json.marked_type(F.col("member.value")).alias("json_type"),
         name.isin(*PAYLOAD).alias("declared"),
     ).agg(
         F.sum("message_count").alias("message_count"),

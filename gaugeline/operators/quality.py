@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import PHYSICAL_RANGES, finite, is_finite, two_decimals
-from gaugeline.schemas import MEASURES, TIMES
+from gaugeline.schemas import MEASURES, READING_IDENTITY, TIMES
 
 # The longest text, in characters, that the serving tables take in each column.
 TEXT_LIMITS = {
@@ -106,6 +106,12 @@ def normalise(
     return readings.withColumns({**columns, "was_clamped": was_clamped})
 
 
+def without_retries(readings: DataFrame) -> DataFrame:
+    """The identity of each reading once. Every row without a ``reading_id`` is its own reading."""
+    identities, has_id = readings.select(*READING_IDENTITY), F.col("reading_id").isNotNull()
+    return identities.where(has_id).distinct().unionByName(identities.where(~has_id))
+
+
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """The earliest row of each ``reading_id``, and every row that has none.
 

@@ -10,7 +10,7 @@ from gaugeline.operators.decode import decode, identified
 from gaugeline.operators.joins import lookup
 from gaugeline.operators.ordering import MAX, SUM, neighbours, preceding
 from gaugeline.operators.quantiles import exact_percentiles
-from gaugeline.schemas import POSITION, TIMES
+from gaugeline.schemas import DELIVERY, POSITION, TIMES
 from gaugeline.storage import materialise
 
 _READING_KEY = ["device_id", "reading_id"]
@@ -170,32 +170,33 @@ def reconcile(kafka: DataFrame, mqtt: DataFrame) -> DataFrame:
     )
 
 
-def match_deliveries(kafka: DataFrame, mqtt: DataFrame, tolerance: str) -> DataFrame:
-    """Pair the :func:`deliveries` of a reading that arrived within ``tolerance`` of each other.
+def all_deliveries(kafka: DataFrame, mqtt: DataFrame) -> DataFrame:
+    """The :func:`deliveries` of both transports in one table. Each has only its own arrival."""
+    both = deliveries(kafka).unionByName(deliveries(mqtt), allowMissingColumns=True)
+    return both.select(*DELIVERY)
+
+
+def new_pairs(arrived: DataFrame, waiting: DataFrame, tolerance: str) -> DataFrame:
+    """Pair a reading's Kafka and MQTT deliveries that came within ``tolerance`` of each other.
+
+    Both tables are parts of :func:`all_deliveries`. Pairs among those ``waiting`` are left out.
 
     A coarse period of arrival is part of the join key, so that a device that sends one
-    ``reading_id`` for days is spread over tasks and compared only with its close arrivals. An
-    MQTT message near the border of two periods is offered to both.
+    ``reading_id`` for days is compared only with its close arrivals. An MQTT message near the
+    border of two periods is offered to both.
     """
     reach = micros(tolerance)
     period = f"{max(8 * reach, 1)} microseconds"
-    near = [floor_time(shift("received_at", side), period) for side in (-reach, reach)]
-    left = kafka.select(
-        *_READING_KEY,
-        *POSITION,
-        "kafka_timestamp",
-        floor_time("kafka_timestamp", period).alias("period"),
-    )
-    right = mqtt.select(
-        *(F.col(name).alias(f"mqtt_{name}") for name in _READING_KEY),
-        "topic",
-        "received_at",
-        F.explode(F.array_distinct(F.array(*near))).alias("mqtt_period"),
-    )
-    interval = F.expr(f"INTERVAL {reach} MICROSECONDS")
     sent, received = F.col("kafka_timestamp"), F.col("received_at")
-    condition = [F.col(name) == F.col(f"mqtt_{name}") for name in (*_READING_KEY, "period")]
-    condition += [received >= sent - interval, received <= sent + interval]
-    return left.join(right, condition).select(
-        *_READING_KEY, *POSITION, sent, "topic", received, elapsed(sent, received).alias("delay_us")
+    near = F.array_distinct(F.array(*(floor_time(shift(received, by), period) for by in (-reach, reach))))
+
+    rows = arrived.withColumn("new", F.lit(True)).unionByName(waiting.withColumn("new", F.lit(False)))
+    kafka = rows.where(sent.isNotNull()).select(
+        *_READING_KEY, *POSITION, sent, "new", floor_time(sent, period).alias("period")
+    )
+    mqtt = rows.where(received.isNotNull()).select(
+        *_READING_KEY, "topic", received, F.col("new").alias("new_mqtt"), F.explode(near).alias("period")
     )
+    pairs = kafka.join(mqtt, [*_READING_KEY, "period"]).where(F.col("new") | F.col("new_mqtt"))
+    delays = pairs.select(*DELIVERY, elapsed(sent, received).alias("delay_us"))
+    return delays.where(F.abs("delay_us") <= reach)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -148,6 +149,18 @@ def of_duration(metrics: DataFrame, duration: str) -> DataFrame:
     return metrics.where(F.col("window_duration") == duration)
 
 
+def in_open_windows(
+    readings: DataFrame, window: MetricWindow, newest: datetime | None, lateness: str
+) -> DataFrame:
+    """The readings whose tumbling window is still open once event time has reached ``newest``."""
+    if window.slide:
+        raise ValueError("a reading lies in several sliding windows, which close one by one")
+    if newest is None:
+        return readings
+    start = floor_time("event_time", window.duration)
+    return readings.where(shift(start, micros(window.duration) + micros(lateness)) > newest)
+
+
 def with_overdue(readings: DataFrame, duration: str, lateness: str) -> DataFrame:
     """Add each reading's window, and ``overdue_us``: how long after its closing it arrived."""
     start = floor_time("event_time", duration)

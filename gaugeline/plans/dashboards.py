@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +21,9 @@ def recent_anomalies(
     ``as_of`` stands in for the current time. It defaults to the newest stored anomaly, so that
     the view of a table does not depend on when it is taken.
     """
-    as_of = as_of or newest(read_table(spark, data_dir, ANOMALY_EVENTS), "event_timestamp")
+    if as_of is None:
+        events = read_table(spark, data_dir, ANOMALY_EVENTS)
+        as_of = newest(events, "event_timestamp") or datetime.now(UTC)
     days = Days.since(as_of - timedelta(microseconds=micros(period)))
     return views.recent_anomalies(read_table(spark, data_dir, ANOMALY_EVENTS, days), as_of, period)
 

@@ -50,7 +50,8 @@ def stream_fault_warnings(
             faults.store(spark, model, streams.output_dir)
         readings = identified(decode(inputs.messages(streams, data_dir), MEASURED_FIELDS))
         graded = readings.withColumn("breaches_limit", breaches_any(settings.limits))
-        ingest.start_fault_warnings(streams, faults.score(graded, model).where("predicted"))
+        suspected = faults.score(graded, model).where("predicted")
+        ingest.start_feed(streams, "fault_warnings", suspected, FAULT_WARNINGS)
     return streams.read(FAULT_WARNINGS)
 
 

@@ -109,7 +109,8 @@ def stream_topic_landing(
     with Streams(spark, "landing", settings) as streams:
         if not settings.topic and same_folder(spark, data_dir, streams.output_dir):
             raise ValueError("the landing would read its own output; choose another output_dir")
-        ingest.start_landing(streams, inputs.messages(streams, data_dir))
+        messages = inputs.messages(streams, data_dir)
+        ingest.start_feed(streams, "landing", messages, tables.BROKER_MESSAGES)
     return streams.read(tables.BROKER_MESSAGES)
 
 
@@ -176,11 +177,10 @@ def stream_deduplicated_window_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep 1-minute statistics current without letting publisher retries count twice."""
-    window, table = settings.window(MINUTE.duration), tables.DEDUPLICATED_METRICS
+    window = settings.window(MINUTE.duration)
     with Streams(spark, "deduplicated_metrics", settings) as streams:
-        readings = windows.watermarked(inputs.readings(streams, data_dir), settings.lateness)
-        windows.start_metrics(streams, windows.without_retries(readings), [window], table)
-    return streams.read(table).select(*WINDOW_METRICS)
+        windows.start_deduplicated_metrics(streams, inputs.readings(streams, data_dir), window)
+    return streams.read(tables.DEDUPLICATED_METRICS).select(*WINDOW_METRICS)
 
 
 def stream_late_routing(
@@ -300,4 +300,5 @@ def _tally(name: str, stored: DataFrame, rows: Column, readings: Column) -> Data
 
 
 def _newest_arrival(spark: SparkSession, data_dir: str) -> datetime:
-    return newest(read_table(spark, data_dir, tables.BROKER_MESSAGES), "kafka_timestamp")
+    messages = read_table(spark, data_dir, tables.BROKER_MESSAGES)
+    return newest(messages, "kafka_timestamp") or datetime.now(UTC)

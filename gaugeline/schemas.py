@@ -41,6 +41,16 @@ MESSAGE = {**POSITION, "kafka_timestamp": "timestamp", "message_key": "string",
 MQTT_MESSAGE = {"topic": "string", "received_at": "timestamp", "payload": "binary"}
 READING = {**READING_FIELDS, **TIMES}
 RECORD = {**PAYLOAD, **TIMES}
+# The columns in which a publisher's retry equals the reading that it repeats.
+READING_IDENTITY = pick(READING, ["reading_id", "device_id", "event_time", *MEASURES])
+DELIVERY = {
+    "device_id": "string",
+    "reading_id": "string",
+    **POSITION,
+    "kafka_timestamp": "timestamp",
+    "topic": "string",
+    "received_at": "timestamp",
+}
 
 LINE_KEY = {"s3_bucket": "string", "s3_key": "string", "line_no": "bigint"}
 ARCHIVE_LINE = {**LINE_KEY, "line_text": "string"}

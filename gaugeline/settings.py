@@ -98,7 +98,7 @@ class Settings:
         live: Keep streams running on their triggers. Otherwise they drain the backlog and stop.
         archive_trigger: Interval between archive batches when live.
         anomaly_trigger: Interval between batches of anomalies, and of the other per-reading feeds.
-        board_trigger: Interval between merges into the registry, status board and MQTT readings.
+        board_trigger: Interval between batches for the registry, status board and MQTT jobs.
         max_bytes_per_batch: Bound on the landed data in a batch that is cached for several
             outputs. Other streams take a backlog whole, so that none of it counts as late.
         max_files_per_batch: Bound on the landed files in a batch of any stream, instead.

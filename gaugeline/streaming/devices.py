@@ -9,7 +9,6 @@ from gaugeline.sinks import database
 from gaugeline.sinks.parquet import upsert
 from gaugeline.sources.parquet import read_output
 from gaugeline.storage import cached
-from gaugeline.streaming.ingest import serve
 from gaugeline.streaming.runner import Batch, Streams
 from gaugeline.tables import DEVICE_BOARD, TRACKED_REGISTRY
 
@@ -24,7 +23,7 @@ def start_registry(streams: Streams, readings: DataFrame) -> None:
             if streams.settings.database:
                 devices = read_output(rows.sparkSession, out, TRACKED_REGISTRY)
                 changed = devices.join(reported, "device_id", "left_semi") if batch.id else devices
-                serve(streams, changed, database.DEVICE_REGISTRY, batch)
+                streams.serve(database.DEVICE_REGISTRY, changed, batch)
 
     reports = readings.select("device_id", "device_type", "location", "event_time")
     streams.start("registry", reports, write, streams.settings.board_trigger)

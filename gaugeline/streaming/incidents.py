@@ -15,11 +15,10 @@ from gaugeline.functions.time import before_today, micros
 from gaugeline.operators import incidents
 from gaugeline.operators.anomalies import breaching
 from gaugeline.schemas import EPISODE
-from gaugeline.sinks.parquet import append, replace
-from gaugeline.sources.parquet import no_rows, read_existing
+from gaugeline.sinks.parquet import replace
+from gaugeline.sources.parquet import read_existing
 from gaugeline.storage import Scratch, cached, children
 from gaugeline.streaming.runner import Batch, Streams
-from gaugeline.streaming.snapshots import Snapshots
 from gaugeline.tables import ALERTS, ANOMALY_EPISODES
 
 _LAST_ALERT = {"device_id": "string", "alert_at": "timestamp"}
@@ -32,7 +31,7 @@ def start_episodes(streams: Streams, readings: DataFrame, gap: str) -> None:
     snapshot of the stored episodes near it, and every attempt merges into that.
     """
     table, path = ANOMALY_EPISODES, ANOMALY_EPISODES.path(streams.output_dir)
-    snapshots = Snapshots(f"{streams.checkpoint_dir}/episodes_before", table.columns)
+    snapshots = streams.snapshots("episodes_before", table.columns)
     filing = (
         F.min("first_hour").alias("first_hour"),
         F.max("last_hour").alias("last_hour"),
@@ -107,17 +106,15 @@ def start_alerts(streams: Streams, readings: DataFrame, cooldown: str) -> None:
     Each batch starts from the previous batch's snapshot of every device's last alert. An alert
     cannot be taken back, so an anomaly older than the last alert is suppressed.
     """
-    snapshots = Snapshots(f"{streams.checkpoint_dir}/last_alerts", _LAST_ALERT)
+    snapshots = streams.snapshots("last_alerts", _LAST_ALERT)
 
     def write(breaches: DataFrame, batch: Batch) -> None:
         spark = breaches.sparkSession
-        last = snapshots.load(spark, batch.id - 1) if batch.id else no_rows(spark, _LAST_ALERT)
-        if last is None:
-            raise FileNotFoundError(f"the checkpoint lacks the last alerts of batch {batch.id - 1}")
+        last = snapshots.load_previous(spark, batch.id)
         with Scratch(spark) as scratch:
             due = incidents.past_cooldown(breaches, last, cooldown)
             raised = scratch.save(incidents.alerts(due, cooldown, scratch.save))
-            append(raised, streams.output_dir, ALERTS, batch.load)
+            streams.append(ALERTS, raised, batch)
             known = last.unionByName(raised.select(*_LAST_ALERT)).groupBy("device_id")
             snapshots.save(known.agg(F.max("alert_at").alias("alert_at")), batch.id)
 

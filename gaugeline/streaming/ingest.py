@@ -17,7 +17,6 @@ from gaugeline.operators.windows import with_overdue
 from gaugeline.schemas import ANOMALY, MESSAGE, RECORD
 from gaugeline.settings import MetricWindow
 from gaugeline.sinks import archive, database
-from gaugeline.sinks.parquet import append
 from gaugeline.sources.archive import archive_root
 from gaugeline.storage import cached
 from gaugeline.streaming.runner import Batch, Streams
@@ -36,7 +35,7 @@ def start_ingest(streams: Streams, messages: DataFrame) -> None:
             _store_anomalies(streams, anomalies, batch)
             if settings.console:
                 _print_anomalies(streams, anomalies, batch)
-            append(unidentified(rows), streams.output_dir, tables.MESSAGE_QUARANTINE, batch.load)
+            streams.append(tables.MESSAGE_QUARANTINE, unidentified(rows), batch)
             _archive(streams, rows, batch)
 
     # Only the quarantine needs the raw bytes, so the others' are not held in the cache.
@@ -79,7 +78,7 @@ def start_audited_anomalies(streams: Streams, messages: DataFrame) -> None:
                 F.count("*").alias("message_count"),
                 F.count_if(is_anomaly).alias("anomaly_count"),
             )
-            append(delivered, streams.output_dir, tables.DELIVERIES, batch.load)
+            streams.append(tables.DELIVERIES, delivered, batch)
 
     # Every message is counted, but only those that may breach a limit are parsed.
     suspect = F.when(may_breach("payload", settings.limits), F.col("payload"))
@@ -88,20 +87,9 @@ def start_audited_anomalies(streams: Streams, messages: DataFrame) -> None:
     streams.start("anomalies", decoded, write, settings.anomaly_trigger)
 
 
-def start_landing(streams: Streams, messages: DataFrame) -> None:
-    """Land the messages unchanged, as the table that all other jobs can read."""
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        append(rows, streams.output_dir, tables.BROKER_MESSAGES, batch.load)
-
-    streams.start("landing", messages, write, streams.settings.anomaly_trigger)
-
-
-def start_fault_warnings(streams: Streams, warnings: DataFrame) -> None:
-    def write(rows: DataFrame, batch: Batch) -> None:
-        append(rows, streams.output_dir, tables.FAULT_WARNINGS, batch.load)
-
-    streams.start("fault_warnings", warnings, write, streams.settings.anomaly_trigger)
+def start_feed(streams: Streams, name: str, rows: DataFrame, table: tables.Table) -> None:
+    """Append the rows of a stream to a table as they are."""
+    streams.start(name, rows, partial(streams.append, table), streams.settings.anomaly_trigger)
 
 
 def start_late_routing(streams: Streams, readings: DataFrame, window: MetricWindow) -> None:
@@ -115,19 +103,13 @@ def start_late_routing(streams: Streams, readings: DataFrame, window: MetricWind
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            append(rows.where(~late), streams.output_dir, tables.ON_TIME_READINGS, batch.load)
-            append(rows.where(late), streams.output_dir, tables.LATE_READINGS, batch.load)
+            streams.append(tables.ON_TIME_READINGS, rows.where(~late), batch)
+            streams.append(tables.LATE_READINGS, rows.where(late), batch)
 
     judged = with_overdue(identified(readings), window.duration, settings.lateness)
     streams.start("late_routing", judged, write, settings.anomaly_trigger)
 
 
-def serve(streams: Streams, rows: DataFrame, table: database.ServingTable, batch: Batch) -> None:
-    """Deliver a batch to the serving database, if one is configured."""
-    if streams.settings.database:
-        database.deliver(rows, streams.settings.database, table, streams.output_dir, batch.load)
-
-
 def _anomalies(streams: Streams, messages: DataFrame) -> DataFrame:
     limits = streams.settings.limits
     return detect_in_messages(decode_suspects(messages, limits), limits)
@@ -138,14 +120,14 @@ def _archive(streams: Streams, decoded: DataFrame, batch: Batch) -> None:
     root = archive_root(streams.output_dir, streams.settings)
     archive.write_records(decoded, root, batch.load)
     entries = archive.manifest_entries(decoded, root, batch.load, batch.id)
-    append(entries, streams.output_dir, tables.MANIFEST, batch.load)
-    serve(streams, entries, database.MANIFEST, batch)
+    streams.append(tables.MANIFEST, entries, batch)
+    streams.serve(database.MANIFEST, entries, batch)
 
 
 def _store_anomalies(streams: Streams, anomalies: DataFrame, batch: Batch) -> None:
     stamped = batch.stamp(anomalies)
-    append(stamped, streams.output_dir, tables.ANOMALY_EVENTS, batch.load)
-    serve(streams, stamped, database.ANOMALY_EVENTS, batch)
+    streams.append(tables.ANOMALY_EVENTS, stamped, batch)
+    streams.serve(database.ANOMALY_EVENTS, stamped, batch)
 
 
 def _print_anomalies(streams: Streams, anomalies: DataFrame, batch: Batch) -> None:
@@ -157,4 +139,4 @@ def _print_anomalies(streams: Streams, anomalies: DataFrame, batch: Batch) -> No
     with cached(anomalies.orderBy(*newest_first).limit(PANEL_ROWS)) as shown:
         if shown.count():
             shown.orderBy(*newest_first).select(*ANOMALY).show(PANEL_ROWS, truncate=False)
-            append(batch.stamp(shown), streams.output_dir, tables.CONSOLE_FEED, batch.load)
+            streams.append(tables.CONSOLE_FEED, batch.stamp(shown), batch)

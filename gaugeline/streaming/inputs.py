@@ -17,7 +17,6 @@ from gaugeline.sources.kafka import subscribe
 from gaugeline.sources.parquet import read_table, spread, stream_table
 from gaugeline.storage import exists
 from gaugeline.streaming.runner import Streams
-from gaugeline.streaming.snapshots import Snapshots
 from gaugeline.tables import BROKER_MESSAGES, MQTT_MESSAGES, SENSOR_READINGS, Table
 
 _START_OFFSET = {"kafka_partition": "bigint", "start_offset": "bigint"}
@@ -35,7 +34,7 @@ def messages(streams: Streams, data_dir: str, bounded: bool = False) -> DataFram
         return subscribe(spark, settings.topic, settings.start_at)
 
     landed = _landed_to_parse(streams, data_dir, BROKER_MESSAGES, bounded)
-    pinned = Snapshots(f"{streams.checkpoint_dir}/start_offsets", _START_OFFSET)
+    pinned = streams.snapshots("start_offsets", _START_OFFSET)
     starts = pinned.load(spark, 0)
     first_start = starts is None and not exists(spark, streams.progress_dir)
     if first_start and settings.start_at not in (None, "earliest"):

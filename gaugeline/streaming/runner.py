@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gaugeline.schemas import Schema
 from gaugeline.session import configured, is_single_process
 from gaugeline.settings import Settings
+from gaugeline.sinks import database, parquet
 from gaugeline.sources.parquet import read_output
 from gaugeline.storage import is_mounted, output_folder
+from gaugeline.streaming.snapshots import Snapshots
 from gaugeline.tables import Table
 
 _log = logging.getLogger(__name__)
@@ -107,6 +110,18 @@ class Streams:
         self.queries[name] = query
         return query
 
+    def append(self, table: Table, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch's rows to an output table. A retry replaces them."""
+        parquet.append(rows, self.output_dir, table, batch.load)
+
+    def serve(self, table: database.ServingTable, rows: DataFrame, batch: Batch) -> None:
+        """Deliver a batch's rows to the serving database, if one is configured."""
+        if self.settings.database:
+            database.deliver(rows, self.settings.database, table, self.output_dir, batch.load)
+
+    def snapshots(self, name: str, columns: Schema) -> Snapshots:
+        return Snapshots(f"{self.checkpoint_dir}/{name}", columns)
+
     def read(self, table: Table) -> DataFrame:
         return read_output(self.spark, self.output_dir, table)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.schemas import Schema
-from gaugeline.sources.parquet import read_existing
+from gaugeline.sources.parquet import no_rows, read_existing
 from gaugeline.storage import Scratch, sealed_folders
 
 
@@ -22,6 +22,13 @@ class Snapshots:
         complete = sealed_folders(spark, self._folder, prefix=f"{batch_id}-")
         return read_existing(spark, self._columns, complete[:1]) if complete else None
 
+    def load_previous(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """What the batch before this one left; no rows for the first."""
+        rows = self.load(spark, batch_id - 1) if batch_id else no_rows(spark, self._columns)
+        if rows is None:
+            raise FileNotFoundError(f"{self._folder} lacks the snapshot of batch {batch_id - 1}")
+        return rows
+
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         spark = rows.sparkSession
         snapshot = Scratch(spark, self._folder, prefix=f"{batch_id}-")

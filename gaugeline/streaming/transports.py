@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.days import newest
+from gaugeline.functions.time import micros
 from gaugeline.operators import transport
 from gaugeline.operators.decode import decode, identified, unidentified
-from gaugeline.schemas import MQTT_MESSAGE, READING_FIELDS
-from gaugeline.sinks.parquet import append, upsert
+from gaugeline.schemas import DELIVERY, MQTT_MESSAGE, READING_FIELDS
+from gaugeline.sinks.parquet import upsert
 from gaugeline.sources.parquet import read_existing
 from gaugeline.storage import cached
 from gaugeline.streaming.runner import Batch, Streams
@@ -26,7 +30,7 @@ def start_mqtt_ingest(streams: Streams, messages: DataFrame) -> None:
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            append(unidentified(rows), streams.output_dir, MQTT_QUARANTINE, batch.load)
+            streams.append(MQTT_QUARANTINE, unidentified(rows), batch)
             undated = read_existing(rows.sparkSession, MQTT_READINGS.columns, [undated_path])
             readings = _earliest_copies(identified(rows))
             upsert(_refiled(readings, undated), streams.output_dir, MQTT_READINGS, _earliest_copies)
@@ -57,15 +61,28 @@ def _refiled(readings: DataFrame, undated: DataFrame) -> DataFrame:
 def start_transport_match(
     streams: Streams, kafka: DataFrame, mqtt: DataFrame, tolerance: str
 ) -> None:
-    """Append each pair of deliveries. Watermarks on arrival clear what can no longer match."""
-    lateness = streams.settings.lateness
-    pairs = transport.match_deliveries(
-        transport.deliveries(kafka).withWatermark("kafka_timestamp", lateness),
-        transport.deliveries(mqtt).withWatermark("received_at", lateness),
-        tolerance,
-    )
+    """Append each pair of deliveries once, also when they come in different batches.
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        append(rows, streams.output_dir, TRANSPORT_PAIRS, batch.load)
-
-    streams.start("transport_match", pairs, write, streams.settings.anomaly_trigger)
+    A stream-stream join would put every message through the state store, and could not split a
+    hot key. Here a batch is an ordinary join, and only its last minutes wait for the next batch.
+    """
+    patience = timedelta(microseconds=micros(tolerance) + micros(streams.settings.lateness))
+    snapshots = streams.snapshots("waiting_deliveries", DELIVERY)
+
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        waiting = snapshots.load_previous(arrived.sparkSession, batch.id)
+        with cached(arrived):
+            streams.append(TRANSPORT_PAIRS, transport.new_pairs(arrived, waiting, tolerance), batch)
+            snapshots.save(_still_waiting(arrived.unionByName(waiting), patience), batch.id)
+
+    deliveries = transport.all_deliveries(kafka, mqtt)
+    streams.start("transport_match", deliveries, write, streams.settings.board_trigger)
+
+
+def _still_waiting(deliveries: DataFrame, patience: timedelta) -> DataFrame:
+    """A delivery is forgotten once both transports have moved more than ``patience`` past it."""
+    arrivals = ("kafka_timestamp", "received_at")
+    fronts = [newest(deliveries, arrival) for arrival in arrivals]
+    if None in fronts:
+        return deliveries
+    return deliveries.where(F.coalesce(*arrivals) >= min(fronts) - patience)

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import tables
+from gaugeline.days import newest
 from gaugeline.functions.measures import breaches_any, breaches_both
 from gaugeline.functions.time import micros
 from gaugeline.operators.decode import identified
+from gaugeline.operators.quality import without_retries
 from gaugeline.operators.registry import with_registered
-from gaugeline.operators.windows import as_stored, latest_versions, passes, window_metrics
-from gaugeline.schemas import MEASURES
+from gaugeline.operators.windows import (
+    as_stored,
+    in_open_windows,
+    latest_versions,
+    passes,
+    window_metrics,
+)
+from gaugeline.schemas import READING_IDENTITY
 from gaugeline.settings import MetricWindow
 from gaugeline.sinks import database
-from gaugeline.sinks.parquet import append, replace, upsert
+from gaugeline.sinks.parquet import replace, upsert
 from gaugeline.sources.parquet import read_existing, read_table
 from gaugeline.storage import cached
-from gaugeline.streaming.ingest import serve
 from gaugeline.streaming.runner import Batch, Streams, Write
 
 
@@ -28,19 +36,6 @@ def watermarked(readings: DataFrame, lateness: str) -> DataFrame:
     return identified(readings).withWatermark("event_time", lateness)
 
 
-def without_retries(readings: DataFrame) -> DataFrame:
-    """Pass each identified reading of a :func:`watermarked` stream once.
-
-    The event time is part of a reading's identity, so the watermark clears the state. A reading
-    without an id is given one of its own. State keys compare as bytes, hence one spelling each
-    for zero and for NaN.
-    """
-    own_id = F.when(F.col("reading_id").isNull(), F.uuid()).alias("own_id")
-    measures = (F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))).alias(name) for name in MEASURES)
-    identities = readings.select("reading_id", own_id, "device_id", "event_time", *measures)
-    return identities.dropDuplicates()
-
-
 def start_metrics(
     streams: Streams,
     readings: DataFrame,
@@ -56,7 +51,7 @@ def start_metrics(
     def write_and_serve(versions: DataFrame, batch: Batch) -> None:
         with cached(versions):
             write(versions, batch)
-            serve(streams, as_stored(versions, batch.id), database.AGGREGATED_METRICS, batch)
+            streams.serve(database.AGGREGATED_METRICS, as_stored(versions, batch.id), batch)
 
     _start(streams, table.name, readings, windows, write_and_serve if served else write, "update")
 
@@ -65,10 +60,7 @@ def start_closed_windows(
     streams: Streams, readings: DataFrame, windows: Sequence[MetricWindow]
 ) -> None:
     """Append each window of a :func:`watermarked` stream to the processed store as it closes."""
-
-    def write(closed: DataFrame, batch: Batch) -> None:
-        append(closed, streams.output_dir, tables.PROCESSED_WINDOWS, batch.load)
-
+    write = partial(streams.append, tables.PROCESSED_WINDOWS)
     _start(streams, "closed", readings, windows, write, "append")
 
 
@@ -87,6 +79,32 @@ def _start(
         streams.start(name, window_metrics(readings, *group), write, trigger, mode)
 
 
+def start_deduplicated_metrics(streams: Streams, readings: DataFrame, window: MetricWindow) -> None:
+    """Upsert the changed windows, in which each identified reading counts once across batches.
+
+    Dropping duplicates in the stream would send all copies of a reading to one task, and a whole
+    backlog through the state store. Here copies collapse before the shuffle, and a batch leaves
+    to the next only the readings of the windows that are still open.
+    """
+    lateness = streams.settings.lateness
+    open_readings = streams.snapshots("open_readings", READING_IDENTITY)
+
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        remembered = open_readings.load_previous(arrived.sparkSession, batch.id)
+        # The newest reading's window is always open, so the watermark is remembered with it.
+        on_time = in_open_windows(arrived, window, newest(remembered, "event_time"), lateness)
+        with cached(on_time.unionByName(remembered)) as known:
+            now, before = (window_metrics(rows, window) for rows in (without_retries(known), remembered))
+            changed = now.join(before, ["device_id", "window_start", "reading_count"], "left_anti")
+            versions = as_stored(changed, batch.id)
+            upsert(versions, streams.output_dir, tables.DEDUPLICATED_METRICS, latest_versions)
+            still_open = in_open_windows(known, window, newest(known, "event_time"), lateness)
+            open_readings.save(without_retries(still_open), batch.id)
+
+    identities = identified(readings).select(*READING_IDENTITY)
+    streams.start(f"deduplicated_{window.name}", identities, write, window.refresh)
+
+
 def start_location_counts(
     streams: Streams, readings: DataFrame, registry_dir: str, window: MetricWindow
 ) -> None:

@@ -117,18 +117,7 @@ LATE_READINGS = Table(
     _BY_ARRIVAL,
 )
 TRANSPORT_PAIRS = Table(
-    "transport_pairs",
-    {
-        "device_id": "string",
-        "reading_id": "string",
-        **S.POSITION,
-        "kafka_timestamp": "timestamp",
-        "topic": "string",
-        "received_at": "timestamp",
-        "delay_us": "bigint",
-    },
-    _BY_ARRIVAL,
-    gather=False,
+    "transport_pairs", {**S.DELIVERY, "delay_us": "bigint"}, _BY_ARRIVAL, gather=False
 )
 DELIVERIES = Table(
     "deliveries",

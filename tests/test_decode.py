@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeline.functions import json
 from gaugeline.functions.time import micros
 from gaugeline.operators.decode import decode, encode, field_profile
 from gaugeline.plans.messages import message_quarantine
@@ -112,6 +115,26 @@ def test_field_profile_tells_types_apart_and_counts_a_repeated_name_by_its_last_
     ]
 
 
+def test_removing_values_keeps_names_types_and_broken_syntax(spark):
+    draw = Random(1)
+    texts = ['"a"', '"a: 12,"', '": "', '":7}"', r'"b\": 5,"', r'"c\\"', r'"é"', r'"\u00"', '"\t"']
+    values = [*texts, "12", "-0.5", "012", "1.", "1e3", "true", "NaN", '{"a": 1}', '["a", ": 1,"]']
+    bodies = []
+    for _ in range(3_000):
+        members = (draw.choice(texts) + draw.choice([":", ": "]) + draw.choice(values) for _ in "ab")
+        body = "{" + ", ".join(members) + "}"
+        lost = draw.randrange(3 * len(body))
+        bodies.append({"text": body[:lost] + body[lost + 1 :]})
+
+    def shape(text):
+        typed = F.transform_values(json.marked_members(text), lambda _, value: json.marked_type(value))
+        return F.map_entries(typed)
+
+    rows, text = frame(spark, bodies, {"text": "string"}), F.col("text")
+    assert 500 < rows.where(shape(text).isNotNull()).count() < 2_500
+    assert fetch(rows.where(~shape(text).eqNullSafe(shape(json.without_values(text))))) == []
+
+
 def test_accepted_and_quarantined_messages_add_up_also_after_a_second_run(spark, data, settings):
     land(data, BROKER_MESSAGES, [message(0, payload()), message(1, b"\xff"), message(2, payload())])
     for _ in range(2):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -33,9 +35,14 @@ def hot(*seconds: float, device: str = "a") -> list[dict]:
     return [reading(device, second, temperature=99.0) for second in seconds]
 
 
-def state_rows(spark, settings, query: str, **options) -> int:
+def state_rows(spark, settings, query: str) -> int:
     checkpoint = f"{settings.output_dir}/_checkpoints/{query}"
-    return spark.read.format("statestore").options(**options).load(checkpoint).count()
+    return spark.read.format("statestore").load(checkpoint).count()
+
+
+def left_by_batch(spark, settings, snapshots: str, batch_id: int):
+    (folder,) = Path(settings.output_dir, "_checkpoints", snapshots).glob(f"{batch_id}-*")
+    return spark.read.parquet(str(folder))
 
 
 @pytest.mark.parametrize(
@@ -106,8 +113,16 @@ def test_retries_count_once_across_batches_and_are_forgotten_after_the_lateness(
     retry = {**odd, "vibration": -0.0, "kafka_timestamp": at(50)}
     land(data, SENSOR_READINGS, [retry, unnamed, {**odd, "pressure": 1.0}, reading("a", 600)])
     assert run() == [(at(0), 5), (at(600), 1)]
-    query = "deduplicated_metrics/queries/deduplicated_metrics_1m"
-    assert state_rows(spark, settings, query, operatorId=1) == 1
+    remembered = left_by_batch(spark, settings, "deduplicated_metrics/open_readings", 1)
+    assert fetch(remembered, "reading_id") == [("a@600",)]
+
+    # The watermark stands at 480 seconds: the minute that ends there has closed, the next has not.
+    land(data, SENSOR_READINGS, [retry, reading("a", 479), reading("a", 480), reading("a", 600)])
+    assert run() == [(at(0), 5), (at(480), 1), (at(600), 1)]
+    forget_last_commit(settings)
+    assert run() == [(at(0), 5), (at(480), 1), (at(600), 1)]
+    stored = read_output(spark, settings.output_dir, tables.DEDUPLICATED_METRICS)
+    assert fetch(stored.where("batch_id = 2"), "window_start") == [(at(480),)]
 
 
 def test_location_counts_keep_devices_distinct_across_batches(spark, data, settings):
@@ -187,5 +202,20 @@ def test_transports_match_across_batches_and_old_messages_are_forgotten(spark, d
         land(data, MQTT_MESSAGES, mqtt)
         pairs = streams.stream_transport_match(spark, data, settings)
     assert fetch(pairs, "reading_id", "delay_us") == [("a@0", 120_000_000), ("a@60", -10_000_000)]
-    for side in ("left", "right"):
-        assert state_rows(spark, settings, "transport_match/queries/transport_match", joinSide=side) == 1
+    waiting = left_by_batch(spark, settings, "transport_match/waiting_deliveries", 1)
+    assert fetch(waiting, "reading_id") == [("a@1",), ("a@9000",)]
+
+
+def test_transports_that_advance_unevenly_give_each_pair_once(spark, data, settings):
+    rows = awkward.build(seed=13)
+    kafka = sorted(rows["BROKER_MESSAGES"], key=lambda row: row["kafka_timestamp"])
+    mqtt = sorted(rows["MQTT_MESSAGES"], key=lambda row: row["received_at"])
+    for (kafka_from, mqtt_from), (kafka_to, mqtt_to) in pairwise(
+        [(0, 0), (300, 0), (400, 500), (700, 600), (None, None)]
+    ):
+        land(data, BROKER_MESSAGES, kafka[kafka_from:kafka_to])
+        land(data, MQTT_MESSAGES, mqtt[mqtt_from:mqtt_to])
+        streams.stream_transport_match(spark, data, settings)
+    forget_last_commit(settings)
+    pairs = streams.stream_transport_match(spark, data, settings)
+    assert_matches_sql(pairs, sql.statement("stream_transport_match"), data)
