@@ -1,4 +1,4 @@
-"""A range of UTC days, to which a batch job can be limited so that it can run day by day."""
+"""The stretch of time that a job works on: some UTC days, or up to a table's newest row."""
 
 from __future__ import annotations
 
@@ -59,9 +59,14 @@ def on_days(rows: DataFrame, column: str, days: Days | None) -> DataFrame:
     return rows if days.endless else rows.where(F.col(column) < days.end)
 
 
-def newest(rows: DataFrame, column: str) -> datetime | None:
+def newest_micros(rows: DataFrame, column: str) -> int | None:
     """The greatest time in ``column``, if there is one, as a value that scans can skip by."""
-    since_1970 = rows.agg(F.unix_micros(F.max(column))).first()[0]
+    return rows.agg(F.unix_micros(F.max(column))).first()[0]
+
+
+def newest(rows: DataFrame, column: str) -> datetime:
+    """The time that stands in for now in a stored table: its greatest, or else the clock's."""
+    since_1970 = newest_micros(rows, column)
     if since_1970 is None:
-        return None
+        return datetime.now(UTC)
     return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=since_1970)

@@ -67,6 +67,10 @@ def limits_exceeded(measure: str, limits: range) -> Column:
     return F.ceil((F.ceil(value) - limits[0]) / limits.step).cast("int")
 
 
+def limit_array(limits: range) -> Column:
+    return F.sequence(F.lit(limits[0]), F.lit(limits[-1]), F.lit(limits.step))
+
+
 def two_decimals(value: Column) -> Column:
     """Half-even rounding of the shortest decimal form. Most values skip the slow decimal path."""
     return F.when(F.rint(value * 100) / 100 == value, value).otherwise(F.bround(value, 2))

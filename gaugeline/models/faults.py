@@ -68,7 +68,7 @@ def train(readings: DataFrame) -> FaultModel:
 
     terms = _terms()
     examples = cells.withColumn("features", array_to_vector(F.array(*terms.values())))
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, tol=1e-5)
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=40, tol=1e-4)
     with cached(examples):
         fitted = regression.fit(examples)
     return FaultModel(fitted.intercept, dict(zip(terms, map(float, fitted.coefficients))))

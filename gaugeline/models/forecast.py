@@ -56,7 +56,8 @@ def _examples(minutes: DataFrame) -> DataFrame:
         F.sum(readings).over(history).alias("evidence"),
     )
     usual, doubt = F.col("usual"), 1 / F.sqrt("evidence")
-    terms = F.array(F.col("previous_temperature") - usual, F.col("lately") - usual, doubt, doubt * usual)
+    pulls = [F.col(name) - usual for name in ("previous_temperature", "lately")]
+    terms = F.array(*pulls, doubt, doubt * usual)
     follows = elapsed("previous_start", "minute_start") == micros("1 minute")
     return known.where(follows).withColumns(
         {"terms": terms, "surprise": F.col("actual_temperature") - usual}

@@ -8,7 +8,7 @@ from operator import and_
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import breaches_any, is_finite
@@ -25,7 +25,8 @@ def operating_levels(readings: DataFrame, limits: Limits = USUAL_LIMITS) -> Data
     """Each device's mean measures over its complete, physically possible, unalarming readings."""
     sound = reduce(and_, (is_finite(measure) & (F.col(measure) >= 0) for measure in MEASURES))
     normal = identified(readings).where(sound & ~breaches_any(limits))
-    return normal.groupBy("device_id").agg(*map(lambda m: F.avg(m).alias(f"avg_{m}"), MEASURES))
+    means = (F.avg(measure).alias(level) for measure, level in zip(MEASURES, _LEVELS))
+    return normal.groupBy("device_id").agg(*means)
 
 
 def cluster(levels: DataFrame, clusters: int = 6, restarts: int = 8) -> DataFrame:
@@ -42,14 +43,11 @@ def cluster(levels: DataFrame, clusters: int = 6, restarts: int = 8) -> DataFram
     if scale.devices < 2:
         return levels.withColumn("cluster_id", F.lit(0))
 
-    # Nine decimals hide the last bits, which depend on the order of summation.
-    coordinates = [
-        F.round((F.col(name) - scale[name][0]) / scale[name][1], 9) if scale[name][1] else F.lit(0.0)
-        for name in _LEVELS
-    ]
+    coordinates = [_standardised(name, *scale[name]) for name in _LEVELS]
     points = levels.withColumn("features", array_to_vector(F.array(*coordinates)))
     tasks = 1 + scale.devices // _DEVICES_PER_TASK
-    with cached(points.repartition(tasks, "device_id").sortWithinPartitions("device_id")) as ordered:
+    ordered = points.repartition(tasks, "device_id").sortWithinPartitions("device_id")
+    with cached(ordered):
 
         def fit(seed: int) -> KMeansModel:
             # The block solver fails if there are fewer distinct points than clusters.
@@ -61,5 +59,10 @@ def cluster(levels: DataFrame, clusters: int = 6, restarts: int = 8) -> DataFram
     return best.transform(points).drop("features")
 
 
+def _standardised(level: str, mean: float, deviation: float) -> Column:
+    """Nine decimals hide the last bits, which depend on the order of summation."""
+    return F.round((F.col(level) - mean) / deviation, 9) if deviation else F.lit(0.0)
+
+
 def _cost(model: KMeansModel) -> float:
     return float(f"{model.summary.trainingCost:.9g}")

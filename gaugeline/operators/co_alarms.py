@@ -131,7 +131,7 @@ def _attended(alarms: DataFrame) -> DataFrame:
 
 
 def _cohorts(storms: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """Each device's ``cohort``, named by its least member, and the ``other`` cohorts it links to."""
+    """Each device's ``cohort``, named by its least member, and each cohort's linked ``other``."""
     attended = materialise(_attended(storms))
     key = ["location", "windows"]
     cohorts = attended.groupBy(*key).agg(

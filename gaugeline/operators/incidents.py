@@ -50,6 +50,19 @@ def merge_episodes(episodes: DataFrame, gap: str, also: Iterable[Column] = ()) -
     return merged.drop("session")
 
 
+def reliability(episodes: DataFrame) -> DataFrame:
+    """Per device: its episodes, how long they last, and the mean calm between two of them."""
+    length, count = elapsed("first_at", "last_at"), F.count("*")
+    calm = elapsed(F.min("first_at"), F.max("last_at")) - F.sum(length)
+    return episodes.groupBy("device_id").agg(
+        count.alias("episode_count"),
+        F.count_if(F.col("critical_count") > 0).alias("critical_episodes"),
+        F.avg(length).alias("mean_length_us"),
+        F.max(length).alias("max_length_us"),
+        F.try_divide(calm, count - 1).alias("mean_calm_us"),
+    )
+
+
 def past_cooldown(breaches: DataFrame, last_alerts: DataFrame, cooldown: str) -> DataFrame:
     """The anomalies that come at least ``cooldown`` after their device's last ``alert_at``."""
     waited = elapsed("alert_at", "event_time") >= micros(cooldown)

@@ -71,7 +71,10 @@ def preceding(
     )
     carried = totals.select(
         "_block",
-        *(fold.aggregate(name).over(across).alias(f"earlier_{name}") for name, fold in folds.items()),
+        *(
+            fold.aggregate(name).over(across).alias(f"earlier_{name}")
+            for name, fold in folds.items()
+        ),
     )
     earlier = {
         f"earlier_{name}": fold.combine(F.col(f"earlier_{name}"), fold.aggregate(name).over(inside))
@@ -127,7 +130,8 @@ def value_runs(
     piece = F.col("_piece")
     at_edge = (piece == 1) | F.col("next_at").isNull()
     long_enough = F.col("instant_count") >= min_instants
-    pieces = materialise(_runs_in_blocks(rows, key, time, value, block).where(at_edge | long_enough))
+    pieces = _runs_in_blocks(rows, key, time, value, block)
+    pieces = materialise(pieces.where(at_edge | long_enough))
 
     by_time = Window.partitionBy(key).orderBy("first_at")
     continues = F.lag(value).over(by_time) == F.col(value)

@@ -102,6 +102,22 @@ def audit(registry: DataFrame, readings: DataFrame) -> DataFrame:
     return compared.where(F.col("finding").isNotNull())
 
 
+def misspelt_ids(registry: DataFrame, readings: DataFrame) -> DataFrame:
+    """The unregistered ids that equal a registered one but for case and surrounding spaces.
+
+    Should several registered ids fit, ``registered_id`` is the least and ``match_count`` says so.
+    """
+    plain = F.lower(F.trim("device_id")).alias("plain_id")
+    heard = identified(readings).groupBy("device_id").agg(
+        F.count("*").alias("reading_count"), F.max("kafka_timestamp").alias("last_arrival")
+    )
+    strangers = heard.join(registry, "device_id", "left_anti").select("*", plain)
+    known = registry.groupBy(plain).agg(
+        F.min("device_id").alias("registered_id"), F.count("*").alias("match_count")
+    )
+    return lookup(strangers, known, ["plain_id"], "inner").drop("plain_id")
+
+
 def location_history(readings: DataFrame) -> DataFrame:
     """Each device's stays: the periods in which it kept reporting one location.
 

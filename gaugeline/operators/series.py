@@ -59,7 +59,8 @@ def lead_ups(
     folds = {**dict.fromkeys(counts, SUM), **_MEAN_PARTS}
     spans = trailing(instants, "device_id", "event_time", span, folds, up_to_now=False)
     means = [_mean(measure).alias(f"prior_avg_{measure}") for measure in _WATCHED]
-    return spans.where("critical").select("device_id", "event_time", *counts, *means).fillna(0, counts)
+    critical = spans.where("critical").select("device_id", "event_time", *counts, *means)
+    return critical.fillna(0, counts)
 
 
 def _instants(readings: DataFrame, **aggregates: Column) -> DataFrame:
@@ -110,12 +111,12 @@ def fill_short_gaps(minutes: DataFrame, max_missing: int) -> DataFrame:
         }
     )
     missing = F.when(steps - 1 <= max_missing, steps - 1).otherwise(0)
-    bridged = step > 0
+    bridged, on_the_line = step > 0, level + F.col("rise") * step / steps
     return linked.withColumn("step", F.explode(F.sequence(F.lit(0), missing))).select(
         "device_id",
         shift("minute_start", step * minute).alias("minute_start"),
         F.when(bridged, 0).otherwise(F.col("reading_count")).alias("reading_count"),
-        F.when(bridged, level + F.col("rise") * step / steps).otherwise(level).alias("avg_temperature"),
+        F.when(bridged, on_the_line).otherwise(level).alias("avg_temperature"),
         bridged.alias("interpolated"),
     )
 
@@ -145,7 +146,8 @@ def temperature_trends(
     Spikes and readings from a badly wrong clock would dominate the fit and are left out.
     """
     plausible = F.abs(elapsed("event_time", "kafka_timestamp")) <= micros(clock_tolerance)
-    normal = _with_temperature(readings).where((F.col("temperature") <= limits.temperature) & plausible)
+    no_spike = F.col("temperature") <= limits.temperature
+    normal = _with_temperature(readings).where(no_spike & plausible)
     instant = F.unix_micros("event_time").cast("double")
     fits = normal.groupBy("device_id").agg(
         F.count("*").alias("reading_count"),
@@ -177,7 +179,8 @@ def baseline_outliers(readings: DataFrame, min_values: int = 30, cutoff: float =
     values = values.where(is_finite("observed"))
     levels = median_and_spread(values, series, "observed").withColumnRenamed("median", "baseline")
     # Stored before it is filtered, or the filter would work out both medians once more.
-    baselines = materialise(levels).where((F.col("value_count") >= min_values) & (F.col("spread") > 0))
+    baselines = materialise(levels)
+    baselines = baselines.where((F.col("value_count") >= min_values) & (F.col("spread") > 0))
     score = F.try_divide(_NORMAL_QUARTILE * (F.col("observed") - F.col("baseline")), "spread")
     scored = lookup(values, baselines, series, "inner").select(
         *values.columns, "baseline", "spread", score.alias("score")

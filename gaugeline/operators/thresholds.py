@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.measures import breaches_any, limits_exceeded
+from gaugeline.functions.measures import breaches_any, limit_array, limits_exceeded
 from gaugeline.operators.decode import identified
 from gaugeline.settings import USUAL_LIMITS, Limits
 
@@ -39,14 +39,14 @@ def sweep(readings: DataFrame, temperatures: range, vibrations: range) -> DataFr
     rows = _with_cells(identified(readings), temperatures, vibrations)
     by_reading = rows.groupBy("heat", "shake").agg(F.count("*").alias("readings"), *_label_counts())
     # A device raises an alert exactly if its hottest or its most shaken reading does.
-    peaks = rows.groupBy("device_id").agg(F.max("heat").alias("heat"), F.max("shake").alias("shake"))
+    peaks = rows.groupBy("device_id").agg(*(F.max(axis).alias(axis) for axis in ("heat", "shake")))
     by_device = peaks.groupBy("heat", "shake").agg(F.count("*").alias("devices"))
     empty_cell = readings.sparkSession.sql("SELECT 0 AS heat, 0 AS shake")
     cells = by_reading.unionByName(by_device, allowMissingColumns=True)
     cells = cells.unionByName(empty_cell, allowMissingColumns=True)
 
-    grid = cells.select("*", F.posexplode(_limits(temperatures)).alias("t", "temp_threshold"))
-    grid = grid.select("*", F.posexplode(_limits(vibrations)).alias("v", "vibration_threshold"))
+    grid = cells.select("*", F.posexplode(limit_array(temperatures)).alias("t", "temp_threshold"))
+    grid = grid.select("*", F.posexplode(limit_array(vibrations)).alias("v", "vibration_threshold"))
     hot, shaken = F.col("heat") > F.col("t"), F.col("shake") > F.col("v")
     flagged = hot | shaken
 
@@ -95,8 +95,8 @@ def best_limits(readings: DataFrame, temperatures: range, vibrations: range) ->
     pairs = grid.where((F.col("heat") < len(temperatures)) & (F.col("shake") < len(vibrations)))
     outcome = {
         "f1": 2 * caught / (2 * caught + false_alarms + missed),
-        "temp_threshold": _limits(temperatures)[F.col("heat")],
-        "vibration_threshold": _limits(vibrations)[F.col("shake")],
+        "temp_threshold": limit_array(temperatures)[F.col("heat")],
+        "vibration_threshold": limit_array(vibrations)[F.col("shake")],
         "true_positives": caught,
         "false_positives": false_alarms,
         "false_negatives": missed,
@@ -120,10 +120,6 @@ def _label_counts() -> list[Column]:
     return [F.count_if(fault).alias("faults"), F.count_if(~fault).alias("healthy")]
 
 
-def _limits(limits: range) -> Column:
-    return F.sequence(F.lit(limits[0]), F.lit(limits[-1]), F.lit(limits.step))
-
-
 def _turning_points(axis: str, limits: range) -> Column:
     """Aggregate: the places on an axis where counts change, those just below, and the highest."""
     occupied = F.collect_set(axis)
@@ -138,7 +134,10 @@ def _empty_cells(heats: str, shakes: str) -> Column:
         return F.transform(
             shakes,
             lambda shake: F.struct(
-                heat.alias("heat"), shake.alias("shake"), none.alias("faults"), none.alias("healthy")
+                heat.alias("heat"),
+                shake.alias("shake"),
+                none.alias("faults"),
+                none.alias("healthy"),
             ),
         )
 

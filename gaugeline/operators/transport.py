@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import limit_array, limits_exceeded
 from gaugeline.functions.time import elapsed, floor_time, micros, shift
 from gaugeline.operators.decode import decode, identified
 from gaugeline.operators.joins import lookup
 from gaugeline.operators.ordering import MAX, SUM, neighbours, preceding
 from gaugeline.operators.quantiles import exact_percentiles
+from gaugeline.operators.windows import with_overdue
 from gaugeline.schemas import DELIVERY, POSITION, TIMES
 from gaugeline.storage import materialise
 
@@ -68,6 +70,30 @@ def lateness_audit(readings: DataFrame, lateness: str) -> DataFrame:
     )
 
 
+def lateness_sweep(readings: DataFrame, duration: str, limits_s: range) -> DataFrame:
+    """For each lateness limit in seconds: the readings that would arrive after their window closed.
+
+    Windows close by the broker's clock here, as they would if no device's clock ran ahead. As in
+    a threshold sweep, a reading is reduced to the number of limits that it exceeds.
+    """
+    overdue = with_overdue(identified(readings), duration, "0 seconds")
+    overdue = overdue.withColumn("overdue_s", F.col("overdue_us") / micros("1 second"))
+    missed = limits_exceeded("overdue_s", limits_s).alias("missed")
+    cells = overdue.groupBy("device_id", missed).count()
+    # A device loses a reading exactly if it loses its latest one.
+    is_worst = F.col("missed") == F.max("missed").over(Window.partitionBy("device_id"))
+    totals = cells.withColumn("is_worst", is_worst).groupBy("missed").agg(
+        F.sum("count").alias("readings"), F.count_if("is_worst").alias("devices")
+    )
+    lost = (F.col("missed") > F.col("place")).cast("int")
+    grid = totals.select("*", F.posexplode(limit_array(limits_s)).alias("place", "lateness_s"))
+    return grid.groupBy("lateness_s").agg(
+        F.sum(lost * F.col("readings")).alias("lost_count"),
+        (F.sum(lost * F.col("readings")) / F.sum("readings")).alias("lost_share"),
+        F.sum(lost * F.col("devices")).alias("device_count"),
+    )
+
+
 def lag_by_device(readings: DataFrame) -> DataFrame:
     """Per device: the exact spread of arrival minus event time, in microseconds."""
     lag = elapsed("event_time", "kafka_timestamp")
@@ -188,14 +214,16 @@ def new_pairs(arrived: DataFrame, waiting: DataFrame, tolerance: str) -> DataFra
     reach = micros(tolerance)
     period = f"{max(8 * reach, 1)} microseconds"
     sent, received = F.col("kafka_timestamp"), F.col("received_at")
-    near = F.array_distinct(F.array(*(floor_time(shift(received, by), period) for by in (-reach, reach))))
+    near = F.array(*(floor_time(shift(received, by), period) for by in (-reach, reach)))
+    periods = F.explode(F.array_distinct(near)).alias("period")
 
-    rows = arrived.withColumn("new", F.lit(True)).unionByName(waiting.withColumn("new", F.lit(False)))
+    rows = arrived.withColumn("new", F.lit(True))
+    rows = rows.unionByName(waiting.withColumn("new", F.lit(False)))
     kafka = rows.where(sent.isNotNull()).select(
         *_READING_KEY, *POSITION, sent, "new", floor_time(sent, period).alias("period")
     )
     mqtt = rows.where(received.isNotNull()).select(
-        *_READING_KEY, "topic", received, F.col("new").alias("new_mqtt"), F.explode(near).alias("period")
+        *_READING_KEY, "topic", received, F.col("new").alias("new_mqtt"), periods
     )
     pairs = kafka.join(mqtt, [*_READING_KEY, "period"]).where(F.col("new") | F.col("new_mqtt"))
     delays = pairs.select(*DELIVERY, elapsed(sent, received).alias("delay_us"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -150,15 +149,13 @@ def of_duration(metrics: DataFrame, duration: str) -> DataFrame:
 
 
 def in_open_windows(
-    readings: DataFrame, window: MetricWindow, newest: datetime | None, lateness: str
+    readings: DataFrame, duration: str, lateness: str, reached_us: int | None
 ) -> DataFrame:
-    """The readings whose tumbling window is still open once event time has reached ``newest``."""
-    if window.slide:
-        raise ValueError("a reading lies in several sliding windows, which close one by one")
-    if newest is None:
+    """The readings whose tumbling window is still open once event time is at ``reached_us``."""
+    if reached_us is None:
         return readings
-    start = floor_time("event_time", window.duration)
-    return readings.where(shift(start, micros(window.duration) + micros(lateness)) > newest)
+    end = F.unix_micros(floor_time("event_time", duration)) + micros(duration)
+    return readings.where(end > reached_us - micros(lateness))
 
 
 def with_overdue(readings: DataFrame, duration: str, lateness: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.days import Days
-from gaugeline.operators import fleet, registry
+from gaugeline.operators import anomalies, fleet, incidents, registry
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sinks.parquet import replace, upsert
@@ -37,6 +37,12 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.audit(devices, read_table(spark, data_dir, SENSOR_READINGS))
 
 
+def misspelt_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids sent in the wrong case or with padding, whose readings miss their device's history."""
+    devices = read_table(spark, data_dir, DEVICE_REGISTRY)
+    return registry.misspelt_ids(devices, read_table(spark, data_dir, SENSOR_READINGS))
+
+
 def device_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each device spent at each location."""
     return registry.location_history(read_table(spark, data_dir, SENSOR_READINGS))
@@ -63,6 +69,18 @@ def device_daily_health(
     return read_output(spark, out, DAILY_HEALTH)
 
 
+def device_reliability(
+    spark: SparkSession, data_dir: str, gap: str = "30 seconds", clock_tolerance: str = "24 hours"
+) -> DataFrame:
+    """How often each device fails, for how long, and its mean time between failures.
+
+    A failure is an episode of stored anomalies at most ``gap`` apart, so copies change nothing.
+    """
+    breaches = anomalies.as_breaches(read_table(spark, data_dir, ANOMALY_EVENTS), clock_tolerance)
+    episodes = incidents.merge_episodes(incidents.episode_fragments(breaches, gap), gap)
+    return incidents.reliability(episodes)
+
+
 def co_alarm_device_groups(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:
     """Groups of devices that keep alarming together, as likely parts of one faulty machine."""
     events = read_table(spark, data_dir, ANOMALY_EVENTS)

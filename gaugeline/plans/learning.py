@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.days import newest_micros
 from gaugeline.functions.measures import breaches_any
 from gaugeline.functions.time import micros
 from gaugeline.models import faults, profiles
@@ -72,6 +73,6 @@ def device_profile_clusters(
 
 
 def _cut(readings: DataFrame, held_out: str) -> Column:
-    """``held_out`` before the last arrival, as a literal that scans can skip row groups by."""
-    cut = readings.agg(F.unix_micros(F.max("kafka_timestamp")) - micros(held_out)).first()[0]
-    return F.timestamp_micros(F.lit(cut).cast("bigint"))
+    """``held_out`` before the last arrival."""
+    last_arrival = F.lit(newest_micros(readings, "kafka_timestamp")).cast("bigint")
+    return F.timestamp_micros(last_arrival - micros(held_out))

@@ -73,6 +73,17 @@ def late_reading_audit(
     return transport.lateness_audit(read_table(spark, data_dir, SENSOR_READINGS), settings.lateness)
 
 
+def lateness_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    duration: str = "1 minute",
+    limits_s: range = range(0, 1_801, 30),
+) -> DataFrame:
+    """The readings and devices that each lateness limit would lose, before it is changed."""
+    readings = read_table(spark, data_dir, SENSOR_READINGS)
+    return transport.lateness_sweep(readings, duration, limits_s)
+
+
 def ingest_lag_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker time against device time per device, to find slow links and wrong clocks."""
     return transport.lag_by_device(read_table(spark, data_dir, SENSOR_READINGS))

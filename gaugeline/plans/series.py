@@ -9,7 +9,9 @@ from gaugeline.sources.parquet import read_table
 from gaugeline.tables import SENSOR_READINGS
 
 
-def rolling_minute_metrics(spark: SparkSession, data_dir: str, span: str = "60 seconds") -> DataFrame:
+def rolling_minute_metrics(
+    spark: SparkSession, data_dir: str, span: str = "60 seconds"
+) -> DataFrame:
     """At each reading, the temperature and vibration statistics of the device's last minute."""
     return series.rolling_metrics(read_table(spark, data_dir, SENSOR_READINGS), span)
 
@@ -21,7 +23,9 @@ def device_silence_gaps(
     return series.silences(read_table(spark, data_dir, SENSOR_READINGS), longer_than)
 
 
-def temperature_panel_gap_fill(spark: SparkSession, data_dir: str, max_missing: int = 10) -> DataFrame:
+def temperature_panel_gap_fill(
+    spark: SparkSession, data_dir: str, max_missing: int = 10
+) -> DataFrame:
     """Each device's temperature per minute, with short gaps bridged and long outages left open."""
     minutes = series.minute_temperatures(read_table(spark, data_dir, SENSOR_READINGS))
     return series.fill_short_gaps(minutes, max_missing)

@@ -167,7 +167,7 @@ def stream_sliding_window_metrics(
 ) -> DataFrame:
     """Keep overlapping windows current: one minute long, a new one every 30 seconds."""
     with Streams(spark, "sliding_metrics", settings) as streams:
-        readings = windows.watermarked(inputs.readings(streams, data_dir), settings.lateness)
+        readings = windows.watermarked(inputs.readings(streams, data_dir), settings)
         window = MetricWindow(duration, slide)
         windows.start_metrics(streams, readings, [window], tables.SLIDING_METRICS)
     return streams.read(tables.SLIDING_METRICS).select(*WINDOW_METRICS)
@@ -177,7 +177,7 @@ def stream_deduplicated_window_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep 1-minute statistics current without letting publisher retries count twice."""
-    window = settings.window(MINUTE.duration)
+    window = replace(settings.window(MINUTE.duration), slide=None)
     with Streams(spark, "deduplicated_metrics", settings) as streams:
         windows.start_deduplicated_metrics(streams, inputs.readings(streams, data_dir), window)
     return streams.read(tables.DEDUPLICATED_METRICS).select(*WINDOW_METRICS)
@@ -244,9 +244,12 @@ def stream_device_registry_upsert(
 
 
 def stream_device_status(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, silent_after: str = "24 hours"
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    silent_after: str = "24 hours",
 ) -> DataFrame:
-    """Keep a status board: each device's latest reading, and whether it is normal, alarm or silent."""
+    """Keep a status board: each device's latest reading, graded as normal, alarm or silent."""
     with Streams(spark, "status_board", settings) as streams:
         devices.start_status_board(streams, inputs.readings(streams, data_dir))
     return fleet.device_status(streams.read(tables.DEVICE_BOARD), settings.limits, silent_after)
@@ -272,7 +275,7 @@ def stream_transport_match(
 
 
 def _measured(messages: DataFrame, settings: Settings) -> DataFrame:
-    return windows.watermarked(decode(messages, MEASURED_FIELDS), settings.lateness)
+    return windows.watermarked(decode(messages, MEASURED_FIELDS), settings)
 
 
 def _run_archive(spark: SparkSession, data_dir: str, settings: Settings) -> Streams:
@@ -300,5 +303,4 @@ def _tally(name: str, stored: DataFrame, rows: Column, readings: Column) -> Data
 
 
 def _newest_arrival(spark: SparkSession, data_dir: str) -> datetime:
-    messages = read_table(spark, data_dir, tables.BROKER_MESSAGES)
-    return newest(messages, "kafka_timestamp") or datetime.now(UTC)
+    return newest(read_table(spark, data_dir, tables.BROKER_MESSAGES), "kafka_timestamp")

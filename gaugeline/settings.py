@@ -93,6 +93,8 @@ class Settings:
         limits: The anomaly thresholds.
         windows: The statistics that the processor, the processed store and backfills keep.
         lateness: How far event time may run past a window's end before the window closes.
+        max_clock_lead: Keep a reading out of the window streams if its time is further ahead of
+            its arrival. Without this, one fast clock closes the windows of all devices early.
         start_at: ``"earliest"``, ``"latest"`` or a time. It counts only on a stream's first start.
             The default is the latest offsets for Kafka and the earliest for landed files.
         live: Keep streams running on their triggers. Otherwise they drain the backlog and stop.
@@ -113,6 +115,7 @@ class Settings:
     limits: Limits = Limits()
     windows: tuple[MetricWindow, ...] = (HALF_MINUTE, MINUTE)
     lateness: str = "2 minutes"
+    max_clock_lead: str | None = None
     start_at: str | datetime | None = None
     live: bool = False
     archive_trigger: str = "15 seconds"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.days import Days, on_days
 from gaugeline.schemas import Schema, ddl
-from gaugeline.storage import exists, literal_glob, parquet_shape
+from gaugeline.storage import exists, literal_glob, matching, parquet_shape
 from gaugeline.tables import Table
 
 _ROWS_PER_CHUNK = 4_096
@@ -23,13 +23,19 @@ def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
 def read_table(
     spark: SparkSession, folder: str, table: Table, days: Days | None = None
 ) -> DataFrame:
-    """An input table, which must exist. The folders of other ``days`` are not opened."""
-    rows = _scan(spark, table.columns, [table.path(folder)])
-    if days:
-        rows = on_days(rows, table.daily.time, days)
-        if table.daily.folder in rows.columns:
-            rows = rows.where(F.col(table.daily.folder).between(days.first, days.last))
-    return _declared(rows, table.columns)
+    """An input table, which must exist.
+
+    The folders of other ``days`` are not even listed, since a stream adds thousands every day.
+    """
+    path = table.path(folder)
+    if days is None:
+        return _read(spark, table.columns, [path])
+    by_day = matching(spark, path, "/".join(f"{level}=*" for level in table.layout()))
+    if not by_day:
+        return on_days(_read(spark, table.columns, [path]), table.daily.time, days)
+    first, last = str(days.first), str(days.last)
+    wanted = [found for found in by_day if first <= found.rpartition("=")[2] <= last]
+    return _read(spark, table.columns, wanted, basePath=path)
 
 
 def read_to_parse(
@@ -51,8 +57,7 @@ def read_output(
 
 def read_existing(spark: SparkSession, columns: Schema, paths: Iterable[str]) -> DataFrame:
     """The rows under those of ``paths`` that exist. Nothing else of their table is listed."""
-    found = [path for path in paths if exists(spark, path)]
-    return _declared(_scan(spark, columns, found), columns) if found else no_rows(spark, columns)
+    return _read(spark, columns, [path for path in paths if exists(spark, path)])
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: int) -> DataFrame:
@@ -85,10 +90,8 @@ def spread(rows: DataFrame, files: list[str]) -> DataFrame:
     return rows.repartitionById(tasks, F.expr(f"int(pmod({chunk}, {tasks}))"))
 
 
-def _scan(spark: SparkSession, columns: Schema, paths: list[str]) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(*map(literal_glob, paths))
-
-
-def _declared(rows: DataFrame, columns: Schema) -> DataFrame:
-    """Without the columns that Spark adds for partition folders."""
+def _read(spark: SparkSession, columns: Schema, paths: list[str], **options: str) -> DataFrame:
+    if not paths:
+        return no_rows(spark, columns)
+    rows = spark.read.schema(ddl(columns)).options(**options).parquet(*map(literal_glob, paths))
     return rows.selectExpr(*(f"`{name}`" for name in columns))

@@ -76,6 +76,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob ``pattern``, sorted by name."""
+    filesystem, location = _locate(spark, f"{literal_glob(path)}/{pattern}")
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
+
+
 def holds_plain_files(spark: SparkSession, path: str) -> bool:
     """Whether the table at ``path`` is unpartitioned, judged by its first visible entry."""
     filesystem, location = _locate(spark, path)
@@ -148,8 +154,8 @@ class Scratch:
 
 def sealed_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
     """The complete :class:`Scratch` folders in ``parent`` whose names start so, sorted by name."""
-    paths = (f"{parent}/{name}" for name in children(spark, parent) if name.startswith(prefix))
-    return [path for path in paths if exists(spark, f"{path}/{Scratch.SEAL}")]
+    seals = matching(spark, parent, f"{prefix}*/{Scratch.SEAL}")
+    return [seal.removesuffix(f"/{Scratch.SEAL}") for seal in seals]
 
 
 def materialise(rows: DataFrame) -> DataFrame:

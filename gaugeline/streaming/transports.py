@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.days import newest
+from gaugeline.days import newest_micros
 from gaugeline.functions.time import micros
 from gaugeline.operators import transport
 from gaugeline.operators.decode import decode, identified, unidentified
@@ -66,7 +64,7 @@ def start_transport_match(
     A stream-stream join would put every message through the state store, and could not split a
     hot key. Here a batch is an ordinary join, and only its last minutes wait for the next batch.
     """
-    patience = timedelta(microseconds=micros(tolerance) + micros(streams.settings.lateness))
+    patience = micros(tolerance) + micros(streams.settings.lateness)
     snapshots = streams.snapshots("waiting_deliveries", DELIVERY)
 
     def write(arrived: DataFrame, batch: Batch) -> None:
@@ -79,10 +77,10 @@ def start_transport_match(
     streams.start("transport_match", deliveries, write, streams.settings.board_trigger)
 
 
-def _still_waiting(deliveries: DataFrame, patience: timedelta) -> DataFrame:
-    """A delivery is forgotten once both transports have moved more than ``patience`` past it."""
+def _still_waiting(deliveries: DataFrame, patience_us: int) -> DataFrame:
+    """A delivery is forgotten once both transports have moved more than ``patience_us`` past it."""
     arrivals = ("kafka_timestamp", "received_at")
-    fronts = [newest(deliveries, arrival) for arrival in arrivals]
+    fronts = [newest_micros(deliveries, arrival) for arrival in arrivals]
     if None in fronts:
         return deliveries
-    return deliveries.where(F.coalesce(*arrivals) >= min(fronts) - patience)
+    return deliveries.where(F.unix_micros(F.coalesce(*arrivals)) >= min(fronts) - patience_us)

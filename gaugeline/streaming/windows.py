@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import tables
-from gaugeline.days import newest
+from gaugeline.days import newest_micros
 from gaugeline.functions.measures import breaches_any, breaches_both
-from gaugeline.functions.time import micros
+from gaugeline.functions.time import elapsed, micros
 from gaugeline.operators.decode import identified
 from gaugeline.operators.quality import without_retries
 from gaugeline.operators.registry import with_registered
@@ -23,7 +23,7 @@ from gaugeline.operators.windows import (
     window_metrics,
 )
 from gaugeline.schemas import READING_IDENTITY
-from gaugeline.settings import MetricWindow
+from gaugeline.settings import MetricWindow, Settings
 from gaugeline.sinks import database
 from gaugeline.sinks.parquet import replace, upsert
 from gaugeline.sources.parquet import read_existing, read_table
@@ -31,9 +31,16 @@ from gaugeline.storage import cached
 from gaugeline.streaming.runner import Batch, Streams, Write
 
 
-def watermarked(readings: DataFrame, lateness: str) -> DataFrame:
-    """Readings without a device go first, so that they cannot move the watermark."""
-    return identified(readings).withWatermark("event_time", lateness)
+def watermarked(readings: DataFrame, settings: Settings) -> DataFrame:
+    return _trusted(readings, settings).withWatermark("event_time", settings.lateness)
+
+
+def _trusted(readings: DataFrame, settings: Settings) -> DataFrame:
+    """The readings that may move the watermark: those of a device whose clock is not far ahead."""
+    rows = identified(readings)
+    if settings.max_clock_lead is None:
+        return rows
+    return rows.where(elapsed("kafka_timestamp", "event_time") <= micros(settings.max_clock_lead))
 
 
 def start_metrics(
@@ -80,28 +87,30 @@ def _start(
 
 
 def start_deduplicated_metrics(streams: Streams, readings: DataFrame, window: MetricWindow) -> None:
-    """Upsert the changed windows, in which each identified reading counts once across batches.
+    """Upsert the changed tumbling windows, in which each identified reading counts only once.
 
     Dropping duplicates in the stream would send all copies of a reading to one task, and a whole
     backlog through the state store. Here copies collapse before the shuffle, and a batch leaves
     to the next only the readings of the windows that are still open.
     """
-    lateness = streams.settings.lateness
-    open_readings = streams.snapshots("open_readings", READING_IDENTITY)
+    snapshots = streams.snapshots("open_readings", READING_IDENTITY)
 
-    def write(arrived: DataFrame, batch: Batch) -> None:
-        remembered = open_readings.load_previous(arrived.sparkSession, batch.id)
+    def still_open(rows: DataFrame, seen: DataFrame) -> DataFrame:
         # The newest reading's window is always open, so the watermark is remembered with it.
-        on_time = in_open_windows(arrived, window, newest(remembered, "event_time"), lateness)
-        with cached(on_time.unionByName(remembered)) as known:
-            now, before = (window_metrics(rows, window) for rows in (without_retries(known), remembered))
+        reached = newest_micros(seen, "event_time")
+        return in_open_windows(rows, window.duration, streams.settings.lateness, reached)
+
+    def write(arrived: DataFrame, batch: Batch) -> None:
+        remembered = snapshots.load_previous(arrived.sparkSession, batch.id)
+        with cached(still_open(arrived, remembered).unionByName(remembered)) as known:
+            before = window_metrics(remembered, window)
+            now = window_metrics(without_retries(known), window)
             changed = now.join(before, ["device_id", "window_start", "reading_count"], "left_anti")
             versions = as_stored(changed, batch.id)
             upsert(versions, streams.output_dir, tables.DEDUPLICATED_METRICS, latest_versions)
-            still_open = in_open_windows(known, window, newest(known, "event_time"), lateness)
-            open_readings.save(without_retries(still_open), batch.id)
+            snapshots.save(without_retries(still_open(known, known)), batch.id)
 
-    identities = identified(readings).select(*READING_IDENTITY)
+    identities = _trusted(readings, streams.settings).select(*READING_IDENTITY)
     streams.start(f"deduplicated_{window.name}", identities, write, window.refresh)
 
 
@@ -116,7 +125,7 @@ def start_location_counts(
     """
     limits, out = streams.settings.limits, streams.output_dir
     by_device = tables.DEVICE_ANOMALY_MINUTES
-    anomalies = watermarked(readings.where(breaches_any(limits)), streams.settings.lateness)
+    anomalies = watermarked(readings.where(breaches_any(limits)), streams.settings)
     counts = anomalies.groupBy("device_id", F.window("event_time", window.duration)).agg(
         F.count("*").alias("anomaly_count"),
         F.count_if(breaches_both(limits)).alias("critical_count"),

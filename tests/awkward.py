@@ -12,7 +12,7 @@ from pathlib import Path
 from random import Random
 
 from gaugeline import tables
-from gaugeline.schemas import MEASURES, READING_FIELDS, STATISTICS
+from gaugeline.schemas import MEASURES, READING_FIELDS, STATISTICS, TIMES
 from tests.support import INF, NAN, land
 
 _START = datetime(2024, 12, 22, 23, 30, tzinfo=UTC)
@@ -24,7 +24,8 @@ _LOCATIONS = ["hall", "hall", "hall", "hall ", "kühlraum", "l" * 129, None]
 _ODD_VALUES = [None, NAN, INF, -INF, -0.0, 0.0, -3.5, 85.0, 90.0, 85.000001, 100.0, 2.675, 2.665]
 _LAGS = [0, 1, 1, 1, 2, 120, 121, 150, 180, 181, 4_000, 86_400, 86_401, -60]
 # Deliberately broken payloads.
-_BROKEN = [None, b"", b" \t\r\n", b"null", b"[]", b"{}", b"plain words", b"\x93\xff", b'{"device_id": "a']
+_BROKEN = [None, b"", b" \t\r\n", b"null", b"[]", b"{}"]
+_BROKEN += [b"plain words", b"\x93\xff", b'{"device_id": "a']
 
 
 def write_all(folder: Path, seed: int = 7) -> None:
@@ -92,7 +93,8 @@ def _value(draw: Random) -> float | None:
 
 
 def _members(row: dict) -> dict:
-    return {**{name: row[name] for name in READING_FIELDS}, "timestamp": row["event_time"].isoformat()}
+    members = {name: row[name] for name in READING_FIELDS}
+    return {**members, "timestamp": row["event_time"].isoformat()}
 
 
 def _payload(draw: Random, row: dict) -> bytes | None:
@@ -135,7 +137,11 @@ def _broker_messages(draw: Random, payloads: list[tuple]) -> list[dict]:
 def _mqtt_messages(draw: Random, payloads: list[tuple]) -> list[dict]:
     delays = [0, 0.25, -120, 120, 120.000001, -120.000001, 7_200]
     return [
-        {"topic": topic, "received_at": arrival + timedelta(seconds=draw.choice(delays)), "payload": body}
+        {
+            "topic": topic,
+            "received_at": arrival + timedelta(seconds=draw.choice(delays)),
+            "payload": body,
+        }
         for arrival, device, body in draw.choices(payloads, k=400)
         for topic in ("readings", f"readings/{device}")
     ]
@@ -146,7 +152,7 @@ def _archive_lines(draw: Random, rows: list[dict]) -> list[dict]:
     keys = [f"raw/year=2024/month=12/day={hour}/batch-{n}.json" for hour in hours for n in range(3)]
     lines = []
     for number, row in enumerate(rows + rows[:60], start=1):
-        times = {name: row[name].replace(tzinfo=None).isoformat() for name in ("kafka_timestamp", "event_time")}
+        times = {name: row[name].replace(tzinfo=None).isoformat() for name in TIMES}
         text = json.dumps({**_members(row), **times})
         lines.append(
             {

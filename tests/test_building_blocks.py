@@ -54,7 +54,8 @@ def test_value_runs(spark, block, min_instants):
         runs = [(value, [t for t, _ in run]) for value, run in groupby(found, lambda p: p[1])]
         starts = [at(times[0]) for _, times in runs] + [None]
         for number, (value, times) in enumerate(runs, start=1):
-            expected.append((key, value, number, at(times[0]), at(times[-1]), starts[number], len(times)))
+            span = (at(times[0]), at(times[-1]), starts[number])
+            expected.append((key, value, number, *span, len(times)))
     rows = points(spark, by_key)
     with_lesser_copies = rows.union(rows.withColumn("value", F.col("value") - 1)).union(rows)
     runs = ordering.value_runs(with_lesser_copies, "key", "time", "value", block, min_instants)
@@ -72,14 +73,17 @@ def test_trailing(spark, up_to_now):
         for now, _ in found:
             span = range(now - 9, now + 1) if up_to_now else range(now - 10, now)
             values = [v for t, v in found if t in span and v is not None]
-            expected.append((key, at(now), sum(values) if values else None, max(values, default=None)))
-    assert_rows(fetch(ordering.trailing(rows, "key", "time", "10 seconds", folds, up_to_now)), expected)
+            total = sum(values) if values else None
+            expected.append((key, at(now), total, max(values, default=None)))
+    folded = ordering.trailing(rows, "key", "time", "10 seconds", folds, up_to_now)
+    assert_rows(fetch(folded), expected)
 
 
 def test_preceding(spark):
     found = series(4, 300, list(range(100)))["busy"]
     rows = points(spark, {"busy": found}).withColumn("peak", F.col("value"))
-    folded = ordering.preceding(rows, "time", {"value": ordering.SUM, "peak": ordering.MAX}, "7 seconds")
+    folds = {"value": ordering.SUM, "peak": ordering.MAX}
+    folded = ordering.preceding(rows, "time", folds, "7 seconds")
     earlier = [[value for _, value in found[:place]] for place in range(len(found))]
     expected = [
         (at(second), sum(values) if values else None, max(values, default=None))
@@ -102,7 +106,8 @@ def test_exact_percentiles_depend_on_neither_the_plan_nor_the_sketch(spark, limi
         picks = [ordered[i] for p in (50, 95) for i in (-(-n * p // 100) - 1, n * p // 100)]
         expected.append((key, n, ordered[-1], *picks))
     also = [F.max("value").alias("top")]
-    found = exact_percentiles(rows.repartition(7), ["key"], "value", [50, 95], also, limit, accuracy)
+    scattered = rows.repartition(7)
+    found = exact_percentiles(scattered, ["key"], "value", [50, 95], also, limit, accuracy)
     assert_rows(fetch(found), expected)
 
 
@@ -155,7 +160,8 @@ def test_alerts_follow_a_long_unbroken_burst(spark, limit):
         for second in times
         for critical in (True, False)
     ]
-    breaches = frame(spark, rows, {"device_id": "string", "event_time": "timestamp", "critical": "boolean"})
+    columns = {"device_id": "string", "event_time": "timestamp", "critical": "boolean"}
+    breaches = frame(spark, rows, columns)
     assert_rows(fetch(incidents.alerts(breaches, "10 seconds", limit=limit)), expected)
 
 

@@ -39,7 +39,8 @@ def test_a_stream_runs_from_a_settings_file_and_its_table_can_be_queried(run, tm
     bodies = [payload(device, timestamp=time.isoformat()) for device, time in times.items()]
     land(data, BROKER_MESSAGES, [message(offset, body) for offset, body in enumerate(bodies)])
     (tmp_path / "low.toml").write_text("[limits]\ntemperature = 39\n")
-    run("run", "stream_anomaly_events", "--data", data, "--output", out, "--config", f"{tmp_path}/low.toml")
+    folders = ["--data", data, "--output", out]
+    run("run", "stream_anomaly_events", *folders, "--config", f"{tmp_path}/low.toml")
     shown = run("sql", "--data", out, "SELECT device_id FROM recent_anomalies")
     assert "fresh" in shown and "stale" not in shown
     assert "stale" in run("sql", "--data", out, "SELECT * FROM anomaly_counts_by_device")
@@ -60,7 +61,12 @@ def test_a_job_can_be_limited_to_some_days(run, data, out):
 
 @pytest.mark.parametrize(
     "mistake",
-    [["--set", "colour=red"], ["--output", "anywhere"], ["--set", "rows"], ["--days", "2025-03-09"]],
+    [
+        ["--set", "colour=red"],
+        ["--output", "anywhere"],
+        ["--set", "rows"],
+        ["--days", "2025-03-09"],
+    ],
 )
 def test_mistakes_are_refused_before_anything_runs(run, mistake):
     with pytest.raises(SystemExit):
@@ -78,7 +84,8 @@ def test_the_example_settings_load_and_keep_the_password_out_of_logs(monkeypatch
 
 def test_defaults():
     settings = Settings()
-    assert (settings.limits.temperature, settings.limits.vibration, settings.lateness) == (85, 90, "2 minutes")
+    assert (settings.limits.temperature, settings.limits.vibration) == (85, 90)
+    assert settings.lateness == "2 minutes"
     assert (settings.archive_trigger, settings.anomaly_trigger) == ("15 seconds", "10 seconds")
     assert [window.refresh for window in settings.windows] == ["30 seconds", "1 minute"]
 

@@ -17,7 +17,17 @@ from gaugeline.sinks import database as serving
 from gaugeline.sources.database import read_serving_table
 from gaugeline.sources.parquet import read_output
 from tests import awkward
-from tests.support import NAN, assert_matches_sql, at, fetch, forget_last_commit, frame, land, message, payload
+from tests.support import (
+    NAN,
+    assert_matches_sql,
+    at,
+    fetch,
+    forget_last_commit,
+    frame,
+    land,
+    message,
+    payload,
+)
 
 METRICS = serving.AGGREGATED_METRICS
 
@@ -31,7 +41,7 @@ def database(spark):
 def versions(spark, **by_device: tuple[int, int]):
     window = {"window_start": at(0), "window_end": at(60), "window_duration": "1 minute"}
     rows = [
-        {"device_id": device, **window, "batch_id": batch, "reading_count": count, "avg_humidity": NAN}
+        dict(window, device_id=device, batch_id=batch, reading_count=count, avg_humidity=NAN)
         for device, (batch, count) in by_device.items()
     ]
     return frame(spark, rows, METRICS.columns)
@@ -43,9 +53,11 @@ def held(spark, database, *columns: str) -> list[tuple]:
 
 def test_the_later_batch_wins_then_the_fuller_one(spark, database):
     serving.merge(versions(spark, a=(5, 5), b=(5, 5), c=(5, 5), d=(5, 5)), database, METRICS)
-    serving.merge(versions(spark, a=(6, 1), b=(5, 6), c=(4, 9), **{"d ": (9, 9)}), database, METRICS)
+    later = versions(spark, a=(6, 1), b=(5, 6), c=(4, 9), **{"d ": (9, 9)})
+    serving.merge(later, database, METRICS)
     assert held(spark, database, "device_id", "reading_count", "avg_humidity", "window_start") == [
-        (device, count, None, at(0)) for device, count in (("a", 1), ("b", 6), ("c", 5), ("d", 5), ("d ", 9))
+        (device, count, None, at(0))
+        for device, count in (("a", 1), ("b", 6), ("c", 5), ("d", 5), ("d ", 9))
     ]
 
 
@@ -58,21 +70,29 @@ def test_tasks_that_run_twice_double_nothing(spark, database, monkeypatch):
 
 def test_a_failed_merge_raises_and_leaves_the_table_as_it_was(spark, database, monkeypatch):
     serving.merge(versions(spark, a=(1, 1)), database, METRICS)
-    statements = serving._merge_statements
-    monkeypatch.setattr(serving, "_merge_statements", lambda *args: [*statements(*args)[:-1], "NOT SQL"])
+    proper = serving._merge_statements
+    monkeypatch.setattr(serving, "_merge_statements", lambda *a: [*proper(*a)[:-1], "NOT SQL"])
     with pytest.raises(Py4JJavaError):
         serving.merge(versions(spark, a=(2, 2)), database, METRICS)
     assert held(spark, database, "reading_count") == [(1,)]
 
 
-def test_loading_again_changes_nothing_and_refused_rows_are_quarantined(spark, data, settings, database):
+def test_loading_again_changes_nothing_and_refused_rows_are_quarantined(
+    spark, data, settings, database
+):
     awkward.write_all(data, seed=5)
     for _ in range(2):
         report = serving_database_load(spark, data, replace(settings, database=database))
         assert_matches_sql(report, sql.statement("serving_database_load"), data)
     for table, reasons in (
-        (tables.ANOMALY_QUARANTINE, ["anomaly_type_too_long", "device_id_too_long", "severity_too_long"]),
-        (tables.METRIC_QUARANTINE, ["device_id_null", "device_id_too_long", "window_duration_too_long"]),
+        (
+            tables.ANOMALY_QUARANTINE,
+            ["anomaly_type_too_long", "device_id_too_long", "severity_too_long"],
+        ),
+        (
+            tables.METRIC_QUARANTINE,
+            ["device_id_null", "device_id_too_long", "window_duration_too_long"],
+        ),
     ):
         found = read_output(spark, settings.output_dir, table).select("reason").distinct()
         assert [reason for (reason,) in fetch(found)] == reasons
@@ -81,16 +101,21 @@ def test_loading_again_changes_nothing_and_refused_rows_are_quarantined(spark, d
 def test_the_processor_keeps_the_database_current(spark, data, settings, database):
     served = replace(settings, database=database)
     for offset, device in enumerate(["a", "a", "x" * 65]):
-        land(data, tables.BROKER_MESSAGES, [message(offset, payload(device, offset, temperature=99.0))])
+        body = payload(device, offset, temperature=99.0)
+        land(data, tables.BROKER_MESSAGES, [message(offset, body)])
     streams.stream_processor_run(spark, data, replace(served, max_files_per_batch=1))
     forget_last_commit(settings)
     streams.stream_processor_run(spark, data, served)
 
-    assert held(spark, database, "window_duration", "reading_count") == [("1 minute", 2), ("30 seconds", 2)]
+    assert held(spark, database, "window_duration", "reading_count") == [
+        ("1 minute", 2),
+        ("30 seconds", 2),
+    ]
     ids = [(2**OFFSET_BITS + offset,) for offset in range(3)]
     assert fetch(read_serving_table(spark, database, "anomaly_events"), "id") == ids[:2]
     assert read_serving_table(spark, database, "raw_batch_manifest").count() == 3
-    assert fetch(read_output(spark, settings.output_dir, tables.ANOMALY_QUARANTINE), "id") == ids[2:]
+    refused = read_output(spark, settings.output_dir, tables.ANOMALY_QUARANTINE)
+    assert fetch(refused, "id") == ids[2:]
 
 
 def test_the_database_has_the_views_that_dashboards_read(spark, data, settings, database):
@@ -106,11 +131,12 @@ def test_the_database_has_the_views_that_dashboards_read(spark, data, settings,
     assert view("anomaly_counts_by_device", "anomaly_count") == [(1,), (2,)]
 
 
-def test_the_registry_reaches_the_database_whole_and_then_by_changes(spark, data, settings, database):
-    retired = {"device_id": "retired", "device_type": "fan", "first_seen": at(0), "last_seen": at(0)}
+def test_the_registry_reaches_the_database_whole_then_by_changes(spark, data, settings, database):
+    retired = dict(device_id="retired", device_type="fan", first_seen=at(0), last_seen=at(0))
     land(data, tables.DEVICE_REGISTRY, [retired])
     for offset, location in enumerate(["hall", "yard"]):
-        land(data, tables.BROKER_MESSAGES, [message(offset, payload("a", offset, location=location))])
+        body = payload("a", offset, location=location)
+        land(data, tables.BROKER_MESSAGES, [message(offset, body)])
         streams.stream_device_registry_upsert(spark, data, replace(settings, database=database))
         devices = read_serving_table(spark, database, "device_registry")
         assert fetch(devices, "device_id", "location") == [("a", location), ("retired", None)]

@@ -68,6 +68,7 @@ def test_runs_for_some_days_add_up_to_a_run_for_all(spark, tmp_path, job, parts,
 @pytest.mark.parametrize(
     "job, time, date_text",
     [
+        (archive.archive_compaction, "kafka_timestamp", "2024-12-23"),
         (dashboards.temperature_panel, "window_start", "2024-12-23"),
         (detection.anomaly_backfill_from_archive, "event_timestamp", "2024-12-23"),
         (metrics.location_window_metrics, "window_start", "2024-12-23"),
@@ -89,7 +90,8 @@ def test_a_run_for_one_day_returns_that_day_of_a_run_for_all(spark, job, time, d
 def test_reconciling_a_day_covers_the_objects_in_its_folders(spark):
     sample = sample_dir("sf0.01")
     expected = fetch(archive.manifest_reconcile(spark, sample).where("s3_key LIKE '%/day=23/%'"))
-    assert fetch(archive.manifest_reconcile(spark, sample, days=Days.parse("2024-12-23"))) == expected
+    one_day = archive.manifest_reconcile(spark, sample, days=Days.parse("2024-12-23"))
+    assert expected and fetch(one_day) == expected
 
 
 def test_recent_anomalies_do_not_open_the_folders_of_older_days(spark, out):

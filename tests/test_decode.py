@@ -83,7 +83,8 @@ def test_event_time_is_iso_8601_in_utc_or_else_the_arrival(spark):
 
 def test_labels_take_only_booleans(spark):
     bodies = [payload(simulated_anomaly=label) for label in (True, False, 1, "true", None)]
-    assert [row[1] for row in decoded(spark, bodies, "simulated_anomaly")] == [True, False] + [None] * 3
+    labels = [row[1] for row in decoded(spark, bodies, "simulated_anomaly")]
+    assert labels == [True, False, None, None, None]
 
 
 def test_encoding_and_decoding_again_loses_nothing(spark):
@@ -103,7 +104,8 @@ def test_field_profile_tells_types_apart_and_counts_a_repeated_name_by_its_last_
         rb'{"a": "cut',
     ]
     messages = frame(spark, (message(n, body) for n, body in enumerate(bodies)), MESSAGE)
-    assert fetch(field_profile(messages), "field_name", "json_type", "declared", "message_count") == [
+    profile = field_profile(messages)
+    assert fetch(profile, "field_name", "json_type", "declared", "message_count") == [
         ("", "string", False, 1),
         ("a", "string", False, 2),
         ("b", "boolean", False, 1),
@@ -121,13 +123,15 @@ def test_removing_values_keeps_names_types_and_broken_syntax(spark):
     values = [*texts, "12", "-0.5", "012", "1.", "1e3", "true", "NaN", '{"a": 1}', '["a", ": 1,"]']
     bodies = []
     for _ in range(3_000):
-        members = (draw.choice(texts) + draw.choice([":", ": "]) + draw.choice(values) for _ in "ab")
+        colon = draw.choice([":", ": "])
+        members = (draw.choice(texts) + colon + draw.choice(values) for _ in range(2))
         body = "{" + ", ".join(members) + "}"
         lost = draw.randrange(3 * len(body))
         bodies.append({"text": body[:lost] + body[lost + 1 :]})
 
     def shape(text):
-        typed = F.transform_values(json.marked_members(text), lambda _, value: json.marked_type(value))
+        members = json.marked_members(text)
+        typed = F.transform_values(members, lambda _, value: json.marked_type(value))
         return F.map_entries(typed)
 
     rows, text = frame(spark, bodies, {"text": "string"}), F.col("text")

@@ -20,7 +20,7 @@ from tests.support import at, fetch, land, message, payload
 TOPIC = Topic("broker.invalid:9092", "readings")
 RECORDS = Table(
     "records",
-    {"key": "binary", "value": "binary", "partition": "bigint", "offset": "bigint", "timestamp": "timestamp"},
+    dict(key="binary", value="binary", partition="bigint", offset="bigint", timestamp="timestamp"),
 )
 
 
@@ -49,9 +49,10 @@ def test_jobs_take_their_messages_from_the_topic_if_one_is_set(spark, data, sett
 
     monkeypatch.setattr(DataStreamReader, "load", connect)
     body = payload(temperature=99.0)
-    land(data, RECORDS, [{"key": b"a", "value": body, "partition": 2, "offset": 7, "timestamp": at(1)}])
+    land(data, RECORDS, [dict(key=b"a", value=body, partition=2, offset=7, timestamp=at(1))])
     subscribed = replace(settings, topic=TOPIC)
-    assert fetch(streams.stream_topic_landing(spark, data, subscribed)) == [(2, 7, at(1), "a", body)]
+    landed = streams.stream_topic_landing(spark, data, subscribed)
+    assert fetch(landed) == [(2, 7, at(1), "a", body)]
     assert fetch(streams.stream_anomaly_events(spark, data, subscribed), "severity") == [("HIGH",)]
     assert fetch(streams.stream_device_status(spark, data, subscribed), "status") == [("alarm",)]
 

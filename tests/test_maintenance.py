@@ -12,7 +12,7 @@ from gaugeline import MetricWindow, Settings, tables
 from gaugeline.operators.archive import hour_folders
 from gaugeline.operators.decode import decode
 from gaugeline.plans import archive, detection, fleet, metrics, sql, streams
-from gaugeline.schemas import LINE_KEY, PAYLOAD
+from gaugeline.schemas import LINE_KEY, PAYLOAD, POSITION
 from gaugeline.session import configured
 from gaugeline.sources.parquet import read_output, read_table
 from tests import awkward
@@ -57,7 +57,10 @@ def test_a_second_run_leaves_the_same_table(spark, stored, settings, job):
 
 def test_a_folder_tree_reads_like_the_line_table_even_in_splits(spark, data):
     sample = sample_dir("sf0.01")
-    objects = "SELECT s3_bucket, s3_key, list(line_text ORDER BY line_no) AS lines FROM archive_lines GROUP BY ALL"
+    objects = """
+        SELECT s3_bucket, s3_key, list(line_text ORDER BY line_no) AS lines
+        FROM archive_lines GROUP BY ALL
+    """
     for row in query_duckdb(objects, sample).to_pylist():
         root = Path(data, row["s3_bucket"])
         (root / row["s3_key"]).parent.mkdir(parents=True, exist_ok=True)
@@ -97,12 +100,14 @@ def test_compaction_quarantines_the_damaged_lines(spark, stored, settings):
 def test_replayed_messages_decode_to_their_records_and_feed_a_stream(spark, stored, settings):
     messages = archive.archive_replay_messages(spark, stored, settings)
     columns = ", ".join(f'"{name}"' for name in (*LINE_KEY, "kafka_timestamp", *PAYLOAD))
-    records = f"SELECT device_id AS message_key, {columns} FROM $archive_records WHERE device_id IS NOT NULL"
+    records = f"""
+        SELECT device_id AS message_key, {columns} FROM $archive_records WHERE device_id IS NOT NULL
+    """
     decoded = decode(messages).select("message_key", *LINE_KEY, "kafka_timestamp", *PAYLOAD)
     assert_matches_sql(decoded, sql.expand(records), stored)
 
     replay = f"{settings.output_dir}/replay"
-    positions = read_table(spark, replay, tables.BROKER_MESSAGES).select("kafka_partition", "kafka_offset")
+    positions = read_table(spark, replay, tables.BROKER_MESSAGES).select(*POSITION)
     assert positions.distinct().count() == messages.count()
     assert streams.stream_raw_archive(spark, replay).count() == messages.count()
 
@@ -133,18 +138,21 @@ def test_a_reading_that_the_stream_dropped_as_late_is_repaired_in_place(spark, d
     repairs = metrics.window_metrics_repair(spark, out, settings)
     assert fetch(repairs, "window_start", "reading_count", "stored_count") == [(at(0), 2, 1)]
     table = read_output(spark, out, tables.AGGREGATED_METRICS)
-    assert fetch(table, "window_end", "reading_count") == [(at(30), 1), (at(60), 2), (at(7_230), 1), (at(7_260), 1)]
+    expected = [(at(30), 1), (at(60), 2), (at(7_230), 1), (at(7_260), 1)]
+    assert fetch(table, "window_end", "reading_count") == expected
 
 
 def test_updates_without_a_device_are_quarantined(spark, stored, settings):
     metrics.window_metrics_upsert(spark, stored, settings)
     expected = "SELECT *, 'device_id_null' AS reason FROM metric_updates WHERE device_id IS NULL"
-    assert_matches_sql(read_output(spark, settings.output_dir, tables.METRIC_QUARANTINE), expected, stored)
+    quarantined = read_output(spark, settings.output_dir, tables.METRIC_QUARANTINE)
+    assert_matches_sql(quarantined, expected, stored)
 
 
 def test_backfill_takes_its_durations_from_the_settings(spark, data, settings):
     land(data, tables.SENSOR_READINGS, [reading("a", 0), reading("a", 299), reading("a", 300)])
-    table = metrics.window_metrics_backfill(spark, data, replace(settings, windows=(MetricWindow("5 minutes"),)))
+    longer = replace(settings, windows=(MetricWindow("5 minutes"),))
+    table = metrics.window_metrics_backfill(spark, data, longer)
     assert fetch(table, "window_end", "window_duration", "reading_count") == [
         (at(300), "5 minutes", 2),
         (at(600), "5 minutes", 1),

@@ -109,7 +109,7 @@ def test_tasks_that_die_halfway_and_run_again_neither_lose_nor_double_rows(spark
             raise OSError("lost the executor")
         return 1
 
-    rows = spark.range(0, 40, numPartitions=4).select(F.col("id").alias("key"), flaky("id").alias("n"))
+    rows = spark.range(0, 40, numPartitions=4).toDF("key").withColumn("n", flaky("key"))
     unshuffled = Table(COUNTS.name, COUNTS.columns, folders=COUNTS.folders, gather=False)
     for _ in range(2):
         parquet.upsert(rows, out, unshuffled, highest)

@@ -55,7 +55,12 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(spark, explain, job):
 
 
 @pytest.mark.parametrize(
-    "job", [dashboards.latest_anomalies, dashboards.latest_window_metrics, dashboards.latest_manifest_entries]
+    "job",
+    [
+        dashboards.latest_anomalies,
+        dashboards.latest_window_metrics,
+        dashboards.latest_manifest_entries,
+    ],
 )
 def test_top_lists_sort_nothing_whole(explain, job):
     plan = explain(job)
@@ -69,7 +74,8 @@ def test_ranks_per_location_are_cut_before_the_shuffle(explain):
 def test_filters_and_columns_reach_the_scan(explain):
     panel = explain(dashboards.temperature_panel)
     assert "EqualTo(window_duration,1 minute)" in panel and "avg_humidity" not in panel
-    assert "GreaterThan(s3_key,raw/year=2024/month=12/day=22/hour=12)" in explain(archive.archive_range_read)
+    first_hour = "GreaterThan(s3_key,raw/year=2024/month=12/day=22/hour=12)"
+    assert first_hour in explain(archive.archive_range_read)
 
 
 def test_a_payload_is_parsed_in_one_place_however_its_fields_are_filtered(spark, explain):
@@ -91,6 +97,7 @@ def test_a_lookup_splits_a_hot_key_even_between_two_groupings(spark, explain):
     with configured(spark, like_a_large_table):
         rows = spark.range(0, 300_000, numPartitions=8).select(key, F.xxhash64("id").alias("value"))
         means = rows.groupBy("key").agg(F.avg("value").alias("mean"))
-        above = lookup(rows, means, ["key"]).groupBy("key").agg(F.count_if(F.col("value") > F.col("mean")))
+        joined = lookup(rows, means, ["key"])
+        above = joined.groupBy("key").agg(F.count_if(F.col("value") > F.col("mean")))
         above.collect()
         assert "skew=true" in explain(above)

@@ -1,4 +1,4 @@
-"""The stateless streams and the whole processor: restarts, failures, triggers and start positions."""
+"""The stateless streams and the processor: restarts, failures, triggers and start positions."""
 
 from __future__ import annotations
 
@@ -48,7 +48,8 @@ def test_processor_resumes_and_its_output_feeds_the_dashboards(spark, data, sett
 
     out = settings.output_dir
     assert fetch(dashboards.anomaly_counts_by_device(spark, out)) == [("a", 2, at(50))]
-    assert fetch(dashboards.latest_manifest_entries(spark, out), "batch_id", "record_count") == [(0, 3), (1, 1)]
+    listed = dashboards.latest_manifest_entries(spark, out)
+    assert fetch(listed, "batch_id", "record_count") == [(0, 3), (1, 1)]
     assert dashboards.latest_window_metrics(spark, out).count() == 3
     assert fetch(archive.manifest_reconcile(spark, out), "status") == [("ok",), ("ok",)]
 
@@ -62,12 +63,15 @@ def test_a_large_backlog_is_archived_in_parts_but_no_reading_in_it_is_late(spark
     assert fetch(manifest, "batch_id", "record_count") == [(0, 1), (1, 1), (2, 1)]
 
 
-def test_a_failed_write_ends_the_run_and_the_next_run_makes_up_for_it(spark, data, settings, monkeypatch):
+def test_a_failed_write_ends_the_run_and_the_next_run_makes_up_for_it(
+    spark, data, settings, monkeypatch
+):
     def refuse(*_):
         raise OSError("the store is away")
 
     land(data, BROKER_MESSAGES, FIRST)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="store is away"):
+    failure = pytest.raises(StreamingQueryException, match="store is away")
+    with monkeypatch.context() as patch, failure:
         patch.setattr(archive_sink, "write_records", refuse)
         streams.stream_processor_run(spark, data, settings)
     assert not spark.streams.active
@@ -94,14 +98,18 @@ def test_a_live_processor_runs_until_one_of_its_queries_is_stopped(spark, data,
 
 def test_archive_holds_one_line_per_message_with_nulls_and_microseconds(spark, data, settings):
     land(data, BROKER_MESSAGES, [message(0, None, 0.000001)])
-    assert fetch(streams.stream_raw_archive(spark, data, settings), "event_time") == [(at(0.000001),)]
-    (file,) = Path(settings.output_dir, "archive/raw/year=2025/month=03/day=09/hour=09").rglob("*.json")
+    archived = streams.stream_raw_archive(spark, data, settings)
+    assert fetch(archived, "event_time") == [(at(0.000001),)]
+    hour = Path(settings.output_dir, "archive/raw/year=2025/month=03/day=09/hour=09")
+    (file,) = hour.rglob("*.json")
     record = json.loads(file.read_text())
     assert len(record) == 12 and record["device_id"] is None
     assert record["kafka_timestamp"] == "2025-03-09T09:00:00.000001Z"
 
 
-def test_manifest_has_an_entry_for_each_batch_and_hour_but_none_for_an_empty_batch(spark, data, settings):
+def test_manifest_has_an_entry_for_each_batch_and_hour_but_none_for_an_empty_batch(
+    spark, data, settings
+):
     for rows in (FIRST, [], [message(7, None, 5), *SECOND]):
         land(data, BROKER_MESSAGES, rows)
     listed = streams.stream_archive_manifest(spark, data, replace(settings, max_files_per_batch=1))
@@ -142,12 +150,14 @@ def test_console_prints_at_most_twenty_anomalies_in_full(spark, data, settings,
 
 def test_start_position_goes_by_offset_and_the_checkpoint_overrides_it(spark, data, settings):
     hot = payload(temperature=99.0)
-    backlog = [message(1, hot, 10), message(4, hot, 100), message(9, hot, 20), message(3, hot, 5, 1)]
+    backlog = [message(1, hot, 10), message(4, hot, 100), message(9, hot, 20)]
+    backlog.append(message(3, hot, 5, partition=1))
     land(data, BROKER_MESSAGES, backlog)
     first = streams.stream_start_position(spark, data, replace(settings, start_at=at(100)))
     assert fetch(first) == [(0, 4, 9, 2, 2)]
 
-    land(data, BROKER_MESSAGES, [message(20, None, 30), message(4, hot, 30, 1), message(0, hot, 0, 2)])
+    later = [message(20, None, 30), message(4, hot, 30, partition=1), message(0, hot, partition=2)]
+    land(data, BROKER_MESSAGES, later)
     second = streams.stream_start_position(spark, data, replace(settings, start_at="latest"))
     assert fetch(second) == [(0, 4, 20, 3, 2), (1, 4, 4, 1, 1), (2, 0, 0, 1, 1)]
     assert read_output(spark, settings.output_dir, tables.ANOMALY_EVENTS).count() == 4

@@ -33,7 +33,9 @@ def test_limits_are_strict_nan_breaches_and_null_does_not(spark):
 
 def test_anomalies_carry_the_limits_in_force(spark):
     found = anomalies.detect(frame(spark, [reading()], READING), Limits(39, 70))
-    assert fetch(found) == [("a", at(0), 40.0, 50.0, 101.0, 30.0, "ANOMALY_DETECTED", 39.0, 70.0, "HIGH")]
+    assert fetch(found) == [
+        ("a", at(0), 40.0, 50.0, 101.0, 30.0, "ANOMALY_DETECTED", 39.0, 70.0, "HIGH")
+    ]
 
 
 def test_a_nan_is_found_in_a_file_whose_statistics_stay_under_the_limits(spark, data):
@@ -112,10 +114,14 @@ def test_first_arrivals_keep_one_whole_row_per_id_and_all_rows_without_one(spark
 
 def test_constraint_check_counts_characters_and_stores_both_sides_whole(spark, data, settings):
     fine = [reading("\U0001f321" * 64), reading("", device_type=None, location=None)]
-    broken = [reading(None, location="l" * 129), reading("a", device_type="t" * 65, location="l" * 129)]
+    broken = [
+        reading(None, location="l" * 129),
+        reading("a", device_type="t" * 65, location="l" * 129),
+    ]
     land(data, SENSOR_READINGS, fine + broken)
     rejected = serving_constraint_check(spark, data, settings)
-    assert fetch(rejected, "reason", "found_length") == [("device_id_null", None), ("device_type_too_long", 65)]
+    expected = [("device_id_null", None), ("device_type_too_long", 65)]
+    assert fetch(rejected, "reason", "found_length") == expected
     for table, rows in ((ACCEPTED_READINGS, fine), (READING_QUARANTINE, broken)):
         stored = read_table(spark, settings.output_dir, table)
         assert fetch(stored, *READING) == fetch(frame(spark, rows, READING))

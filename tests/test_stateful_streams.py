@@ -70,7 +70,8 @@ def test_order_batching_and_replays_do_not_matter(spark, data, settings, job, so
 
 def test_open_windows_and_the_watermark_survive_a_restart(spark, data, settings):
     def run():
-        return fetch(streams.stream_window_metrics_30s(spark, data, settings), "window_start", "reading_count")
+        stored = streams.stream_window_metrics_30s(spark, data, settings)
+        return fetch(stored, "window_start", "reading_count")
 
     land(data, BROKER_MESSAGES, messages(5, 35, 150) + messages(9_000, device=None))
     assert run() == [(at(0), 1), (at(30), 1), (at(150), 1)]
@@ -82,6 +83,15 @@ def test_open_windows_and_the_watermark_survive_a_restart(spark, data, settings)
     assert state_rows(spark, settings, "metrics_30s/queries/aggregated_metrics_30s") == 2
 
 
+@pytest.mark.parametrize("lead, expected", [(None, [(0, 1), (900, 1)]), ("1 minute", [(0, 2)])])
+def test_a_fast_clock_can_be_kept_from_closing_all_windows(spark, data, settings, lead, expected):
+    for rows in (messages(5) + [message(6, payload("fast", 900), 6)], messages(7)):
+        land(data, BROKER_MESSAGES, rows)
+        guarded = replace(settings, max_clock_lead=lead)
+        stored = streams.stream_window_metrics_1m(spark, data, guarded)
+    assert fetch(stored, "window_start", "reading_count") == [(at(t), n) for t, n in expected]
+
+
 def test_a_window_reaches_the_processed_store_once_when_it_has_closed(spark, data, settings):
     def run():
         closed = streams.stream_processed_windows(spark, data, settings)
@@ -100,14 +110,19 @@ def test_sliding_windows_are_updated_by_later_batches(spark, data, settings):
     for second, temperature in ((10, 20.0), (40, 40.0)):
         land(data, SENSOR_READINGS, [reading("a", second, temperature=temperature)])
         stored = streams.stream_sliding_window_metrics(spark, data, settings)
-    assert fetch(stored, "window_start", "avg_temperature") == [(at(-30), 20.0), (at(0), 30.0), (at(30), 40.0)]
+    expected = [(at(-30), 20.0), (at(0), 30.0), (at(30), 40.0)]
+    assert fetch(stored, "window_start", "avg_temperature") == expected
 
 
-def test_retries_count_once_across_batches_and_are_forgotten_after_the_lateness(spark, data, settings):
+def test_retries_count_once_across_batches_and_are_forgotten_after_the_lateness(
+    spark, data, settings
+):
     def run():
-        return fetch(streams.stream_deduplicated_window_metrics(spark, data, settings), "window_start", "reading_count")
+        stored = streams.stream_deduplicated_window_metrics(spark, data, settings)
+        return fetch(stored, "window_start", "reading_count")
 
-    odd, unnamed = reading("a", 1, temperature=NAN, humidity=None, vibration=0.0), reading("a", 2, reading_id=None)
+    odd = reading("a", 1, temperature=NAN, humidity=None, vibration=0.0)
+    unnamed = reading("a", 2, reading_id=None)
     land(data, SENSOR_READINGS, [odd, odd, unnamed, unnamed])
     assert run() == [(at(0), 3)]
     retry = {**odd, "vibration": -0.0, "kafka_timestamp": at(50)}
@@ -141,7 +156,8 @@ def test_location_counts_keep_devices_distinct_across_batches(spark, data, setti
 
 def test_a_late_anomaly_bridges_two_episodes_in_different_hours(spark, data, settings):
     def run():
-        return fetch(streams.stream_anomaly_episodes(spark, data, settings), "first_at", "last_at", "anomaly_count")
+        episodes = streams.stream_anomaly_episodes(spark, data, settings)
+        return fetch(episodes, "first_at", "last_at", "anomaly_count")
 
     land(data, SENSOR_READINGS, hot(3_570, 3_630, 90_000))
     assert len(run()) == 3
@@ -154,7 +170,8 @@ def test_the_cooldown_holds_across_batches_restarts_and_replays(spark, data, set
     def run():
         return fetch(streams.stream_alert_cooldown(spark, data, settings), "device_id", "alert_at")
 
-    for rows in (hot(0, 200), [reading("a", 250)], hot(-400, 0, 299, 300, 599) + hot(1, device="b")):
+    around_the_end = hot(-400, 0, 299, 300, 599) + hot(1, device="b")
+    for rows in (hot(0, 200), [reading("a", 250)], around_the_end):
         land(data, SENSOR_READINGS, rows)
         alerts = run()
     assert alerts == [("a", at(0)), ("a", at(300)), ("b", at(1))]
@@ -179,13 +196,15 @@ def test_the_default_type_never_hides_one_that_was_reported_earlier(spark, data,
     ):
         land(data, BROKER_MESSAGES, rows)
         registry = streams.stream_device_registry_upsert(spark, data, settings)
-        assert fetch(registry, "device_type", "location", "last_seen") == [(expected, "yard", at(50))]
+        (device,) = fetch(registry, "device_type", "location", "last_seen")
+        assert device == (expected, "yard", at(50))
 
 
 def test_mqtt_copies_without_a_device_time_are_one_reading_days_apart(spark, data, settings):
     undated = payload(timestamp="unsynced")
     for second in (900_000, 5, 2_000_000):
-        copies = [{"topic": "t", "received_at": at(second), "payload": body} for body in (undated, b"{}")]
+        arrival = {"topic": "t", "received_at": at(second)}
+        copies = [{**arrival, "payload": body} for body in (undated, b"{}")]
         land(data, MQTT_MESSAGES, copies)
         stored = streams.stream_mqtt_ingest(spark, data, settings)
     assert fetch(stored, "received_at", "event_time") == [(at(5), at(5))]
@@ -196,7 +215,10 @@ def test_transports_match_across_batches_and_old_messages_are_forgotten(spark, d
     def over_mqtt(taken: float, received: float) -> dict:
         return {"topic": "t", "received_at": at(received), "payload": payload("a", taken)}
 
-    batches = [(messages(0), [over_mqtt(60, 50)]), (messages(60, 9_000), [over_mqtt(0, 120), over_mqtt(1, 9_000)])]
+    batches = [
+        (messages(0), [over_mqtt(60, 50)]),
+        (messages(60, 9_000), [over_mqtt(0, 120), over_mqtt(1, 9_000)]),
+    ]
     for kafka, mqtt in batches:
         land(data, BROKER_MESSAGES, kafka)
         land(data, MQTT_MESSAGES, mqtt)
