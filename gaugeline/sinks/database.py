@@ -58,7 +58,8 @@ AGGREGATED_METRICS = ServingTable(
     quarantine=tables.METRIC_QUARANTINE,
     indexed=("window_start",),
     replaced_if=(
-        "s.batch_id > t.batch_id OR (s.batch_id = t.batch_id AND s.reading_count > t.reading_count)"
+        "t.batch_id IS NULL OR s.batch_id > t.batch_id "
+        "OR (s.batch_id = t.batch_id AND s.reading_count > t.reading_count)"
     ),
 )
 MANIFEST = ServingTable(
