@@ -1,25 +1,42 @@
-"""The serving tables and views under their names, for ad-hoc SQL."""
+"""The tables and views that dashboards read, under their names, for ad-hoc SQL."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from gaugeline import tables
 from gaugeline.operators import views
 from gaugeline.sources.parquet import read_output
 from gaugeline.storage import exists
-from gaugeline.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, DEVICE_REGISTRY, MANIFEST
+from gaugeline.streaming.incidents import current_episodes
+
+_TABLES = (
+    tables.ANOMALY_EVENTS,
+    tables.AGGREGATED_METRICS,
+    tables.DEVICE_REGISTRY,
+    tables.MANIFEST,
+    tables.MESSAGE_QUARANTINE,
+    tables.ALERTS,
+    tables.DEVICE_BOARD,
+    tables.FAULT_WARNINGS,
+    tables.LOCATION_ANOMALY_MINUTES,
+)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Create a temporary view for each serving table, and the two views that dashboards read.
+    """Create a temporary view for each of these tables, and the views over the anomalies.
 
     A table that no job has written yet is empty. The views show the files that exist now, so
     call this again to see later batches.
     """
     if not exists(spark, data_dir):
         raise FileNotFoundError(data_dir)
-    for table in (ANOMALY_EVENTS, AGGREGATED_METRICS, DEVICE_REGISTRY, MANIFEST):
-        read_output(spark, data_dir, table).createOrReplaceTempView(table.name)
-    events = spark.table(ANOMALY_EVENTS.name)
-    views.recent_anomalies(events).createOrReplaceTempView("recent_anomalies")
-    views.anomaly_counts_by_device(events).createOrReplaceTempView("anomaly_counts_by_device")
+    named = {table.name: read_output(spark, data_dir, table) for table in _TABLES}
+    events = named[tables.ANOMALY_EVENTS.name]
+    named |= {
+        "recent_anomalies": views.recent_anomalies(events),
+        "anomaly_counts_by_device": views.anomaly_counts_by_device(events),
+        "anomaly_episodes": current_episodes(read_output(spark, data_dir, tables.ANOMALY_EPISODES)),
+    }
+    for name, rows in named.items():
+        rows.createOrReplaceTempView(name)

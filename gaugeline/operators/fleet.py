@@ -90,8 +90,7 @@ def latest_readings(rows: DataFrame) -> DataFrame:
 def device_status(board: DataFrame, limits: Limits, silent_after: str) -> DataFrame:
     """Grade :func:`latest_readings` as silent, alarm or normal.
 
-    Silence is measured against the fleet's newest arrival when the board is read, so a device
-    turns silent without any row of its own being written.
+    Silence is measured against the fleet's newest arrival, so a replay grades as the first run did.
     """
     newest = board.agg(F.max("last_arrival")).scalar()
     status = (
@@ -99,4 +98,4 @@ def device_status(board: DataFrame, limits: Limits, silent_after: str) -> DataFr
         .when(breaches_any(limits), "alarm")
         .otherwise("normal")
     )
-    return board.drop("kafka_timestamp").withColumn("status", status)
+    return board.withColumn("status", status)

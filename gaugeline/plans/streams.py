@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gaugeline import tables
 from gaugeline.days import newest
 from gaugeline.functions.time import micros
-from gaugeline.operators import fleet, registry
+from gaugeline.operators import registry
 from gaugeline.operators.anomalies import decode_suspects
 from gaugeline.operators.archive import HOUR_FOLDER_PATTERN
 from gaugeline.operators.decode import MEASURED_FIELDS, decode
@@ -251,8 +251,8 @@ def stream_device_status(
 ) -> DataFrame:
     """Keep a status board: each device's latest reading, graded as normal, alarm or silent."""
     with Streams(spark, "status_board", settings) as streams:
-        devices.start_status_board(streams, inputs.readings(streams, data_dir))
-    return fleet.device_status(streams.read(tables.DEVICE_BOARD), settings.limits, silent_after)
+        devices.start_status_board(streams, inputs.readings(streams, data_dir), silent_after)
+    return streams.read(tables.DEVICE_BOARD).drop("kafka_timestamp")
 
 
 def stream_mqtt_ingest(

@@ -27,7 +27,7 @@ def write_records(decoded: DataFrame, root: str, load: str) -> None:
     """Write one JSON line per message into ``load=<load>`` under the folder of its arrival hour.
 
     The folder follows the broker's clock rather than the time of writing, so a replayed batch
-    lands on its own files and replaces them.
+    lands on its own files and replaces them. An empty batch falls into no hour and writes no file.
     """
     layout = {**_hour_levels("kafka_timestamp"), "load": F.lit(load)}
     writer = decoded.select(*RECORD).withColumns(layout).write.partitionBy(*layout)

@@ -112,25 +112,27 @@ def merge(rows: DataFrame, database: Database, table: ServingTable) -> None:
 
     stage = jdbc.table_name(database, f"stage_{uuid4().hex}")
     with _TURN, jdbc.transaction(spark, database) as sql:
-        if not jdbc.table_exists(sql, database, table.name):
-            for statement in _create_statements(table, database):
-                sql.execute(statement)
         sql.execute(f"CREATE TABLE {stage} ({_definitions(table, database, staged=True)})")
     try:
         writer = rows.repartition(database.max_connections, *table.key).write
         writer.jdbc(database.url, stage, "append", jdbc.properties(database))
         with _TURN, jdbc.transaction(spark, database) as sql:
-            for statement in _merge_statements(table, database, stage):
+            exists = jdbc.table_exists(sql, database, table.name)
+            statements = _merge_statements if exists else _create_statements
+            for statement in statements(table, database, stage):
                 sql.execute(statement)
     finally:
         with _TURN, jdbc.transaction(spark, database) as sql:
             sql.execute(f"DROP TABLE {stage}")
 
 
-def _create_statements(table: ServingTable, database: Database) -> list[str]:
-    target, key = jdbc.table_name(database, table.name), ", ".join(table.key)
+def _create_statements(table: ServingTable, database: Database, stage: str) -> list[str]:
+    """The first load is often a whole history, and indexes are built faster after the rows."""
+    target = jdbc.table_name(database, table.name)
     return [
-        f"CREATE TABLE {target} ({_definitions(table, database)}, PRIMARY KEY ({key}))",
+        f"CREATE TABLE {target} ({_definitions(table, database)})",
+        _insert(table, database, stage),
+        f"ALTER TABLE {target} ADD PRIMARY KEY ({', '.join(table.key)})",
         *(f"CREATE INDEX {table.name}_by_{name} ON {target} ({name})" for name in table.indexed),
         *(_anomaly_views(target, database) if table.name == ANOMALY_EVENTS.name else ()),
     ]
@@ -155,12 +157,8 @@ def _anomaly_views(events: str, database: Database) -> list[str]:
 def _merge_statements(table: ServingTable, database: Database, stage: str) -> list[str]:
     target = jdbc.table_name(database, table.name)
     same_key = " AND ".join(f"t.{name} = s.{name}" for name in table.key)
-    names = ", ".join(table.columns)
-    values = ", ".join(f"CAST({name} AS {kind})" for name, kind in _types(table, database).items())
-    insert_absent = (
-        f"INSERT INTO {target} ({names}) SELECT DISTINCT {values} FROM {stage} s "
-        f"WHERE NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
-    )
+    absent = f"NOT EXISTS (SELECT 1 FROM {target} t WHERE {same_key})"
+    insert_absent = f"{_insert(table, database, stage)} WHERE {absent}"
     if not table.replaced_if:
         return [insert_absent]
     return [
@@ -171,6 +169,12 @@ def _merge_statements(table: ServingTable, database: Database, stage: str) -> li
     ]
 
 
+def _insert(table: ServingTable, database: Database, stage: str) -> str:
+    target, names = jdbc.table_name(database, table.name), ", ".join(table.columns)
+    values = ", ".join(f"CAST({name} AS {kind})" for name, kind in _types(table, database).items())
+    return f"INSERT INTO {target} ({names}) SELECT DISTINCT {values} FROM {stage} s"
+
+
 def _definitions(table: ServingTable, database: Database, staged: bool = False) -> str:
     definitions = []
     for name, kind in _types(table, database).items():

@@ -52,7 +52,7 @@ def replace(
 
 
 def append(rows: DataFrame, folder: str, table: Table, load: str) -> None:
-    """Add ``rows`` under the name ``load``. Repeating a load replaces it instead of doubling it."""
+    """Add ``rows`` under the name ``load``. Repeating a load replaces it; no rows, no files."""
     _write(rows, table.path(folder), table, {**table.layout(), "load": F.lit(load)})
 
 

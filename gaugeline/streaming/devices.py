@@ -29,9 +29,16 @@ def start_registry(streams: Streams, readings: DataFrame) -> None:
     streams.start("registry", reports, write, streams.settings.board_trigger)
 
 
-def start_status_board(streams: Streams, readings: DataFrame) -> None:
+def start_status_board(streams: Streams, readings: DataFrame, silent_after: str) -> None:
+    """Merge each batch into the board and grade all devices anew, also those that sent nothing."""
+
+    def graded(rows: DataFrame) -> DataFrame:
+        latest = fleet.latest_readings(rows)
+        return fleet.device_status(latest, streams.settings.limits, silent_after)
+
     def write(rows: DataFrame, batch: Batch) -> None:
-        upsert(fleet.latest_readings(rows), streams.output_dir, DEVICE_BOARD, fleet.latest_readings)
+        with cached(fleet.latest_readings(rows)) as reported:
+            upsert(graded(reported), streams.output_dir, DEVICE_BOARD, graded)
 
     shown = ("device_id", "event_time", "kafka_timestamp", "temperature", "vibration")
     streams.start("status_board", readings.select(*shown), write, streams.settings.board_trigger)

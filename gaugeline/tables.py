@@ -272,6 +272,7 @@ DEVICE_BOARD = Table(
         "temperature": "double",
         "vibration": "double",
         "last_arrival": "timestamp",
+        "status": "string",
     },
     folders=_as_a_whole,
     sort_by=("device_id",),

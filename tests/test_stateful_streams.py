@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from gaugeline import tables
+from gaugeline.catalog import register_views
 from gaugeline.plans import sql, streams
 from gaugeline.sources.parquet import read_output
 from gaugeline.tables import BROKER_MESSAGES, DEVICE_REGISTRY, MQTT_MESSAGES, SENSOR_READINGS
@@ -187,6 +188,8 @@ def test_a_device_turns_silent_without_sending_anything(spark, data, settings):
     assert run() == [("a", "alarm"), ("b", "normal")]
     land(data, SENSOR_READINGS, [reading("b", 86_401)])
     assert run() == [("a", "silent"), ("b", "normal")]
+    register_views(spark, settings.output_dir)
+    assert fetch(spark.table("device_board"), "status") == [("normal",), ("silent",)]
 
 
 def test_the_default_type_never_hides_one_that_was_reported_earlier(spark, data, settings):
