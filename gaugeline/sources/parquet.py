@@ -13,6 +13,8 @@ from gaugeline.storage import exists, literal_glob, matching, parquet_shape
 from gaugeline.tables import Table
 
 _ROWS_PER_CHUNK = 4_096
+# By default Spark cuts a file into no smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def no_rows(spark: SparkSession, columns: Schema) -> DataFrame:
@@ -75,7 +77,7 @@ def spread(rows: DataFrame, files: list[str]) -> DataFrame:
     """Deal the rows scanned from ``files`` out to all cores, if most would otherwise stay idle.
 
     One task reads a whole row group, and parsing a row costs several times as much as moving it.
-    Inputs with a row group for every second core, which all large ones have, are not shuffled.
+    Inputs that keep every second core reading, as all large ones do, are not shuffled.
     Rows move in chunks, so those of one hour still end up in few files.
     """
     spark = rows.sparkSession
@@ -84,7 +86,8 @@ def spread(rows: DataFrame, files: list[str]) -> DataFrame:
         return rows
     shapes = [parquet_shape(spark, file) for file in files]
     tasks = min(cores, sum(shape.rows for shape in shapes) // _ROWS_PER_CHUNK)
-    if 2 * sum(shape.row_groups for shape in shapes) >= tasks:
+    readers = sum(min(shape.row_groups, 1 + shape.bytes // _LEAST_SPLIT_BYTES) for shape in shapes)
+    if 2 * readers >= tasks:
         return rows
     chunk = f"_metadata.row_index DIV {_ROWS_PER_CHUNK} + hash(_metadata.file_path)"
     return rows.repartitionById(tasks, F.expr(f"int(pmod({chunk}, {tasks}))"))

@@ -97,14 +97,16 @@ def holds_plain_files(spark: SparkSession, path: str) -> bool:
 class ParquetShape(NamedTuple):
     rows: int
     row_groups: int
+    bytes: int
 
 
 def parquet_shape(spark: SparkSession, uri: str) -> ParquetShape:
     """What the footer of a Parquet file says about its size."""
     filesystem, location = _locate(spark, unquote(uri))
+    length = filesystem.getFileStatus(location).getLen()
     reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
     with closing(reader.open(filesystem.getConf(), location)) as file:
-        return ParquetShape(file.getRecordCount(), file.getRowGroups().size())
+        return ParquetShape(file.getRecordCount(), file.getRowGroups().size(), length)
 
 
 def literal_glob(path: str) -> str:
