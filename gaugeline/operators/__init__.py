@@ -1,4 +1,7 @@
-"""DataFrame-to-DataFrame functions. They know nothing of paths, tables or batches.
+"""DataFrame-to-DataFrame functions. They know nothing of input folders, outputs or batches.
+
+Those that need several passes run some of them when called, and keep what they read again in the
+cluster's shared folder.
 
 ``joins``, ``groups``, ``ordering``, ``quantiles`` and ``graph`` are the building blocks that keep
 a single busy device, partition or location from ending up in one task. The others hold the
