@@ -1,57 +1,29 @@
-"""Graph walks. What is too large for a task takes a logarithmic number of joins."""
+"""Graph walks in a logarithmic number of joins."""
 
 from __future__ import annotations
 
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.operators.groups import GROUP_LIMIT, by_group_size
 from gaugeline.operators.joins import lookup
 from gaugeline.storage import Save, materialise
 
 
-def connected_components(edges: DataFrame, region: str, limit: int = GROUP_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save = materialise) -> DataFrame:
     """``node`` and ``component`` for every end of the undirected edges ``source`` - ``target``.
 
-    No node has edges in more than one ``region``. A region of up to ``limit`` edges is solved in
-    one task, and a larger one by joins. ``edges`` is read several times, so pass a stored table.
-    """
-    edges = edges.select(region, "source", "target")
-    return by_group_size(edges, [region], partial(_union_find, region=region), _contracted, limit)
-
-
-def _union_find(edges: DataFrame, region: str) -> DataFrame:
-    def label(group: pa.Table) -> pa.Table:
-        parents = {}
-
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
-
-        for source, target in zip(group["source"].to_pylist(), group["target"].to_pylist()):
-            parents[root(source)] = root(target)
-        nodes = list(parents)
-        return pa.table({"node": nodes, "component": [root(node) for node in nodes]})
-
-    kind = edges.schema["source"].dataType.simpleString()
-    return edges.groupBy(region).applyInArrow(label, f"node {kind}, component {kind}")
-
-
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Randomised contraction (Bögeholz, Brand and Todor, 2020).
+    A component is named by one of its nodes. ``edges`` is read twice, so pass a stored table.
 
-    Each node joins the neighbour that comes first in a fresh pseudo-random order, until no edge is
-    left. Whatever its shape, the graph is expected to lose a fixed share of its nodes in each step.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins the neighbour
+    that comes first in a fresh pseudo-random order, until no edge is left. Whatever its shape, the
+    graph is expected to lose a fixed share of its nodes in each step. The first step takes the
+    nodes' own order, which finishes stars around their least node at once.
     """
     source, target = F.col("source"), F.col("target")
+    edges = edges.select(source, target)
     steps = []
     while True:
-        leaders = _leaders(edges, seed=len(steps))
+        leaders = save(_leaders(edges, step=len(steps)))
         steps.append(leaders)
         for end in ("source", "target"):
             edges = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
@@ -59,7 +31,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
         ordered = edges.where(source != target).select(
             F.least(source, target).alias("source"), F.greatest(source, target).alias("target")
         )
-        edges = materialise(ordered.distinct())
+        edges = save(ordered.distinct())
         if edges.isEmpty():
             break
 
@@ -72,9 +44,10 @@ def _contracted(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
     def place(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        draw = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
 
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"),

@@ -12,7 +12,6 @@ from gaugeline.schemas import Schema, ddl
 from gaugeline.storage import exists, literal_glob, matching, parquet_shape
 from gaugeline.tables import Table
 
-_ROWS_PER_CHUNK = 4_096
 # By default Spark cuts a file into no smaller splits than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -73,7 +72,7 @@ def stream_table(spark: SparkSession, folder: str, table: Table, **options: int)
     return reader.parquet(f"{literal_glob(path[:-1])}[{path[-1]}]")
 
 
-def spread(rows: DataFrame, files: list[str]) -> DataFrame:
+def spread(rows: DataFrame, files: list[str], chunk_rows: int = 4_096) -> DataFrame:
     """Deal the rows scanned from ``files`` out to all cores, if most would otherwise stay idle.
 
     One task reads a whole row group, and parsing a row costs several times as much as moving it.
@@ -85,11 +84,11 @@ def spread(rows: DataFrame, files: list[str]) -> DataFrame:
     if 2 * len(files) >= cores:
         return rows
     shapes = [parquet_shape(spark, file) for file in files]
-    tasks = min(cores, sum(shape.rows for shape in shapes) // _ROWS_PER_CHUNK)
+    tasks = min(cores, sum(shape.rows for shape in shapes) // chunk_rows)
     readers = sum(min(shape.row_groups, 1 + shape.bytes // _LEAST_SPLIT_BYTES) for shape in shapes)
     if 2 * readers >= tasks:
         return rows
-    chunk = f"_metadata.row_index DIV {_ROWS_PER_CHUNK} + hash(_metadata.file_path)"
+    chunk = f"_metadata.row_index DIV {chunk_rows} + hash(_metadata.file_path)"
     return rows.repartitionById(tasks, F.expr(f"int(pmod({chunk}, {tasks}))"))
 
 

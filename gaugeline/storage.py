@@ -46,6 +46,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    filesystem, location = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString().rstrip("/")

@@ -125,15 +125,14 @@ def test_median_and_spread(spark, limit):
     assert_rows(fetch(median_and_spread(rows, ["key"], "value", limit)), expected)
 
 
-@pytest.mark.parametrize("limit", [0, 250, 10**6])
-def test_connected_components_of_a_long_path_a_star_and_a_pair(spark, limit):
+def test_connected_components_of_a_long_path_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(300)] + [(1_000, 1_000 + n) for n in range(1, 200)]
     edges += [(5_000, 5_001), (5_001, 5_000)]
     Random(7).shuffle(edges)
-    rows = ({"source": a, "target": b, "on_path": a < 1_000} for a, b in edges)
-    rows = frame(spark, rows, {"source": "bigint", "target": "bigint", "on_path": "boolean"})
+    rows = ({"source": a, "target": b} for a, b in edges)
+    rows = frame(spark, rows, {"source": "bigint", "target": "bigint"})
     members = defaultdict(list)
-    for node, component in fetch(connected_components(rows, "on_path", limit), "node", "component"):
+    for node, component in fetch(connected_components(rows), "node", "component"):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(301)), list(range(1_000, 1_200)), [5_000, 5_001]]
 
