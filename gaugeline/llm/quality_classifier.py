@@ -61,7 +61,10 @@ LABELLERS = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The ``prior`` of each class, and each vote's ``likelihood`` by labeller, vote and class."""
+    """The ``prior`` of each class, and each vote's ``likelihood`` by labeller, vote and class.
+
+    An abstention is no evidence. Short texts silence many labellers at once, good or bad.
+    """
 
     labellers: Sequence[Labeller]
     prior: np.ndarray
@@ -70,12 +73,12 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of being good, for each row of votes."""
         evidence = np.log(self.likelihood[..., GOOD] / self.likelihood[..., BAD])
-        log_odds = evidence[np.arange(len(self.labellers)), votes].sum(axis=1)
+        log_odds = np.tensordot(_one_hot(votes), evidence)
         return _sigmoid(log_odds + np.log(self.prior[GOOD] / self.prior[BAD]))
 
     def accuracies(self) -> list[float]:
         """How often each labeller is right when it votes."""
-        joint = (self.likelihood * self.prior)[:, [BAD, GOOD]]
+        joint = self.likelihood * self.prior
         return (joint.trace(axis1=1, axis2=2) / joint.sum(axis=(1, 2))).tolist()
 
 
@@ -142,11 +145,11 @@ def fit_label_model(
     It starts from calling a document bad in proportion to its first two bad votes. A majority
     would be too much to ask, since each kind of junk trips only a few labellers.
     """
-    cast = (votes[:, :, None] == np.arange(3)).astype(float)
+    cast = _one_hot(votes)
     good = 1 - np.minimum((votes == BAD).sum(axis=1), 2) / 2
     # Imagined documents, on which a labeller is more often right than wrong, keep the two classes
     # apart in a corpus that has only one of them.
-    imagined = 1 + 2 * np.eye(3, 2)
+    imagined = 1 + 2 * np.eye(2)
     for _ in range(iterations):
         membership = np.column_stack([1 - good, good]) * counts[:, None]
         tally = np.tensordot(cast, membership, axes=(0, 0)) + imagined
@@ -158,6 +161,10 @@ def fit_label_model(
     return model
 
 
+def _one_hot(votes: np.ndarray) -> np.ndarray:
+    return (votes[:, :, None] == [BAD, GOOD]).astype(float)
+
+
 class _Profile:
     """What labellers and scorer see of a slice of texts. Each distinct word is examined once."""
 
