@@ -1,41 +1,57 @@
 """A forecast of each device's mean temperature in the next minute.
 
-A minute's mean is noisy, so the last one is a poor forecast by itself. The model starts from the
-device's mean so far, and learns how far to move towards its last minute, its last quarter of an
-hour and, while its history is short, the level of the fleet.
+A minute's mean is noisy, so the last one is a poor forecast by itself. The model starts from it all
+the same, and learns how far to move towards the device's mean so far, its last quarter of an hour
+and, while its history is short, the level of the fleet. A ridge penalty holds these moves near
+zero until the examples outweigh it, so with little history the forecast is the last minute.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import is_finite
 from gaugeline.functions.time import elapsed, micros
 from gaugeline.storage import materialise
 
-# With fewer examples a fitted correction does more harm than good.
-_MIN_EXAMPLES = 100
+# The penalty is as strong as this many examples in which a term had no effect.
+_PRIOR_EXAMPLES = 10
 _RECENT_MINUTES = 15
 
 
 def forecast(minutes: DataFrame, cut: Column) -> DataFrame:
     """Train on the minutes up to ``cut``, and forecast each later one that has a predecessor."""
-    examples = materialise(_examples(minutes).withColumn("known", F.col("minute_start") <= cut))
-    examples = examples.withColumn("features", array_to_vector(F.col("terms")))
-    training, future = examples.where("known"), examples.where(~F.col("known"))
-    if training.count() >= _MIN_EXAMPLES:
-        regression = LinearRegression(labelCol="surprise", solver="normal", regParam=0.05)
-        future = regression.fit(training).transform(future)
-    else:
-        future = future.withColumn("prediction", F.lit(0.0))
-    return future.select(
+    examples, known = materialise(_examples(minutes)), F.col("minute_start") <= cut
+    previous, usual, doubt = F.col("previous_temperature"), F.col("usual"), 1 / F.sqrt("evidence")
+    terms = [F.lit(1.0), usual - previous, F.col("lately") - previous, doubt, doubt * usual]
+    change = F.col("actual_temperature") - previous
+    predicted = previous + _ridge(examples.where(known), terms, change)
+    return examples.where(~known).select(
         "device_id",
         "minute_start",
-        "previous_temperature",
+        previous,
         "actual_temperature",
-        (F.col("usual") + F.col("prediction")).alias("predicted_temperature"),
+        F.when(is_finite(predicted), predicted).otherwise(previous).alias("predicted_temperature"),
+    )
+
+
+def _ridge(examples: DataFrame, terms: list[Column], label: Column) -> Column:
+    """The fitted sum of ``terms``, each held within the range that the examples have shown.
+
+    One pass adds up the normal equations, and the driver solves these few.
+    """
+    products = [F.array(*(F.sum(term * other) for other in [*terms, label])) for term in terms]
+    ranges = [F.array(F.min(term), F.max(term)) for term in terms]
+    count, sums, ranges = examples.agg(F.count("*"), F.array(*products), F.array(*ranges)).first()
+    sums = np.nan_to_num(np.array(sums, float), posinf=0, neginf=0)
+    gram, moments = sums[:, :-1], sums[:, -1]
+    penalty = np.diag(gram.diagonal()) * _PRIOR_EXAMPLES / max(count, 1)
+    weights = np.linalg.lstsq(gram + penalty, moments)[0].tolist()
+    return sum(
+        weight * F.least(F.greatest(term, F.lit(low)), F.lit(high))
+        for weight, term, (low, high) in zip(weights, terms, ranges)
     )
 
 
@@ -55,10 +71,4 @@ def _examples(minutes: DataFrame) -> DataFrame:
         (F.sum(level * readings).over(recent) / F.sum(readings).over(recent)).alias("lately"),
         F.sum(readings).over(history).alias("evidence"),
     )
-    usual, doubt = F.col("usual"), 1 / F.sqrt("evidence")
-    pulls = [F.col(name) - usual for name in ("previous_temperature", "lately")]
-    terms = F.array(*pulls, doubt, doubt * usual)
-    follows = elapsed("previous_start", "minute_start") == micros("1 minute")
-    return known.where(follows).withColumns(
-        {"terms": terms, "surprise": F.col("actual_temperature") - usual}
-    )
+    return known.where(elapsed("previous_start", "minute_start") == micros("1 minute"))
