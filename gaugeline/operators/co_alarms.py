@@ -10,14 +10,17 @@ ways, which together are exact:
 * A combination that is crowded too is a storm, as when a whole hall fails. Devices that were in
   the same storm windows form a cohort, and links are counted between cohorts by their sizes.
 
-All three give rows of ``device_id``, ``location``, an ``other_id`` of the same group, and the
-number of the device's ``links`` that the row stands for.
+A combination needs no pairs to form its group: one edge from each device to its least member does.
+Only the exact number of links compares cohorts, in tiles that sum in place and store no pair.
 """
 
 from __future__ import annotations
 
 from math import prod
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,8 @@ from gaugeline.operators.joins import lookup
 from gaugeline.storage import materialise
 
 _PLACE = ["location", "window"]
+# A tile compares so many cohorts with as many, over so many windows at a time.
+_TILE = 2_048
 
 
 def co_alarm_groups(
@@ -42,13 +47,17 @@ def co_alarm_groups(
     changes the plan, never the result.
     """
     alarms = materialise(_routed(_shared_alarms(events, registry, window), min_shared, crowd))
-    links = _links_by_window(alarms, min_shared)
+    edges = materialise(_pairs_by_window(alarms, min_shared))
+    links = _both_ends(edges)
     in_crowds = alarms.where("in_crowds")
     if not in_crowds.isEmpty():
-        links = links.unionByName(_links_in_crowds(in_crowds, min_shared, crowd))
-    links = materialise(links)
+        combinations = _combinations(in_crowds, min_shared)
+        shared = materialise(_in_company(combinations, ["location", "combination"]))
+        stars = shared.select("device_id", F.col("least").alias("other_id"), "location").distinct()
+        edges = materialise(edges.unionByName(stars))
+        links = links.unionByName(_links_in_crowds(shared, min_shared, crowd))
 
-    edges = links.withColumnsRenamed({"device_id": "source", "other_id": "target"})
+    edges = edges.withColumnsRenamed({"device_id": "source", "other_id": "target"})
     components = connected_components(edges).withColumnRenamed("node", "device_id")
     linked = links.groupBy("device_id", "location").agg(F.sum("links").alias("link_count"))
     placed = materialise(linked.join(components, "device_id"))
@@ -68,7 +77,9 @@ def _shared_alarms(events: DataFrame, registry: DataFrame, window: str) -> DataF
 
 
 def _in_company(rows: DataFrame, keys: list[str]) -> DataFrame:
-    sizes = rows.groupBy(*keys).agg((F.count("*") - 1).alias("others"))
+    sizes = rows.groupBy(*keys).agg(
+        (F.count("*") - 1).alias("others"), F.min("device_id").alias("least")
+    )
     return lookup(rows, sizes.where(F.col("others") > 0), keys, "inner")
 
 
@@ -82,68 +93,81 @@ def _routed(alarms: DataFrame, min_shared: int, crowd: int) -> DataFrame:
     return routed.select("device_id", *_PLACE, "in_crowds")
 
 
-def _links_by_window(alarms: DataFrame, min_shared: int) -> DataFrame:
+def _pairs_by_window(alarms: DataFrame, min_shared: int) -> DataFrame:
     """The links in which at least one device is not ``in_crowds``."""
     others = alarms.withColumnRenamed("device_id", "other_id")
     met = alarms.where(~F.col("in_crowds")).drop("in_crowds").join(others, _PLACE)
     once = met.where(F.col("in_crowds") | (F.col("device_id") < F.col("other_id")))
     pairs = once.groupBy("device_id", "other_id", "location").count()
-    return _both_ways(pairs.where(F.col("count") >= min_shared))
+    return pairs.where(F.col("count") >= min_shared).drop("count")
 
 
-def _links_in_crowds(alarms: DataFrame, min_shared: int, crowd: int) -> DataFrame:
-    """The links between two devices that are both ``in_crowds``."""
-    key = ["location", "combination"]
-    shared = materialise(_in_company(_combinations(alarms, min_shared), key))
+def _links_in_crowds(shared: DataFrame, min_shared: int, crowd: int) -> DataFrame:
+    """The numbers of ``links`` between devices that are both ``in_crowds``."""
     storms = shared.where(F.col("others") >= crowd).withColumn("window", F.explode("combination"))
-    members, overlaps = _cohorts(storms, min_shared)
+    windows = F.sort_array(F.collect_set(F.unix_micros("window"))).alias("windows")
+    attended = materialise(storms.groupBy("device_id", "location").agg(windows))
 
+    key = ["location", "combination"]
     small = shared.where(F.col("others") < crowd).select(*key, "device_id")
     pairs = small.join(small.withColumnRenamed("device_id", "other_id"), key).drop("combination")
     pairs = pairs.where(F.col("device_id") < F.col("other_id")).distinct()
-    cohorts = members.select("device_id", "cohort")
-    pairs = lookup(pairs, cohorts, ["device_id"])
-    pairs = lookup(pairs, cohorts.toDF("other_id", "other"), ["other_id"])
-    uncounted = lookup(pairs, overlaps.select("cohort", "other"), ["cohort", "other"], "left_anti")
-
-    # A cohort overlaps itself as well, and no device is its own partner.
-    reach = overlaps.groupBy("cohort").agg((F.sum("other_size") - 1).alias("links"))
-    within = lookup(members, reach, ["cohort"]).withColumnRenamed("cohort", "other_id")
-    between = overlaps.withColumnsRenamed({"cohort": "device_id", "other": "other_id"})
-    between = between.drop("other_size").withColumn("links", F.lit(0))
-    return _both_ways(uncounted).unionByName(within).unionByName(between)
+    pairs = lookup(pairs, attended.drop("location"), ["device_id"])
+    pairs = lookup(pairs, attended.drop("location").toDF("other_id", "other_windows"), ["other_id"])
+    in_no_storm = F.zeroifnull(F.size(F.array_intersect("windows", "other_windows"))) < min_shared
+    return _both_ends(pairs.where(in_no_storm)).unionByName(_links_in_storms(attended, min_shared))
 
 
 def _combinations(alarms: DataFrame, size: int) -> DataFrame:
-    """One row per device and ascending ``combination`` of ``size`` of its windows."""
-    rows = _attended(alarms)
-    names = [f"window_{place}" for place in range(size)]
-    for place, name in enumerate(names):
-        rows = rows.withColumn(name, F.explode("windows"))
-        if place:
-            rows = rows.where(F.col(name) > F.col(names[place - 1]))
-    return rows.select("device_id", "location", F.array(*names).alias("combination"))
-
-
-def _attended(alarms: DataFrame) -> DataFrame:
-    windows = F.sort_array(F.collect_set("window")).alias("windows")
-    return alarms.groupBy("device_id", "location").agg(windows)
+    """One row per device and ascending ``combination`` of ``size`` of its windows.
 
+    The routing has counted them: a device has fewer of these than it has encounters.
+    """
+    rows = alarms.select("device_id", "location", F.array("window").alias("combination"))
+    for _ in range(size - 1):
+        later = rows.join(alarms.select("device_id", "window"), "device_id")
+        later = later.where(F.col("window") > F.array_max("combination"))
+        rows = later.withColumn("combination", F.array_append("combination", F.col("window")))
+        rows = rows.drop("window")
+    return rows
+
+
+def _links_in_storms(attended: DataFrame, min_shared: int) -> DataFrame:
+    """For each device, how many others share ``min_shared`` of its storm ``windows``."""
+
+    def reach(tile: pa.Table) -> pa.Table:
+        asking = tile["asking"].to_numpy()
+        rows = pc.list_parent_indices(tile["windows"]).to_numpy()
+        _, columns = np.unique(pc.list_flatten(tile["windows"]).to_numpy(), return_inverse=True)
+        shared = np.zeros((asking.sum(), (~asking).sum()), np.float32)
+        for chunk in range(columns.max() // _TILE + 1):
+            inside = columns // _TILE == chunk
+            present = np.zeros((len(tile), columns[inside].max() % _TILE + 1), np.float32)
+            present[rows[inside], columns[inside] % _TILE] = 1
+            shared += present[asking] @ present[~asking].T
+        reached = (shared >= min_shared) @ tile["size"].to_numpy()[~asking]
+        return pa.table({"cohort": tile["cohort"].filter(asking), "reached": reached})
 
-def _cohorts(storms: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """Each device's ``cohort``, named by its least member, and each cohort's linked ``other``."""
-    attended = materialise(_attended(storms))
     key = ["location", "windows"]
     cohorts = attended.groupBy(*key).agg(
         F.min("device_id").alias("cohort"), F.count("*").alias("size")
     )
-    members = lookup(attended, cohorts, key).select("device_id", "location", "cohort")
-    presence = cohorts.select("location", F.explode("windows").alias("window"), "cohort", "size")
-    others = presence.withColumnsRenamed({"cohort": "other", "size": "other_size"})
-    met = presence.join(others, _PLACE).groupBy("location", "cohort", "other", "other_size").count()
-    return members, materialise(met.where(F.col("count") >= min_shared).drop("count"))
+    blocks = cohorts.groupBy("location").agg(F.ceil(F.count("*") / _TILE).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("cohort"), "blocks"), F.col("other")
+    roles = F.stack(F.lit(2), F.array(own, other), F.lit(True), F.array(other, own), F.lit(False))
+    totals = (
+        lookup(cohorts, blocks, ["location"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(*key, "cohort", "size", roles.alias("tile", "asking"))
+        .groupBy("location", "tile")
+        .applyInArrow(reach, "cohort string, reached bigint")
+        .groupBy("cohort")
+        .agg((F.sum("reached") - 1).alias("links"))
+    )
+    members = lookup(attended, cohorts.join(totals, "cohort"), key)
+    return members.select("device_id", "location", "links")
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ends = F.stack(F.lit(2), "device_id", "other_id", "other_id", "device_id")
-    return pairs.select(ends.alias("device_id", "other_id"), "location", F.lit(1).alias("links"))
+def _both_ends(pairs: DataFrame) -> DataFrame:
+    ends = F.explode(F.array("device_id", "other_id")).alias("device_id")
+    return pairs.select(ends, "location", F.lit(1).alias("links"))
