@@ -2,6 +2,24 @@
 
 from gaugeline.days import Days
 from gaugeline.session import build_session
-from gaugeline.settings import Database, Limits, MetricWindow, Settings, Topic
+from gaugeline.settings import (
+    Database,
+    Limits,
+    MetricWindow,
+    ObjectStore,
+    Retention,
+    Settings,
+    Topic,
+)
 
-__all__ = ["Database", "Days", "Limits", "MetricWindow", "Settings", "Topic", "build_session"]
+__all__ = [
+    "Database",
+    "Days",
+    "Limits",
+    "MetricWindow",
+    "ObjectStore",
+    "Retention",
+    "Settings",
+    "Topic",
+    "build_session",
+]

@@ -68,8 +68,10 @@ def _job_options(job: Job, args: argparse.Namespace) -> dict[str, Any]:
     options = {name: _value(text) for name, text in args.set}
     if args.days:
         options["days"] = Days.parse(args.days)
+    settings = Settings.from_toml(args.config) if args.config else DEFAULTS
+    if "database" in signature.parameters:
+        options["database"] = settings.database
     if "settings" in signature.parameters:
-        settings = Settings.from_toml(args.config) if args.config else DEFAULTS
         options["settings"] = replace(
             settings, output_dir=args.output or settings.output_dir, live=args.live or settings.live
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -14,6 +14,8 @@ from gaugeline.schemas import Schema, ddl
 _UNPARSED = "_unparsed"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNPARSED}
 _ESCAPED_ASCII = r"\\u00[2-7]"
+# What the parser makes of a fraction, a negative zero, NaN or infinity where it expects a text.
+_RESPELT_NUMBER = r'^(?:-?\d++\.[\dE-]++|0|"NaN"|"-?Infinity")\z'
 
 
 def exploded_object(text: Column, fields: Schema) -> Column:
@@ -27,7 +29,42 @@ def exploded_object(text: Column, fields: Schema) -> Column:
     """
     parsed = F.from_json(text, ddl({**fields, _UNPARSED: "string"}), _STRICT)
     well_formed = F.from_json(text, f"{_UNPARSED} string", _STRICT)[_UNPARSED].isNull()
-    return F.explode_outer(F.filter(F.array(parsed), lambda p: p[_UNPARSED].isNull() | well_formed))
+    complete = F.filter(F.array(parsed), lambda found: found[_UNPARSED].isNull() | well_formed)
+
+    def mended(found: Column) -> Column:
+        values = (_as_written(text, name, fields[name], found[name]).alias(name) for name in fields)
+        return F.when(found.isNotNull(), F.struct(*values))
+
+    return F.explode_outer(F.transform(complete, mended))
+
+
+def _as_written(text: Column, name: str, kind: str, parsed: Column) -> Column:
+    """A ``parsed`` field, mended in the rare cases in which the parser is not true to ``text``.
+
+    It respells a number that stands in a text field, and it takes ``INF`` for infinity.
+    """
+    if kind == "string":
+        again = F.from_json(with_numbers_quoted(text, [name]), ddl({name: kind}), _STRICT)[name]
+        return F.when(parsed.rlike(_RESPELT_NUMBER), again).otherwise(parsed)
+    if kind == "double":
+        misread = (F.abs(parsed) == float("inf")) & text.rlike(rf'"{name}"\s*:\s*"?[+-]INF')
+        return F.when(~misread, parsed)
+    return parsed
+
+
+def with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
+    """``text`` with quotes around the bare numbers that it gives for these fields."""
+    fields = "|".join(names)
+    return F.regexp_replace(text, rf'("(?:{fields})"\s*:\s*)([-\dNI][\w.+-]*)', '$1"$2"')
+
+
+def object_items(text: Column) -> Column:
+    """The elements of the array that ``text`` begins with as JSON texts; null if no object."""
+    return F.zip_with(
+        F.from_json(text, "array<string>", _STRICT),
+        F.from_json(_marked(text), "array<string>", _STRICT),
+        lambda item, marked: F.when(marked_type(marked) == "object", item),
+    )
 
 
 def may_exceed(text: Column, limits: Mapping[str, float]) -> Column:
@@ -80,9 +117,13 @@ def marked_members(text: Column) -> Column:
     outside a string and a mark at the end of one. Escapes are respelled first, so that escaped
     quotes get no mark. A name that is given twice stays in the map twice, in order.
     """
+    return F.from_json(_marked(text), "map<string, string>", _STRICT)
+
+
+def _marked(text: Column) -> Column:
     for plain, marked in (("\\\\", "\\u005c"), ('\\"', "\\u0022"), ('"', ' "')):
         text = F.replace(text, F.lit(plain), F.lit(marked))
-    return F.from_json(text, "map<string, string>", _STRICT)
+    return text
 
 
 def unmarked(name: Column) -> Column:

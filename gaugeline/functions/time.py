@@ -24,6 +24,7 @@ _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _FULL_INSTANT = rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
 _FULL_LOCAL = rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?\z"
 _ANY_ISO = rf"^({_DATE}\z|{_DATE}[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)({_OFFSET})?\z"
+_BASIC_DATE, _BASIC_TIME = r"^(\d{4})(\d\d)(\d\d)T", r"(?<=^\d{8}T(?:\d\d|\d{4}))(?=\d\d)"
 
 
 def micros(duration: str) -> int:
@@ -69,14 +70,16 @@ def before_today(time: Column | str) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """Read ISO 8601 text (extended format) as UTC unless it has an offset; null if invalid.
+    """Read an ISO 8601 date and time as UTC unless it has an offset; null if invalid.
 
     A bare cast is too generous for device clocks: it takes ``"173560"`` as a year and
     ``"01:02:03"`` as today. The shape is therefore checked first, and only the rare short forms
-    are taken apart.
+    are taken apart. A date without hyphens needs a time, since it could be any number.
     """
-    local = F.translate(F.regexp_extract(text, _ANY_ISO, 1), ",", ".").try_cast("timestamp_ntz")
-    offset = F.coalesce(F.nullif(F.regexp_extract(text, _ANY_ISO, 2), F.lit("")), F.lit("Z"))
+    extended = F.regexp_replace(F.regexp_replace(text, _BASIC_TIME, ":"), _BASIC_DATE, "$1-$2-$3T")
+    local, offset = (F.regexp_extract(extended, _ANY_ISO, part) for part in (1, 2))
+    local = F.translate(local, ",", ".").try_cast("timestamp_ntz")
+    offset = F.coalesce(F.nullif(offset, F.lit("")), F.lit("Z"))
     return (
         F.when(text.rlike(_FULL_INSTANT), text)
         .when(text.rlike(_FULL_LOCAL), F.concat(text, F.lit("Z")))

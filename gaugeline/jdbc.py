@@ -27,6 +27,7 @@ class Dialect(NamedTuple):
         yesterday: The expression for 24 hours ago.
         units_per_character: How much of a ``VARCHAR``'s length one character can take.
         pads_text: Whether trailing spaces are ignored when texts are compared.
+        locks_catalog: Whether creating one table blocks work on others, so that all take turns.
     """
 
     timestamp: str
@@ -34,6 +35,7 @@ class Dialect(NamedTuple):
     yesterday: str
     units_per_character: int = 1
     pads_text: bool = False
+    locks_catalog: bool = False
 
 
 POSTGRESQL = Dialect("TIMESTAMP WITH TIME ZONE", "TEXT", "CURRENT_TIMESTAMP - INTERVAL '24' HOUR")
@@ -43,6 +45,7 @@ DERBY = Dialect(
     "{fn TIMESTAMPADD(SQL_TSI_HOUR, -24, CURRENT_TIMESTAMP)}",
     units_per_character=2,
     pads_text=True,
+    locks_catalog=True,
 )
 
 
@@ -72,6 +75,11 @@ def transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject]
             raise
 
 
+def first_value(statement: JavaObject, query: str) -> str | None:
+    with closing(statement.executeQuery(query)) as rows:
+        return rows.getString(1) if rows.next() else None
+
+
 def table_exists(statement: JavaObject, database: Database, name: str) -> bool:
     connection = statement.getConnection()
     catalog = connection.getMetaData()

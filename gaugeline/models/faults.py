@@ -46,7 +46,7 @@ _SCALES = {
 }
 _BENDS = {"temperature": (60, 75, 90), "vibration": (65, 80, 95)}
 
-_MODELS = "models/fault_detector"
+_NAME = "fault_detector"
 _STORED = {"intercept": "double", "weights": "map<string, double>"}
 
 
@@ -82,18 +82,19 @@ def score(readings: DataFrame, model: FaultModel) -> DataFrame:
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 
-def store(spark: SparkSession, model: FaultModel, output_dir: str) -> None:
+def store(spark: SparkSession, model: FaultModel, output_dir: str, name: str = _NAME) -> None:
     """Keep a model beside the earlier ones, in a folder named by the time of training."""
-    version = Scratch(spark, f"{output_dir}/{_MODELS}", f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-")
+    trained_at = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-"
+    version = Scratch(spark, f"{output_dir}/models/{name}", trained_at)
     weights = F.map_from_arrays(F.lit(list(model.weights)), F.lit(list(model.weights.values())))
     row = spark.range(1, numPartitions=1).select(F.lit(model.intercept), weights).toDF(*_STORED)
     row.write.parquet(version.path)
     version.seal()
 
 
-def load_latest(spark: SparkSession, output_dir: str) -> FaultModel | None:
+def load_latest(spark: SparkSession, output_dir: str, name: str = _NAME) -> FaultModel | None:
     """The newest model that was stored to the end, if there is one."""
-    versions = sealed_folders(spark, f"{output_dir}/{_MODELS}")
+    versions = sealed_folders(spark, f"{output_dir}/models/{name}")
     return FaultModel(*read_existing(spark, _STORED, versions[-1:]).first()) if versions else None
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions import json
 from gaugeline.functions.time import parse_instant
-from gaugeline.schemas import MEASURES, PAYLOAD, pick
+from gaugeline.schemas import MEASURES, MESSAGE, PAYLOAD, pick
 
 # The payload fields that anomaly detection and window statistics need.
 MEASURED_FIELDS = ("device_id", "timestamp", *MEASURES)
@@ -53,6 +53,28 @@ def unidentified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("device_id").isNull())
 
 
+def recover(quarantined: DataFrame) -> DataFrame:
+    """The readings in messages that were wrapped in an array or name their device only in the key.
+
+    ``item_no`` is a reading's place in its message, from 1, and ``id_source`` says where its
+    ``device_id`` comes from. An item without any measure is no reading.
+    """
+    text = F.col("payload").cast("string")
+    text_fields = (name for name, kind in PAYLOAD.items() if kind == "string")
+    elements = json.object_items(json.with_numbers_quoted(text, text_fields))
+    items = F.posexplode(F.coalesce(elements, F.array(text))).alias("place", "item")
+    unwrapped = quarantined.select(*MESSAGE, items).withColumn("payload", F.col("item"))
+    in_payload = F.col("device_id").isNotNull()
+    named = decode(unwrapped).withColumns(
+        {
+            "item_no": F.col("place") + 1,
+            "id_source": F.when(in_payload, "payload").otherwise("message_key"),
+            "device_id": F.coalesce("device_id", F.nullif("message_key", F.lit(""))),
+        }
+    )
+    return identified(named).where(F.coalesce(*MEASURES).isNotNull())
+
+
 def encode(records: DataFrame) -> DataFrame:
     """Add the ``message_key`` and ``payload`` under which each record would be published."""
     payload = F.to_json(F.struct(*PAYLOAD), {"ignoreNullFields": "false"})

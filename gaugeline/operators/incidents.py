@@ -7,7 +7,6 @@ number per day, are ever sorted for it.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,13 +14,15 @@ from pyspark.sql import functions as F
 from gaugeline.functions.measures import severity
 from gaugeline.functions.time import elapsed, floor_time, micros, shift
 from gaugeline.operators.graph import follow
-from gaugeline.operators.groups import GROUP_LIMIT, by_group_size
 from gaugeline.operators.joins import lookup
 from gaugeline.operators.ordering import number_sessions
 from gaugeline.storage import Save, materialise
 
+# Walking a burst copies its alerts so far at each new one, so only short bursts are walked.
+_SHORT_BURST = 256
 
-def episode_fragments(breaches: DataFrame, gap: str) -> DataFrame:
+
+def episode_fragments(breaches: DataFrame, gap: str, also: Iterable[Column] = ()) -> DataFrame:
     """Anomalies summed per device and slot of length ``gap``. No slot spans two episodes."""
     slots = breaches.groupBy("device_id", floor_time("event_time", gap).alias("slot")).agg(
         F.min("event_time").alias("first_at"),
@@ -30,6 +31,7 @@ def episode_fragments(breaches: DataFrame, gap: str) -> DataFrame:
         F.count_if("critical").alias("critical_count"),
         F.max("temperature").alias("peak_temperature"),
         F.max("vibration").alias("peak_vibration"),
+        *also,
     )
     return slots.drop("slot")
 
@@ -50,8 +52,13 @@ def merge_episodes(episodes: DataFrame, gap: str, also: Iterable[Column] = ()) -
     return merged.drop("session")
 
 
-def reliability(episodes: DataFrame) -> DataFrame:
-    """Per device: its episodes, how long they last, and the mean calm between two of them."""
+def reliability(breaches: DataFrame, gap: str) -> DataFrame:
+    """Per device: its episodes, how long they last, and the mean calm between two of them.
+
+    ``doubtful_episodes`` are those of which every anomaly is ``doubtful``. They count as well.
+    """
+    doubt = [F.bool_and("doubtful").alias("doubtful")]
+    episodes = merge_episodes(episode_fragments(breaches, gap, doubt), gap, doubt)
     length, count = elapsed("first_at", "last_at"), F.count("*")
     calm = elapsed(F.min("first_at"), F.max("last_at")) - F.sum(length)
     return episodes.groupBy("device_id").agg(
@@ -60,57 +67,65 @@ def reliability(episodes: DataFrame) -> DataFrame:
         F.avg(length).alias("mean_length_us"),
         F.max(length).alias("max_length_us"),
         F.try_divide(calm, count - 1).alias("mean_calm_us"),
+        F.count_if("doubtful").alias("doubtful_episodes"),
     )
 
 
-def past_cooldown(breaches: DataFrame, last_alerts: DataFrame, cooldown: str) -> DataFrame:
-    """The anomalies that come at least ``cooldown`` after their device's last ``alert_at``."""
-    waited = elapsed("alert_at", "event_time") >= micros(cooldown)
-    known = lookup(breaches, last_alerts, ["device_id"])
-    return known.where(F.col("alert_at").isNull() | waited).drop("alert_at")
+def clear_of(breaches: DataFrame, raised: DataFrame, cooldown: str) -> DataFrame:
+    """The anomalies that are at least ``cooldown`` from every ``alert_at`` of their device.
+
+    A slot of that length holds at most one alert, so an anomaly meets three at most.
+    """
+    wait = micros(cooldown)
+    nearby = F.array(*(floor_time(shift("alert_at", by), cooldown) for by in (-wait, 0, wait)))
+    slots = raised.withColumn("slot", F.explode(nearby)).groupBy("device_id", "slot")
+    slots = slots.agg(F.collect_set("alert_at").alias("alerts"))
+    slotted = breaches.withColumn("slot", floor_time("event_time", cooldown))
+    muted = F.exists("alerts", lambda alert: F.abs(elapsed(alert, "event_time")) < wait)
+    known = lookup(slotted, slots, ["device_id", "slot"])
+    return known.where(F.col("alerts").isNull() | ~muted).select(*breaches.columns)
 
 
 def alerts(
-    breaches: DataFrame, cooldown: str, save: Save = materialise, limit: int = GROUP_LIMIT
+    breaches: DataFrame, cooldown: str, save: Save = materialise, limit: int = _SHORT_BURST
 ) -> DataFrame:
     """A device's first anomaly, then always the first one at least ``cooldown`` after an alert.
 
-    The rule is sequential. A device with up to ``limit`` anomalies is walked through in one task,
-    and a busier one is worked out by joins.
+    The rule is sequential, but an anomaly that follows a quiet ``cooldown`` is certain to alert,
+    and starts a burst. A burst of up to ``limit`` instants is walked through in one row, and a
+    longer one is worked out by joins.
     """
-    breaches = save(breaches.select("device_id", "event_time", "critical"))
-    walked = partial(_walked_alerts, cooldown=cooldown)
-    joined = partial(_joined_alerts, cooldown=cooldown, save=save)
-    return by_group_size(breaches, ["device_id"], walked, joined, limit, save)
+    instants = breaches.groupBy("device_id", F.col("event_time").alias("source")).agg(
+        F.bool_or("critical").alias("critical")
+    )
+    instants = save(instants).withColumn("slot", floor_time("source", cooldown))
+    slots = instants.groupBy("device_id", "slot").agg(
+        F.min("source").alias("first_at"), F.max("source").alias("last_at"), F.count("*").alias("n")
+    )
+    is_long = F.sum("n").over(Window.partitionBy("device_id", "session")) > limit
+    bursts = number_sessions(slots, "device_id", micros(cooldown) - 1)
+    bursts = save(bursts.withColumn("long", is_long))
+
+    short = lookup(instants, bursts.where(~F.col("long")), ["device_id", "slot"], "inner")
+    raised, long = _walked_alerts(short, cooldown), bursts.where(F.col("long"))
+    if long.isEmpty():
+        return raised
+    return raised.unionByName(_joined_alerts(instants, long, micros(cooldown), save))
 
 
-def _walked_alerts(breaches: DataFrame, cooldown: str) -> DataFrame:
+def _walked_alerts(instants: DataFrame, cooldown: str) -> DataFrame:
     def step(raised: Column, anomaly: Column) -> Column:
         due = elapsed(F.element_at(raised, -1)["alert_at"], anomaly["alert_at"]) >= micros(cooldown)
         return F.when(due, F.concat(raised, F.array(anomaly))).otherwise(raised)
 
-    # Of the anomalies at one instant a critical one sorts first, and so raises the alert.
-    anomaly = F.struct(F.col("event_time").alias("alert_at"), (~F.col("critical")).alias("mild"))
-    devices = breaches.groupBy("device_id").agg(F.sort_array(F.collect_list(anomaly)).alias("all"))
-    raised = devices.select("device_id", F.inline(F.aggregate("all", F.slice("all", 1, 1), step)))
-    return raised.withColumn("severity", severity(~F.col("mild"))).drop("mild")
-
+    anomalies = F.collect_list(F.struct(F.col("source").alias("alert_at"), "critical"))
+    bursts = instants.groupBy("device_id", "session").agg(F.sort_array(anomalies).alias("all"))
+    raised = bursts.select("device_id", F.inline(F.aggregate("all", F.slice("all", 1, 1), step)))
+    return raised.withColumn("severity", severity(F.col("critical"))).drop("critical")
 
-def _joined_alerts(breaches: DataFrame, cooldown: str, save: Save) -> DataFrame:
-    """The same without bringing a device's anomalies together.
 
-    An anomaly that follows a quiet ``cooldown`` is certain to alert, and starts a burst. Inside a
-    longer burst each anomaly knows which one would alert after it, and these hops are followed.
-    """
-    wait = micros(cooldown)
-    instants = breaches.groupBy("device_id", F.col("event_time").alias("source")).agg(
-        F.bool_or("critical").alias("critical")
-    )
-    instants = save(instants).withColumn("slot", floor_time("source", cooldown))
-    slots = instants.groupBy("device_id", "slot").agg(
-        F.min("source").alias("first_at"), F.max("source").alias("last_at")
-    )
-    bursts = number_sessions(slots, "device_id", wait - 1)
+def _joined_alerts(instants: DataFrame, bursts: DataFrame, wait: int, save: Save) -> DataFrame:
+    """Each anomaly of a burst knows which one would alert after it, and these hops are followed."""
     starts = bursts.groupBy("device_id", "session").agg(F.min("first_at").alias("source"))
     raised = follow(starts, _next_alerts(instants, bursts, wait), "device_id", save)
     return instants.join(raised, ["device_id", "source"], "left_semi").select(

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.measures import breaches_any, breaches_both, finite, is_finite
-from gaugeline.functions.time import elapsed, floor_time, micros, shift
+from gaugeline.functions.measures import breaches_any, breaches_both, exceeds, finite, is_finite
+from gaugeline.functions.time import elapsed, floor_time, micros, shift, utc_date
 from gaugeline.operators.decode import identified
 from gaugeline.operators.joins import lookup
-from gaugeline.operators.ordering import MAX, SUM, trailing, value_runs
+from gaugeline.operators.ordering import MAX, RUN_BLOCK, SUM, neighbours, trailing, value_runs
 from gaugeline.operators.quantiles import median_and_spread
 from gaugeline.settings import USUAL_LIMITS, Limits
 from gaugeline.storage import materialise
@@ -75,6 +75,36 @@ def _mean(measure: str) -> Column:
     return F.try_divide(f"sum_{measure}", f"count_{measure}")
 
 
+def daily_exposure(readings: DataFrame, limits: Limits, max_hold: str) -> DataFrame:
+    """Per device and UTC day: the time observed, the time above each limit, and means by time.
+
+    An instant's greatest values hold until the device's next one, if that is within ``max_hold``.
+    """
+    instants = identified(readings).groupBy("device_id", "event_time").agg(
+        *(F.max(measure).alias(measure) for measure in _WATCHED)
+    )
+    pairs = neighbours(instants, "device_id", "event_time", floor_time("event_time", RUN_BLOCK))
+    spans = pairs.select("device_id", "before.*", F.col("after.event_time").alias("until"))
+    spans = spans.where(elapsed("event_time", "until") <= micros(max_hold))
+
+    dates = F.explode(F.sequence(utc_date("event_time"), utc_date(shift("until", -1))))
+    midnight = F.timestamp_micros(F.unix_date("report_date").cast("bigint") * micros("1 day"))
+    next_midnight = shift(midnight, micros("1 day"))
+    held = elapsed(F.greatest("event_time", midnight), F.least("until", next_midnight))
+
+    def time_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, held).otherwise(0))
+
+    means = (F.try_divide(F.sum(finite(m) * held), time_with(is_finite(m))) for m in _WATCHED)
+    return spans.withColumn("report_date", dates).groupBy("device_id", "report_date").agg(
+        F.sum(held).alias("observed_us"),
+        time_with(exceeds("temperature", limits.temperature)).alias("hot_us"),
+        time_with(exceeds("vibration", limits.vibration)).alias("shaking_us"),
+        time_with(breaches_any(limits)).alias("breach_us"),
+        *(mean.alias(f"avg_{measure}") for measure, mean in zip(_WATCHED, means)),
+    )
+
+
 def silences(readings: DataFrame, longer_than: str) -> DataFrame:
     """The periods between two readings of a device that last more than ``longer_than``.
 

@@ -11,7 +11,6 @@ from gaugeline.operators.decode import decode, identified
 from gaugeline.operators.joins import lookup
 from gaugeline.operators.ordering import MAX, SUM, neighbours, preceding
 from gaugeline.operators.quantiles import exact_percentiles
-from gaugeline.operators.windows import with_overdue
 from gaugeline.schemas import DELIVERY, POSITION, TIMES
 from gaugeline.storage import materialise
 
@@ -54,12 +53,9 @@ def throughput(messages: DataFrame) -> DataFrame:
 
 def lateness_audit(readings: DataFrame, lateness: str) -> DataFrame:
     """Per hour of arrival: the readings that were behind the newest event time seen before them."""
-    times = identified(readings).select(*TIMES)
-    arrivals = times.groupBy("kafka_timestamp").agg(F.max("event_time").alias("front"))
-    fronts = preceding(arrivals, "kafka_timestamp", {"front": MAX}, "1 minute")
     behind = F.greatest(elapsed("event_time", "earlier_front"), F.lit(0))
     return (
-        lookup(times, fronts, ["kafka_timestamp"])
+        _with_front(identified(readings).select(*TIMES))
         .groupBy(floor_time("kafka_timestamp", "1 hour").alias("arrival_hour"))
         .agg(
             F.count("*").alias("reading_count"),
@@ -70,16 +66,26 @@ def lateness_audit(readings: DataFrame, lateness: str) -> DataFrame:
     )
 
 
+def _with_front(readings: DataFrame) -> DataFrame:
+    """Add ``earlier_front``, the newest event time among the readings that arrived earlier."""
+    arrivals = readings.groupBy("kafka_timestamp").agg(F.max("event_time").alias("front"))
+    fronts = preceding(arrivals, "kafka_timestamp", {"front": MAX}, "1 minute")
+    return lookup(readings, fronts, ["kafka_timestamp"])
+
+
 def lateness_sweep(readings: DataFrame, duration: str, limits_s: range) -> DataFrame:
     """For each lateness limit in seconds: the readings that would arrive after their window closed.
 
-    Windows close by the broker's clock here, as they would if no device's clock ran ahead. As in
-    a threshold sweep, a reading is reduced to the number of limits that it exceeds.
+    As in the window streams, a window closes when the newest event time is that far past its end.
+    A stream moves its watermark only between batches, so it loses at most this many. As in a
+    threshold sweep, a reading is reduced to the number of limits that it misses.
     """
-    overdue = with_overdue(identified(readings), duration, "0 seconds")
-    overdue = overdue.withColumn("overdue_s", F.col("overdue_us") / micros("1 second"))
-    missed = limits_exceeded("overdue_s", limits_s).alias("missed")
-    cells = overdue.groupBy("device_id", missed).count()
+    end = shift(floor_time("event_time", duration), micros(duration))
+    whole_seconds_past = F.floor(elapsed(end, "earlier_front") / micros("1 second"))
+    missed = limits_exceeded("seconds_begun", limits_s).alias("missed")
+    judged = _with_front(identified(readings).select("device_id", *TIMES))
+    judged = judged.withColumn("seconds_begun", whole_seconds_past + 1)
+    cells = judged.groupBy("device_id", missed).count()
     # A device loses a reading exactly if it loses its latest one.
     is_worst = F.col("missed") == F.max("missed").over(Window.partitionBy("device_id"))
     totals = cells.withColumn("is_worst", is_worst).groupBy("missed").agg(

@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.measures import CRITICAL
+from gaugeline.functions.measures import CRITICAL, finite
 from gaugeline.functions.time import micros, shift
 from gaugeline.operators.registry import with_registered
 from gaugeline.operators.windows import of_duration
+from gaugeline.settings import MINUTE
 
 PANEL_ROWS = 20
 ANOMALY_PANEL = (
@@ -87,6 +88,27 @@ def filter_values(registry: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def fleet_overview(
+    events: DataFrame, metrics: DataFrame, registry: DataFrame, as_of: datetime
+) -> DataFrame:
+    """Every device in any of the tables, with its anomalies and its latest one-minute window."""
+    recent = F.col("event_timestamp") >= shift(F.lit(as_of), -micros("24 hours"))
+    alarms = events.groupBy("device_id").agg(
+        F.count("*").alias("anomaly_count"),
+        F.count_if(recent).alias("recent_count"),
+        F.max("event_timestamp").alias("last_anomaly_at"),
+    )
+    shown = (finite(name).alias(name) for name in ("avg_temperature", "max_vibration"))
+    last = F.max(F.struct("window_end", "window_start", *shown)).alias("last")
+    minutes = of_duration(metrics, MINUTE.duration).groupBy("device_id").agg(last)
+    return (
+        registry.select("device_id", "device_type", "location")
+        .join(alarms, "device_id", "full")
+        .join(minutes.select("device_id", "last.*").drop("window_start"), "device_id", "full")
+        .fillna(0, ["anomaly_count", "recent_count"])
+    )
+
+
 def top_devices_by_location(events: DataFrame, registry: DataFrame, top: int) -> DataFrame:
     """Spark applies the rank filter before the shuffle too, so a large location stays cheap."""
     counts = anomaly_counts(events)

@@ -17,6 +17,9 @@ from gaugeline.settings import HALF_MINUTE, MINUTE, MetricWindow
 
 _AGGREGATES = {"avg": F.avg, "max": F.max, "min": F.min}
 
+# The batch id of a window that a batch job computed from all readings, outside any stream's count.
+RECOMPUTED = -(2**62)
+
 
 def window_metrics(readings: DataFrame, *windows: MetricWindow) -> DataFrame:
     """One row of statistics per device and event-time window, from a batch or a stream.
@@ -61,10 +64,13 @@ def all_window_metrics(readings: DataFrame, windows: Sequence[MetricWindow]) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def as_stored(versions: DataFrame, batch_id: Column | int | None) -> DataFrame:
-    """Window versions with the columns that the metrics table keeps beside the statistics."""
+def as_stored(versions: DataFrame, batch_id: Column | int) -> DataFrame:
+    """Window versions with the columns that the metrics table keeps beside the statistics.
+
+    The ``id`` is a hash of the key, made negative to stay clear of a database's serial numbers.
+    """
     return versions.select(
-        F.lit(None).cast("bigint").alias("id"),
+        F.xxhash64(*WINDOW_KEY).bitwiseOR(-(2**63)).alias("id"),
         *WINDOW_METRICS,
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.current_timestamp().alias("ingested_at"),
@@ -74,34 +80,27 @@ def as_stored(versions: DataFrame, batch_id: Column | int | None) -> DataFrame:
 def latest_versions(versions: DataFrame) -> DataFrame:
     """One stored row per window: the latest batch, then the most readings, then the values.
 
-    A version holds a window's totals so far, so versions replace each other. The order is total,
-    and among equal versions the first stored stays, so merging twice changes nothing.
+    A version holds a window's totals so far, so versions replace each other. One that was
+    :data:`RECOMPUTED` gives way only to more readings. The order is total, and among equal
+    versions the first stored stays, so merging twice changes nothing. A window keeps its id.
     """
-    return _winners(versions, "batch_id", "reading_count")
-
-
-def fullest_versions(versions: DataFrame) -> DataFrame:
-    """Like :func:`latest_versions`, but the most readings win: for versions from a batch job."""
-    return _winners(versions, "reading_count", "batch_id")
-
-
-def _winners(versions: DataFrame, *precedence: str) -> DataFrame:
     seniority = (-F.unix_micros("ingested_at")).alias("seniority")
-    rank = F.struct(*precedence, *STATISTICS, seniority, "id")
-    winners = versions.groupBy(*WINDOW_KEY).agg(F.max(rank).alias("winner"))
+    rank = F.struct("batch_id", "reading_count", *STATISTICS, seniority)
+    best = versions.groupBy(*WINDOW_KEY).agg(
+        F.max("id").alias("id"),
+        F.max(rank).alias("latest"),
+        F.max(F.when(F.col("batch_id") == RECOMPUTED, rank)).alias("recomputed"),
+    )
+    complete = F.col("recomputed.reading_count") >= F.col("latest.reading_count")
+    winner = F.when(complete, F.col("recomputed")).otherwise(F.col("latest"))
+    winners = best.withColumn("winner", winner).select("id", *WINDOW_KEY, "winner.*")
     ingested_at = F.timestamp_micros(-F.col("seniority")).alias("ingested_at")
-    return winners.select(*WINDOW_KEY, "winner.*").select("id", *WINDOW_VERSION, ingested_at)
+    return winners.select("id", *WINDOW_VERSION, ingested_at)
 
 
 def repairs(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The recomputed windows that are missing from ``stored`` or have fewer readings there.
-
-    Each keeps the stored ``batch_id``, so that it wins by its count now, and loses to whatever
-    the stream writes later.
-    """
-    known = stored.groupBy(*WINDOW_KEY).agg(
-        F.max("reading_count").alias("stored_count"), F.max("batch_id").alias("batch_id")
-    )
+    """The recomputed windows that are missing from ``stored`` or have fewer readings there."""
+    known = stored.groupBy(*WINDOW_KEY).agg(F.max("reading_count").alias("stored_count"))
     stored_count = F.col("stored_count")
     compared = recomputed.join(known, list(WINDOW_KEY), "left")
     return compared.where(stored_count.isNull() | (stored_count < F.col("reading_count")))
@@ -158,6 +157,11 @@ def in_open_windows(
     return readings.where(end > reached_us - micros(lateness))
 
 
+def runs_ahead(lead: str) -> Column:
+    """Whether a reading's own time is more than ``lead`` after its arrival."""
+    return elapsed("kafka_timestamp", "event_time") > micros(lead)
+
+
 def with_overdue(readings: DataFrame, duration: str, lateness: str) -> DataFrame:
     """Add each reading's window, and ``overdue_us``: how long after its closing it arrived."""
     start = floor_time("event_time", duration)

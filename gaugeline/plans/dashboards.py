@@ -1,82 +1,142 @@
-"""Views and panels over the stored anomalies, metrics, manifest and registry."""
+"""Views and panels over the stored anomalies, metrics, manifest and registry.
+
+Each reads the Parquet tables of the data folder or, if one is given, the serving ``database``.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.days import Days, newest
+from gaugeline.days import Days, newest, on_days
 from gaugeline.functions.time import micros
 from gaugeline.operators import registry, views
-from gaugeline.sources.parquet import read_table
-from gaugeline.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, DEVICE_REGISTRY, MANIFEST
+from gaugeline.settings import Database
+from gaugeline.sources.database import read_newest_served, read_served
+from gaugeline.sources.parquet import read_newest, read_table
+from gaugeline.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, DEVICE_REGISTRY, MANIFEST, Table
+
+
+class _Source(NamedTuple):
+    spark: SparkSession
+    data_dir: str
+    database: Database | None
+
+    def read(self, table: Table, days: Days | None = None) -> DataFrame:
+        if self.database is None:
+            return read_table(self.spark, self.data_dir, table, days)
+        rows = read_served(self.spark, self.database, table)
+        return on_days(rows, table.daily.time, days) if days else rows
+
+    def read_newest(self, table: Table, time: str, rows: int) -> DataFrame:
+        """A part of the table that holds its ``rows`` newest rows and all that tie with them."""
+        if self.database is None:
+            return read_newest(self.spark, self.data_dir, table, rows)
+        return read_newest_served(self.spark, self.database, table, time, rows)
 
 
 def recent_anomalies(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = None, period: str = "24 hours"
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = None,
+    period: str = "24 hours",
+    database: Database | None = None,
 ) -> DataFrame:
     """The anomalies of the last 24 hours, newest first.
 
     ``as_of`` stands in for the current time. It defaults to the newest stored anomaly, so that
     the view of a table does not depend on when it is taken.
     """
-    as_of = as_of or newest(read_table(spark, data_dir, ANOMALY_EVENTS), "event_timestamp")
+    source, time = _Source(spark, data_dir, database), "event_timestamp"
+    as_of = as_of or newest(source.read_newest(ANOMALY_EVENTS, time, 1), time)
     days = Days.since(as_of - timedelta(microseconds=micros(period)))
-    return views.recent_anomalies(read_table(spark, data_dir, ANOMALY_EVENTS, days), as_of, period)
+    return views.recent_anomalies(source.read(ANOMALY_EVENTS, days), as_of, period)
 
 
-def anomaly_counts_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_counts_by_device(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """How many anomalies each device has had and when the last one was, the worst device first."""
-    return views.anomaly_counts_by_device(read_table(spark, data_dir, ANOMALY_EVENTS))
+    return views.anomaly_counts_by_device(_Source(spark, data_dir, database).read(ANOMALY_EVENTS))
 
 
-def anomaly_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_total(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """The number of stored anomalies, as a quick check that detection runs."""
-    return views.anomaly_total(read_table(spark, data_dir, ANOMALY_EVENTS))
+    return views.anomaly_total(_Source(spark, data_dir, database).read(ANOMALY_EVENTS))
 
 
-def latest_anomalies(spark: SparkSession, data_dir: str, rows: int = views.PANEL_ROWS) -> DataFrame:
+def latest_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    rows: int = views.PANEL_ROWS,
+    database: Database | None = None,
+) -> DataFrame:
     """The 20 most recent anomalies."""
-    return views.latest_anomalies(read_table(spark, data_dir, ANOMALY_EVENTS), rows)
+    events = _Source(spark, data_dir, database).read_newest(ANOMALY_EVENTS, "event_timestamp", rows)
+    return views.latest_anomalies(events, rows)
 
 
 def latest_window_metrics(
-    spark: SparkSession, data_dir: str, rows: int = views.PANEL_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    rows: int = views.PANEL_ROWS,
+    database: Database | None = None,
 ) -> DataFrame:
     """The 20 most recent window statistics, of any duration."""
-    return views.latest_windows(read_table(spark, data_dir, AGGREGATED_METRICS), rows)
+    metrics = _Source(spark, data_dir, database).read_newest(AGGREGATED_METRICS, "window_end", rows)
+    return views.latest_windows(metrics, rows)
 
 
 def latest_manifest_entries(
-    spark: SparkSession, data_dir: str, rows: int = views.PANEL_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    rows: int = views.PANEL_ROWS,
+    database: Database | None = None,
 ) -> DataFrame:
     """The 20 most recently archived batches, to look up in the object store."""
-    return views.latest_manifest_entries(read_table(spark, data_dir, MANIFEST), rows)
+    manifest = _Source(spark, data_dir, database).read_newest(MANIFEST, "written_at", rows)
+    return views.latest_manifest_entries(manifest, rows)
 
 
 def temperature_panel(
-    spark: SparkSession, data_dir: str, duration: str = "1 minute", days: Days | None = None
+    spark: SparkSession,
+    data_dir: str,
+    duration: str = "1 minute",
+    days: Days | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
     """Average temperature over time, one line per device, from the windows of one duration."""
-    return views.temperature_panel(read_table(spark, data_dir, AGGREGATED_METRICS, days), duration)
+    metrics = _Source(spark, data_dir, database).read(AGGREGATED_METRICS, days)
+    return views.temperature_panel(metrics, duration)
 
 
-def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_filter_values(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """The choices of the device type and location selectors, with what stands behind each."""
-    devices = read_table(spark, data_dir, DEVICE_REGISTRY)
-    return views.filter_values(devices, read_table(spark, data_dir, ANOMALY_EVENTS))
+    source = _Source(spark, data_dir, database)
+    return views.filter_values(source.read(DEVICE_REGISTRY), source.read(ANOMALY_EVENTS))
 
 
-def anomalies_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomalies_enriched(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Every stored anomaly with its device's registered type and location."""
-    events = read_table(spark, data_dir, ANOMALY_EVENTS).select(
+    source = _Source(spark, data_dir, database)
+    events = source.read(ANOMALY_EVENTS).select(
         "id", "device_id", "event_timestamp", "temperature", "vibration", "severity"
     )
-    return registry.enrich(events, read_table(spark, data_dir, DEVICE_REGISTRY))
+    return registry.enrich(events, source.read(DEVICE_REGISTRY))
 
 
-def top_devices_by_location(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+def top_devices_by_location(
+    spark: SparkSession, data_dir: str, top: int = 3, database: Database | None = None
+) -> DataFrame:
     """The three devices with the most anomalies at each location, for maintenance to visit."""
-    events = read_table(spark, data_dir, ANOMALY_EVENTS)
-    return views.top_devices_by_location(events, read_table(spark, data_dir, DEVICE_REGISTRY), top)
+    source = _Source(spark, data_dir, database)
+    events, devices = source.read(ANOMALY_EVENTS), source.read(DEVICE_REGISTRY)
+    return views.top_devices_by_location(events, devices, top)

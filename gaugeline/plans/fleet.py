@@ -8,6 +8,7 @@ from gaugeline.days import Days
 from gaugeline.operators import anomalies, fleet, incidents, registry
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.settings import DEFAULTS, Settings
+from gaugeline.sinks import database
 from gaugeline.sinks.parquet import replace, upsert
 from gaugeline.sources.parquet import read_output, read_table, read_to_parse
 from gaugeline.storage import output_folder
@@ -28,7 +29,9 @@ def device_registry_build(
     out = output_folder(spark, settings)
     devices = registry.build(read_table(spark, data_dir, SENSOR_READINGS, days))
     upsert(devices, out, TRACKED_REGISTRY, registry.merge)
-    return read_output(spark, out, DEVICE_REGISTRY)
+    built = read_output(spark, out, DEVICE_REGISTRY)
+    database.deliver(built, settings.database, database.DEVICE_REGISTRY, out, "built")
+    return built
 
 
 def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +78,11 @@ def device_reliability(
     """How often each device fails, for how long, and its mean time between failures.
 
     A failure is an episode of stored anomalies at most ``gap`` apart, so copies change nothing.
+    Episodes that were stored over ``clock_tolerance`` from their own time come from a wrong clock
+    or a late backfill. They are included, and counted as doubtful.
     """
     breaches = anomalies.as_breaches(read_table(spark, data_dir, ANOMALY_EVENTS), clock_tolerance)
-    episodes = incidents.merge_episodes(incidents.episode_fragments(breaches, gap), gap)
-    return incidents.reliability(episodes)
+    return incidents.reliability(breaches, gap)
 
 
 def co_alarm_device_groups(spark: SparkSession, data_dir: str, min_shared: int = 2) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.days import newest_micros
 from gaugeline.functions.measures import breaches_any
-from gaugeline.functions.time import micros
-from gaugeline.models import faults, profiles
+from gaugeline.functions.time import micros, shift
+from gaugeline.models import faults, onsets, profiles
 from gaugeline.models.forecast import forecast
 from gaugeline.operators.decode import MEASURED_FIELDS, decode, identified
 from gaugeline.operators.series import minute_temperatures
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.parquet import read_table
-from gaugeline.storage import output_folder
+from gaugeline.storage import materialise, output_folder
 from gaugeline.streaming import ingest, inputs
 from gaugeline.streaming.runner import Streams
 from gaugeline.tables import FAULT_WARNINGS, SENSOR_READINGS
@@ -56,6 +56,27 @@ def stream_fault_warnings(
     return streams.read(FAULT_WARNINGS)
 
 
+def fault_onset_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    held_out: str = "24 hours",
+    span: str = "30 seconds",
+) -> DataFrame:
+    """The risk that a burst of anomalies is about to begin, at each calm instant of the newest day.
+
+    The model learns from the instants whose outcome was known before that day, and is kept under
+    ``<output_dir>/models/fault_onsets``.
+    """
+    readings = read_table(spark, data_dir, SENSOR_READINGS)
+    cut = _cut(readings, held_out)
+    calm = materialise(onsets.calm_instants(readings, settings.limits, span))
+    model = onsets.train(calm.where(shift("event_time", micros(span)) <= cut))
+    faults.store(spark, model, output_folder(spark, settings), onsets.NAME)
+    risk = onsets.risk(model).alias("risk")
+    return calm.where(F.col("event_time") > cut).select("device_id", "event_time", "onset", risk)
+
+
 def temperature_forecast(
     spark: SparkSession, data_dir: str, held_out: str = "24 hours"
 ) -> DataFrame:

@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.days import Days
 from gaugeline.operators import transport
-from gaugeline.operators.decode import decode, field_profile, identified, unidentified
-from gaugeline.schemas import POSITION, RECORD
+from gaugeline.operators.decode import decode, field_profile, identified, recover, unidentified
+from gaugeline.schemas import MESSAGE, POSITION, RECORD
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sinks.parquet import append
 from gaugeline.sources.parquet import read_output, read_table, read_to_parse
-from gaugeline.storage import load_name, output_folder
-from gaugeline.tables import BROKER_MESSAGES, MESSAGE_QUARANTINE, MQTT_MESSAGES, SENSOR_READINGS
+from gaugeline.storage import Scratch, exists, load_name, output_folder
+from gaugeline.tables import (
+    BROKER_MESSAGES,
+    MESSAGE_QUARANTINE,
+    MQTT_MESSAGES,
+    RECOVERED_READINGS,
+    SENSOR_READINGS,
+    UNRECOVERED_MESSAGES,
+)
 
 
 def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +42,28 @@ def message_quarantine(
     return read_output(spark, out, MESSAGE_QUARANTINE, days).drop("message_key")
 
 
+def quarantine_recovery(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, days: Days | None = None
+) -> DataFrame:
+    """Win back readings that came wrapped in an array or name their device only in the key.
+
+    They go to ``<output_dir>/recovered``, which other jobs take as a data folder, beside a
+    quarantine of the messages that gave none. A data folder without landed messages, such as the
+    processor's output, is read through its quarantine.
+    """
+    out, load = output_folder(spark, settings), load_name(spark, data_dir)
+    landed = exists(spark, BROKER_MESSAGES.path(data_dir))
+    source = BROKER_MESSAGES if landed else MESSAGE_QUARANTINE
+    set_aside = unidentified(decode(read_to_parse(spark, data_dir, source, days), ["device_id"]))
+    with Scratch(spark) as scratch:
+        quarantined = scratch.save(set_aside.select(*MESSAGE, "reason"))
+        readings = scratch.save(recover(quarantined).select(*RECOVERED_READINGS.columns))
+        append(readings, out, RECOVERED_READINGS, load)
+        hopeless = quarantined.join(readings, [*POSITION], "left_anti")
+        append(hopeless, out, UNRECOVERED_MESSAGES, load)
+    return read_output(spark, out, RECOVERED_READINGS, days)
+
+
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How payloads drift from the declared schema: fields, JSON types, counts, first and last."""
     return field_profile(read_to_parse(spark, data_dir, BROKER_MESSAGES))

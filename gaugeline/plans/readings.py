@@ -3,15 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gaugeline.days import Days
+from gaugeline.days import Days, newest
+from gaugeline.functions.time import elapsed, micros
 from gaugeline.operators import quality
+from gaugeline.operators.clocks import with_corrected_time
+from gaugeline.operators.decode import identified
+from gaugeline.operators.distributions import distribution_shift
 from gaugeline.schemas import MEASURES
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sinks.parquet import append
 from gaugeline.sources.parquet import read_output, read_table
 from gaugeline.storage import load_name, output_folder
-from gaugeline.tables import ACCEPTED_READINGS, READING_QUARANTINE, SENSOR_READINGS
+from gaugeline.tables import (
+    ACCEPTED_READINGS,
+    READING_QUARANTINE,
+    RETIMED_READINGS,
+    SENSOR_READINGS,
+)
 
 
 def serving_constraint_check(
@@ -50,3 +60,31 @@ def readings_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings without the copies that publisher retries leave; the first arrival stays."""
     return quality.first_arrivals(read_table(spark, data_dir, SENSOR_READINGS))
+
+
+def readings_clock_correction(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    min_lags: int = 30,
+    tolerance: str = "10 seconds",
+    max_age: str = "365 days",
+) -> DataFrame:
+    """Store every reading with a time that is corrected for a slow, fast or reset clock."""
+    out = output_folder(spark, settings)
+    readings = read_table(spark, data_dir, SENSOR_READINGS)
+    retimed = with_corrected_time(readings, min_lags, tolerance, max_age)
+    append(retimed, out, RETIMED_READINGS, load_name(spark, data_dir))
+    return read_output(spark, out, RETIMED_READINGS)
+
+
+def measure_distribution_shift(
+    spark: SparkSession, data_dir: str, recent: str = "24 hours"
+) -> DataFrame:
+    """How far each measure's newest day has moved from its history, per device type.
+
+    A large distance says that the limits and the stored detector need another look.
+    """
+    readings = identified(read_table(spark, data_dir, SENSOR_READINGS))
+    age = elapsed("kafka_timestamp", F.lit(newest(readings, "kafka_timestamp")))
+    return distribution_shift(readings, age < micros(recent))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.operators import series
+from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.parquet import read_table
 from gaugeline.tables import SENSOR_READINGS
 
@@ -16,6 +17,14 @@ def rolling_minute_metrics(
     return series.rolling_metrics(read_table(spark, data_dir, SENSOR_READINGS), span)
 
 
+def device_exposure_daily(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_hold: str = "2 minutes"
+) -> DataFrame:
+    """How long each device ran each day, and ran above its limits, by time and not by readings."""
+    readings = read_table(spark, data_dir, SENSOR_READINGS)
+    return series.daily_exposure(readings, settings.limits, max_hold)
+
+
 def device_silence_gaps(
     spark: SparkSession, data_dir: str, longer_than: str = "2 minutes"
 ) -> DataFrame:

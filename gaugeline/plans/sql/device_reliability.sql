@@ -1,7 +1,10 @@
 WITH instants AS (
-    SELECT device_id, epoch_us(event_timestamp) AS instant, bool_or(severity = 'CRITICAL') AS critical
+    SELECT
+        device_id,
+        epoch_us(event_timestamp) AS instant,
+        bool_or(severity = 'CRITICAL') AS critical,
+        bool_and(abs(epoch_us(ingested_at) - epoch_us(event_timestamp)) > 86400000000) AS doubtful
     FROM anomaly_events
-    WHERE abs(epoch_us(ingested_at) - epoch_us(event_timestamp)) <= 86400000000
     GROUP BY ALL
 ), pauses AS (
     SELECT *, instant - lag(instant) OVER (PARTITION BY device_id ORDER BY instant) AS pause
@@ -13,6 +16,7 @@ WITH instants AS (
     SELECT
         device_id,
         bool_or(critical) AS critical,
+        bool_and(doubtful) AS doubtful,
         max(instant) - min(instant) AS length,
         max(pause) FILTER (pause > 30000000) AS calm_before
     FROM numbered
@@ -24,6 +28,7 @@ SELECT
     count(*) FILTER (critical) AS critical_episodes,
     avg(length) AS mean_length_us,
     max(length) AS max_length_us,
-    avg(calm_before) AS mean_calm_us
+    avg(calm_before) AS mean_calm_us,
+    count(*) FILTER (doubtful) AS doubtful_episodes
 FROM episodes
 GROUP BY device_id

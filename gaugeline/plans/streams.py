@@ -11,14 +11,13 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import tables
 from gaugeline.days import newest
 from gaugeline.functions.time import micros
 from gaugeline.operators import registry
-from gaugeline.operators.anomalies import decode_suspects
 from gaugeline.operators.archive import HOUR_FOLDER_PATTERN
 from gaugeline.operators.decode import MEASURED_FIELDS, decode
 from gaugeline.operators.windows import of_duration
@@ -29,6 +28,7 @@ from gaugeline.sources.archive import archive_root, read_records, read_text
 from gaugeline.sources.parquet import read_table
 from gaugeline.storage import exists, same_folder
 from gaugeline.streaming import devices, incidents, ingest, inputs, transports, windows
+from gaugeline.streaming.inputs import Backlog
 from gaugeline.streaming.runner import Streams
 
 
@@ -37,28 +37,33 @@ def stream_processor_run(
 ) -> DataFrame:
     """The whole processor: messages to archive, manifest, quarantine, anomalies and metrics.
 
-    Returns the number of rows, and of readings behind them, in each stored output.
+    Returns the number of rows, and of readings behind them, in each stored output. With
+    ``Settings.max_clock_lead`` the readings that it kept out of the metrics are one more.
     """
     with Streams(spark, "processor", settings) as streams:
-        measured = _measured(inputs.messages(streams, data_dir), settings)
-        ingest.start_ingest(streams, inputs.messages(streams, data_dir, bounded=True))
+        measured = decode(inputs.messages(streams, data_dir, Backlog.WHOLE), MEASURED_FIELDS)
         windows.start_metrics(streams, measured, settings.windows)
-
-    rows, readings = F.count("*"), F.sum("reading_count")
-    listed = F.sum("record_count")
-    metrics = streams.read(tables.AGGREGATED_METRICS)
-    archived = read_text(spark, archive_root(streams.output_dir, settings))
-    tallies = [
-        _tally("archive", archived, rows, rows),
-        _tally("manifest", streams.read(tables.MANIFEST), listed, listed),
-        _tally("quarantine", streams.read(tables.MESSAGE_QUARANTINE), rows, rows),
-        _tally("anomalies", streams.read(tables.ANOMALY_EVENTS), rows, rows),
-        *(
-            _tally(f"metrics_{window.name}", of_duration(metrics, window.duration), rows, readings)
-            for window in settings.windows
-        ),
+        ingest.start_ingest(streams, inputs.messages(streams, data_dir, Backlog.BOUNDED))
+
+    one, listed = F.lit(1), F.col("record_count")
+    outputs = {
+        "archive": (read_text(spark, archive_root(streams.output_dir, settings)), one),
+        "manifest": (streams.read(tables.MANIFEST), listed),
+        "quarantine": (streams.read(tables.MESSAGE_QUARANTINE), one),
+        "anomalies": (streams.read(tables.ANOMALY_EVENTS), one),
+    }
+    if settings.max_clock_lead:
+        outputs["early"] = (streams.read(tables.EARLY_READINGS), one)
+    names = {window.duration: f"metrics_{window.name}" for window in settings.windows}
+    named = F.map_from_arrays(F.lit([*names]), F.lit([*names.values()]))[F.col("window_duration")]
+    counted = [
+        spark.tvf.explode(F.lit([*outputs, *names.values()])).selectExpr("col", "0L", "0L"),
+        streams.read(tables.AGGREGATED_METRICS).select(named, one, "reading_count"),
+        *(rows.select(F.lit(name), count, count) for name, (rows, count) in outputs.items()),
     ]
-    return reduce(DataFrame.unionByName, tallies)
+    counts = ("row_count", "reading_count")
+    tallies = reduce(DataFrame.union, (rows.toDF("output_name", *counts) for rows in counted))
+    return tallies.dropna().groupBy("output_name").agg(*(F.sum(n).alias(n) for n in counts))
 
 
 def stream_raw_archive(
@@ -125,7 +130,7 @@ def stream_start_position(
         now = datetime.now(UTC) if settings.topic else _newest_arrival(spark, data_dir)
         settings = replace(settings, start_at=now - timedelta(microseconds=micros(look_back)))
     with Streams(spark, "audited_anomalies", settings) as streams:
-        ingest.start_audited_anomalies(streams, inputs.messages(streams, data_dir, bounded=True))
+        ingest.start_audited_anomalies(streams, inputs.messages(streams, data_dir, Backlog.BOUNDED))
     return streams.read(tables.DELIVERIES).groupBy("kafka_partition").agg(
         F.min("first_offset").alias("first_offset"),
         F.max("last_offset").alias("last_offset"),
@@ -153,8 +158,7 @@ def stream_processed_windows(
 ) -> DataFrame:
     """Write each window once, when it has closed, to the processed store; open ones wait."""
     with Streams(spark, "processed_windows", settings) as streams:
-        readings = _measured(inputs.messages(streams, data_dir), settings)
-        windows.start_closed_windows(streams, readings, settings.windows)
+        windows.start_closed_windows(streams, _measured(streams, data_dir), settings.windows)
     return streams.read(tables.PROCESSED_WINDOWS)
 
 
@@ -167,8 +171,7 @@ def stream_sliding_window_metrics(
 ) -> DataFrame:
     """Keep overlapping windows current: one minute long, a new one every 30 seconds."""
     with Streams(spark, "sliding_metrics", settings) as streams:
-        readings = windows.watermarked(inputs.readings(streams, data_dir), settings)
-        window = MetricWindow(duration, slide)
+        readings, window = _decoded(streams, data_dir), MetricWindow(duration, slide)
         windows.start_metrics(streams, readings, [window], tables.SLIDING_METRICS)
     return streams.read(tables.SLIDING_METRICS).select(*WINDOW_METRICS)
 
@@ -179,7 +182,7 @@ def stream_deduplicated_window_metrics(
     """Keep 1-minute statistics current without letting publisher retries count twice."""
     window = replace(settings.window(MINUTE.duration), slide=None)
     with Streams(spark, "deduplicated_metrics", settings) as streams:
-        windows.start_deduplicated_metrics(streams, inputs.readings(streams, data_dir), window)
+        windows.start_deduplicated_metrics(streams, _decoded(streams, data_dir), window)
     return streams.read(tables.DEDUPLICATED_METRICS).select(*WINDOW_METRICS)
 
 
@@ -188,7 +191,8 @@ def stream_late_routing(
 ) -> DataFrame:
     """Keep the readings that arrive after their minute has closed in a side table, for repair."""
     with Streams(spark, "late_routing", settings) as streams:
-        ingest.start_late_routing(streams, inputs.readings(streams, data_dir, bounded=True), MINUTE)
+        readings = inputs.readings(streams, data_dir, Backlog.BOUNDED)
+        ingest.start_late_routing(streams, readings, MINUTE)
     return streams.read(tables.LATE_READINGS).select(
         "reading_id",
         "device_id",
@@ -206,7 +210,7 @@ def stream_location_anomaly_counts(
 ) -> DataFrame:
     """Follow anomalies and alarmed devices per registered location, minute by minute."""
     with Streams(spark, "location_counts", settings) as streams:
-        readings = decode_suspects(inputs.messages(streams, data_dir), settings.limits)
+        readings = _measured(streams, data_dir)
         windows.start_location_counts(streams, readings, data_dir, settings.window(MINUTE.duration))
     return streams.read(tables.LOCATION_ANOMALY_MINUTES)
 
@@ -225,7 +229,7 @@ def stream_alert_cooldown(
 ) -> DataFrame:
     """Turn anomalies into alerts for operators, at most one per device every five minutes."""
     with Streams(spark, "alerts", settings) as streams:
-        incidents.start_alerts(streams, inputs.readings(streams, data_dir), cooldown)
+        incidents.start_alerts(streams, inputs.readings(streams, data_dir, Backlog.WHOLE), cooldown)
     return streams.read(tables.ALERTS)
 
 
@@ -260,7 +264,8 @@ def stream_mqtt_ingest(
 ) -> DataFrame:
     """Store each reading that was landed from MQTT once, though it is published on two topics."""
     with Streams(spark, "mqtt_ingest", settings) as streams:
-        transports.start_mqtt_ingest(streams, inputs.mqtt_messages(streams, data_dir, bounded=True))
+        messages = inputs.mqtt_messages(streams, data_dir, Backlog.BOUNDED)
+        transports.start_mqtt_ingest(streams, messages)
     return streams.read(tables.MQTT_READINGS).drop("digest", "filed_by", "filed_at")
 
 
@@ -269,18 +274,29 @@ def stream_transport_match(
 ) -> DataFrame:
     """Pair each reading's Kafka and MQTT deliveries as they arrive, to compare their delays."""
     with Streams(spark, "transport_match", settings) as streams:
-        kafka, mqtt = inputs.messages(streams, data_dir), inputs.mqtt_messages(streams, data_dir)
+        kafka = inputs.messages(streams, data_dir, Backlog.WHOLE)
+        mqtt = inputs.mqtt_messages(streams, data_dir, Backlog.WHOLE)
         transports.start_transport_match(streams, kafka, mqtt, tolerance)
     return streams.read(tables.TRANSPORT_PAIRS)
 
 
-def _measured(messages: DataFrame, settings: Settings) -> DataFrame:
-    return windows.watermarked(decode(messages, MEASURED_FIELDS), settings)
+def _measured(streams: Streams, data_dir: str) -> DataFrame:
+    """The messages' readings for a window stream, with those that it will leave out set aside."""
+    readings = decode(inputs.messages(streams, data_dir, Backlog.WHOLE), MEASURED_FIELDS)
+    windows.start_early_readings(streams, readings)
+    return readings
+
+
+def _decoded(streams: Streams, data_dir: str) -> DataFrame:
+    """Like :func:`_measured`, for the jobs that read the table of readings."""
+    readings = inputs.readings(streams, data_dir, Backlog.WHOLE)
+    windows.start_early_readings(streams, readings)
+    return readings
 
 
 def _run_archive(spark: SparkSession, data_dir: str, settings: Settings) -> Streams:
     with Streams(spark, "archive", settings) as streams:
-        ingest.start_archive(streams, inputs.messages(streams, data_dir, bounded=True))
+        ingest.start_archive(streams, inputs.messages(streams, data_dir, Backlog.BOUNDED))
     return streams
 
 
@@ -288,19 +304,10 @@ def _run_metrics(
     spark: SparkSession, data_dir: str, settings: Settings, window: MetricWindow
 ) -> DataFrame:
     with Streams(spark, f"metrics_{window.name}", settings) as streams:
-        readings = _measured(inputs.messages(streams, data_dir), settings)
-        windows.start_metrics(streams, readings, [window])
+        windows.start_metrics(streams, _measured(streams, data_dir), [window])
     metrics = streams.read(tables.AGGREGATED_METRICS)
     return of_duration(metrics, window.duration).select(*WINDOW_METRICS)
 
 
-def _tally(name: str, stored: DataFrame, rows: Column, readings: Column) -> DataFrame:
-    return stored.agg(
-        F.lit(name).alias("output_name"),
-        F.coalesce(rows, F.lit(0)).alias("row_count"),
-        F.coalesce(readings, F.lit(0)).alias("reading_count"),
-    )
-
-
 def _newest_arrival(spark: SparkSession, data_dir: str) -> datetime:
     return newest(read_table(spark, data_dir, tables.BROKER_MESSAGES), "kafka_timestamp")

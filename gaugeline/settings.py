@@ -68,16 +68,49 @@ class Topic:
 
 @dataclass(frozen=True)
 class Database:
-    """The relational database behind the dashboards. ``options`` are JDBC connection properties."""
+    """The relational database behind the dashboards. ``options`` are JDBC connection properties.
+
+    A load of more than ``rows_per_transaction`` rows is merged in several parts.
+    """
 
     url: str
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     schema: str | None = None
     max_connections: int = 8
+    rows_per_transaction: int = 2_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
+@dataclass(frozen=True)
+class ObjectStore:
+    """A self-hosted store that speaks S3. Without keys, Hadoop looks for its usual credentials."""
+
+    endpoint: str
+    access_key: str | None = field(default=None, repr=False)
+    secret_key: str | None = field(default=None, repr=False)
+    path_style: bool = True
+
+    def hadoop_options(self) -> dict[str, str]:
+        options = {
+            "endpoint": self.endpoint,
+            "access.key": self.access_key,
+            "secret.key": self.secret_key,
+            "path.style.access": str(self.path_style).lower(),
+        }
+        return {f"fs.s3a.{name}": value for name, value in options.items() if value}
+
+
+@dataclass(frozen=True)
+class Retention:
+    """How long history is kept, counted back from ``as_of``. The manifest follows the archive."""
+
+    archive: str = "3 days"
+    anomalies: str = "14 days"
+    metrics: str = "5 days"
+    as_of: datetime | None = None
+
+
 @dataclass(frozen=True)
 class Settings:
     """How a job runs.
@@ -88,13 +121,18 @@ class Settings:
         checkpoint_dir: Folder for stream checkpoints, ``<output_dir>/_checkpoints`` by default.
         archive_dir: Root (or bucket) of the raw archive. By default it is written to
             ``<output_dir>/archive`` and looked for in the data folder.
+        object_store: Where ``s3a://`` folders are, if not at the cluster's own endpoint.
         topic: Read messages from Kafka instead of from the landed message table.
-        database: Also deliver anomalies, metrics and the manifest to this database.
+        database: Also deliver anomalies, metrics, manifest and registry to this database.
+        retention: How long ``history_retention`` keeps each store.
         limits: The anomaly thresholds.
         windows: The statistics that the processor, the processed store and backfills keep.
         lateness: How far event time may run past a window's end before the window closes.
-        max_clock_lead: Keep a reading out of the window streams if its time is further ahead of
-            its arrival. Without this, one fast clock closes the windows of all devices early.
+        max_clock_lead: A reading whose time is further ahead of its arrival goes to the table
+            ``early_readings`` instead of the window streams. Without this, one fast clock closes
+            the windows of all devices early.
+        new_checkpoint: Let a window stream go on in its output folder though its checkpoint is
+            gone. Choose ``start_at`` so that no message is taken twice.
         start_at: ``"earliest"``, ``"latest"`` or a time. It counts only on a stream's first start.
             The default is the latest offsets for Kafka and the earliest for landed files.
         live: Keep streams running on their triggers. Otherwise they drain the backlog and stop.
@@ -102,20 +140,24 @@ class Settings:
         anomaly_trigger: Interval between batches of anomalies, and of the other per-reading feeds.
         board_trigger: Interval between batches for the registry, status board and MQTT jobs.
         max_bytes_per_batch: Bound on the landed data in a batch that is cached for several
-            outputs. Other streams take a backlog whole, so that none of it counts as late.
-        max_files_per_batch: Bound on the landed files in a batch of any stream, instead.
+            outputs.
+        max_files_per_batch: Bound on the landed files in a batch, instead. Streams whose result
+            would depend on the order of the files ignore both bounds.
         console: Let the processor print new anomalies as well.
     """
 
     output_dir: str | None = None
     checkpoint_dir: str | None = None
     archive_dir: str | None = None
+    object_store: ObjectStore | None = None
     topic: Topic | None = None
     database: Database | None = None
+    retention: Retention = Retention()
     limits: Limits = Limits()
     windows: tuple[MetricWindow, ...] = (HALF_MINUTE, MINUTE)
     lateness: str = "2 minutes"
     max_clock_lead: str | None = None
+    new_checkpoint: bool = False
     start_at: str | datetime | None = None
     live: bool = False
     archive_trigger: str = "15 seconds"
@@ -144,7 +186,7 @@ class Settings:
     def from_toml(cls, path: str | Path) -> Settings:
         """Read settings from a TOML file, filling ``${NAME}`` in texts from the environment."""
         values = _expand(tomllib.loads(Path(path).read_text(encoding="utf-8")))
-        for name, section in (("topic", Topic), ("database", Database)):
+        for name, section in _SECTIONS.items():
             if name in values:
                 values[name] = section(**values[name])
         if "limits" in values:
@@ -154,6 +196,14 @@ class Settings:
         return cls(**values)
 
 
+_SECTIONS = {
+    "object_store": ObjectStore,
+    "topic": Topic,
+    "database": Database,
+    "retention": Retention,
+}
+
+
 def _expand(value: Any) -> Any:
     if isinstance(value, dict):
         return {name: _expand(item) for name, item in value.items()}

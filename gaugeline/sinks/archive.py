@@ -37,8 +37,13 @@ def write_records(decoded: DataFrame, root: str, load: str) -> None:
 
 
 def manifest_entries(messages: DataFrame, root: str, load: str, batch_id: int) -> DataFrame:
-    """One entry for each folder that :func:`write_records` fills with these messages."""
-    hours = messages.groupBy(floor_time("kafka_timestamp", "1 hour").alias("start")).count()
+    """One entry for each folder that :func:`write_records` fills with these messages.
+
+    They all carry the time of their batch as ``written_at``.
+    """
+    hours = messages.groupBy(floor_time("kafka_timestamp", "1 hour").alias("start")).agg(
+        F.count("*").alias("record_count"), F.max("written_at").alias("written_at")
+    )
     levels = [F.concat(F.lit(f"{name}="), value) for name, value in _hour_levels("start").items()]
     key = F.concat_ws("/", F.lit(RAW_ROOT), *levels, F.lit(f"load={load}"))
     return hours.select(
@@ -46,9 +51,9 @@ def manifest_entries(messages: DataFrame, root: str, load: str, batch_id: int) -
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.lit(bucket_name(root)).alias("s3_bucket"),
         key.alias("s3_key"),
-        F.col("count").alias("record_count"),
+        "record_count",
         F.lit(FILE_FORMAT).alias("file_format"),
-        F.current_timestamp().alias("written_at"),
+        "written_at",
     )
 
 

@@ -8,6 +8,7 @@ adds nothing. The statements are plain SQL that PostgreSQL and Derby share.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from math import ceil
 from threading import Lock
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ from gaugeline import jdbc, tables
 from gaugeline.functions.measures import finite
 from gaugeline.operators import quality
 from gaugeline.operators.views import ANOMALY_PANEL
+from gaugeline.operators.windows import RECOMPUTED
 from gaugeline.schemas import DEVICE, LINEAGE, MANIFEST_ENTRY, WINDOW_KEY, WINDOW_METRICS, Schema
 from gaugeline.settings import Database
 from gaugeline.sinks.parquet import append
@@ -54,21 +56,22 @@ AGGREGATED_METRICS = ServingTable(
     "aggregated_metrics",
     {**WINDOW_METRICS, **LINEAGE},
     key=tuple(WINDOW_KEY),
-    required=(*WINDOW_KEY, "reading_count", "batch_id"),
+    required=(*WINDOW_KEY, "reading_count"),
     quarantine=tables.METRIC_QUARANTINE,
-    indexed=("window_start",),
+    indexed=("window_start", "window_end"),
     replaced_if=(
-        "t.batch_id IS NULL OR s.batch_id > t.batch_id "
-        "OR (s.batch_id = t.batch_id AND s.reading_count > t.reading_count)"
+        f"CASE WHEN {RECOMPUTED} IN (s.batch_id, t.batch_id) OR s.batch_id = t.batch_id "
+        "THEN s.reading_count > t.reading_count "
+        "ELSE s.batch_id > t.batch_id OR (t.batch_id IS NULL AND s.batch_id IS NOT NULL) END"
     ),
 )
 MANIFEST = ServingTable(
     "raw_batch_manifest",
     MANIFEST_ENTRY,
-    key=("s3_bucket", "s3_key"),
+    key=("s3_bucket", "s3_key", "id"),
     required=tuple(MANIFEST_ENTRY),
     quarantine=tables.MANIFEST_QUARANTINE,
-    indexed=("batch_id",),
+    indexed=("batch_id", "written_at"),
 )
 DEVICE_REGISTRY = ServingTable(
     "device_registry",
@@ -80,7 +83,9 @@ DEVICE_REGISTRY = ServingTable(
 )
 
 # Streams that share a table take turns, so that their transactions cannot deadlock.
-_TURN = Lock()
+_TURNS = {
+    table.name: Lock() for table in (ANOMALY_EVENTS, AGGREGATED_METRICS, MANIFEST, DEVICE_REGISTRY)
+}
 
 
 def screen(rows: DataFrame, table: ServingTable, quarantine_dir: str, load: str) -> DataFrame:
@@ -91,12 +96,21 @@ def screen(rows: DataFrame, table: ServingTable, quarantine_dir: str, load: str)
 
 
 def deliver(
-    rows: DataFrame, database: Database, table: ServingTable, quarantine_dir: str, load: str
+    rows: DataFrame, database: Database | None, table: ServingTable, quarantine_dir: str, load: str
 ) -> None:
-    """:func:`screen` the rows, then :func:`merge` those that pass."""
+    """:func:`screen` the rows, then :func:`merge` those that pass. No database, no work.
+
+    A large load is cut by key into transactions of bounded size. If one of them fails, the earlier
+    ones stay, and the retry adds the rest.
+    """
+    if database is None:
+        return
     with cached(rows.select(*table.columns)) as held:
-        if held.count():
-            merge(screen(held, table, quarantine_dir, load), database, table)
+        if parts := ceil(held.count() / database.rows_per_transaction):
+            accepted = screen(held, table, quarantine_dir, load)
+            for part in range(parts):
+                in_part = F.pmod(F.xxhash64(*table.key), F.lit(parts)) == part
+                merge(accepted.where(in_part), database, table)
 
 
 def merge(rows: DataFrame, database: Database, table: ServingTable) -> None:
@@ -111,18 +125,19 @@ def merge(rows: DataFrame, database: Database, table: ServingTable) -> None:
         rows, table = _with_key_lengths(rows, table)
 
     stage = jdbc.table_name(database, f"stage_{uuid4().hex}")
-    with _TURN, jdbc.transaction(spark, database) as sql:
+    turn = _TURNS[ANOMALY_EVENTS.name if jdbc.dialect(database).locks_catalog else table.name]
+    with turn, jdbc.transaction(spark, database) as sql:
         sql.execute(f"CREATE TABLE {stage} ({_definitions(table, database, staged=True)})")
     try:
         writer = rows.repartition(database.max_connections, *table.key).write
         writer.jdbc(database.url, stage, "append", jdbc.properties(database))
-        with _TURN, jdbc.transaction(spark, database) as sql:
+        with turn, jdbc.transaction(spark, database) as sql:
             exists = jdbc.table_exists(sql, database, table.name)
             statements = _merge_statements if exists else _create_statements
             for statement in statements(table, database, stage):
                 sql.execute(statement)
     finally:
-        with _TURN, jdbc.transaction(spark, database) as sql:
+        with turn, jdbc.transaction(spark, database) as sql:
             sql.execute(f"DROP TABLE {stage}")
 
 

@@ -7,15 +7,24 @@ a partition; writers to different partitions of a table can run side by side.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.time import before_today, floor_time, utc_clock
+from gaugeline.functions.time import floor_time, utc_clock
 from gaugeline.session import configured
 from gaugeline.sources.parquet import read_existing
-from gaugeline.storage import Scratch, cached, children, exists, holds_plain_files
+from gaugeline.storage import (
+    Scratch,
+    cached,
+    children,
+    exists,
+    holds_plain_files,
+    sealed_folders,
+    write_record,
+)
 from gaugeline.tables import Table
 
 _WRITE_CONF = {
@@ -27,8 +36,9 @@ _WRITE_CONF = {
 # Lets several tasks share a folder. Spark joins shares that are small and splits large ones.
 _SHARE = "pmod(hash(*), 16) AS _share"
 
-_SLICE = "5 minutes"
-_WHOLE_DAY = "day"
+_SLICE_MINUTES = 5
+_SLICES = [f"{hour:02}{minute:02}" for hour in range(24) for minute in range(0, 60, _SLICE_MINUTES)]
+_RESTORED = "_RESTORED"
 
 
 class Placement(NamedTuple):
@@ -65,86 +75,86 @@ def upsert(
     must not change its answer.
 
     Swapping a partition's files is not atomic, so the stored rows are first copied to
-    ``_undo/``. The copy is removed on success. After a crash it stays, and the next merge reads
-    it along with the table, which restores whatever the swap had lost.
+    ``_undo/``. The copy is removed on success. After a crash it stays, and the next merge takes it
+    in once more, which restores whatever the swap had lost.
     """
     spark = changes.sparkSession
-    path = table.path(folder)
+    path, undo = table.path(folder), f"{table.path(folder)}/_undo"
     changes = changes.select(*table.columns)
-    if not exists(spark, path):
-        layout = _sliced(table, before_today(table.daily.time)) if table.sliced else table.layout()
-        replace(changes, folder, table, layout)
-        return Placement(layout, [""])
-
-    undo = f"{path}/_undo"
-    roots = [path, *(f"{undo}/{name}" for name in children(spark, undo))]
-    with cached(changes):
-        placed = _place(changes, table, roots)
-        occupied = [found for root in roots for found in placed.under(root) if exists(spark, found)]
-        if occupied:
-            with Scratch(spark, undo) as copy:
-                stored = read_existing(spark, table.columns, occupied)
-                _write(stored, copy.path, table, placed.layout, arrange=False)
-                stored = read_existing(spark, table.columns, [copy.path])
-                replace(merge(stored.unionByName(changes)), folder, table, placed.layout)
-        elif placed.folders:
-            replace(changes, folder, table, placed.layout)
+    left = [old for old in sealed_folders(spark, undo) if not exists(spark, f"{old}/{_RESTORED}")]
+    if left:
+        changes = merge(changes.unionByName(read_existing(spark, table.columns, left)))
+
+    with cached(changes.select(*table.columns)) as rows:
+        placed = _place(rows, table, path)
+        occupied = [found for found in placed.under(path) if exists(spark, found)]
+        with Scratch(spark, undo) if occupied else nullcontext() as copy:
+            if occupied:
+                read_existing(spark, table.columns, occupied).write.parquet(copy.path)
+                copy.seal()
+                rows = merge(read_existing(spark, table.columns, [copy.path]).unionByName(rows))
+            if placed.folders:
+                replace(rows, folder, table, placed.layout)
+    for old in left:
+        write_record(spark, f"{old}/{_RESTORED}", {})
     return placed
 
 
-def _place(rows: DataFrame, table: Table, roots: list[str]) -> Placement:
-    """Find the folders of ``rows``. Only their names are collected.
+def _place(rows: DataFrame, table: Table, path: str) -> Placement:
+    """Find the folders of ``rows``. Only their names and sizes are collected.
 
-    A merge rewrites whole folders. A day that is still running when it is first written is
-    therefore cut into slices, and each batch of a live stream rewrites only the last few minutes.
-    A day that is already over is one folder, so that history does not become many small files.
+    A merge rewrites whole folders, so a large day is cut into slices of minutes. A small day is
+    one folder, or history would become many small files. That folder bears the name of one of its
+    slices, which replaces it when the day outgrows ``Table.slice_above``.
     """
-    layout = table.layout()
-    folder = _folder_name(layout)
-    if not table.sliced:
-        return Placement(layout, [row[0] for row in rows.select(folder).distinct().collect()])
-
-    days = rows.groupBy(folder.alias("day"), before_today(table.daily.time).alias("over"))
-    whole_days, folders = [], []
-    for day, over, slices in days.agg(F.collect_set(_slice_name(table))).collect():
-        if _is_whole(rows.sparkSession, roots, day, default=over):
-            whole_days.append(day)
-            slices = [_WHOLE_DAY]
-        folders += [f"{day}/slice={name}" for name in slices]
-    return Placement(_sliced(table, folder.isin(whole_days)), folders)
-
-
-def _is_whole(spark: SparkSession, roots: list[str], day: str, default: bool) -> bool:
-    """A stored day keeps its form, so that a key always has one place."""
-    stored = [f"{root}/{day}" for root in roots if exists(spark, f"{root}/{day}")]
-    if not stored:
-        return default
-    return any(exists(spark, f"{path}/slice={_WHOLE_DAY}") for path in stored)
-
-
-def _sliced(table: Table, whole_day: Column) -> dict[str, Column]:
-    return {**table.layout(), "slice": F.when(whole_day, _WHOLE_DAY).otherwise(_slice_name(table))}
+    spark, layout = rows.sparkSession, table.layout()
+    day = _folder_name(layout)
+    if table.slice_above is None:
+        return Placement(layout, [row[0] for row in rows.select(day).distinct().collect()])
+
+    days = rows.groupBy(day).agg(F.count("*"), F.collect_set(_slice_name(table))).collect()
+    stored = {name: _stored_slices(spark, f"{path}/{name}") for name, *_ in days}
+    unsliced = [f"{path}/{name}/slice={s[0]}" for name, s in stored.items() if len(s) == 1]
+    sizes = read_existing(spark, table.columns, unsliced).groupBy(day).count()
+    sizes = dict(sizes.collect()) if unsliced else {}
+
+    whole, folders = {}, []
+    for name, count, slices in days:
+        if len(stored[name]) > 1:
+            folders += [f"{name}/slice={found}" for found in slices]
+        elif count + sizes.get(name, 0) > table.slice_above:
+            folders += [f"{name}/slice={found}" for found in (_SLICES if stored[name] else slices)]
+        else:
+            whole[name] = min(stored[name] or slices)
+            folders.append(f"{name}/slice={whole[name]}")
+    named = (
+        F.when(day.isin([name for name in whole if whole[name] == found]), found)
+        for found in set(whole.values())
+    )
+    return Placement({**layout, "slice": F.coalesce(*named, _slice_name(table))}, folders)
+
+
+def _stored_slices(spark: SparkSession, day: str) -> list[str]:
+    return [name.removeprefix("slice=") for name in children(spark, day) if "slice=" in name]
 
 
 def _slice_name(table: Table) -> Column:
-    return utc_clock(floor_time(table.daily.time, _SLICE))
+    return utc_clock(floor_time(table.daily.time, f"{_SLICE_MINUTES} minutes"))
 
 
 def _folder_name(layout: dict[str, Column]) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in layout.items()))
 
 
-def _write(
-    rows: DataFrame, path: str, table: Table, layout: dict[str, Column], arrange: bool = True
-) -> None:
+def _write(rows: DataFrame, path: str, table: Table, layout: dict[str, Column]) -> None:
     spark = rows.sparkSession
     if holds_plain_files(spark, path):
         raise ValueError(f"{path} is not partitioned as jobs write it; choose another output_dir")
     with configured(spark, _WRITE_CONF):
         rows = rows.withColumns(layout).selectExpr(*{**table.columns, **layout})
-        if arrange and table.gather:
+        if table.gather:
             rows = rows.selectExpr("*", _SHARE).hint("rebalance", *layout, "_share").drop("_share")
-        if arrange and table.sort_by:
+        if table.sort_by:
             rows = rows.sortWithinPartitions(*layout, *table.sort_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*layout).parquet(path)

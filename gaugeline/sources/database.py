@@ -1,25 +1,108 @@
-"""Reading the serving database."""
+"""Reading the serving database, whoever has filled it. Nothing here changes it."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline import jdbc
+from gaugeline.schemas import Schema
 from gaugeline.settings import Database
+from gaugeline.sources.parquet import no_rows
+from gaugeline.tables import AGGREGATED_METRICS, ANOMALY_EVENTS, DEVICE_REGISTRY, MANIFEST, Table
+
+_SPLIT_BY = {
+    ANOMALY_EVENTS.name: "event_timestamp",
+    AGGREGATED_METRICS.name: "window_start",
+    MANIFEST.name: "written_at",
+    DEVICE_REGISTRY.name: "first_seen",
+}
+
+
+def read_served(spark: SparkSession, database: Database, table: Table) -> DataFrame:
+    """A serving table with the declared columns. Absent ones are null, an absent table empty."""
+    if not _exists(spark, database, table.name):
+        return no_rows(spark, table.columns)
+    return _declared(read_serving_table(spark, database, table.name), table.columns)
+
+
+def read_newest_served(
+    spark: SparkSession, database: Database, table: Table, time: str, rows: int
+) -> DataFrame:
+    """The ``rows`` newest rows by ``time`` and those that tie with them, picked by the database."""
+    if not _exists(spark, database, table.name):
+        return no_rows(spark, table.columns)
+    name = jdbc.table_name(database, table.name)
+    newest = f"SELECT {time} FROM {name} ORDER BY {time} DESC FETCH FIRST {rows:d} ROWS ONLY"
+    query = f"SELECT * FROM {name} WHERE {time} >= (SELECT MIN({time}) FROM ({newest}) AS newest)"
+    return _declared(_read(spark, database, f"({query}) AS picked"), table.columns)
 
 
 def read_serving_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
-    """A serving table, read over several connections by ranges of ``batch_id`` if it has one."""
-    table = jdbc.table_name(database, name)
-
-    def read(source: str, **ranges: str | int) -> DataFrame:
-        rows = spark.read.jdbc(database.url, source, properties=jdbc.properties(database), **ranges)
-        return rows.toDF(*(column.lower() for column in rows.columns))
-
-    whole = read(table)
-    if "batch_id" not in whole.columns:
-        return whole
-    bounds = f"(SELECT MIN(batch_id) AS low, MAX(batch_id) AS high FROM {table}) AS bounds"
-    low, high = (bound or 0 for bound in read(bounds).first())
-    parts = min(database.max_connections, high + 1 - low)
-    return read(table, column="batch_id", lowerBound=low, upperBound=high + 1, numPartitions=parts)
+    """A table or view as it is. A serving table is read in ranges of time of equal size."""
+    table, column = jdbc.table_name(database, name), _SPLIT_BY.get(name)
+    bounds = _quantiles(spark, database, table, column) if column else []
+    if not bounds:
+        return _read(spark, database, table)
+    ranges = [
+        f"{column} < '{bounds[0]}' OR {column} IS NULL",
+        *(f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(bounds)),
+        f"{column} >= '{bounds[-1]}'",
+    ]
+    return _read(spark, database, table, ranges)
+
+
+def per_device(spark: SparkSession, database: Database, table: Table, **totals: str) -> DataFrame:
+    """Whole-number SQL aggregates for each ``device_id``, which the database works out itself."""
+    columns = {"device_id": "string", **dict.fromkeys(totals, "bigint")}
+    if not _exists(spark, database, table.name):
+        return no_rows(spark, columns)
+    selected = ", ".join(f"{aggregate} AS {name}" for name, aggregate in totals.items())
+    # With the length, ids that differ only in trailing spaces stay apart in any database.
+    query = (
+        f"SELECT device_id, {selected} FROM {jdbc.table_name(database, table.name)}"
+        " GROUP BY device_id, LENGTH(device_id)"
+    )
+    return _declared(_read(spark, database, f"({query}) AS totals"), columns)
+
+
+def greatest_batch_id(spark: SparkSession, database: Database, table: Table) -> int | None:
+    if not _exists(spark, database, table.name):
+        return None
+    query = f"(SELECT MAX(batch_id) AS top FROM {jdbc.table_name(database, table.name)}) AS picked"
+    return _read(spark, database, query).first()[0]
+
+
+def _quantiles(spark: SparkSession, database: Database, table: str, column: str) -> list[str]:
+    """The distinct values, as the database spells them, that give each connection its share."""
+    with jdbc.transaction(spark, database) as sql:
+        count = int(jdbc.first_value(sql, f"SELECT COUNT({column}) FROM {table}"))
+        ordered = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        parts = database.max_connections
+        bounds = [
+            jdbc.first_value(sql, f"{ordered} OFFSET {count * n // parts} ROWS FETCH NEXT ROW ONLY")
+            for n in range(1, parts)
+        ]
+    return list(dict.fromkeys(filter(None, bounds)))
+
+
+def _exists(spark: SparkSession, database: Database, name: str) -> bool:
+    with jdbc.transaction(spark, database) as sql:
+        return jdbc.table_exists(sql, database, name)
+
+
+def _read(
+    spark: SparkSession, database: Database, source: str, ranges: list[str] | None = None
+) -> DataFrame:
+    # A database that pads texts would answer a comparison otherwise than Spark does.
+    exact = {"pushDownPredicate": str(not jdbc.dialect(database).pads_text).lower()}
+    options = {**exact, "fetchsize": "10000", **jdbc.properties(database)}
+    rows = spark.read.jdbc(database.url, source, predicates=ranges, properties=options)
+    return rows.toDF(*(column.lower() for column in rows.columns))
+
+
+def _declared(rows: DataFrame, columns: Schema) -> DataFrame:
+    found = {name: F.col(name) if name in rows.columns else F.lit(None) for name in columns}
+    return rows.select(*(found[name].cast(kind).alias(name) for name, kind in columns.items()))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +60,27 @@ def read_output(
 
 def read_existing(spark: SparkSession, columns: Schema, paths: Iterable[str]) -> DataFrame:
     """The rows under those of ``paths`` that exist. Nothing else of their table is listed."""
-    return _read(spark, columns, [path for path in paths if exists(spark, path)])
+    found = [path for path in paths if exists(spark, path)]
+    return _read(spark, columns, found, recursiveFileLookup="true")
+
+
+def read_newest(spark: SparkSession, folder: str, table: Table, rows: int) -> DataFrame:
+    """Enough of a table's last days to hold its ``rows`` newest rows; older ones are not opened.
+
+    Where there are folders above the days, this holds for each of them.
+    """
+    days = matching(spark, table.path(folder), "/".join(f"{level}=*" for level in table.layout()))
+    if not days:
+        return read_table(spark, folder, table)
+    wanted = []
+    for _, siblings in groupby(reversed(days), dirname):
+        newest_first, count = list(siblings), 1
+        while count < len(newest_first):
+            if read_existing(spark, table.columns, newest_first[:count]).count() >= rows:
+                break
+            count *= 2
+        wanted += newest_first[:count]
+    return read_existing(spark, table.columns, wanted)
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: int) -> DataFrame:

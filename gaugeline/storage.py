@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 from collections.abc import Callable, Iterator
@@ -33,9 +34,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, settings: Settings) -> str:
     """Where a run writes its tables: the configured folder, else a new one in the shared folder."""
+    connect_store(spark, settings)
     return (settings.output_dir or f"{shared_folder(spark)}/{uuid4().hex}").rstrip("/")
 
 
+def connect_store(spark: SparkSession, settings: Settings) -> None:
+    """Point the ``s3a://`` paths of this application at the configured object store, if any."""
+    if settings.object_store:
+        for key, value in settings.object_store.hadoop_options().items():
+            spark._jsc.hadoopConfiguration().set(key, value)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -54,6 +63,24 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """What :func:`write_record` left at ``path``, if anything."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as file:
+        return json.loads(file.readAllBytes())
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Keep a few values in a new JSON file, which appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location)) as file:
+        file.write(json.dumps(record).encode())
+    rename(spark, draft, path)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString().rstrip("/")

@@ -21,8 +21,6 @@ from gaugeline.storage import Scratch, cached, children
 from gaugeline.streaming.runner import Batch, Streams
 from gaugeline.tables import ALERTS, ANOMALY_EPISODES
 
-_LAST_ALERT = {"device_id": "string", "alert_at": "timestamp"}
-
 
 def start_episodes(streams: Streams, readings: DataFrame, gap: str) -> None:
     """Keep one row per episode. An anomaly extends or bridges stored ones, however late it is.
@@ -103,24 +101,29 @@ def _partitions_near(fragments: DataFrame, names: list[str], gap: str) -> list[s
 def start_alerts(streams: Streams, readings: DataFrame, cooldown: str) -> None:
     """Append at most one alert per device and ``cooldown``.
 
-    Each batch starts from the previous batch's snapshot of every device's last alert. An alert
-    cannot be taken back, so an anomaly older than the last alert is suppressed.
+    The alert table is the memory, and a batch reads only the hours near its own anomalies. An
+    alert cannot be taken back, so it mutes the anomalies within ``cooldown`` on either side of it,
+    and no others. A retry is muted by what its first attempt stored, and adds the rest.
     """
-    snapshots = streams.snapshots("last_alerts", _LAST_ALERT)
+    path = ALERTS.path(streams.output_dir)
 
     def write(breaches: DataFrame, batch: Batch) -> None:
         spark = breaches.sparkSession
-        last = snapshots.load_previous(spark, batch.id)
-        with Scratch(spark) as scratch:
-            due = incidents.past_cooldown(breaches, last, cooldown)
-            raised = scratch.save(incidents.alerts(due, cooldown, scratch.save))
-            streams.append(ALERTS, raised, batch)
-            known = last.unionByName(raised.select(*_LAST_ALERT)).groupBy("device_id")
-            snapshots.save(known.agg(F.max("alert_at").alias("alert_at")), batch.id)
+        with cached(breaches) as due, Scratch(spark) as scratch:
+            near = _partitions_near(_as_spans(due, "event_time"), children(spark, path), cooldown)
+            if near:
+                stored = read_existing(spark, ALERTS.columns, (f"{path}/{name}" for name in near))
+                due = incidents.clear_of(due, stored, cooldown)
+            raised = incidents.alerts(due, cooldown, scratch.save)
+            streams.append(ALERTS, _filed(_as_spans(raised, "alert_at")), batch)
 
     streams.start("alerts", _breaches(streams, readings), write, streams.settings.anomaly_trigger)
 
 
+def _as_spans(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(("first_at", "last_at"), F.col(time)))
+
+
 def _breaches(streams: Streams, readings: DataFrame) -> DataFrame:
     needed = readings.select("device_id", "event_time", "temperature", "vibration")
     return breaching(needed, streams.settings.limits)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import tables
@@ -20,6 +20,7 @@ from gaugeline.sinks import archive, database
 from gaugeline.sources.archive import archive_root
 from gaugeline.storage import cached
 from gaugeline.streaming.runner import Batch, Streams
+from gaugeline.streaming.windows import early_readings
 
 
 def start_ingest(streams: Streams, messages: DataFrame) -> None:
@@ -36,11 +37,13 @@ def start_ingest(streams: Streams, messages: DataFrame) -> None:
             if settings.console:
                 _print_anomalies(streams, anomalies, batch)
             streams.append(tables.MESSAGE_QUARANTINE, unidentified(rows), batch)
+            if settings.max_clock_lead:
+                streams.append(tables.EARLY_READINGS, early_readings(streams, rows), batch)
             _archive(streams, rows, batch)
 
     # Only the quarantine needs the raw bytes, so the others' are not held in the cache.
     unreadable = F.when(F.col("device_id").isNull(), F.col("payload"))
-    decoded = decode(messages).select(*{**MESSAGE, **RECORD}, "reason")
+    decoded = decode(messages).select(*{**MESSAGE, **RECORD}, "reason", _batch_time())
     trigger = min(settings.archive_trigger, settings.anomaly_trigger, key=micros)
     streams.start("ingest", decoded.withColumn("payload", unreadable), write, trigger)
 
@@ -50,7 +53,7 @@ def start_archive(streams: Streams, messages: DataFrame) -> None:
         with cached(rows):
             _archive(streams, rows, batch)
 
-    records = decode(messages).select(*RECORD)
+    records = decode(messages).select(*RECORD, _batch_time())
     streams.start("archive", records, write, streams.settings.archive_trigger)
 
 
@@ -115,6 +118,11 @@ def _anomalies(streams: Streams, messages: DataFrame) -> DataFrame:
     return detect_in_messages(decode_suspects(messages, limits), limits)
 
 
+def _batch_time() -> Column:
+    """A stream keeps this time in its checkpoint, so a retry files its manifest on the same day."""
+    return F.current_timestamp().alias("written_at")
+
+
 def _archive(streams: Streams, decoded: DataFrame, batch: Batch) -> None:
     """Data first, manifest second: an entry never points at files that are not there."""
     root = archive_root(streams.output_dir, streams.settings)

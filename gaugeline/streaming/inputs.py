@@ -1,12 +1,9 @@
-"""The streams that jobs consume, from Kafka if a topic is set and from landed files otherwise.
-
-A ``bounded`` stream takes a large backlog of files in several batches. That suits a job that
-caches each batch, and does not suit one with a watermark, which would drop the older files' rows.
-"""
+"""The streams that jobs consume, from Kafka if a topic is set and from landed files otherwise."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +19,20 @@ from gaugeline.tables import BROKER_MESSAGES, MQTT_MESSAGES, SENSOR_READINGS, Ta
 _START_OFFSET = {"kafka_partition": "bigint", "start_offset": "bigint"}
 
 
-def messages(streams: Streams, data_dir: str, bounded: bool = False) -> DataFrame:
+class Backlog(Enum):
+    """How a stream takes the landed files that are waiting.
+
+    ``WHOLE`` is for a job that would drop or misjudge the rows of files that come out of order.
+    ``ANY`` follows ``max_files_per_batch``. ``BOUNDED`` is for a job that caches each batch, and
+    falls back to ``max_bytes_per_batch``.
+    """
+
+    WHOLE = auto()
+    ANY = auto()
+    BOUNDED = auto()
+
+
+def messages(streams: Streams, data_dir: str, backlog: Backlog = Backlog.ANY) -> DataFrame:
     """The topic's messages from the configured start position.
 
     Landed messages behave as Kafka's do: the position is turned into an offset per partition on
@@ -33,13 +43,13 @@ def messages(streams: Streams, data_dir: str, bounded: bool = False) -> DataFram
     if settings.topic:
         return subscribe(spark, settings.topic, settings.start_at)
 
-    landed = _landed_to_parse(streams, data_dir, BROKER_MESSAGES, bounded)
+    landed = _landed_to_parse(streams, data_dir, BROKER_MESSAGES, backlog)
     pinned = streams.snapshots("start_offsets", _START_OFFSET)
     starts = pinned.load(spark, 0)
     first_start = starts is None and not exists(spark, streams.progress_dir)
     if first_start and settings.start_at not in (None, "earliest"):
-        backlog = read_table(spark, data_dir, BROKER_MESSAGES)
-        starts = pinned.save(start_offsets(backlog, settings.start_at), 0)
+        waiting = read_table(spark, data_dir, BROKER_MESSAGES)
+        starts = pinned.save(start_offsets(waiting, settings.start_at), 0)
     if starts is None:
         return landed
     skipped = F.coalesce(F.col("kafka_offset") < F.col("start_offset"), F.lit(False))
@@ -55,30 +65,30 @@ def start_offsets(backlog: DataFrame, start_at: str | datetime) -> DataFrame:
     return backlog.groupBy("kafka_partition").agg(start.alias("start_offset"))
 
 
-def readings(streams: Streams, data_dir: str, bounded: bool = False) -> DataFrame:
+def readings(streams: Streams, data_dir: str, backlog: Backlog = Backlog.ANY) -> DataFrame:
     """Decoded readings: the live topic's, or those that land in the reading table."""
     if streams.settings.topic:
         return decode(messages(streams, data_dir)).select(*READING)
-    return _landed(streams, data_dir, SENSOR_READINGS, bounded)
+    return _landed(streams, data_dir, SENSOR_READINGS, backlog)
 
 
-def mqtt_messages(streams: Streams, data_dir: str, bounded: bool = False) -> DataFrame:
+def mqtt_messages(streams: Streams, data_dir: str, backlog: Backlog = Backlog.ANY) -> DataFrame:
     """The messages that an MQTT bridge lands as files."""
-    return _landed_to_parse(streams, data_dir, MQTT_MESSAGES, bounded)
+    return _landed_to_parse(streams, data_dir, MQTT_MESSAGES, backlog)
 
 
-def _landed(streams: Streams, data_dir: str, table: Table, bounded: bool) -> DataFrame:
+def _landed(streams: Streams, data_dir: str, table: Table, backlog: Backlog) -> DataFrame:
     settings, bound = streams.settings, {}
-    if settings.max_files_per_batch:
+    if settings.max_files_per_batch and backlog is not Backlog.WHOLE:
         bound = {"maxFilesPerTrigger": settings.max_files_per_batch}
-    elif bounded:
+    elif backlog is Backlog.BOUNDED:
         bound = {"maxBytesPerTrigger": settings.max_bytes_per_batch}
     return stream_table(streams.spark, data_dir, table, **bound)
 
 
-def _landed_to_parse(streams: Streams, data_dir: str, table: Table, bounded: bool) -> DataFrame:
+def _landed_to_parse(streams: Streams, data_dir: str, table: Table, backlog: Backlog) -> DataFrame:
     """A backlog is spread over the cores if need be. What a live stream will get is not known."""
-    landed = _landed(streams, data_dir, table, bounded)
+    landed = _landed(streams, data_dir, table, backlog)
     if streams.settings.live:
         return landed
     return spread(landed, read_table(streams.spark, data_dir, table).inputFiles())

@@ -17,7 +17,7 @@ from gaugeline.session import configured, is_single_process
 from gaugeline.settings import Settings
 from gaugeline.sinks import database, parquet
 from gaugeline.sources.parquet import read_output
-from gaugeline.storage import is_mounted, output_folder
+from gaugeline.storage import exists, is_mounted, output_folder, read_record, write_record
 from gaugeline.streaming.snapshots import Snapshots
 from gaugeline.tables import Table
 
@@ -80,6 +80,7 @@ class Streams:
 
     def __init__(self, spark: SparkSession, job: str, settings: Settings) -> None:
         self.spark = spark
+        self.job = job
         self.settings = settings
         self.output_dir = output_folder(spark, settings)
         checkpoints = settings.checkpoint_dir or f"{self.output_dir}/_checkpoints"
@@ -92,6 +93,32 @@ class Streams:
         """Holds Spark's checkpoint of each query, and exists once the job has been started."""
         return f"{self.checkpoint_dir}/queries"
 
+    def pin(self, terms: dict, first_batch_id: Callable[[], int] = int) -> int:
+        """Bind the checkpoint to the settings that its state depends on, and to the output folder.
+
+        Resuming with other ``terms``, or writing the same outputs from another checkpoint, would
+        silently lose or double readings, so both are refused. Returns ``first_batch_id`` as it was
+        when the checkpoint began.
+        """
+        path, claim = f"{self.checkpoint_dir}/terms.json", f"{self.output_dir}/_jobs/{self.job}"
+        pinned, claimed = read_record(self.spark, path), exists(self.spark, claim)
+        if pinned is None:
+            if claimed and not self.settings.new_checkpoint:
+                raise ValueError(
+                    f"{self.output_dir} was written from another checkpoint than"
+                    f" {self.checkpoint_dir}; restore that one, or set new_checkpoint"
+                )
+            pinned = {"terms": terms, "first_batch_id": first_batch_id()}
+            write_record(self.spark, path, pinned)
+        if pinned["terms"] != terms:
+            raise ValueError(
+                f"{self.checkpoint_dir} was begun with {pinned['terms']}, not {terms}; go back to"
+                " these, or choose another checkpoint_dir and set new_checkpoint"
+            )
+        if not claimed:
+            write_record(self.spark, claim, {"checkpoint": self.checkpoint_dir})
+        return pinned["first_batch_id"]
+
     def start(
         self, name: str, rows: DataFrame, write: Write, trigger: str, mode: str = "append"
     ) -> StreamingQuery:
@@ -116,8 +143,7 @@ class Streams:
 
     def serve(self, table: database.ServingTable, rows: DataFrame, batch: Batch) -> None:
         """Deliver a batch's rows to the serving database, if one is configured."""
-        if self.settings.database:
-            database.deliver(rows, self.settings.database, table, self.output_dir, batch.load)
+        database.deliver(rows, self.settings.database, table, self.output_dir, batch.load)
 
     def snapshots(self, name: str, columns: Schema) -> Snapshots:
         return Snapshots(f"{self.checkpoint_dir}/{name}", columns)

@@ -2,36 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from math import inf
+from posixpath import basename
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.days import newest_micros
 from gaugeline.functions.time import micros
 from gaugeline.operators import transport
 from gaugeline.operators.decode import decode, identified, unidentified
 from gaugeline.schemas import DELIVERY, MQTT_MESSAGE, READING_FIELDS
 from gaugeline.sinks.parquet import upsert
 from gaugeline.sources.parquet import read_existing
-from gaugeline.storage import cached
+from gaugeline.storage import Scratch, cached, sealed_folders
 from gaugeline.streaming.runner import Batch, Streams
 from gaugeline.tables import MQTT_QUARANTINE, MQTT_READINGS, TRANSPORT_PAIRS
 
+_ARRIVALS = ("kafka_timestamp", "received_at")
+
 
 def start_mqtt_ingest(streams: Streams, messages: DataFrame) -> None:
     """Store each distinct payload once, with its earliest arrival, however far apart copies come.
 
     That rules out a watermark, so the table itself recognises copies, by the payload's SHA-256.
     Copies carry the same device time and meet in the same folder. A payload without a valid
-    time is filed under the arrival with which it was first stored, and looked up there.
+    time is filed under the arrival with which it was first stored, and looked up by its digest.
     """
-    undated_path = f"{MQTT_READINGS.path(streams.output_dir)}/clock=arrival"
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             streams.append(MQTT_QUARANTINE, unidentified(rows), batch)
-            undated = read_existing(rows.sparkSession, MQTT_READINGS.columns, [undated_path])
             readings = _earliest_copies(identified(rows))
-            upsert(_refiled(readings, undated), streams.output_dir, MQTT_READINGS, _earliest_copies)
+            readings = _refiled(readings, _undated_like(identified(rows), streams.output_dir))
+            upsert(readings, streams.output_dir, MQTT_READINGS, _earliest_copies)
 
     decoded = decode(messages, arrival="received_at").withColumns(
         {
@@ -50,6 +55,14 @@ def _earliest_copies(readings: DataFrame) -> DataFrame:
     return readings.groupBy("digest", "filed_by", *READING_FIELDS).agg(*times)
 
 
+def _undated_like(readings: DataFrame, folder: str) -> DataFrame:
+    """The stored readings in those buckets of digests in which ``readings`` has an undated one."""
+    undated = readings.where(F.col("filed_by") == "arrival")
+    buckets = undated.select(MQTT_READINGS.folders()["clock"]).distinct().collect()
+    paths = (f"{MQTT_READINGS.path(folder)}/clock={bucket}" for (bucket,) in buckets)
+    return read_existing(readings.sparkSession, MQTT_READINGS.columns, paths)
+
+
 def _refiled(readings: DataFrame, undated: DataFrame) -> DataFrame:
     places = undated.select("digest", F.col("filed_at").alias("first_filed_at"))
     located = readings.join(places, "digest", "left")
@@ -62,25 +75,83 @@ def start_transport_match(
     """Append each pair of deliveries once, also when they come in different batches.
 
     A stream-stream join would put every message through the state store, and could not split a
-    hot key. Here a batch is an ordinary join, and only its last minutes wait for the next batch.
+    hot key. Here a batch is an ordinary join. Its deliveries that could still find a partner are
+    written once, and a later batch reads only those within reach of its own. They are forgotten
+    when both transports have moved past them by the tolerance and the lateness.
     """
-    patience = micros(tolerance) + micros(streams.settings.lateness)
-    snapshots = streams.snapshots("waiting_deliveries", DELIVERY)
+    reach = micros(tolerance)
+    patience = reach + micros(streams.settings.lateness)
+    room = _WaitingRoom(streams.spark, f"{streams.checkpoint_dir}/waiting_deliveries")
+
+    def horizon(spans: list[_Span]) -> float:
+        fronts = [max((s.last for s in spans if s.arrival == a), default=-inf) for a in _ARRIVALS]
+        return min(fronts) - patience
 
     def write(arrived: DataFrame, batch: Batch) -> None:
-        waiting = snapshots.load_previous(arrived.sparkSession, batch.id)
+        earlier = room.left_before(batch.id)
+        forgotten = horizon([*earlier.values()])
         with cached(arrived):
+            spans = _spans(arrived)
+            reachable = (
+                folder
+                for folder, old in earlier.items()
+                if old.last >= forgotten and any(old.meets(new, reach) for new in spans)
+            )
+            waiting = read_existing(arrived.sparkSession, DELIVERY, reachable)
             streams.append(TRANSPORT_PAIRS, transport.new_pairs(arrived, waiting, tolerance), batch)
-            snapshots.save(_still_waiting(arrived.unionByName(waiting), patience), batch.id)
+            kept_from = horizon([*earlier.values(), *spans])
+            for span in spans:
+                if span.last >= kept_from:
+                    room.add(arrived, span._replace(first=max(span.first, kept_from)), batch.id)
+        room.forget(folder for folder, old in earlier.items() if old.last < forgotten)
 
     deliveries = transport.all_deliveries(kafka, mqtt)
     streams.start("transport_match", deliveries, write, streams.settings.board_trigger)
 
 
-def _still_waiting(deliveries: DataFrame, patience_us: int) -> DataFrame:
-    """A delivery is forgotten once both transports have moved more than ``patience_us`` past it."""
-    arrivals = ("kafka_timestamp", "received_at")
-    fronts = [newest_micros(deliveries, arrival) for arrival in arrivals]
-    if None in fronts:
-        return deliveries
-    return deliveries.where(F.unix_micros(F.coalesce(*arrivals)) >= min(fronts) - patience_us)
+class _Span(NamedTuple):
+    """The first and last microsecond of some deliveries of the transport with this ``arrival``."""
+
+    arrival: str
+    first: int
+    last: int
+
+    def meets(self, other: _Span, reach: int) -> bool:
+        apart = max(self.first - other.last, other.first - self.last)
+        return self.arrival != other.arrival and apart <= reach
+
+
+def _spans(deliveries: DataFrame) -> list[_Span]:
+    ends = (F.array(F.unix_micros(F.min(name)), F.unix_micros(F.max(name))) for name in _ARRIVALS)
+    found = zip(_ARRIVALS, deliveries.agg(*ends).first())
+    return [_Span(name, first, last) for name, (first, last) in found if first is not None]
+
+
+class _WaitingRoom:
+    """Folders of deliveries, one per batch and transport, whose names tell what they hold."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._written: dict[str, Scratch] = {}
+
+    def left_before(self, batch_id: int) -> dict[str, _Span]:
+        spans = {}
+        for folder in sealed_folders(self._spark, self._folder):
+            number, arrival, first, last, _ = basename(folder).split("~")
+            if int(number) < batch_id:
+                spans[folder] = _Span(arrival, int(first), int(last))
+        return spans
+
+    def add(self, deliveries: DataFrame, span: _Span, batch_id: int) -> None:
+        prefix = "".join(f"{part}~" for part in (batch_id, *span))
+        if not sealed_folders(self._spark, self._folder, prefix):
+            folder = Scratch(self._spark, self._folder, prefix)
+            deliveries.where(F.unix_micros(span.arrival) >= span.first).write.parquet(folder.path)
+            folder.seal()
+            self._written[basename(folder.path)] = folder
+
+    def forget(self, folders: Iterable[str]) -> None:
+        """Those that an earlier run wrote stay, and are merely not read."""
+        for name in self._written.keys() & map(basename, folders):
+            self._written.pop(name).remove()

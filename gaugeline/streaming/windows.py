@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from math import lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeline import tables
 from gaugeline.days import newest_micros
 from gaugeline.functions.measures import breaches_any, breaches_both
-from gaugeline.functions.time import elapsed, micros
+from gaugeline.functions.time import micros, shift
 from gaugeline.operators.decode import identified
 from gaugeline.operators.quality import without_retries
 from gaugeline.operators.registry import with_registered
@@ -20,27 +21,34 @@ from gaugeline.operators.windows import (
     in_open_windows,
     latest_versions,
     passes,
+    runs_ahead,
     window_metrics,
 )
 from gaugeline.schemas import READING_IDENTITY
 from gaugeline.settings import MetricWindow, Settings
 from gaugeline.sinks import database
 from gaugeline.sinks.parquet import replace, upsert
+from gaugeline.sources.database import greatest_batch_id
 from gaugeline.sources.parquet import read_existing, read_table
-from gaugeline.storage import cached
+from gaugeline.storage import cached, exists
 from gaugeline.streaming.runner import Batch, Streams, Write
 
+# From the year 0, the first that ISO 8601 can spell, to 1970, with decades to spare.
+_BEFORE_EPOCH = micros("750000 days")
 
-def watermarked(readings: DataFrame, settings: Settings) -> DataFrame:
-    return _trusted(readings, settings).withWatermark("event_time", settings.lateness)
 
+def early_readings(streams: Streams, readings: DataFrame) -> DataFrame:
+    """The readings that ``max_clock_lead`` keeps out of this job's windows, with the reason."""
+    early = identified(readings).where(runs_ahead(streams.settings.max_clock_lead))
+    return early.withColumns({"job": F.lit(streams.job), "reason": F.lit("clock_ahead")})
 
-def _trusted(readings: DataFrame, settings: Settings) -> DataFrame:
-    """The readings that may move the watermark: those of a device whose clock is not far ahead."""
-    rows = identified(readings)
-    if settings.max_clock_lead is None:
-        return rows
-    return rows.where(elapsed("kafka_timestamp", "event_time") <= micros(settings.max_clock_lead))
+
+def start_early_readings(streams: Streams, readings: DataFrame) -> None:
+    """Store the :func:`early_readings`, if there can be any, so that none goes missing."""
+    if streams.settings.max_clock_lead:
+        write = partial(streams.append, tables.EARLY_READINGS)
+        early = early_readings(streams, readings)
+        streams.start("early_readings", early, write, streams.settings.board_trigger)
 
 
 def start_metrics(
@@ -49,16 +57,18 @@ def start_metrics(
     windows: Sequence[MetricWindow],
     table: tables.Table = tables.AGGREGATED_METRICS,
 ) -> None:
-    """Upsert every changed window of a :func:`watermarked` stream; the later batch wins."""
+    """Upsert every changed window; the later batch wins."""
     served = streams.settings.database is not None and table is tables.AGGREGATED_METRICS
+    first_id = streams.pin(_terms(windows), partial(_next_batch_id, streams, table, served))
 
     def write(versions: DataFrame, batch: Batch) -> None:
-        upsert(as_stored(versions, batch.id), streams.output_dir, table, latest_versions)
+        upsert(as_stored(versions, first_id + batch.id), streams.output_dir, table, latest_versions)
 
     def write_and_serve(versions: DataFrame, batch: Batch) -> None:
         with cached(versions):
             write(versions, batch)
-            streams.serve(database.AGGREGATED_METRICS, as_stored(versions, batch.id), batch)
+            stamped = as_stored(versions, first_id + batch.id)
+            streams.serve(database.AGGREGATED_METRICS, stamped, batch)
 
     _start(streams, table.name, readings, windows, write_and_serve if served else write, "update")
 
@@ -66,7 +76,8 @@ def start_metrics(
 def start_closed_windows(
     streams: Streams, readings: DataFrame, windows: Sequence[MetricWindow]
 ) -> None:
-    """Append each window of a :func:`watermarked` stream to the processed store as it closes."""
+    """Append each window to the processed store as it closes."""
+    streams.pin(_terms(windows))
     write = partial(streams.append, tables.PROCESSED_WINDOWS)
     _start(streams, "closed", readings, windows, write, "append")
 
@@ -83,7 +94,41 @@ def _start(
     for group in passes(windows):
         name = "_".join([prefix, *(window.name for window in group)])
         trigger = min((window.refresh for window in group), key=micros)
-        streams.start(name, window_metrics(readings, *group), write, trigger, mode)
+        moved, distance = _watermarked(readings, streams.settings, group)
+        bounds = {bound: shift(bound, -distance) for bound in ("window_start", "window_end")}
+        streams.start(name, window_metrics(moved, *group).withColumns(bounds), write, trigger, mode)
+
+
+def _watermarked(
+    readings: DataFrame, settings: Settings, windows: Sequence[MetricWindow]
+) -> tuple[DataFrame, int]:
+    """The readings under a watermark, and the microseconds by which their event time was moved.
+
+    Spark's watermark starts at 1970, and would take a clock that was reset to an earlier time as
+    late even in the first batch. So time is moved forward, by a whole number of all ``windows``.
+    """
+    period = lcm(*(micros(window.slide or window.duration) for window in windows))
+    distance = -(-_BEFORE_EPOCH // period) * period
+    moved = _trusted(readings, settings).withColumn("event_time", shift("event_time", distance))
+    return moved.withWatermark("event_time", settings.lateness), distance
+
+
+def _trusted(readings: DataFrame, settings: Settings) -> DataFrame:
+    """The readings that may move the watermark: those of a device whose clock is not far ahead."""
+    rows = identified(readings)
+    return rows.where(~runs_ahead(settings.max_clock_lead)) if settings.max_clock_lead else rows
+
+
+def _terms(windows: Sequence[MetricWindow]) -> dict:
+    return {"windows": [window.name for window in windows]}
+
+
+def _next_batch_id(streams: Streams, table: tables.Table, served: bool = False) -> int:
+    """Spark counts a new checkpoint's batches from 0, but they must win over the stored rows."""
+    stored = [greatest_batch_id(streams.spark, streams.settings.database, table)] if served else []
+    if exists(streams.spark, table.path(streams.output_dir)):
+        stored += streams.read(table).agg(F.max("batch_id")).first()
+    return max([0, *(batch_id + 1 for batch_id in stored if batch_id is not None)])
 
 
 def start_deduplicated_metrics(streams: Streams, readings: DataFrame, window: MetricWindow) -> None:
@@ -93,6 +138,8 @@ def start_deduplicated_metrics(streams: Streams, readings: DataFrame, window: Me
     backlog through the state store. Here copies collapse before the shuffle, and a batch leaves
     to the next only the readings of the windows that are still open.
     """
+    table = tables.DEDUPLICATED_METRICS
+    first_id = streams.pin(_terms([window]), partial(_next_batch_id, streams, table))
     snapshots = streams.snapshots("open_readings", READING_IDENTITY)
 
     def still_open(rows: DataFrame, seen: DataFrame) -> DataFrame:
@@ -106,8 +153,8 @@ def start_deduplicated_metrics(streams: Streams, readings: DataFrame, window: Me
             before = window_metrics(remembered, window)
             now = window_metrics(without_retries(known), window)
             changed = now.join(before, ["device_id", "window_start", "reading_count"], "left_anti")
-            versions = as_stored(changed, batch.id)
-            upsert(versions, streams.output_dir, tables.DEDUPLICATED_METRICS, latest_versions)
+            versions = as_stored(changed, first_id + batch.id)
+            upsert(versions, streams.output_dir, table, latest_versions)
             snapshots.save(without_retries(still_open(known, known)), batch.id)
 
     identities = _trusted(readings, streams.settings).select(*READING_IDENTITY)
@@ -125,7 +172,10 @@ def start_location_counts(
     """
     limits, out = streams.settings.limits, streams.output_dir
     by_device = tables.DEVICE_ANOMALY_MINUTES
-    anomalies = watermarked(readings.where(breaches_any(limits)), streams.settings)
+    streams.pin(_terms([window]))
+    moved, distance = _watermarked(readings, streams.settings, [MetricWindow(window.duration)])
+    # Normal readings close windows too. A filter would be pushed below the watermark; this is not.
+    anomalies = moved.withColumn("breach", F.explode(F.when(breaches_any(limits), F.lit([True]))))
     counts = anomalies.groupBy("device_id", F.window("event_time", window.duration)).agg(
         F.count("*").alias("anomaly_count"),
         F.count_if(breaches_both(limits)).alias("critical_count"),
@@ -146,7 +196,7 @@ def start_location_counts(
         )
         replace(totals, out, tables.LOCATION_ANOMALY_MINUTES, placed.layout)
 
-    counts = counts.withColumn("window_start", F.col("window.start"))
+    counts = counts.withColumn("window_start", shift("window.start", -distance))
     streams.start("location_counts", counts, write, window.refresh, mode="update")
 
 

@@ -36,7 +36,8 @@ class Table:
             tables that take every reading in arrival order, where a shuffle would gain nothing.
         folders: Other partition folders, as expressions over the columns. They lie above the days.
         sort_by: Order inside each file, which lets Parquet statistics serve as an index.
-        sliced: For tables that streams merge into: a running day is cut into slices of minutes.
+        slice_above: For tables that streams merge into: a day with more rows is cut into slices
+            of minutes, so that a merge need not rewrite all of it.
     """
 
     name: str
@@ -45,7 +46,7 @@ class Table:
     gather: bool = True
     folders: Layout = dict
     sort_by: tuple[str, ...] = ()
-    sliced: bool = False
+    slice_above: int | None = None
 
     def path(self, folder: str) -> str:
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
@@ -66,7 +67,9 @@ def _as_a_whole() -> dict[str, Column]:
 
 
 def _by_clock() -> dict[str, Column]:
-    return {"clock": F.col("filed_by")}
+    """Undated readings are looked up by their digest, and so are filed by its first digit."""
+    bucket = F.concat(F.lit("arrival_"), F.substring(F.hex("digest"), 1, 1))
+    return {"clock": F.when(F.col("filed_by") == "arrival", bucket).otherwise(F.col("filed_by"))}
 
 
 def _by_archive_day() -> dict[str, Column]:
@@ -81,7 +84,9 @@ def _by_hours_covered() -> dict[str, Column]:
 
 
 _BY_ARRIVAL = Daily("arrival_date", "kafka_timestamp")
+_BY_WRITING = Daily("written_date", "written_at")
 _BY_WINDOW_DAY = Daily("window_date", "window_start")
+_SMALL_DAY = 50_000
 _REASON = {"reason": "string"}
 _ANOMALY_COUNTS = {"anomaly_count": "bigint", "critical_count": "bigint"}
 _STORED_ANOMALY = {"id": "bigint", **S.ANOMALY, **S.LINEAGE}
@@ -109,13 +114,34 @@ MQTT_READINGS = Table(
     },
     Daily("filed_date", "filed_at"),
     folders=_by_clock,
-    sliced=True,
+    slice_above=_SMALL_DAY,
 )
 LATE_READINGS = Table(
     "late_readings",
     {**S.READING, "window_start": "timestamp", "window_end": "timestamp", "overdue_us": "bigint"},
     _BY_ARRIVAL,
 )
+EARLY_READINGS = Table(
+    "early_readings",
+    {"device_id": "string", **S.TIMES, **S.MEASURES, "job": "string", **_REASON},
+    _BY_ARRIVAL,
+)
+RETIMED_READINGS = Table(
+    "retimed_readings",
+    {
+        **S.pick(S.READING, ["reading_id", "device_id", "event_time", "kafka_timestamp"]),
+        **S.MEASURES,
+        "offset_us": "bigint",
+        "corrected_time": "timestamp",
+    },
+    _BY_ARRIVAL,
+    gather=False,
+)
+RECOVERED_READINGS = Table(
+    "recovered/sensor_readings",
+    {**S.POSITION, "item_no": "int", "id_source": "string", **S.READING},
+    _BY_ARRIVAL,
+)
 TRANSPORT_PAIRS = Table(
     "transport_pairs", {**S.DELIVERY, "delay_us": "bigint"}, _BY_ARRIVAL, gather=False
 )
@@ -131,6 +157,7 @@ DELIVERIES = Table(
 # Quarantines
 
 MESSAGE_QUARANTINE = Table("message_quarantine", {**S.MESSAGE, **_REASON}, _BY_ARRIVAL)
+UNRECOVERED_MESSAGES = replace(MESSAGE_QUARANTINE, name="recovered/message_quarantine")
 MQTT_QUARANTINE = Table(
     "mqtt_quarantine", {**S.MQTT_MESSAGE, **_REASON}, Daily("arrival_date", "received_at")
 )
@@ -147,8 +174,10 @@ DEVICE_QUARANTINE = Table("device_quarantine", {**S.DEVICE, **_REASON})
 
 # Archive
 
-ARCHIVE_LINES = Table("archive_lines", S.ARCHIVE_LINE)
-MANIFEST = Table("raw_batch_manifest", S.MANIFEST_ENTRY, gather=False)
+ARCHIVE_LINES = Table(
+    "archive_lines", S.ARCHIVE_LINE, folders=_by_archive_day, sort_by=("s3_key", "line_no")
+)
+MANIFEST = Table("raw_batch_manifest", S.MANIFEST_ENTRY, _BY_WRITING, gather=False)
 
 # Anomalies
 
@@ -180,7 +209,7 @@ FAULT_WARNINGS = Table(
 ALERTS = Table(
     "alerts",
     {"device_id": "string", "alert_at": "timestamp", "severity": "string"},
-    Daily("alert_date", "alert_at"),
+    folders=_by_hours_covered,
 )
 ANOMALY_EPISODES = Table(
     "anomaly_episodes",
@@ -196,7 +225,7 @@ DEVICE_ANOMALY_MINUTES = Table(
         "location": "string",
     },
     _BY_WINDOW_DAY,
-    sliced=True,
+    slice_above=_SMALL_DAY,
 )
 LOCATION_ANOMALY_MINUTES = Table(
     "location_anomaly_minutes",
@@ -217,7 +246,7 @@ AGGREGATED_METRICS = Table(
     _BY_WINDOW_DAY,
     folders=_by_window_length,
     sort_by=("device_id",),
-    sliced=True,
+    slice_above=_SMALL_DAY,
 )
 METRIC_UPDATES = Table("metric_updates", S.WINDOW_VERSION)
 SLIDING_METRICS = replace(AGGREGATED_METRICS, name="sliding_metrics")
