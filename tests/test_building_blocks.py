@@ -7,10 +7,11 @@ from itertools import combinations, groupby, pairwise
 from random import Random
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeline.operators import incidents, ordering
+from gaugeline.operators import co_alarms, incidents, ordering
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.operators.graph import connected_components
 from gaugeline.operators.quantiles import exact_percentiles, median_and_spread
@@ -164,6 +165,44 @@ def test_alerts_follow_a_long_unbroken_burst(spark, limit):
     assert_rows(fetch(incidents.alerts(breaches, "10 seconds", limit=limit)), expected)
 
 
+def test_two_hundred_thousand_alerts_of_one_device_need_no_long_walk(spark):
+    seconds = [607 * (n // 3) + (0, 299, 300)[n % 3] for n in range(300_000)]
+    expected = [0]
+    for second in seconds:
+        if second >= expected[-1] + 300:
+            expected.append(second)
+    rows = ({"device_id": "a", "event_time": at(second), "critical": False} for second in seconds)
+    columns = {"device_id": "string", "event_time": "timestamp", "critical": "boolean"}
+    raised = incidents.alerts(frame(spark, rows, columns), "5 minutes")
+    assert sorted(raised.toArrow()["alert_at"].to_pylist()) == [at(second) for second in expected]
+    assert len(expected) == 200_000
+
+
+def test_storms_with_random_members_give_exact_links_from_few_edges(spark, monkeypatch):
+    present = np.random.default_rng(1).random((2_000, 14)) < 0.3
+    linked = present.astype(int) @ present.T >= 2
+    links = linked.sum(axis=1) - linked.diagonal()
+    events = [
+        {"device_id": f"d{device:04}", "event_timestamp": at(30 * window)}
+        for device, window in np.argwhere(present).tolist()
+    ]
+    devices = ({"device_id": f"d{device:04}", "location": "hall"} for device in range(2_000))
+
+    def counted(edges):
+        assert edges.count() < 10 * len(present)
+        return connected_components(edges)
+
+    monkeypatch.setattr(co_alarms, "connected_components", counted)
+    monkeypatch.setattr(co_alarms, "_TILE", 500)
+    groups = co_alarm_groups(
+        frame(spark, events, {"device_id": "string", "event_timestamp": "timestamp"}),
+        frame(spark, devices, {"device_id": "string", "location": "string"}),
+    )
+    size = np.count_nonzero(links)
+    expected = [(f"d{device:04}", size, count) for device, count in enumerate(links) if count]
+    assert fetch(groups, "device_id", "group_size", "link_count") == expected
+
+
 @pytest.mark.parametrize("crowd, min_shared", [(1, 2), (4, 1), (4, 2), (4, 3), (1_000, 2)])
 def test_co_alarm_groups_do_not_depend_on_what_counts_as_crowded(spark, crowd, min_shared):
     draw = Random(8)

@@ -11,15 +11,21 @@ from pyspark.sql import DataFrameWriter
 
 from gaugeline import Database, jdbc, tables
 from gaugeline.operators.anomalies import OFFSET_BITS
-from gaugeline.plans import sql, streams
-from gaugeline.plans.serving import serving_database_load
+from gaugeline.operators.windows import RECOMPUTED
+from gaugeline.plans import dashboards, detection, fleet, metrics, sql, streams
+from gaugeline.plans.serving import (
+    serving_database_load,
+    serving_database_overview,
+    serving_database_repair,
+)
 from gaugeline.sinks import database as serving
-from gaugeline.sources.database import read_serving_table
-from gaugeline.sources.parquet import read_output
+from gaugeline.sources.database import read_served, read_serving_table
+from gaugeline.sources.parquet import read_output, read_table
 from tests import awkward
 from tests.support import (
     NAN,
     assert_matches_sql,
+    assert_rows,
     at,
     fetch,
     forget_last_commit,
@@ -27,6 +33,7 @@ from tests.support import (
     land,
     message,
     payload,
+    sample_dir,
 )
 
 METRICS = serving.AGGREGATED_METRICS
@@ -145,3 +152,104 @@ def test_the_registry_reaches_the_database_whole_then_by_changes(spark, data, se
 def test_an_unreachable_database_raises(spark):
     with pytest.raises(Py4JJavaError):
         serving.merge(versions(spark, a=(1, 1)), Database("jdbc:nowhere:none"), METRICS)
+
+
+def mirror(spark, database, data_dir: str, out: str) -> None:
+    for name in ("ANOMALY_EVENTS", "AGGREGATED_METRICS", "DEVICE_REGISTRY", "MANIFEST"):
+        rows = read_table(spark, data_dir, getattr(tables, name))
+        serving.deliver(rows, database, getattr(serving, name), out, "mirror")
+
+
+def test_a_recomputed_window_wins_and_loses_by_its_readings_alone(spark, database, out):
+    in_parts = replace(database, rows_per_transaction=2)
+    for load in (
+        versions(spark, a=(9, 1), b=(9, 3), c=(RECOMPUTED, 2), d=(RECOMPUTED, 2), e=(None, 2)),
+        versions(spark, a=(RECOMPUTED, 2), b=(RECOMPUTED, 2), c=(9, 1), d=(9, 3), e=(0, 1)),
+    ):
+        serving.deliver(load, in_parts, METRICS, out, "load")
+    assert held(spark, database, "device_id", "reading_count") == [*zip("abcde", [2, 3, 2, 3, 1])]
+
+
+def test_mending_again_changes_nothing(spark, settings, database):
+    sample, contents = sample_dir("sf0.01"), []
+    mirror(spark, database, sample, settings.output_dir)
+    for _ in range(2):
+        report = serving_database_repair(spark, sample, replace(settings, database=database))
+        assert_matches_sql(report, sql.statement("serving_database_repair"), sample)
+        contents.append(held(spark, database))
+    assert contents[0] == contents[1]
+
+
+def test_upkeep_reaches_the_database(spark, settings, database):
+    sample, served = sample_dir("sf0.001"), replace(settings, database=database)
+    mirror(spark, database, sample, settings.output_dir)
+    detection.anomaly_backfill_from_archive(spark, sample, served)
+    metrics.window_metrics_repair(spark, sample, served)
+    metrics.window_metrics_upsert(spark, sample, served)
+    metrics.window_metrics_backfill(spark, sample, served)
+    built = fleet.device_registry_build(spark, sample, served).where("length(device_id) <= 64")
+    for table, columns in (
+        (tables.ANOMALY_EVENTS, ("device_id", "event_timestamp")),
+        (tables.AGGREGATED_METRICS, ("device_id", "window_start", "window_end", "reading_count")),
+    ):
+        kept = read_output(spark, settings.output_dir, table).where("length(device_id) <= 64")
+        assert fetch(read_served(spark, database, table), *columns) == fetch(kept, *columns)
+    devices = read_served(spark, database, tables.DEVICE_REGISTRY)
+    assert built.join(devices, "device_id", "left_anti").isEmpty()
+
+
+def test_dashboards_read_the_database_in_even_parts(spark, out, database):
+    sample = sample_dir("sf0.01")
+    mirror(spark, database, sample, out)
+    for job, columns in (
+        (dashboards.recent_anomalies, ("device_id", "event_timestamp")),
+        (dashboards.latest_anomalies, ("device_id", "event_timestamp")),
+        (dashboards.latest_window_metrics, ("device_id", "window_start", "reading_count")),
+        (dashboards.temperature_panel, ("device_id", "window_start")),
+        (dashboards.latest_manifest_entries, ()),
+        (dashboards.top_devices_by_location, ()),
+    ):
+        served = job(spark, "nowhere", database=database)
+        assert_rows(fetch(served, *columns), fetch(job(spark, sample), *columns))
+    sizes = read_served(spark, database, tables.ANOMALY_EVENTS).rdd.glom().map(len).collect()
+    assert len(sizes) == database.max_connections and max(sizes) < 1.1 * min(sizes)
+
+
+def test_the_overview_reads_what_another_program_stored_and_adds_no_table(
+    spark, data, settings, database
+):
+    with jdbc.transaction(spark, database) as statement:
+        columns = "device_id VARCHAR(64), event_timestamp TIMESTAMP, batch_id INT, note INT"
+        statement.execute(f"CREATE TABLE telemetry.anomaly_events ({columns})")
+        for time in ("2025-03-07 11:59:59", "2025-03-07 12:00:00", "2025-03-08 12:00:00"):
+            statement.execute(f"INSERT INTO telemetry.anomaly_events VALUES ('a', '{time}', 0, 0)")
+    overview = serving_database_overview(spark, data, replace(settings, database=database))
+    assert fetch(overview, "device_id", "anomaly_count", "recent_count") == [("a", 3, 2)]
+    with jdbc.transaction(spark, database) as statement:
+        assert not jdbc.table_exists(statement, database, METRICS.name)
+
+
+def test_the_statements_for_postgresql():
+    postgres, table = Database("jdbc:postgresql://unused/db", schema="s"), serving.DEVICE_REGISTRY
+    insert = (
+        "INSERT INTO s.device_registry (device_id, device_type, location, first_seen, last_seen) "
+        "SELECT DISTINCT CAST(device_id AS VARCHAR(64)), CAST(device_type AS VARCHAR(64)), "
+        "CAST(location AS VARCHAR(128)), CAST(first_seen AS TIMESTAMP WITH TIME ZONE), "
+        "CAST(last_seen AS TIMESTAMP WITH TIME ZONE) FROM stage s"
+    )
+    assert serving._create_statements(table, postgres, "stage") == [
+        "CREATE TABLE s.device_registry (device_id VARCHAR(64) NOT NULL, "
+        "device_type VARCHAR(64) NOT NULL, location VARCHAR(128), "
+        "first_seen TIMESTAMP WITH TIME ZONE NOT NULL, "
+        "last_seen TIMESTAMP WITH TIME ZONE NOT NULL)",
+        insert,
+        "ALTER TABLE s.device_registry ADD PRIMARY KEY (device_id)",
+    ]
+    assert serving._merge_statements(table, postgres, "stage")[1:] == [
+        "DELETE FROM s.device_registry t WHERE EXISTS "
+        "(SELECT 1 FROM stage s WHERE t.device_id = s.device_id AND (s.last_seen >= t.last_seen))",
+        f"{insert} WHERE NOT EXISTS "
+        "(SELECT 1 FROM s.device_registry t WHERE t.device_id = s.device_id)",
+    ]
+    recent, _ = serving._anomaly_views("s.anomaly_events", postgres)
+    assert "WHERE event_timestamp >= CURRENT_TIMESTAMP - INTERVAL '24' HOUR" in recent

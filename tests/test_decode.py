@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from gaugeline.functions import json
 from gaugeline.functions.time import micros
 from gaugeline.operators.decode import decode, encode, field_profile
-from gaugeline.plans.messages import message_quarantine
+from gaugeline.plans.messages import message_quarantine, quarantine_recovery
 from gaugeline.schemas import MESSAGE, PAYLOAD, RECORD
 from gaugeline.sources.parquet import read_table
-from gaugeline.tables import BROKER_MESSAGES, SENSOR_READINGS
+from gaugeline.tables import BROKER_MESSAGES, SENSOR_READINGS, UNRECOVERED_MESSAGES
 from tests.support import INF, NAN, assert_rows, at, fetch, frame, land, message, payload, reading
 
 
@@ -38,6 +38,11 @@ def test_fields_and_reasons(spark):
         (b'{"device_id": "a"}{"device_id": "b"}', "a", None, None),
         (b'{"device_id": "a", "_unparsed": "x"}', "a", None, None),
         (b'{"device_id": 5}', "5", None, None),
+        (b'{"device_id" : 1.50, "temperature": "+INF"}', "1.50", None, None),
+        (b'{"inner": {"device_id": 2.0}, "device_id": -1e3}', "-1e3", None, None),
+        (b'{"device_id": NaN, "temperature": "-INF"}', "NaN", None, None),
+        (b'{"device_id": "1.50", "humidity": "+INF", "temperature": 1e999}', "1.50", INF, None),
+        (b'{"device_id": "\\"NaN\\""}', '"NaN"', None, None),
         (b'{"device_id": [1, true]}', "[1,true]", None, None),
         (b'{"device_id": ""}', "", None, None),
         (b'{"pad": "' + b"x" * 100_000 + b'", "device_id": "a"}', "a", None, None),
@@ -73,14 +78,47 @@ def test_event_time_is_iso_8601_in_utc_or_else_the_arrival(spark):
         "2024-12-31 10:00:01": utc(10, 0, 1),
         "2024-12-31T10:05+01:00": utc(9, 5),
         "2024-12-31": utc(),
+        "20241231T100001Z": utc(10, 0, 1),
+        "20241231T100001.25-0130": utc(11, 30, 1, 250_000),
+        "20241231T1005": utc(10, 5),
     }
     invalid = ["2024-02-30T00:00:00Z", "2024-12-31T25:00:00Z", "2024-12-31T10:00:00+19:00"]
-    invalid += ["10:00:01", "now", "", "173560", 173560, 1735603642914, True, None]
+    invalid += ["10:00:01", "now", "", "173560", 173560, 20241231, 1735603642914, True, None]
     cases |= dict.fromkeys(invalid, at(0))
     actual = decoded(spark, [payload(timestamp=text) for text in cases], "event_time")
     assert actual == list(enumerate(cases.values()))
 
 
+def test_an_epoch_number_keeps_its_spelling(spark):
+    found = decoded(spark, [b'{"timestamp": 1735689600.120}'], "timestamp")
+    assert found == [(0, "1735689600.120")]
+
+
+def test_readings_are_won_back_from_arrays_and_keys_and_the_rest_stays_quarantined(
+    spark, data, settings
+):
+    mixed = b'[{"humidity": 1}, null, "{\\"humidity\\": 2}", {"device_id": 1.50, "pressure": NaN}]x'
+    cases = [
+        (mixed, "k"),
+        (b'{"Device_ID": "a", "vibration": 3}', " k "),
+        (b'{"vibration": 4}', ""),
+        (b'[{"device_id": "a"}, [{"humidity": 5}]]', "k"),
+        (b'[{"humidity": 6}, {"humid', "k"),
+        (payload(), "k"),
+    ]
+    rows = [{**message(n, body), "message_key": key} for n, (body, key) in enumerate(cases)]
+    land(data, BROKER_MESSAGES, rows)
+    for _ in range(2):
+        found = quarantine_recovery(spark, data, settings)
+    assert fetch(found, "kafka_offset", "item_no", "id_source", "device_id") == [
+        (0, 1, "message_key", "k"),
+        (0, 4, "payload", "1.50"),
+        (1, 1, "message_key", " k "),
+    ]
+    left = read_table(spark, settings.output_dir, UNRECOVERED_MESSAGES)
+    assert fetch(left, "kafka_offset", "payload") == [(n, cases[n][0]) for n in (2, 3, 4)]
+
+
 def test_labels_take_only_booleans(spark):
     bodies = [payload(simulated_anomaly=label) for label in (True, False, 1, "true", None)]
     labels = [row[1] for row in decoded(spark, bodies, "simulated_anomaly")]

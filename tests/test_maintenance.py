@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pytest
 
-from gaugeline import MetricWindow, Settings, tables
+from gaugeline import Days, MetricWindow, Retention, Settings, tables
 from gaugeline.operators.archive import hour_folders
 from gaugeline.operators.decode import decode
-from gaugeline.plans import archive, detection, fleet, metrics, sql, streams
+from gaugeline.plans import archive, dashboards, detection, fleet, metrics, sql, streams
 from gaugeline.schemas import LINE_KEY, PAYLOAD, POSITION
 from gaugeline.session import configured
+from gaugeline.settings import MINUTE
+from gaugeline.sinks.parquet import append
 from gaugeline.sources.parquet import read_output, read_table
 from tests import awkward
 from tests.support import (
@@ -157,3 +159,69 @@ def test_backfill_takes_its_durations_from_the_settings(spark, data, settings):
         (at(300), "5 minutes", 2),
         (at(600), "5 minutes", 1),
     ]
+
+
+def test_only_more_readings_replace_a_backfilled_window(spark, data, settings):
+    land(data, tables.SENSOR_READINGS, [reading(name, t) for name in "ab" for t in (0, 1)])
+    metrics.window_metrics_backfill(spark, data, replace(settings, windows=(MINUTE,)))
+    out = settings.output_dir
+    ids = fetch(read_output(spark, out, tables.AGGREGATED_METRICS).dropna(subset="id"), "id")
+    window = {"window_start": at(0), "window_end": at(60), "window_duration": "1 minute"}
+    updates = [
+        {**window, "device_id": name, "reading_count": count, "batch_id": 7}
+        for name, count in (("a", 1), ("b", 3))
+    ]
+    land(out, tables.METRIC_UPDATES, updates)
+    merged = metrics.window_metrics_upsert(spark, out, settings)
+    assert fetch(merged, "device_id", "reading_count") == [("a", 2), ("b", 3)]
+    assert fetch(read_output(spark, out, tables.AGGREGATED_METRICS), "id") == ids
+
+
+def test_replays_of_different_days_share_no_position(spark, settings):
+    for day in ("2024-12-22", "2024-12-23"):
+        archive.archive_replay_messages(spark, sample_dir("sf0.01"), settings, Days.parse(day))
+    landed = read_output(spark, settings.output_dir, tables.REPLAYED_MESSAGES)
+    assert landed.select(*POSITION).distinct().count() == landed.count() > 1_000
+
+
+def test_retention_keeps_rows_at_the_limit_and_keys_without_an_hour(spark, data, settings):
+    hours = ["03/day=08/hour=07", "03/day=08/hour=08", "02/day=30/hour=00", "03/day=01/hour=24"]
+    keys = [f"raw/year=2025/month={hour}/x" for hour in hours] + ["notes.txt"]
+    land(data, tables.ARCHIVE_LINES, [{"s3_key": key} for key in keys * 2])
+    land(data, tables.MANIFEST, [{"s3_key": key, "written_at": at(0)} for key in keys])
+    land(data, tables.ANOMALY_EVENTS, [{"event_timestamp": at(t)} for t in (-60.000001, -60, -60)])
+    windows = [{"id": t, "window_start": at(t - 30), "window_end": at(t)} for t in (-121, -120)]
+    land(data, tables.AGGREGATED_METRICS, windows)
+    short = replace(settings, retention=Retention("1 day", "1 minute", "2 minutes", at(0)))
+    for _ in range(2):
+        assert fetch(archive.history_retention(spark, data, short)) == [
+            ("anomalies", 2, 1, at(-60)),
+            ("archive", 8, 2, at(-86_400)),
+            ("manifest", 4, 1, at(-86_400)),
+            ("metrics", 1, 1, at(-120)),
+        ]
+    (retained,) = Path(settings.output_dir, "retained").iterdir()
+    again = archive.history_retention(spark, str(retained), replace(short, output_dir=None))
+    assert fetch(again, "expired_count") == [(0,)] * 4
+    with pytest.raises(ValueError, match="other retentions"):
+        archive.history_retention(spark, data, settings, as_of=at(0))
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (dashboards.latest_anomalies, tables.ANOMALY_EVENTS),
+        (dashboards.recent_anomalies, tables.ANOMALY_EVENTS),
+        (dashboards.latest_window_metrics, tables.AGGREGATED_METRICS),
+        (dashboards.latest_manifest_entries, tables.MANIFEST),
+    ],
+)
+def test_the_newest_rows_are_found_without_opening_old_days(spark, out, job, table):
+    sample = sample_dir("sf0.01")
+    append(read_table(spark, sample, table), out, table, "all")
+    for days in {day.parent for day in Path(table.path(out)).rglob(f"{table.daily.folder}=*")}:
+        # Not Parquet at all, on purpose: opening this day would fail the read.
+        old = days / f"{table.daily.folder}=1999-01-01/load=all"
+        old.mkdir(parents=True)
+        (old / "part-0.parquet").write_text("unreadable")
+    assert_rows(fetch(job(spark, out)), fetch(job(spark, sample)))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import shutil
-from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from tests.support import at, fetch, frame, land, message
 COUNTS = Table(
     "counts", {"key": "bigint", "n": "bigint"}, folders=lambda: {"tens": F.floor(F.col("key") / 10)}
 )
+TIMED = Table("counts", {"key": "timestamp", "n": "bigint"}, Daily("date", "key"), slice_above=50)
 
 
 def counts(spark, values: dict[int, int]):
@@ -83,23 +84,41 @@ def test_upsert_restores_a_partition_that_a_crash_lost_in_mid_swap(spark, out, m
     assert stored(spark, out) == [(1, 6), (2, 7)]
 
 
-def test_a_running_day_is_merged_in_slices_and_keeps_them_when_it_is_over(spark, out, monkeypatch):
-    columns = {"key": "timestamp", "n": "bigint"}
-    table = Table("counts", columns, Daily("date", "key"), sliced=True)
-    noon = (datetime.now(UTC) + timedelta(days=1)).replace(hour=12, minute=0)
-    later, past = noon + timedelta(minutes=7), at(0)
+def rows_written(spark, out: str, minutes: dict[int, int]) -> int:
+    before = files(out)
+    rows = ({"key": at(60 * minute), "n": n} for minute, n in minutes.items())
+    parquet.upsert(frame(spark, rows, TIMED.columns), out, TIMED, highest)
+    return sum(pq.read_metadata(file).num_rows for file in files(out) - before)
 
-    def merge(values: dict) -> None:
-        rows = frame(spark, ({"key": key, "n": n} for key, n in values.items()), columns)
-        parquet.upsert(rows, out, table, highest)
 
-    merge({past: 1, noon: 1, later: 1})
-    assert {file.parent.name for file in files(out)} == {"slice=day", "slice=1200", "slice=1205"}
-    untouched = files(out, f"date={noon.date()}/slice=1200")
-    monkeypatch.setattr(parquet, "before_today", lambda _: F.lit(True))
-    merge({past: 2, later: 2})
-    assert fetch(read_output(spark, out, table)) == [(past, 2), (noon, 1), (later, 2)]
-    assert files(out, f"date={noon.date()}/slice=1200") == untouched
+def test_one_row_on_a_large_finished_day_rewrites_only_its_five_minutes(spark, out):
+    assert rows_written(spark, out, dict.fromkeys(range(60), 1)) == 60
+    assert rows_written(spark, out, {17: 2}) == 5
+    assert rows_written(spark, out, {600: 1}) == 1
+    expected = [(at(60 * minute), 2 if minute == 17 else 1) for minute in [*range(60), 600]]
+    assert fetch(read_output(spark, out, TIMED)) == expected
+
+
+@pytest.mark.parametrize("crash", [False, True])
+def test_a_small_day_is_one_folder_until_it_outgrows_that(spark, out, monkeypatch, crash):
+    def slices() -> set[str]:
+        return {file.parent.name for file in files(out, "date=2025-03-09")}
+
+    def lose_one_slice(rows, *placement):
+        swap(rows.where(F.col("key") < at(1_800)), *placement)
+        raise OSError("lost the machine")
+
+    rows_written(spark, out, dict.fromkeys(range(10, 40), 1))
+    assert rows_written(spark, out, {0: 1}) == 31 and slices() == {"slice=0910"}
+    more, swap = dict.fromkeys(range(35, 60), 2), parquet.replace
+    if crash:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(parquet, "replace", lose_one_slice)
+            rows_written(spark, out, more)
+    rows_written(spark, out, more)
+    assert len(slices()) == 11 and rows_written(spark, out, {12: 1}) == 5
+    expected = [(at(60 * minute), 1 + (minute >= 35)) for minute in [0, *range(10, 60)]]
+    assert fetch(read_output(spark, out, TIMED)) == expected
 
 
 def test_tasks_that_die_halfway_and_run_again_neither_lose_nor_double_rows(spark, out):

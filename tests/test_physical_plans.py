@@ -82,7 +82,7 @@ def test_a_payload_is_parsed_in_one_place_however_its_fields_are_filtered(spark,
     decoded = decode(read_table(spark, sample_dir("sf0.001"), BROKER_MESSAGES))
     steps = explain(window_metrics(breaching(decoded), MINUTE)).splitlines()
     assert sum("from_json" in step for step in steps) == 1
-    assert sum("RLIKE" in step for step in steps) == 1
+    assert sum(bool(re.search(r"RLIKE\(\S*timestamp, \^\\d\{4", step)) for step in steps) == 1
 
 
 def test_a_lookup_splits_a_hot_key_even_between_two_groupings(spark, explain):

@@ -63,6 +63,49 @@ def test_a_large_backlog_is_archived_in_parts_but_no_reading_in_it_is_late(spark
     assert fetch(manifest, "batch_id", "record_count") == [(0, 1), (1, 1), (2, 1)]
 
 
+def test_metrics_quarantine_and_early_readings_add_up_to_the_archive(spark, data, settings):
+    reset, fast = payload(timestamp="1970-01-01T00:00:10+01:00"), payload("fast", 900)
+    land(data, BROKER_MESSAGES, [*FIRST, message(3, reset), message(4, fast)])
+    counts = streams.stream_processor_run(spark, data, replace(settings, max_clock_lead="1 minute"))
+    counts = dict(fetch(counts, "output_name", "reading_count"))
+    parts = [counts[name] for name in ("metrics_30s", "quarantine", "early")]
+    assert parts == [3, 1, 1] and counts["archive"] == 5 and counts["metrics_1m"] == 3
+
+
+def test_other_windows_or_another_checkpoint_are_refused_before_anything_is_written(
+    spark, data, settings, tmp_path
+):
+    land(data, BROKER_MESSAGES, FIRST)
+    streams.stream_processor_run(spark, data, settings)
+    land(data, BROKER_MESSAGES, SECOND)
+    for changed in (
+        replace(settings, windows=(*settings.windows, MetricWindow("5 minutes"))),
+        replace(settings, checkpoint_dir=str(tmp_path / "elsewhere")),
+    ):
+        with pytest.raises(ValueError, match="new_checkpoint"):
+            streams.stream_processor_run(spark, data, changed)
+    assert fetch(streams.stream_processor_run(spark, data, settings)) == report(4, 1, 2)
+
+
+def test_the_windows_of_a_deliberately_new_checkpoint_win(spark, data, settings, tmp_path):
+    for rows in (FIRST[:1], FIRST[1:]):
+        land(data, BROKER_MESSAGES, rows)
+        streams.stream_window_metrics_1m(spark, data, settings)
+    land(data, BROKER_MESSAGES, SECOND)
+    afresh = replace(settings, checkpoint_dir=str(tmp_path / "elsewhere"), new_checkpoint=True)
+    assert fetch(streams.stream_window_metrics_1m(spark, data, afresh), "reading_count") == [(3,)]
+
+
+def test_a_replayed_batch_keeps_its_time_in_the_manifest(spark, data, settings):
+    land(data, BROKER_MESSAGES, FIRST)
+    entries = []
+    for _ in range(2):
+        streams.stream_archive_manifest(spark, data, settings)
+        entries.append(fetch(read_output(spark, settings.output_dir, tables.MANIFEST)))
+        forget_last_commit(settings)
+    assert entries[0] == entries[1]
+
+
 def test_a_failed_write_ends_the_run_and_the_next_run_makes_up_for_it(
     spark, data, settings, monkeypatch
 ):

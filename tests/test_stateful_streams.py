@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 from random import Random
@@ -11,6 +12,7 @@ import pytest
 
 from gaugeline import tables
 from gaugeline.catalog import register_views
+from gaugeline.operators import transport
 from gaugeline.plans import sql, streams
 from gaugeline.sources.parquet import read_output
 from gaugeline.tables import BROKER_MESSAGES, DEVICE_REGISTRY, MQTT_MESSAGES, SENSOR_READINGS
@@ -36,6 +38,15 @@ def hot(*seconds: float, device: str = "a") -> list[dict]:
     return [reading(device, second, temperature=99.0) for second in seconds]
 
 
+def over_mqtt(taken: float, received: float) -> dict:
+    return {"topic": "t", "received_at": at(received), "payload": payload("a", taken)}
+
+
+def left_waiting(spark, settings, batch_id: int) -> list[tuple]:
+    room = Path(settings.output_dir, "_checkpoints/transport_match/waiting_deliveries")
+    return fetch(spark.read.parquet(*map(str, room.glob(f"{batch_id}~*"))), "reading_id")
+
+
 def state_rows(spark, settings, query: str) -> int:
     checkpoint = f"{settings.output_dir}/_checkpoints/{query}"
     return spark.read.format("statestore").load(checkpoint).count()
@@ -91,6 +102,34 @@ def test_a_fast_clock_can_be_kept_from_closing_all_windows(spark, data, settings
         guarded = replace(settings, max_clock_lead=lead)
         stored = streams.stream_window_metrics_1m(spark, data, guarded)
     assert fetch(stored, "window_start", "reading_count") == [(at(t), n) for t, n in expected]
+    early = read_output(spark, settings.output_dir, tables.EARLY_READINGS)
+    set_aside = [("fast", "metrics_1m", "clock_ahead")] if lead else []
+    assert fetch(early, "device_id", "job", "reason") == set_aside
+
+
+@pytest.mark.parametrize(
+    "job, count, expected",
+    [
+        (streams.stream_window_metrics_30s, "reading_count", 3),
+        (streams.stream_window_metrics_1m, "reading_count", 3),
+        (streams.stream_sliding_window_metrics, "reading_count", 6),
+        (streams.stream_processed_windows, "reading_count", 4),
+        (streams.stream_deduplicated_window_metrics, "reading_count", 3),
+        (streams.stream_location_anomaly_counts, "anomaly_count", 3),
+    ],
+)
+def test_a_first_backlog_counts_whole_whatever_its_clocks_and_files(
+    spark, data, settings, job, count, expected
+):
+    land(data, DEVICE_REGISTRY, [])
+    for text in ("2025-03-09T09:00:00Z", "1970-01-01T00:00:10+01:00", "1901-01-01T00:00:00Z"):
+        body, time = payload(timestamp=text, vibration=99.0), datetime.fromisoformat(text)
+        land(data, BROKER_MESSAGES, [message(0, body)])
+        land(data, SENSOR_READINGS, [reading(event_time=time)])
+    one_by_one = replace(settings, max_files_per_batch=1)
+    stored = fetch(job(spark, data, one_by_one), "window_start", count)
+    assert sum(n for _, n in stored) == expected
+    assert datetime.fromisoformat("1969-12-31T23:00:00Z") in dict(stored)
 
 
 def test_a_window_reaches_the_processed_store_once_when_it_has_closed(spark, data, settings):
@@ -155,6 +194,14 @@ def test_location_counts_keep_devices_distinct_across_batches(spark, data, setti
     assert fetch(counts) == [(None, at(180), 1, 0, 1), ("yard", at(0), 3, 1, 2)]
 
 
+def test_normal_readings_close_the_windows_of_locations(spark, data, settings):
+    land(data, DEVICE_REGISTRY, [])
+    for rows in (messages(1, vibration=99.0) + messages(180), messages(59, 60, vibration=99.0)):
+        land(data, BROKER_MESSAGES, rows)
+        counts = streams.stream_location_anomaly_counts(spark, data, settings)
+    assert fetch(counts, "window_start", "anomaly_count") == [(at(0), 1), (at(60), 1)]
+
+
 def test_a_late_anomaly_bridges_two_episodes_in_different_hours(spark, data, settings):
     def run():
         episodes = streams.stream_anomaly_episodes(spark, data, settings)
@@ -171,15 +218,22 @@ def test_the_cooldown_holds_across_batches_restarts_and_replays(spark, data, set
     def run():
         return fetch(streams.stream_alert_cooldown(spark, data, settings), "device_id", "alert_at")
 
-    around_the_end = hot(-400, 0, 299, 300, 599) + hot(1, device="b")
+    around_the_end = hot(-300, -299, 0, 299, 300, 599) + hot(1, device="b")
     for rows in (hot(0, 200), [reading("a", 250)], around_the_end):
         land(data, SENSOR_READINGS, rows)
         alerts = run()
-    assert alerts == [("a", at(0)), ("a", at(300)), ("b", at(1))]
+    assert alerts == [("a", at(-300)), ("a", at(0)), ("a", at(300)), ("b", at(1))]
     forget_last_commit(settings)
     assert run() == alerts
 
 
+def test_an_anomaly_from_the_future_mutes_nothing_before_it(spark, data, settings):
+    for rows in (hot(10**9), hot(*range(0, 36_000, 3_600), 10**9 - 299)):
+        land(data, SENSOR_READINGS, rows)
+        alerts = streams.stream_alert_cooldown(spark, data, settings)
+    assert fetch(alerts, "alert_at") == [(at(t),) for t in [*range(0, 36_000, 3_600), 10**9]]
+
+
 def test_a_device_turns_silent_without_sending_anything(spark, data, settings):
     def run():
         return fetch(streams.stream_device_status(spark, data, settings), "device_id", "status")
@@ -215,9 +269,6 @@ def test_mqtt_copies_without_a_device_time_are_one_reading_days_apart(spark, dat
 
 
 def test_transports_match_across_batches_and_old_messages_are_forgotten(spark, data, settings):
-    def over_mqtt(taken: float, received: float) -> dict:
-        return {"topic": "t", "received_at": at(received), "payload": payload("a", taken)}
-
     batches = [
         (messages(0), [over_mqtt(60, 50)]),
         (messages(60, 9_000), [over_mqtt(0, 120), over_mqtt(1, 9_000)]),
@@ -227,8 +278,30 @@ def test_transports_match_across_batches_and_old_messages_are_forgotten(spark, d
         land(data, MQTT_MESSAGES, mqtt)
         pairs = streams.stream_transport_match(spark, data, settings)
     assert fetch(pairs, "reading_id", "delay_us") == [("a@0", 120_000_000), ("a@60", -10_000_000)]
-    waiting = left_by_batch(spark, settings, "transport_match/waiting_deliveries", 1)
-    assert fetch(waiting, "reading_id") == [("a@1",), ("a@9000",)]
+    assert left_waiting(spark, settings, 1) == [("a@1",), ("a@9000",)]
+
+
+def test_while_one_transport_is_silent_each_delivery_is_written_once_and_still_finds_its_pair(
+    spark, data, settings, monkeypatch
+):
+    def counted(arrived, waiting, tolerance):
+        read.append(waiting.count())
+        return new_pairs(arrived, waiting, tolerance)
+
+    read, new_pairs = [], transport.new_pairs
+    monkeypatch.setattr(transport, "new_pairs", counted)
+    land(data, MQTT_MESSAGES, [over_mqtt(0, 1)])
+    for table, rows in (
+        (BROKER_MESSAGES, messages(*range(0, 86_400, 60))),
+        (BROKER_MESSAGES, messages(90_000)),
+        (MQTT_MESSAGES, [over_mqtt(60, 61)]),
+        (MQTT_MESSAGES, [over_mqtt(90_000, 90_001)]),
+    ):
+        land(data, table, rows)
+        pairs = streams.stream_transport_match(spark, data, settings)
+    assert fetch(pairs, "reading_id") == [("a@0",), ("a@60",), ("a@90000",)]
+    assert [len(left_waiting(spark, settings, batch)) for batch in range(4)] == [1_441, 1, 1, 1]
+    assert read == [0, 0, 1_440, 1]
 
 
 def test_transports_that_advance_unevenly_give_each_pair_once(spark, data, settings):
