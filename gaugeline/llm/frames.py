@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators.joins import lookup
 from gaugeline.session import configured
 from gaugeline.sources.parquet import spread
-from gaugeline.storage import literal_glob, materialise
+from gaugeline.storage import Save, Scratch, literal_glob, materialise
 
 Derive = Callable[[Column], Mapping[str, Column]]
 
@@ -29,17 +31,28 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(rows, rows.inputFiles(), chunk_rows=256)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, save: Save = materialise) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive a lost executor."""
     with configured(rows.sparkSession, _WHILE_STORING):
-        return materialise(rows)
+        return save(rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """A :func:`store` for tables that nothing reads after the block, and that go at its end."""
+    with Scratch(spark) as scratch:
+        yield partial(store, save=scratch.save)
 
 
 def document_key() -> Column:
-    """What tells documents apart even where ids repeat or are null. It sorts by id, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
+    """What tells documents apart even where ids repeat or are null. It sorts by id, nulls last.
+
+    Every field is nullable, as in a stored key. Otherwise a join with one would cast the key, and
+    shuffle documents again that are already partitioned by it.
+    """
+    unnamed = F.when(F.isnull("doc_id"), True).alias("unnamed")
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash")
+    return F.struct(unnamed, "doc_id", text_hash)
 
 
 def extend(rows: DataFrame, key: Column, results: DataFrame, derive: Derive) -> DataFrame:

@@ -20,9 +20,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import document_key, join_documents, store
+from gaugeline.llm.frames import document_key, join_documents, store, workspace
 from gaugeline.llm.text import let, lines
 from gaugeline.operators.joins import lookup
+from gaugeline.storage import Save
 
 # 128 bits, since 64 would confuse some of a trillion lines.
 _FINGERPRINT = ["high", "low"]
@@ -43,32 +44,42 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> Data
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must not be negative, and min_words must be greater")
-    occurrences = store(_occurrences(docs, max_edits, min_words))
-    repeated = occurrences.groupBy(*_FINGERPRINT).agg(
-        F.min("place").alias("first"), F.count("*").alias("count")
-    )
-    copies = lookup(occurrences, repeated.where(F.col("count") > 1), _FINGERPRINT, "inner")
-    copies = store(copies.where(F.col("place") != F.col("first")).select("place"))
+    with workspace(docs.sparkSession) as save:
+        removals = store(_removals(docs, max_edits, min_words, save))
+
+    def rewrite(removal: Column) -> dict[str, Column]:
+        gone = {name: F.coalesce(removal[name], F.array()) for name in removals.columns[1:]}
+        shortened = let(lines("text"), lambda found: _without(found, F.concat(*gone.values())))
+        return {"text": F.when(removal.isNull(), F.col("text")).otherwise(shortened), **gone}
+
+    return join_documents(docs, removals, "left", rewrite)
+
+
+def _removals(docs: DataFrame, max_edits: int, min_words: int, save: Save) -> DataFrame:
+    """The ``key``, ``exact_lines`` and ``near_lines`` of each document that loses a line."""
+    occurrences = save(_occurrences(docs, max_edits, min_words))
+    first = F.min("place").alias("first")
+    repeated = _in_company(occurrences, _FINGERPRINT, F.count("*") > 1, first)
+    copies = save(repeated.where(F.col("place") != F.col("first")).select("place"))
 
     removed = copies.select("place.*", F.lit(True).alias("exact"))
     if max_edits:
-        near = _near_copies(_suspects(docs, occurrences, copies), max_edits)
+        near = _near_copies(_suspects(docs, occurrences, copies, save), max_edits, save)
         removed = removed.unionByName(near.select("place.*", F.lit(False).alias("exact")))
-    numbers = {
-        name: F.sort_array(F.collect_set(F.when(F.col("exact") == exact, F.col("line_no"))))
+    numbers = (
+        F.sort_array(F.collect_set(F.when(F.col("exact") == exact, F.col("line_no")))).alias(name)
         for name, exact in (("exact_lines", True), ("near_lines", False))
-    }
-    removals = removed.groupBy("key").agg(*(found.alias(name) for name, found in numbers.items()))
+    )
+    return removed.groupBy("key").agg(*numbers)
 
-    def rewrite(removal: Column) -> dict[str, Column]:
-        gone = F.concat(removal["exact_lines"], removal["near_lines"])
-        shortened = let(lines("text"), lambda found: _without(found, gone))
-        return {
-            "text": F.when(removal.isNull(), F.col("text")).otherwise(shortened),
-            **{name: F.coalesce(removal[name], F.array()) for name in numbers},
-        }
 
-    return join_documents(docs, store(removals), "left", rewrite)
+def _in_company(rows: DataFrame, keys: list[str], several: Column, *also: Column) -> DataFrame:
+    """The rows of the groups for which the aggregate ``several`` holds, with those of ``also``.
+
+    Few groups qualify and their rows are narrow, so hashing them spares sorting all the others.
+    """
+    groups = rows.groupBy(*keys).agg(several.alias("several"), *also).where("several")
+    return lookup(rows, groups.drop("several").hint("shuffle_hash"), keys, "inner")
 
 
 def _occurrences(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
@@ -111,13 +122,12 @@ def _pieces(line: Column, n_words: Column, max_edits: int, min_words: int) -> Co
     return F.when(n_words >= min_words, F.flatten(F.transform(widths, cut)))
 
 
-def _suspects(docs: DataFrame, occurrences: DataFrame, copies: DataFrame) -> DataFrame:
+def _suspects(docs: DataFrame, occurrences: DataFrame, copies: DataFrame, save: Save) -> DataFrame:
     """First occurrences that share a piece with another line, with ``words`` and a ``rank``."""
     pieces = occurrences.select("place", "high", F.explode("pieces").alias("piece"))
-    shared = pieces.groupBy("piece").agg((F.min("high") != F.max("high")).alias("shared"))
-    sharing = lookup(pieces, shared.where("shared"), ["piece"], "left_semi").select("place")
+    sharing = _in_company(pieces, ["piece"], F.min("high") < F.max("high")).select("place")
     wanted = sharing.join(copies, "place", "left_anti").groupBy(F.col("place.key").alias("key"))
-    wanted = store(wanted.agg(F.collect_set("place.line_no").alias("numbers")))
+    wanted = save(wanted.agg(F.collect_set("place.line_no").alias("numbers")))
 
     def pick(found: Column) -> Column:
         return F.transform(
@@ -127,15 +137,14 @@ def _suspects(docs: DataFrame, occurrences: DataFrame, copies: DataFrame) -> Dat
     texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
     picked = texts.dropDuplicates(["key"]).select("key", F.inline(let(lines("text"), pick)))
     ranked = picked.select(F.struct("key", "line_no").alias("place"), "line").orderBy("place")
-    ranked = store(ranked.withColumn("rank", F.monotonically_increasing_id()))
+    ranked = save(ranked.withColumn("rank", F.monotonically_increasing_id()))
     return ranked.withColumn("words", F.split(_single_spaced(F.col("line")), " ")).drop("line")
 
 
-def _near_copies(suspects: DataFrame, max_edits: int) -> DataFrame:
+def _near_copies(suspects: DataFrame, max_edits: int, save: Save) -> DataFrame:
     """The ``place`` of each line that is within ``max_edits`` of a line of lower rank."""
-    variants = store(_variants(suspects, max_edits))
-    shared = variants.groupBy("variant").agg((F.min("rank") < F.max("rank")).alias("shared"))
-    met = store(lookup(variants, shared.where("shared"), ["variant"], "left_semi"))
+    variants = save(_variants(suspects, max_edits))
+    met = save(_in_company(variants, ["variant"], F.min("rank") < F.max("rank")))
 
     # Lines with a common variant can be twice the bound apart. So a key also says at which gaps
     # both lines lack a word, each one replacement. Every other gap, on either side, costs an edit.
@@ -175,14 +184,14 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     hashes = F.transform("words", lambda word, at: F.xxhash64(word, at))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     no_gaps = F.array().cast("array<int>")
-    rounds = [suspects.select("rank", whole.alias("variant"), no_gaps.alias("gaps"))]
+    levels = [suspects.select("rank", whole.alias("variant"), no_gaps.alias("gaps"))]
     for deleted in range(max_edits):
         gap = position - deleted
-        further = rounds[-1].join(deletions, "rank").where(gap >= F.zeroifnull(F.array_max("gaps")))
+        further = levels[-1].join(deletions, "rank").where(gap >= F.zeroifnull(F.array_max("gaps")))
         variant = F.col("variant").bitwiseXOR(F.col("changes")[deleted])
-        rounds.append(further.select("rank", variant, F.array_append("gaps", gap)))
-        rounds[-1] = rounds[-1].toDF(*rounds[0].columns)
-    return reduce(DataFrame.unionByName, rounds)
+        gaps = F.array_append("gaps", gap)
+        levels.append(further.select("rank", variant.alias("variant"), gaps.alias("gaps")))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _keys(n_gaps: int) -> Column:
