@@ -27,10 +27,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from gaugeline.llm.frames import document_key, join_documents, store
+from gaugeline.llm.frames import document_key, join_documents, store, workspace
 from gaugeline.llm.tokens import combine, hash_strings, list_array, ngrams, slices, tokenize
 from gaugeline.operators.graph import connected_components
 from gaugeline.operators.joins import lookup
+from gaugeline.storage import Save
 
 # Shingles whose coordinates, or whose columns of a tile's incidence matrix, are held at once.
 _CHUNK = 4_096
@@ -73,7 +74,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     with nothing. The document that names a component is kept; null ids come last. Repeated rows
     get the same result, and of different texts with one id the one with the least hash is kept.
     """
-    return _components(docs, minhash).select(
+    with workspace(docs.sparkSession) as save:
+        placed = store(_components(docs, minhash, save))
+    return placed.select(
         "key.doc_id",
         "n_shingles",
         F.col("first.doc_id").alias("component_id"),
@@ -83,8 +86,9 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of ``docs`` for each component of :func:`near_duplicates`, with all its columns."""
-    kept = _components(docs, minhash).select(F.col("first").alias("key")).distinct()
-    return join_documents(docs, store(kept), "inner")
+    with workspace(docs.sparkSession) as save:
+        kept = store(_components(docs, minhash, save).select("first").distinct().toDF("key"))
+    return join_documents(docs, kept, "inner")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -123,25 +127,26 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
+def _components(docs: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the ``first`` key of its component."""
     texts = docs.select(document_key().alias("key"), "text")
     key_type = texts.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, n_shingles bigint, digest binary, buckets array<bigint>"
-    sketches = store(texts.mapInArrow(partial(_sketch, minhash=minhash), schema))
+    sketches = save(texts.mapInArrow(partial(_sketch, minhash=minhash), schema))
     distinct = sketches.where(F.col("n_shingles") > 0).dropDuplicates(["digest"])
-    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    nodes = save(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _groups(nodes, minhash)
-    candidates = nodes.join(members, "node", "left_semi").select("key", "node")
-    fetched = texts.join(store(candidates), "key").select("node", "text").dropDuplicates(["node"])
+    members = _groups(nodes, minhash, save)
+    # The few narrow candidates are hashed, so that the texts need no sorting.
+    candidates = save(nodes.join(members, "node", "left_semi").select("key", "node"))
+    fetched = texts.join(candidates.hint("shuffle_hash"), "key").dropDuplicates(["key"]).drop("key")
     shingler = partial(_sets, minhash=minhash)
-    sets = store(fetched.mapInArrow(shingler, "node bigint, shingles array<bigint>"))
-    components = _connect(members, sets, minhash)
+    sets = save(fetched.mapInArrow(shingler, "node bigint, shingles array<bigint>"))
+    components = _connect(members, sets, minhash, save)
 
     classes = nodes.select("digest", "node").join(components, "node", "left")
     classes = classes.select("digest", F.coalesce("component", "node").alias("component"))
-    placed = store(lookup(sketches.drop("buckets"), classes, ["digest"]).drop("digest"))
+    placed = save(lookup(sketches.drop("buckets"), classes, ["digest"]).drop("digest"))
     linkable = placed.where(F.col("component").isNotNull())
     firsts = linkable.groupBy("component").agg(F.min("key").alias("first"))
     return lookup(placed, firsts, ["component"]).withColumn("first", F.coalesce("first", "key"))
@@ -171,7 +176,7 @@ def _sets(batches: Iterable[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.Re
         yield pa.record_batch({"node": batch["node"], "shingles": shingles})
 
 
-def _groups(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+def _groups(nodes: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
     """Rows of ``node`` and ``group`` such that every shared bucket lies within a group.
 
     A bucket goes where its least node does, and that node to the least node of any of its buckets.
@@ -179,8 +184,9 @@ def _groups(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """
     buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    followed = lookup(buckets, shared.where(F.col("n") > 1), ["bucket"], "inner")
-    followed = store(followed.select("node", "leader").distinct())
+    shared = shared.where(F.col("n") > 1).hint("shuffle_hash")
+    followed = lookup(buckets, shared, ["bucket"], "inner")
+    followed = save(followed.select("node", "leader").distinct())
     homes = followed.groupBy("node").agg(F.min("leader")).toDF("leader", "group")
     members = lookup(followed, homes, ["leader"]).select("node", "group").distinct()
 
@@ -189,10 +195,10 @@ def _groups(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     sizes = members.groupBy("group").agg(
         _tiles_needed().alias("tiles"), F.min("n_shingles").alias("smallest")
     )
-    return store(lookup(members, sizes, ["group"]))
+    return save(lookup(members, sizes, ["group"]))
 
 
-def _connect(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _connect(members: DataFrame, sets: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
 
     def spanning(tile: pa.Table) -> pa.Table:
@@ -200,21 +206,21 @@ def _connect(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
 
     def verify(seats: DataFrame) -> DataFrame:
         tiles = seats.select("node", "tile").join(sets, "node").groupBy("tile")
-        return store(tiles.applyInArrow(spanning, "source bigint, target bigint"))
+        return save(tiles.applyInArrow(spanning, "source bigint, target bigint"))
 
     is_crowded = F.col("tiles") > 1
     dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(0), is_crowded.cast("int"))))
     tile = F.xxhash64("group", "deal", F.pmod(F.xxhash64("deal", "node"), "tiles"))
     links = verify(dealt.withColumn("tile", tile))
-    components = connected_components(links, store)
+    components = connected_components(links, save)
 
     crowded = members.where(is_crowded)
     if crowded.isEmpty():
         return components
     crowded = crowded.join(components, "node", "left")
-    crowded = store(crowded.withColumn("component", F.coalesce("component", "node")))
-    unsettled = store(_unsettled(crowded, sets, minhash.threshold))
-    return connected_components(links.unionByName(verify(_meetings(unsettled))), store)
+    crowded = save(crowded.withColumn("component", F.coalesce("component", "node")))
+    unsettled = save(_unsettled(crowded, sets, minhash.threshold))
+    return connected_components(links.unionByName(verify(_meetings(unsettled))), save)
 
 
 def _unsettled(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
