@@ -6,7 +6,7 @@ a symbol a word's share is its add-one count over the whole training corpus, wit
 for unseen words. So the vocabulary is open, grows with the corpus, and probabilities sum to one.
 
 Every training document is learnt once. Shards of about equal size are trained side by side, and
-their weights are averaged after each of a few rounds. The word counts stay a table in the shared
+their weights are averaged after each of a few phases. The word counts stay a table in the shared
 folder: its frequent words, of which there can only be so many, are broadcast, and the rest joined.
 """
 
@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import store
+from gaugeline.llm.frames import store, workspace
 from gaugeline.llm.gru import END, Network
 from gaugeline.llm.tokens import hash_strings, list_array, slices, tokenize
 from gaugeline.llm.training import average_fits
@@ -95,7 +95,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     network: Network = Network(),
-    rounds: int = 4,
+    phases: int = 4,
     learning_rate: float = 0.02,
     shard_tokens: int = 2**20,
     frequent_words: int = 2**22,
@@ -104,14 +104,14 @@ def fit_language_model(
     """Train on every row of ``docs``, repeated ones too. Without rows, all symbols are as likely.
 
     Args:
-        rounds: How often the shards' weights are averaged. Each round takes its own documents.
-        learning_rate: That of the first round; it falls evenly over the others.
-        shard_tokens: The tokens that a task learns from in one round, which bounds its memory.
+        phases: How often the shards' weights are averaged. Each phase takes its own documents.
+        learning_rate: That of the first phase; it falls evenly over the others.
+        shard_tokens: The tokens that a task learns from in one phase, which bounds its memory.
         frequent_words: A word is broadcast if it makes up more than one in this many tokens, so
             there are fewer than this many, at 18 bytes each. It must exceed the symbols.
     """
-    if rounds < 1 or frequent_words <= network.symbols:
-        raise ValueError("need at least one round, and more frequent words than symbols")
+    if phases < 1 or frequent_words <= network.symbols:
+        raise ValueError("need at least one phase, and more frequent words than symbols")
     counter = partial(_count_words, symbols=network.symbols)
     counts = docs.select("text").mapInArrow(counter, "word bigint, ending smallint, count bigint")
     counts = store(counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
@@ -124,15 +124,16 @@ def fit_language_model(
     shared_lexicon = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
     drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
     encoder = partial(_to_symbols, lexicon=shared_lexicon)
-    examples = store(drawn.mapInArrow(encoder, "draw bigint, symbols binary"))
 
     weights = network.initial_weights(lexicon.mass, seed)
-    shards = ceil(n_tokens / rounds / shard_tokens)
-    for number in range(rounds):
-        rate = learning_rate * (1 - number / rounds)
-        lesson = examples.where(F.pmod("draw", F.lit(rounds)) == number)
-        learn = partial(_learn, network=network, weights=weights, rate=rate)
-        weights = weights + average_fits(lesson, shards, learn, network.size).astype(np.float32)
+    shards = ceil(n_tokens / phases / shard_tokens)
+    with workspace(docs.sparkSession) as save:
+        examples = save(drawn.mapInArrow(encoder, "draw bigint, symbols binary"))
+        for number in range(phases):
+            rate = learning_rate * (1 - number / phases)
+            lesson = examples.where(F.pmod("draw", F.lit(phases)) == number)
+            learn = partial(_learn, network=network, weights=weights, rate=rate)
+            weights = weights + average_fits(lesson, shards, learn, network.size).astype(np.float32)
     rare_words, distinct_tokens = counts.where(~is_frequent), n_distinct + bool(n_documents)
     return LanguageModel(
         network, weights, shared_lexicon, rare_words, n_documents, n_tokens, distinct_tokens

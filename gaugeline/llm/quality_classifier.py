@@ -27,7 +27,7 @@ from gaugeline.llm.tokens import combine, hash_strings, ngrams, slices, tokenize
 from gaugeline.llm.training import average_fits
 
 BAD, GOOD, ABSTAIN = range(3)
-# There are at most 3 ** 12 patterns of votes, few enough for the driver.
+# There are at most 3 ** 12 patterns of votes, few enough to collect.
 _MAX_LABELLERS = 12
 _SHARD_BYTES = 4 * 2**20
 # A word as prose has it: perhaps in brackets or quotes, and with one punctuation mark.

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.frames import store
+from gaugeline.operators.joins import lookup
+
+_FEW_REPEATS = 16
 
 
 def average_fits(
@@ -18,8 +21,9 @@ def average_fits(
     """The mean of the vectors of length ``size`` that ``fit`` makes from shards of ``examples``.
 
     The hash in the column ``draw`` deals the rows into ``shards`` and orders each of them, so the
-    result depends neither on the partitioning nor on retried tasks. Spark adds the vectors up, and
-    the driver receives only the sum. Without examples the mean is zero.
+    result depends neither on the partitioning nor on retried tasks. Only a row that is repeated
+    often is dealt by its places in the stored ``examples``, lest it crowd one shard. Spark adds the
+    vectors up, and only the sum is collected. Without examples the mean is zero.
     """
 
     def entries(shard: pa.Table) -> pa.Table:
@@ -27,7 +31,10 @@ def average_fits(
         places = np.flatnonzero(counted)
         return pa.table({"place": places, "value": counted[places]})
 
-    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("draw"), F.lit(max(1, shards))))
+    crowds = store(examples.groupBy("draw").count().where(F.col("count") > _FEW_REPEATS))
+    placed = lookup(examples.withColumn("row", F.monotonically_increasing_id()), crowds, ["draw"])
+    salt = F.when(F.isnotnull("count"), F.col("row"))
+    dealt = placed.withColumn("shard", F.pmod(F.xxhash64("draw", salt), F.lit(max(1, shards))))
     fitted = dealt.groupBy("shard").applyInArrow(entries, "place bigint, value double")
     sums = store(fitted.groupBy("place").agg(F.sum("value").alias("value"))).toArrow()
     total = np.zeros(size + 1)
