@@ -40,7 +40,7 @@ def forecast(minutes: DataFrame, cut: Column) -> DataFrame:
 def _ridge(examples: DataFrame, terms: list[Column], label: Column) -> Column:
     """The fitted sum of ``terms``, each held within the range that the examples have shown.
 
-    One pass adds up the normal equations, and the driver solves these few.
+    One pass adds up the normal equations, and numpy solves these few.
     """
     products = [F.array(*(F.sum(term * other) for other in [*terms, label])) for term in terms]
     ranges = [F.array(F.min(term), F.max(term)) for term in terms]

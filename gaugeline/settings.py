@@ -103,7 +103,7 @@ class ObjectStore:
 
 @dataclass(frozen=True)
 class Retention:
-    """How long history is kept, counted back from ``as_of``. The manifest follows the archive."""
+    """How long rows are kept before ``as_of``, by default now. The manifest follows the archive."""
 
     archive: str = "3 days"
     anomalies: str = "14 days"

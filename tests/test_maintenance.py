@@ -204,7 +204,20 @@ def test_retention_keeps_rows_at_the_limit_and_keys_without_an_hour(spark, data,
     again = archive.history_retention(spark, str(retained), replace(short, output_dir=None))
     assert fetch(again, "expired_count") == [(0,)] * 4
     with pytest.raises(ValueError, match="other retentions"):
-        archive.history_retention(spark, data, settings, as_of=at(0))
+        archive.history_retention(spark, data, replace(settings, retention=Retention(as_of=at(0))))
+
+
+def test_retention_compacts_what_the_processor_wrote_and_keeps_it_readable(spark, data, settings):
+    for offset in range(3):
+        land(data, tables.BROKER_MESSAGES, [message(offset, payload("a", offset, vibration=99.0))])
+    in_batches = replace(settings, max_files_per_batch=1, retention=Retention(as_of=at(0)))
+    streams.stream_processor_run(spark, data, in_batches)
+    archive.history_retention(spark, settings.output_dir, in_batches)
+    (retained,) = Path(settings.output_dir, "retained").iterdir()
+    for table in (tables.ANOMALY_EVENTS, tables.MANIFEST):
+        before, after = (Path(table.path(folder)) for folder in (settings.output_dir, retained))
+        assert [len([*folder.rglob("part-*")]) for folder in (before, after)] == [3, 1]
+    assert fetch(archive.manifest_reconcile(spark, str(retained)), "status") == [("ok",)] * 3
 
 
 @pytest.mark.parametrize(
