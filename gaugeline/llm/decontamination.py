@@ -137,13 +137,12 @@ def _verified(probes: DataFrame, seeds: DataFrame) -> DataFrame:
     start, length = F.col("position") - F.col("offset"), F.size(passage)
     differing = F.size(F.filter(passage, lambda token, place: token != tokens[start + place]))
     fits = (start >= 0) & (start + length <= F.size(tokens))
-    hits = probes.join(F.broadcast(seeds), "seed")
-    return (
-        hits.where(F.when(fits, differing <= F.col("allowed")))
-        .withColumns({"start": F.col("piece") * _PIECE_TOKENS + start, "length": length})
-        .select("key", "item_id", "start", "length")
-        .distinct()
-    )
+    # As a filter this would become a condition of the join, which would lose its generated code
+    # and copy the tokens for every seed.
+    verified = F.when(fits, F.when(differing <= F.col("allowed"), F.array(start)))
+    hits = probes.join(F.broadcast(seeds), "seed").withColumn("start", F.explode(verified))
+    in_text = (F.col("piece") * _PIECE_TOKENS + F.col("start")).alias("start")
+    return hits.select("key", "item_id", in_text, length.alias("length")).distinct()
 
 
 def _per_document(windows: DataFrame) -> DataFrame:
