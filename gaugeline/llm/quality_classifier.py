@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
-from gaugeline.llm.frames import store
+from gaugeline.llm.frames import store, workspace
 from gaugeline.llm.tokens import combine, hash_strings, ngrams, slices, tokenize
 from gaugeline.llm.training import average_fits
 
@@ -131,10 +131,11 @@ def fit_quality_classifier(
 
     drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), "text")
     chosen = F.pmod("draw", F.lit(max(1, int(documents.sum())))) < training_documents
-    sample = store(drawn.where(chosen).withColumn("bytes", F.octet_length("text")))
-    shards = ceil(sample.agg(F.zeroifnull(F.sum("bytes"))).first()[0] / _SHARD_BYTES)
     fit = partial(_fit_scorer, label_model=label_model, dimension=dimension)
-    return QualityClassifier(label_model, average_fits(sample, shards, fit, dimension + 1))
+    with workspace(docs.sparkSession) as save:
+        sample = save(drawn.where(chosen).withColumn("bytes", F.octet_length("text")))
+        shards = ceil(sample.agg(F.zeroifnull(F.sum("bytes"))).first()[0] / _SHARD_BYTES)
+        return QualityClassifier(label_model, average_fits(sample, shards, fit, dimension + 1))
 
 
 def fit_label_model(

@@ -17,9 +17,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import store
+from gaugeline.llm.frames import store, workspace
 from gaugeline.llm.text import or_empty
 from gaugeline.operators.joins import lookup
+from gaugeline.storage import Save
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -107,14 +108,21 @@ def host_reputation(
     seed's own verdict stands, and a host that is listed both ways is blocked. Rows with a null are
     ignored. Mass that reaches a dead end returns to the seeds.
     """
+    with workspace(links.sparkSession) as save:
+        return store(_propagate(links, seeds, propagation, save))
+
+
+def _propagate(
+    links: DataFrame, seeds: DataFrame, propagation: Propagation, save: Save
+) -> DataFrame:
     source, target, trusted = F.col("source"), F.col("target"), F.col("trusted")
-    edges = store(links.where(source != target).select(source, target).distinct())
+    edges = save(links.where(source != target).select(source, target).distinct())
     forward = edges.select(F.lit(True), source, target).toDF("trusted", "host", "next")
     steps = forward.union(edges.select(F.lit(False), target, source))
     degrees = steps.groupBy(trusted, "host").agg(F.count("*").alias("degree"))
-    steps = store(lookup(steps, degrees, ["trusted", "host"]))
+    steps = save(lookup(steps, degrees, ["trusted", "host"]))
     seeds = seeds.select("host", trusted).dropna().groupBy("host")
-    seeds = store(seeds.agg(F.bool_and(trusted).alias("trusted")))
+    seeds = save(seeds.agg(F.bool_and(trusted).alias("trusted")))
 
     # PageRank is the sum of the waves that leave the seeds, and only the last wave needs joining.
     waves = [seeds.select(trusted, "host", F.lit(1.0).alias("mass"))]
@@ -123,7 +131,7 @@ def host_reputation(
         passed = F.col("mass") * propagation.damping / F.col("degree")
         moved = lookup(steps, waves[-1], ["trusted", "host"], "inner")
         wave = moved.groupBy(trusted, F.col("next").alias("host")).agg(F.sum(passed).alias("mass"))
-        waves.append(store(wave))
+        waves.append(save(wave))
         totals.append(_totals(waves[-1]))
 
     def score(kind: bool) -> Column:
@@ -135,7 +143,7 @@ def host_reputation(
     distrust = F.col("distrust")
     suspect = (distrust >= propagation.min_distrust) & (distrust > F.col("trust"))
     judged = scores.join(seeds, "host", "left").withColumn("blocked", F.coalesce(~trusted, suspect))
-    return store(judged.drop("trusted"))
+    return judged.drop("trusted")
 
 
 def _totals(wave: DataFrame) -> dict[bool, float]:
