@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*, 2]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
             # Thousands of tiny queries never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (
