@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column
@@ -14,52 +15,53 @@ from gaugeline.schemas import Schema, ddl
 _UNPARSED = "_unparsed"
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _UNPARSED}
 _ESCAPED_ASCII = r"\\u00[2-7]"
-# What the parser makes of a fraction, a negative zero, NaN or infinity where it expects a text.
-_RESPELT_NUMBER = r'^(?:-?\d++\.[\dE-]++|0|"NaN"|"-?Infinity")\z'
+_STRICT_SQL = f"map{tuple(chain(*_STRICT.items()))}"
+# By type, what the parser makes of a fraction, a negative zero, NaN or an infinity.
+_MISREAD = {
+    "string": (
+        r"NOT contains({0}, ':') AND contains({0}, '.') AND {0} RLIKE r'^[\d.E-]+$'"
+        """ OR {0} IN ('0', '"NaN"', '"Infinity"', '"-Infinity"')"""
+    ),
+    "double": "abs({0}) = double('Infinity')",
+    "boolean": "false",
+}
 
 
-def exploded_object(text: Column, fields: Schema) -> Column:
-    """The object that ``text`` begins with as a struct of ``fields``, or null if there is none.
+def exploded_object(column: str, fields: Schema) -> Column:
+    """The object that ``column`` begins with as a struct of ``fields``, or null if there is none.
 
     Missing and wrongly typed fields are null. Spark flags a wrong type and broken syntax alike,
-    so the few flagged texts are read again without any field to tell the two apart.
+    so the few flagged texts are read again without any field to tell the two apart. It also
+    respells a number in a text field and takes ``INF`` for infinity; these rare texts are mended
+    and read again.
 
     This is a generator that yields exactly one row. As a plain expression, every filter on a
     field would be pushed below it and parse the text once more.
     """
-    parsed = F.from_json(text, ddl({**fields, _UNPARSED: "string"}), _STRICT)
-    well_formed = F.from_json(text, f"{_UNPARSED} string", _STRICT)[_UNPARSED].isNull()
-    complete = F.filter(F.array(parsed), lambda found: found[_UNPARSED].isNull() | well_formed)
 
-    def mended(found: Column) -> Column:
-        values = (_as_written(text, name, fields[name], found[name]).alias(name) for name in fields)
-        return F.when(found.isNotNull(), F.struct(*values))
+    def parsed(text: str, wanted: Schema) -> str:
+        return f"from_json({text}, '{ddl({**wanted, _UNPARSED: 'string'})}', {_STRICT_SQL})"
 
-    return F.explode_outer(F.transform(complete, mended))
+    text = f"string(`{column}`)"
+    complete = f"found.{_UNPARSED} IS NULL OR {parsed(text, {})}.{_UNPARSED} IS NULL"
+    misread = [_MISREAD[kind].format(f"found.`{name}`") for name, kind in fields.items()]
+    return F.expr(f"""explode_outer(transform(
+        filter(array({parsed(text, fields)}), found -> {complete}),
+        found -> if({" OR ".join(misread) or False}, {parsed(_mended(text, fields), fields)}, found)
+    ))""")
 
 
-def _as_written(text: Column, name: str, kind: str, parsed: Column) -> Column:
-    """A ``parsed`` field, mended in the rare cases in which the parser is not true to ``text``.
-
-    It respells a number that stands in a text field, and it takes ``INF`` for infinity.
-    """
-    if kind == "string":
-        again = F.from_json(with_numbers_quoted(text, [name]), ddl({name: kind}), _STRICT)[name]
-        return F.when(parsed.rlike(_RESPELT_NUMBER), again).otherwise(parsed)
-    if kind == "double":
-        misread = (F.abs(parsed) == float("inf")) & text.rlike(rf'"{name}"\s*:\s*"?[+-]INF')
-        return F.when(~misread, parsed)
-    return parsed
-
-
-def with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
-    """``text`` with quotes around the bare numbers that it gives for these fields."""
-    fields = "|".join(names)
-    return F.regexp_replace(text, rf'("(?:{fields})"\s*:\s*)([-\dNI][\w.+-]*)', '$1"$2"')
+def _mended(text: str, fields: Schema) -> str:
+    """SQL for ``text`` with the bare numbers of its text fields in quotes, and null for ``INF``."""
+    names = "|".join(name for name, kind in fields.items() if kind == "string")
+    quoted = rf"""regexp_replace({text}, r'("(?:{names})"\s*:\s*)([-\dNI][\w.+-]*)', '$1"$2"')"""
+    measures = "|".join(name for name, kind in fields.items() if kind == "double")
+    return rf"""regexp_replace({quoted}, r'("(?:{measures})"\s*:\s*)("?)[+-]INF\2', '$1null')"""
 
 
-def object_items(text: Column) -> Column:
-    """The elements of the array that ``text`` begins with as JSON texts; null if no object."""
+def object_items(column: str, fields: Schema) -> Column:
+    """The elements of the array that ``column`` begins with as JSON texts; null if no object."""
+    text = F.expr(_mended(f"string(`{column}`)", fields))
     return F.zip_with(
         F.from_json(text, "array<string>", _STRICT),
         F.from_json(_marked(text), "array<string>", _STRICT),

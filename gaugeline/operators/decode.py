@@ -28,7 +28,7 @@ def decode(
     """
     declared = pick(PAYLOAD, fields)
     text = F.col("payload").cast("string")
-    decoded = messages.withColumn("_object", json.exploded_object(text, declared))
+    decoded = messages.withColumn("_object", json.exploded_object("payload", declared))
     decoded = decoded.select("*", "_object.*").withColumn(
         "reason",
         F.when(F.col("device_id").isNotNull(), None)
@@ -59,9 +59,7 @@ def recover(quarantined: DataFrame) -> DataFrame:
     ``item_no`` is a reading's place in its message, from 1, and ``id_source`` says where its
     ``device_id`` comes from. An item without any measure is no reading.
     """
-    text = F.col("payload").cast("string")
-    text_fields = (name for name, kind in PAYLOAD.items() if kind == "string")
-    elements = json.object_items(json.with_numbers_quoted(text, text_fields))
+    elements, text = json.object_items("payload", PAYLOAD), F.col("payload").cast("string")
     items = F.posexplode(F.coalesce(elements, F.array(text))).alias("place", "item")
     unwrapped = quarantined.select(*MESSAGE, items).withColumn("payload", F.col("item"))
     in_payload = F.col("device_id").isNotNull()

@@ -6,6 +6,7 @@ a partition; writers to different partitions of a table can run side by side.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
 from contextlib import nullcontext
 from typing import NamedTuple
@@ -42,10 +43,14 @@ _RESTORED = "_RESTORED"
 
 
 class Placement(NamedTuple):
-    """The partition columns by which some rows are filed, and the folders that they fall into."""
+    """The partition columns by which some rows are filed, and the folders that they fall into.
+
+    ``small`` says that these folders will hold so few rows that one task can write them all.
+    """
 
     layout: dict[str, Column]
     folders: list[str]
+    small: bool = False
 
     def under(self, root: str) -> list[str]:
         return [f"{root}/{folder}" for folder in self.folders]
@@ -93,6 +98,8 @@ def upsert(
                 read_existing(spark, table.columns, occupied).write.parquet(copy.path)
                 copy.seal()
                 rows = merge(read_existing(spark, table.columns, [copy.path]).unionByName(rows))
+            if placed.small:
+                rows, table = rows.coalesce(1), dataclasses.replace(table, gather=False)
             if placed.folders:
                 replace(rows, folder, table, placed.layout)
     for old in left:
@@ -131,7 +138,9 @@ def _place(rows: DataFrame, table: Table, path: str) -> Placement:
         F.when(day.isin([name for name in whole if whole[name] == found]), found)
         for found in set(whole.values())
     )
-    return Placement({**layout, "slice": F.coalesce(*named, _slice_name(table))}, folders)
+    total = sum(count for _, count, _ in days) + sum(sizes.values())
+    small = len(whole) == len(days) and total <= table.slice_above
+    return Placement({**layout, "slice": F.coalesce(*named, _slice_name(table))}, folders, small)
 
 
 def _stored_slices(spark: SparkSession, day: str) -> list[str]:
