@@ -134,10 +134,12 @@ def _suspects(docs: DataFrame, occurrences: DataFrame, copies: DataFrame, save:
             "numbers", lambda number: F.struct(number.alias("line_no"), found[number].alias("line"))
         )
 
-    texts = docs.select(document_key().alias("key"), "text").join(wanted, "key")
-    picked = texts.dropDuplicates(["key"]).select("key", F.inline(let(lines("text"), pick)))
-    ranked = picked.select(F.struct("key", "line_no").alias("place"), "line").orderBy("place")
-    ranked = save(ranked.withColumn("rank", F.monotonically_increasing_id()))
+    texts = docs.select(document_key().alias("key"), "text")
+    texts = texts.join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["key"])
+    picked = texts.select("key", F.inline(let(lines("text"), pick)))
+    # Stored first, since a sort reads its input twice.
+    picked = save(picked.select(F.struct("key", "line_no").alias("place"), "line"))
+    ranked = save(picked.orderBy("place").withColumn("rank", F.monotonically_increasing_id()))
     return ranked.withColumn("words", F.split(_single_spaced(F.col("line")), " ")).drop("line")
 
 
