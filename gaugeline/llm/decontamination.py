@@ -6,8 +6,8 @@ of these. A mask such as ``1111011`` hashes the tokens under its ones and ignore
 the two default masks find every such overlap with six. Hashes of documents and items are joined,
 and each hit is verified by comparing the whole window around it. Only DataFrame functions are used.
 
-The corpus is never shuffled. The benchmark's seeds are counted and broadcast, in several blocks if
-there are too many for one, and only verified overlaps leave a task.
+The corpus is never shuffled. The benchmark's bare hashes are counted and broadcast, in several
+blocks if there are too many for one, and only hits leave a task, each with the tokens around it.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.frames import document_key, extend, store
+from gaugeline.llm.frames import document_key, extend, store, workspace
 from gaugeline.llm.text import let, or_empty
+from gaugeline.operators.joins import lookup
 
 # Tokens ignore case and punctuation, which copies of a benchmark often change.
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -66,7 +67,7 @@ def mark_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     overlap: Overlap = Overlap(),
-    seeds_per_block: int = 500_000,
+    seeds_per_block: int = 4_000_000,
 ) -> DataFrame:
     """``docs`` with what they share with the items (``item_id``, ``text``) of ``benchmark``.
 
@@ -75,14 +76,18 @@ def mark_contamination(
     share is put down to the least of them. Every row gets its result, repeated rows alike. Null or
     empty texts overlap with nothing, and an item with a null id contaminates but is not listed.
 
-    ``seeds_per_block`` bounds a broadcast, at about 170 bytes a seed. It never changes the result.
+    ``seeds_per_block`` bounds a broadcast, at about 50 bytes a seed, and never changes the result.
+    A benchmark has one seed per token and mask, and each block takes a pass over ``docs``.
     """
-    seeds = store(_benchmark_seeds(benchmark, overlap))
-    blocks = max(1, ceil(seeds.count() / seeds_per_block))
-    block = F.pmod(F.xxhash64("seed", "offset", "passage"), F.lit(blocks))
-    probes = _document_seeds(docs, overlap)
-    found = [store(_verified(probes, seeds.where(block == number))) for number in range(blocks)]
-    overlaps = store(_per_document(reduce(DataFrame.unionByName, found)))
+    with workspace(docs.sparkSession) as save:
+        seeds = save(_benchmark_seeds(benchmark, overlap))
+        hashes = save(seeds.select("seed").distinct())
+        blocks = max(1, ceil(hashes.count() / seeds_per_block))
+        found = []
+        for block in range(blocks):
+            hits = _hits(docs, hashes.where(F.pmod("seed", F.lit(blocks)) == block), overlap)
+            found.append(save(_verified(hits, seeds)))
+        overlaps = store(_per_document(reduce(DataFrame.unionByName, found)))
 
     def report(found: Column) -> dict[str, Column]:
         return {
@@ -109,13 +114,26 @@ def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     return _seeds(passages.withColumn("allowed", allowed), "passage", "offset", overlap)
 
 
-def _document_seeds(docs: DataFrame, overlap: Overlap) -> DataFrame:
+def _hits(docs: DataFrame, hashes: DataFrame, overlap: Overlap) -> DataFrame:
+    """The documents' seeds that are among ``hashes``, with all ``tokens`` that a window can reach.
+
+    These begin at token ``first`` of the text, and the seed at their ``position``.
+    """
     length = _PIECE_TOKENS + overlap.window - 1
     pieces = F.posexplode(_slices(_tokens("text"), length, _PIECE_TOKENS, overlap.min_tokens))
     rows = docs.select(document_key().alias("key"), "text").select(
         "key", pieces.alias("piece", "tokens")
     )
-    return _seeds(rows, "tokens", "position", overlap)
+    hits = _seeds(rows, "tokens", "position", overlap).join(F.broadcast(hashes), "seed", "semi")
+    position = F.least("position", F.lit(overlap.window - min(map(len, overlap.masks))))
+    skipped = F.col("position") - position
+    return hits.select(
+        "key",
+        "seed",
+        (F.col("piece") * _PIECE_TOKENS + skipped).alias("first"),
+        position.alias("position"),
+        F.slice("tokens", skipped + 1, position + overlap.window).alias("tokens"),
+    )
 
 
 def _seeds(rows: DataFrame, tokens: str, position: str, overlap: Overlap) -> DataFrame:
@@ -131,18 +149,16 @@ def _seeds(rows: DataFrame, tokens: str, position: str, overlap: Overlap) -> Dat
     return placed.select("*", seeds.alias("seed")).where(F.col("seed").isNotNull())
 
 
-def _verified(probes: DataFrame, seeds: DataFrame) -> DataFrame:
+def _verified(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     """The windows around equal seeds that differ in no more tokens than allowed."""
     passage, tokens = F.col("passage"), F.col("tokens")
     start, length = F.col("position") - F.col("offset"), F.size(passage)
     differing = F.size(F.filter(passage, lambda token, place: token != tokens[start + place]))
     fits = (start >= 0) & (start + length <= F.size(tokens))
-    # As a filter this would become a condition of the join, which would lose its generated code
-    # and copy the tokens for every seed.
-    verified = F.when(fits, F.when(differing <= F.col("allowed"), F.array(start)))
-    hits = probes.join(F.broadcast(seeds), "seed").withColumn("start", F.explode(verified))
-    in_text = (F.col("piece") * _PIECE_TOKENS + F.col("start")).alias("start")
-    return hits.select("key", "item_id", in_text, length.alias("length")).distinct()
+    matched = lookup(hits, seeds, ["seed"], "inner")
+    verified = matched.where(F.when(fits, differing <= F.col("allowed")))
+    in_text = (F.col("first") + start).alias("start")
+    return verified.select("key", "item_id", in_text, length.alias("length")).distinct()
 
 
 def _per_document(windows: DataFrame) -> DataFrame:

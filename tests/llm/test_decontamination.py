@@ -29,7 +29,7 @@ def covered_by_brute_force(text: list[str], items: list[list[str]]) -> list[int]
     return sorted(covered)
 
 
-@pytest.mark.parametrize("seeds_per_block", [150, 10**6])
+@pytest.mark.parametrize("seeds_per_block", [40, 10**6])
 def test_spans_equal_a_comparison_of_all_windows(spark, seeds_per_block):
     draw = Random(1)
     items = [draw.choices("abc", k=size) for size in (3, 7, 10, 13, 20, 30)]
