@@ -18,12 +18,13 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from math import floor, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -192,9 +193,7 @@ def _groups(nodes: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
 
     load = F.greatest(F.col("n_shingles") / _TILE_SHINGLES, F.lit(1 / minhash.tile_documents))
     members = members.join(nodes.select("node", "n_shingles", load.alias("load")), "node")
-    sizes = members.groupBy("group").agg(
-        _tiles_needed().alias("tiles"), F.min("n_shingles").alias("smallest")
-    )
+    sizes = members.groupBy("group").agg(_tiles_needed().alias("tiles"))
     return save(lookup(members, sizes, ["group"]))
 
 
@@ -229,9 +228,15 @@ def _unsettled(members: DataFrame, sets: DataFrame, threshold: float) -> DataFra
     held = held.select("node", "component", F.explode("shingles").alias("shingle"))
     owners = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
     counts = lookup(held, owners.where("several"), ["shingle"], "left_semi").groupBy("node").count()
+
+    # The smallest set of the group that is large enough for a link, to a tenth of a percent.
+    scale = Window.partitionBy("group").orderBy(F.floor(1_000 * F.log("n_shingles")))
+    smallest = F.min("n_shingles").over(scale.rangeBetween(floor(1_000 * log(threshold)) - 1, 0))
+    sizes = members.select("group", "n_shingles").distinct().withColumn("smallest", smallest)
     most_shared = F.col("count")
     least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - most_shared, F.lit(0))
-    return members.join(counts, "node").where(_reaches(most_shared, least_union, threshold))
+    bounded = lookup(members.join(counts, "node"), sizes, ["group", "n_shingles"])
+    return bounded.where(_reaches(most_shared, least_union, threshold))
 
 
 def _meetings(members: DataFrame) -> DataFrame:

@@ -81,20 +81,21 @@ def test_the_threshold_itself_links_and_short_long_and_blank_texts_are_defined(s
 def test_neither_a_crowd_of_near_copies_nor_one_of_lookalikes_is_compared_in_pairs(
     spark, monkeypatch
 ):
-    draw, seats, meetings = Random(6), [], module._meetings
+    draw, left, meetings = Random(6), [], module._meetings
     base = rare_words(draw, 100)
     copies = [" ".join(base + rare_words(draw, 2)) for _ in range(1_000)]
-    lookalikes = [" ".join(base[:82] + rare_words(draw, 18)) for _ in range(1_000)]
+    lookalikes = [" ".join(base[:82] + rare_words(draw, 18)) for _ in range(999)]
+    lookalikes.append(" ".join(base[:75]))
 
     def counted(members):
-        seats.append(members.count())
+        left.extend(fetch(members.select("node", "n_shingles").distinct(), "n_shingles"))
         return meetings(members)
 
     monkeypatch.setattr(module, "_meetings", counted)
     found = near_duplicates(documents(spark, copies + lookalikes), MinHash(tile_documents=100))
     expected = [(n, 0 if n < 1_000 else n) for n in range(2_000)]
     assert fetch(found, "doc_id", "component_id") == expected
-    assert seats == [0]
+    assert left == [(71,)]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
