@@ -93,6 +93,7 @@ def test_panels_that_join_the_registry(spark, data):
     land_anomalies(data, *((name, n, n, "CRITICAL" if n == 3 else "HIGH") for n, name in devices))
     enriched = fetch(dashboards.anomalies_enriched(spark, data), "id", "location", "registered")
     assert enriched == [*((n, "hall", True) for n in range(4)), (4, None, True), (5, None, False)]
+    assert fetch(dashboards.anomaly_total(spark, data)) == [(6,)]
     assert fetch(dashboards.dashboard_filter_values(spark, data)) == [
         ("device_type", "pump", 5, 4, 5),
         ("location", "hall", 4, 3, 4),
