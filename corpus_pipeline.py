@@ -7,7 +7,7 @@ source. Each stage's result is stored as Parquet in the shared folder and read a
 Documents have ``doc_id``, ``text``, ``source`` and any other columns, which are passed on. Nulls,
 ties and repeated rows are treated as the operators say, and no rows give no rows.
 
-    spark-submit --py-files gaugeline.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit --py-files gaugeline.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work DIR]
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from gaugeline.llm.mixing import repeat_copies
 from gaugeline.llm.near_duplicates import drop_near_duplicates
 from gaugeline.llm.quality_classifier import fit_quality_classifier
 from gaugeline.llm.text import WORD, word_count
+from gaugeline.storage import Scratch, literal_glob, load_name, sealed_folders
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,17 +77,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from the table ``documents`` in the folder ``sf_dir``."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The training mix made from the table ``documents`` in the folder ``sf_dir``.
+
+    A run removes each table that it stored once the next is complete, so it holds at most two
+    copies of the corpus. Given the shared ``work_dir`` of an earlier run on the same, unchanged
+    tables, it goes on after the last stage that was completed there, whose table it leaves alone.
+    """
+    tables = f"{work_dir}/{load_name(spark, sf_dir)}" if work_dir else Scratch(spark).path
+    done, docs = _progress(spark, sf_dir, tables)
+    previous = None
+    for name, stage in STAGES[done:]:
+        current = Scratch(spark, tables, prefix=f"{name}-")
+        docs = store(stage(spark, docs, sf_dir), current.save)
+        current.seal()
+        if previous:
+            previous.remove()
+        previous = current
     return docs
 
 
+def _progress(spark: SparkSession, sf_dir: str, tables: str) -> tuple[int, DataFrame]:
+    """How many stages are complete in the folder ``tables``, and the documents that they left."""
+    for done, (name, _) in reversed(list(enumerate(STAGES, start=1))):
+        if complete := sealed_folders(spark, tables, prefix=f"{name}-"):
+            return done, spark.read.parquet(literal_glob(complete[0]), recursiveFileLookup=True)
+    return 0, read(spark, sf_dir, "documents")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Make a training mix from raw documents.")
     parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new Parquet folder for the mix")
+    parser.add_argument("--work", help="shared folder from which a failed run can be resumed")
     args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.output)
+    run(build_session(), args.data, args.work).write.parquet(args.output)
