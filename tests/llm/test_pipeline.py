@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+from pathlib import Path
 from random import Random
 
 import pytest
 
 import corpus_pipeline
 from gaugeline.llm.frames import store
-from tests.llm.corpus import DOCUMENT, junk, prose, rare_words, table, with_clashes
+from tests.llm.corpus import DOCUMENT, documents, junk, prose, rare_words, table, with_clashes
 from tests.support import fetch
 
 COLUMNS = {**DOCUMENT, "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -55,3 +56,33 @@ def test_no_documents_give_no_mix(spark, folder):
     table(spark, [], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.run(spark, folder)
     assert mixed.isEmpty() and mixed.columns[: len(COLUMNS)] == list(COLUMNS)
+
+
+def test_a_failed_run_is_resumed_and_removes_only_its_own_spent_tables(
+    spark, data, out, monkeypatch
+):
+    calls, failures = [], [2]
+
+    def without(number: int):
+        def stage(spark, docs, sf_dir):
+            calls.append(number)
+            if number in failures:
+                raise OSError(failures.pop())
+            return docs.where(f"doc_id != {number}")
+
+        return f"without_{number}", stage
+
+    def stored() -> list[str]:
+        return sorted(path.name.partition("-")[0] for path in Path(out).glob("*/*"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(number) for number in range(4)])
+    documents(spark, "abcde").write.parquet(f"{data}/documents.parquet")
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, data, out)
+    assert stored() == ["without_1"]
+    for _ in range(2):
+        assert fetch(corpus_pipeline.run(spark, data, out)) == [(4, "e")]
+        assert calls == [0, 1, 2, 2, 3] and stored() == ["without_1", "without_3"]
+
+    documents(spark, "vwxyz").write.parquet(f"{data}/other/documents.parquet")
+    assert fetch(corpus_pipeline.run(spark, f"{data}/other", out)) == [(4, "z")]
