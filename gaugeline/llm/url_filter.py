@@ -3,7 +3,8 @@
 Trust flows from trusted seeds along the links between hosts (TrustRank; Gyöngyi, Garcia-Molina and
 Pedersen, 2004). Distrust flows from blocked seeds against them, since whoever links to spam is
 suspect and whoever spam links to is not (Krishnan and Raj, 2006). Both are personalised PageRank,
-computed together by joins over the host edges. Only DataFrame functions are used.
+computed together by joins over the host edges. The edges are partitioned once and stay in place,
+and each step shuffles only the hosts' scores. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from gaugeline.llm.frames import store, workspace
 from gaugeline.llm.text import or_empty
 from gaugeline.operators.joins import lookup
-from gaugeline.storage import Save
+from gaugeline.storage import Save, cached
 
 ALLOW, BLOCK = "allow", "block"
 
 # Words in a host's name that are typical of gambling, adult, drug, spam and advertising sites.
 BLOCKED_TERMS = tuple("ads adult bets casino pills poker porn spam viagra xxx".split())
 
+_LIST_KEY = ["trusted", "host", "part"]
 _URL = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -41,15 +43,18 @@ class Propagation:
         damping: The share of its score that a host passes on.
         tolerance: Spreading ends when less than this share of the seeds' mass is still moving.
         min_distrust: A host is blocked from this distrust on, if that also exceeds its trust.
+        list_links: A host's links are cut into lists of about this many, which spreads a hub over
+            many tasks and never changes the result.
     """
 
     damping: float = 0.85
     tolerance: float = 1e-3
     min_distrust: float = 0.05
+    list_links: int = 4_096
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0):
-            raise ValueError("damping must lie in [0, 1), and the tolerance must be positive")
+        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.list_links > 0):
+            raise ValueError("damping must lie in [0, 1), and tolerance and list_links above 0")
 
 
 def filter_urls(
@@ -115,24 +120,19 @@ def host_reputation(
 def _propagate(
     links: DataFrame, seeds: DataFrame, propagation: Propagation, save: Save
 ) -> DataFrame:
-    source, target, trusted = F.col("source"), F.col("target"), F.col("trusted")
-    edges = save(links.where(source != target).select(source, target).distinct())
-    forward = edges.select(F.lit(True), source, target).toDF("trusted", "host", "next")
-    steps = forward.union(edges.select(F.lit(False), target, source))
-    degrees = steps.groupBy(trusted, "host").agg(F.count("*").alias("degree"))
-    steps = save(lookup(steps, degrees, ["trusted", "host"]))
+    trusted = F.col("trusted")
+    degrees, lists = _adjacency(links, propagation.list_links, save)
     seeds = seeds.select("host", trusted).dropna().groupBy("host")
     seeds = save(seeds.agg(F.bool_and(trusted).alias("trusted")))
 
     # PageRank is the sum of the waves that leave the seeds, and only the last wave needs joining.
     waves = [seeds.select(trusted, "host", F.lit(1.0).alias("mass"))]
     totals = [_totals(waves[0])]
-    while any(mass > propagation.tolerance * totals[0][kind] for kind, mass in totals[-1].items()):
-        passed = F.col("mass") * propagation.damping / F.col("degree")
-        moved = lookup(steps, waves[-1], ["trusted", "host"], "inner")
-        wave = moved.groupBy(trusted, F.col("next").alias("host")).agg(F.sum(passed).alias("mass"))
-        waves.append(save(wave))
-        totals.append(_totals(waves[-1]))
+    negligible = {kind: propagation.tolerance * mass for kind, mass in totals[0].items()}
+    with cached(lists.repartition(*_LIST_KEY)) as placed:
+        while any(mass > negligible[kind] for kind, mass in totals[-1].items()):
+            waves.append(save(_next_wave(waves[-1], degrees, placed, propagation.damping)))
+            totals.append(_totals(waves[-1]))
 
     def score(kind: bool) -> Column:
         scale = totals[0].get(kind, 0) / max(1, sum(total.get(kind, 0) for total in totals))
@@ -146,6 +146,35 @@ def _propagate(
     return judged.drop("trusted")
 
 
+def _adjacency(links: DataFrame, list_links: int, save: Save) -> tuple[DataFrame, DataFrame]:
+    """Each host's ``degree`` and number of ``parts``, and for each ``part`` its ``next`` hosts.
+
+    Where ``trusted``, these follow the links, and otherwise they go against them.
+    """
+    source, target = F.col("source"), F.col("target")
+    edges = save(links.where(source != target).select(source, target).distinct())
+    forward = edges.select(F.lit(True), source, target).toDF("trusted", "host", "next")
+    steps = forward.union(edges.select(F.lit(False), target, source))
+    degrees = steps.groupBy("trusted", "host").agg(F.count("*").alias("degree"))
+    degrees = save(degrees.withColumn("parts", F.ceil(F.col("degree") / list_links)))
+    dealt = lookup(steps, degrees.where(F.col("parts") > 1), ["trusted", "host"])
+    dealt = dealt.withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("next"), "parts")))
+    return degrees, save(dealt.groupBy(*_LIST_KEY).agg(F.collect_list("next").alias("next")))
+
+
+def _next_wave(wave: DataFrame, degrees: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
+    """The ``mass`` that each host gets when those of ``wave`` share theirs among their links."""
+    offers = wave.join(degrees, ["trusted", "host"]).select(
+        "trusted",
+        "host",
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+        (F.col("mass") * damping / F.col("degree")).alias("mass"),
+    )
+    passed = lists.join(offers.hint("shuffle_hash"), _LIST_KEY)
+    passed = passed.select("trusted", F.explode("next").alias("host"), "mass")
+    return passed.groupBy("trusted", "host").agg(F.sum("mass").alias("mass"))
+
+
 def _totals(wave: DataFrame) -> dict[bool, float]:
     return dict(wave.groupBy("trusted").sum("mass").collect())
 

@@ -9,6 +9,7 @@ import pytest
 
 from gaugeline.llm.jobs import URL_RULES
 from gaugeline.llm.url_filter import Propagation, filter_urls, host_reputation
+from gaugeline.storage import Scratch
 from tests.llm.corpus import PAGE, table, with_clashes
 from tests.support import fetch
 
@@ -40,6 +41,31 @@ def test_trust_and_distrust_are_personalised_page_rank(spark):
         assert blocked == (host in (0, 3) or host not in (1, 2) and suspect)
 
 
+def test_a_hub_is_cut_into_lists_that_later_waves_do_not_shuffle(spark, monkeypatch):
+    save, plans, longest = Scratch.save, [], []
+
+    def watched(scratch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        stored = save(scratch, rows)
+        if "part" in rows.columns:
+            longest.append(max(len(hosts) for (hosts,) in stored.select("next").collect()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "save", watched)
+    links = {link for host in range(1, 30) for link in ((0, host), (host, 0))}
+    named = table(spark, (map(str, link) for link in links), LINK)
+    seeds = table(spark, [("1", True), ("2", False)], SEED)
+    found = fetch(host_reputation(named, seeds, Propagation(0.1, tolerance=2e-4, list_links=3)))
+    trust, distrust = (page_rank(links, [seed], 0.1) for seed in (1, 2))
+    assert len(found) == 30 and max(longest) < 10
+    for name, *scores, _ in found:
+        assert scores == pytest.approx([trust[int(name)], distrust[int(name)]], abs=2e-5)
+
+    last_wave = [plan for plan in plans if "InMemoryTableScan" in plan][-1]
+    _, join, above_lists = last_wave.partition("InMemoryTableScan")[0].rpartition("HashJoin")
+    assert join and "Exchange" not in above_lists
+
+
 def test_who_links_to_spam_is_blocked_unless_trusted_and_whom_spam_links_to_is_not(spark):
     def page(host: str, *targets: str) -> tuple[str, str]:
         return f"https://{host}/", "".join(f"<A class=x HREF='//{to}/p'>go</a>" for to in targets)
