@@ -116,7 +116,8 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digest,
-        min(page_id) OVER (PARTITION BY payload) AS response
+        min(page_id) OVER (PARTITION BY payload) AS response,
+        row_number() OVER (PARTITION BY payload ORDER BY page_id) = 1 AS is_first
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
@@ -125,7 +126,7 @@ SELECT page_id, strlen(payload) AS payload_bytes,
             1 + ((('0x' || substr(digest, i // 8 * 10 + 1, 10))::BIGINT >> (35 - i % 8 * 5)) & 31)
         ] FOR i IN range(32)
     ], '') AS payload_digest,
-    if(page_id = response, 'response', 'revisit') AS record_type,
-    nullif(response, page_id) AS refers_to
+    if(is_first, 'response', 'revisit') AS record_type,
+    if(is_first, NULL, response) AS refers_to
 FROM payloads
 """

@@ -59,8 +59,8 @@ def write_warc(
 
     The payload is the ``html`` in UTF-8, empty if null, in chunks of ``chunk_bytes``. Of the pages
     with one payload, that with the least ``page_id`` (nulls last) is a response, and the others
-    revisit it. The id goes into the field ``Page-ID``, and a null URL becomes ``about:blank``. Rows
-    equal in all three columns are one record.
+    revisit it. The id goes into the field ``Page-ID``, and a null URL becomes ``about:blank``.
+    Every row is a record, so a repeated row revisits its own first copy.
 
     A block longer than ``segment_bytes`` is cut into segments. That is what keeps a file's blocks
     under ``file_bytes``, however long a page is.
@@ -74,11 +74,6 @@ def write_warc(
         .withColumn("digest", F.unhex(F.sha1("payload")))
         .withColumn("record", F.unhex(F.md5(identity)))
     )
-    ids = store(named.select("page_id", "record", "digest"))
-    first = F.min(F.struct(F.isnull("page_id"), "page_id", "record"))["record"]
-    originals = ids.groupBy("digest").agg(first.alias("original"))
-    revisits = lookup(ids, originals, ["digest"]).where(F.col("record") != F.col("original"))
-    revisits = store(revisits.select("record", "original").distinct())
 
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     records = partial(_records_of, date=date, segment_bytes=segment_bytes, chunk_bytes=chunk_bytes)
@@ -91,7 +86,7 @@ def write_warc(
             packed = [_gzip_but_for_last_zero(record, compression) for record in found]
             yield pa.record_batch({"member": pa.array(packed, pa.binary())})
 
-    planned = named.dropDuplicates(["record"]).join(revisits, "record", "left")
+    planned = _with_revisits(named)
     rows = planned.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
     writer = rows.write.option("maxRecordsPerFile", file_bytes // segment_bytes)
     writer.text(folder, compression="none", lineSep="\0")
@@ -137,6 +132,26 @@ def base32_sha1(payload: Column | str) -> Column:
     return F.translate(digits, *alphabets)
 
 
+def _with_revisits(pages: DataFrame) -> DataFrame:
+    """One row of each ``digest`` keeps its payload, and the others name it as their ``original``.
+
+    Revisits are made from a table without payloads. While that is small enough for Spark to
+    broadcast, the only payloads that are shuffled are those of repeated rows.
+    """
+    listed = store(pages.drop("payload").withColumn("row", F.monotonically_increasing_id()))
+    first = F.min(F.struct(F.isnull("page_id"), "page_id", "record", "row")).alias("first")
+    later = lookup(listed, listed.groupBy("digest").agg(first), ["digest"])
+    later = later.where(F.col("row") != F.col("first.row"))
+    later = store(later.withColumn("original", F.col("first.record")).drop("first"))
+
+    single = lookup(pages, later.select("record").distinct(), ["record"], "left_anti")
+    doubled = later.where(F.col("record") == F.col("original")).select("record").distinct()
+    repeated = lookup(pages, doubled, ["record"], "left_semi").dropDuplicates(["record"])
+    own_name = F.unhex(F.md5(F.concat_ws(":", F.hex("record"), "row")))
+    revisits = later.withColumn("record", own_name).drop("row")
+    return single.unionByName(repeated).unionByName(revisits, allowMissingColumns=True)
+
+
 def _reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
     """Per origin its first segment's ``headers``, and the ``blocks`` in order or a ``problem``."""
     headers, number = F.col("headers"), F.col("number")

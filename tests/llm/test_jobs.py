@@ -109,3 +109,12 @@ def test_url_verdicts(spark, sample, without_python):
 
 def test_archived_pages(spark, sample):
     assert_matches_sql(jobs.archived_pages(spark, sample), statements.ARCHIVED_PAGES_SQL, sample)
+
+
+def test_archived_pages_lists_every_repeated_row(spark, data):
+    # These pages are made up for the test.
+    rows = [(3, "a")] * 3 + [(5, "a")] * 2 + [(8, None)] * 2 + [(9, "b")]
+    pages = [{"page_id": page_id, "url": None, "html": html} for page_id, html in rows]
+    schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+    pq.write_table(pa.Table.from_pylist(pages, schema), f"{data}/pages.parquet")
+    assert_matches_sql(jobs.archived_pages(spark, data), statements.ARCHIVED_PAGES_SQL, data)

@@ -67,12 +67,16 @@ def test_equal_payloads_revisit_the_least_id_and_odd_rows_are_defined(spark, out
     rows = [(None, "u", long), (7, "u", long), (4, None, long), (4, None, long), (2, "u", "")]
     pages = with_clashes(table(spark, [*rows, (1, "u", None)], PAGE), "payload", "digest", "record")
     write_warc(pages, out)
-    records = {row.headers.get("page-id"): row for row in read_warc(spark, out).collect()}
-    assert read_warc(spark, out).count() == len(records) == 5
-    assert (records["4"].payload, records["1"].payload) == (long.encode(), b"")
-    for revisit, response in ((None, "4"), ("7", "4"), ("2", "1")):
-        assert (records[revisit].record_type, records[revisit].payload) == ("revisit", None)
-        assert records[revisit].headers["warc-refers-to"] == records[response].record_id
+    records = read_warc(spark, out).collect()
+    assert len(records) == len({record.record_id for record in records}) == 6
+    responses, revisits = (
+        {record.headers.get("page-id"): record for record in records if record.record_type == kind}
+        for kind in ("response", "revisit")
+    )
+    assert (responses["4"].payload, responses["1"].payload) == (long.encode(), b"")
+    for revisit, response in ((None, "4"), ("7", "4"), ("4", "4"), ("2", "1")):
+        assert revisits[revisit].payload is None
+        assert revisits[revisit].headers["warc-refers-to"] == responses[response].record_id
     write_warc(pages.limit(0), str(tmp_path / "empty"))
     assert read_warc(spark, str(tmp_path / "empty")).count() == 0
 
