@@ -20,9 +20,10 @@ from urllib.parse import quote
 from uuid import UUID, uuid5
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_128_hexdigest
 
 from gaugeline.llm import warc_format
 from gaugeline.llm.frames import store
@@ -37,10 +38,12 @@ _HTTP_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 _BATCH_BYTES = 8 * 2**20
+_REMEMBERED_SEGMENTS = 2**16
 
 _HEADERS = pa.map_(pa.string(), pa.string())
 _COMMON = {"file": pa.string(), "headers": _HEADERS, "problem": pa.string()}
-_SEGMENT = pa.schema({**_COMMON, "block": pa.binary()})
+_PLACE = {"origin": pa.string(), "number": pa.int64(), "total": pa.int64(), "content": pa.string()}
+_SEGMENT = pa.schema({**_PLACE, **_COMMON, "block": pa.binary()})
 _DECODED = pa.schema(
     {**_COMMON, "segments": pa.int64(), "http_status": pa.int32(), "payload": pa.binary()}
 )
@@ -117,7 +120,8 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 2**28) ->
 
     whole = pieces.mapInArrow(_whole_records, from_arrow_schema(_DECODED))
     segments = pieces.mapInArrow(_segments, from_arrow_schema(_SEGMENT))
-    joined = _reassemble(segments, max_record_bytes).mapInArrow(_joined_records, whole.schema)
+    ordered = segments.repartition("origin").sortWithinPartitions(*_PLACE)
+    joined = ordered.mapInArrow(partial(_joined_records, limit=max_record_bytes), whole.schema)
     fields = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri"}
     return whole.union(joined).select(
         *(F.col("headers")[field].alias(name) for name, field in fields.items()), "*"
@@ -138,61 +142,23 @@ def _with_revisits(pages: DataFrame) -> DataFrame:
     Revisits are made from a table without payloads. While that is small enough for Spark to
     broadcast, the only payloads that are shuffled are those of repeated rows.
     """
+    # A join computes its keys anew, so they hold a cheap hash of the payload and not its digest.
+    key = ["page_id", "url", "content"]
+    pages = pages.withColumn("content", F.xxhash64("payload"))
     listed = store(pages.drop("payload").withColumn("row", F.monotonically_increasing_id()))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record", "row")).alias("first")
     later = lookup(listed, listed.groupBy("digest").agg(first), ["digest"])
     later = later.where(F.col("row") != F.col("first.row"))
     later = store(later.withColumn("original", F.col("first.record")).drop("first"))
 
-    single = lookup(pages, later.select("record").distinct(), ["record"], "left_anti")
-    doubled = later.where(F.col("record") == F.col("original")).select("record").distinct()
-    repeated = lookup(pages, doubled, ["record"], "left_semi").dropDuplicates(["record"])
+    single = lookup(pages, later.select(*key).distinct(), key, "left_anti")
+    doubled = later.where(F.col("record") == F.col("original")).select(*key).distinct()
+    repeated = lookup(pages, doubled, key, "left_semi").dropDuplicates(key)
     own_name = F.unhex(F.md5(F.concat_ws(":", F.hex("record"), "row")))
     revisits = later.withColumn("record", own_name).drop("row")
     return single.unionByName(repeated).unionByName(revisits, allowMissingColumns=True)
 
 
-def _reassemble(segments: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Per origin its first segment's ``headers``, and the ``blocks`` in order or a ``problem``."""
-    headers, number = F.col("headers"), F.col("number")
-    # A segment that names neither an origin nor itself belongs with no other.
-    nameless = F.md5(F.concat(F.to_json(headers).cast("binary"), "block"))
-    origin = F.coalesce(headers["warc-segment-origin-id"], headers["warc-record-id"], nameless)
-    distinct = segments.withColumns(
-        {
-            "origin": origin,
-            "number": headers["warc-segment-number"].try_cast("bigint"),
-            "total": headers["warc-segment-total-length"].try_cast("bigint"),
-            "content": F.xxhash64("block"),
-        }
-    ).dropDuplicates(["origin", "number", "total", "content"])
-    by_number = Window.partitionBy("origin").orderBy(number)
-    whole = by_number.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    measured = distinct.withColumns(
-        {
-            "length": F.sum(F.octet_length("block")).over(whole),
-            "twice": number == F.lag(number).over(by_number),
-        }
-    )
-
-    fits, last = F.col("length") <= max_record_bytes, F.max(F.struct(number, "total"))
-    gapless = (F.count_if(number >= 1) == F.count("*")) & (last["number"] == F.count("*"))
-    problem = (
-        F.when(F.bool_or("twice"), "conflicting_segments")
-        .when(~gapless | last["total"].isNull(), "missing_segment")
-        .when(last["total"] != F.col("length"), "wrong_length")
-        .when(~fits, "too_large")
-    )
-    ordered = F.sort_array(F.collect_list(F.when(fits, F.struct(number, "block"))))
-    records = measured.groupBy("origin", "length").agg(
-        F.min_by(F.struct("file", headers), F.zeroifnull(number)).alias("first"),
-        F.coalesce(F.min("problem"), problem).alias("problem"),
-        F.count("*").alias("segments"),
-        ordered["block"].alias("blocks"),
-    )
-    return records.select("first.*", "problem", "segments", "blocks")
-
-
 def _records_of(page: dict, date: str, segment_bytes: int, chunk_bytes: int) -> Iterator[bytes]:
     identifier = UUID(bytes=page["record"], version=3)
     common = {
@@ -249,17 +215,56 @@ def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found = _parsed(batches, segmented=True)
-    return _in_batches(((file, r.headers, r.problem, r.block) for file, r in found), _SEGMENT)
-
-
-def _joined_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        _decoded(file, Record(dict(headers), b"".join(blocks), problem), segments)
-        for batch in batches
-        for file, headers, problem, segments, blocks in zip(*batch.to_pydict().values())
-    )
-    return _in_batches(rows, _DECODED)
+    """Copies of a recent segment stay behind, lest they crowd the task that gets their origin."""
+
+    def rows() -> Iterator[tuple]:
+        recent = set()
+        for file, record in _parsed(batches, segmented=True):
+            if len(recent) >= _REMEMBERED_SEGMENTS:
+                recent.clear()
+            if (place := _place(record)) not in recent:
+                recent.add(place)
+                yield *place, file, record.headers, record.problem, record.block
+
+    return _in_batches(rows(), _SEGMENT)
+
+
+def _place(segment: Record) -> tuple:
+    """A segment that names neither an origin nor itself belongs with no other."""
+    headers, content = segment.headers, xxh3_128_hexdigest(segment.block)
+    origin = headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
+    number = warc_format.number(headers, "warc-segment-number")
+    total = warc_format.number(headers, "warc-segment-total-length")
+    return origin or f"{content} {headers}", number, total, content
+
+
+def _joined_records(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    distinct = (next(copies) for _, copies in groupby(rows, itemgetter(*_PLACE)))
+    records = (_reassembled(found, limit) for _, found in groupby(distinct, itemgetter("origin")))
+    return _in_batches(records, _DECODED)
+
+
+def _reassembled(segments: Iterator[dict], limit: int) -> tuple:
+    """The record in one origin's ordered ``segments``. Past ``limit`` bytes, no more are held."""
+    first = last = next(segments)
+    blocks, length, count = [first["block"]], len(first["block"]), 1
+    damage, twice, gapless = first["problem"], False, first["number"] == 1
+    for count, segment in enumerate(segments, start=2):
+        damage = damage or segment["problem"]
+        twice |= segment["number"] == last["number"]
+        gapless &= segment["number"] == count
+        length, last = length + len(segment["block"]), segment
+        if length <= limit:
+            blocks.append(segment["block"])
+    faults = {
+        "conflicting_segments": twice,
+        "missing_segment": not gapless or last["total"] is None,
+        "wrong_length": last["total"] != length,
+        "too_large": length > limit,
+    }
+    problem = damage or next(filter(faults.get, faults), None)
+    return _decoded(first["file"], Record(dict(first["headers"]), b"".join(blocks), problem), count)
 
 
 def _decoded(file: str, record: Record, segments: int) -> tuple:

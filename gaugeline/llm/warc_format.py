@@ -39,10 +39,10 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:
     for piece in pieces:
         head, _, block = piece.partition(BLANK_LINE)
         headers = _fields(head)
-        if not re.fullmatch(r"[0-9]{1,18}", headers.get("content-length", "")):
+        if (length := number(headers, "content-length")) is None:
             yield Record(headers, b"", "bad_header")
             continue
-        length, parts, held = int(headers["content-length"]), [block], len(block)
+        parts, held = [block], len(block)
         while held < length and (more := next(pieces, None)) is not None:
             parts.append(more)
             held += len(BOUNDARY) + len(more)
@@ -54,6 +54,11 @@ def parse_records(pieces: Iterable[bytes]) -> Iterator[Record]:
             yield Record(headers, block[:length], "wrong_length" if overlong else None)
 
 
+def number(headers: Mapping[str, str], name: str) -> int | None:
+    """The value of a numeric field, or ``None`` if it is missing or malformed."""
+    return int(headers[name]) if re.fullmatch(r"[0-9]{1,18}", headers.get(name, "")) else None
+
+
 def chunked(body: bytes, size: int) -> bytes:
     chunks = [body[start : start + size] for start in range(0, len(body), size)]
     return b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
