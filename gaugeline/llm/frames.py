@@ -31,9 +31,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(rows, rows.inputFiles(), chunk_rows=256)
 
 
-def store(rows: DataFrame, save: Save = materialise) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive a lost executor."""
-    with configured(rows.sparkSession, _WHILE_STORING):
+def store(
+    rows: DataFrame, save: Save = materialise, conf: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, under ``conf``, into the shared folder, which outlives executors."""
+    with configured(rows.sparkSession, {**_WHILE_STORING, **(conf or {})}):
         return save(rows)
 
 

@@ -18,7 +18,7 @@ from gaugeline.llm.quality_classifier import fit_quality_classifier
 from gaugeline.llm.quality_rules import risk_controlled_rules
 from gaugeline.llm.text import word_count
 from gaugeline.llm.url_filter import ALLOW, BLOCK, filter_urls
-from gaugeline.llm.warc import base32_sha1, read_warc, write_warc
+from gaugeline.llm.warc import SMALL_BATCHES, base32_sha1, read_warc, write_warc
 from gaugeline.operators.joins import lookup
 from gaugeline.storage import Scratch
 
@@ -129,7 +129,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
         "record_type",
         F.coalesce(headers["warc-refers-to"], "record_id").alias("response"),
     )
-    records, is_revisit = store(records), F.col("record_type") == "revisit"
+    records, is_revisit = store(records, conf=SMALL_BATCHES), F.col("record_type") == "revisit"
     payloads = records.where(~is_revisit).drop("record_type")
     payloads = payloads.withColumnRenamed("page_id", "response_page")
     listed = records.drop("payload_bytes", "payload_digest")

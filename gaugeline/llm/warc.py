@@ -30,6 +30,7 @@ from gaugeline.llm.frames import store
 from gaugeline.llm.text import or_empty
 from gaugeline.llm.warc_format import BOUNDARY, Record
 from gaugeline.operators.joins import lookup
+from gaugeline.session import configured
 from gaugeline.storage import literal_glob, matching, rename
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,8 +38,13 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
-_BATCH_BYTES = 8 * 2**20
 _REMEMBERED_SEGMENTS = 2**16
+_BATCH_BYTES = 2**20
+# Pages are long, and Spark's usual batches of thousands of rows outgrow the buffers that it reuses.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
 
 _HEADERS = pa.map_(pa.string(), pa.string())
 _COMMON = {"file": pa.string(), "headers": _HEADERS, "problem": pa.string()}
@@ -89,10 +95,11 @@ def write_warc(
             packed = [_gzip_but_for_last_zero(record, compression) for record in found]
             yield pa.record_batch({"member": pa.array(packed, pa.binary())})
 
-    planned = _with_revisits(named)
-    rows = planned.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
-    writer = rows.write.option("maxRecordsPerFile", file_bytes // segment_bytes)
-    writer.text(folder, compression="none", lineSep="\0")
+    with configured(pages.sparkSession, SMALL_BATCHES):
+        planned = _with_revisits(named)
+        rows = planned.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
+        writer = rows.write.option("maxRecordsPerFile", file_bytes // segment_bytes)
+        writer.text(folder, compression="none", lineSep="\0")
     for path in matching(pages.sparkSession, folder, "part-*.txt"):
         rename(pages.sparkSession, path, f"{path.removesuffix('.txt')}.warc.gz")
 
@@ -108,6 +115,7 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 2**28) ->
 
     Equal copies of a segment count once. Compressed files are streamed, and a broken gzip stream
     fails the job unless ``spark.sql.files.ignoreCorruptFiles`` is set. Plain files are read whole.
+    The result takes the least memory when it is computed under the settings ``SMALL_BATCHES``.
     """
 
     def files(suffix: str):
