@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.time import floor_time
 from gaugeline.operators.graph import connected_components
 from gaugeline.operators.joins import lookup
-from gaugeline.storage import materialise
+from gaugeline.storage import Save, Scratch, materialise
 
 _PLACE = ["location", "window"]
 # A tile compares so many cohorts with as many, over so many windows at a time.
@@ -46,27 +46,33 @@ def co_alarm_groups(
     ``crowd`` is the number of devices above which they are no longer paired one by one. It
     changes the plan, never the result.
     """
-    alarms = materialise(_routed(_shared_alarms(events, registry, window), min_shared, crowd))
-    edges = materialise(_pairs_by_window(alarms, min_shared))
+    alarms = _routed(_shared_alarms(events, registry, window), min_shared, crowd)
+    with Scratch(events.sparkSession) as scratch:
+        placed = materialise(_linked(scratch.save(alarms), min_shared, crowd, scratch.save))
+    groups = placed.groupBy("component").agg(
+        F.min("device_id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup(placed, groups, ["component"]).select(
+        "device_id", "location", "group_id", "group_size", "link_count"
+    )
+
+
+def _linked(alarms: DataFrame, min_shared: int, crowd: int, save: Save) -> DataFrame:
+    """The ``link_count`` and the ``component`` of each device that has a link."""
+    edges = save(_pairs_by_window(alarms, min_shared))
     links = _both_ends(edges)
     in_crowds = alarms.where("in_crowds")
     if not in_crowds.isEmpty():
         combinations = _combinations(in_crowds, min_shared)
-        shared = materialise(_in_company(combinations, ["location", "combination"]))
+        shared = save(_in_company(combinations, ["location", "combination"]))
         stars = shared.select("device_id", F.col("least").alias("other_id"), "location").distinct()
-        edges = materialise(edges.unionByName(stars))
-        links = links.unionByName(_links_in_crowds(shared, min_shared, crowd))
+        edges = save(edges.unionByName(stars))
+        links = links.unionByName(_links_in_crowds(shared, min_shared, crowd, save))
 
     edges = edges.withColumnsRenamed({"device_id": "source", "other_id": "target"})
-    components = connected_components(edges).withColumnRenamed("node", "device_id")
+    components = connected_components(edges, save).withColumnRenamed("node", "device_id")
     linked = links.groupBy("device_id", "location").agg(F.sum("links").alias("link_count"))
-    placed = materialise(linked.join(components, "device_id"))
-    groups = placed.groupBy("component").agg(
-        F.min("device_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(placed, groups, ["component"]).select(
-        "device_id", "location", "group_id", "group_size", "link_count"
-    )
+    return linked.join(components, "device_id")
 
 
 def _shared_alarms(events: DataFrame, registry: DataFrame, window: str) -> DataFrame:
@@ -102,11 +108,11 @@ def _pairs_by_window(alarms: DataFrame, min_shared: int) -> DataFrame:
     return pairs.where(F.col("count") >= min_shared).drop("count")
 
 
-def _links_in_crowds(shared: DataFrame, min_shared: int, crowd: int) -> DataFrame:
+def _links_in_crowds(shared: DataFrame, min_shared: int, crowd: int, save: Save) -> DataFrame:
     """The numbers of ``links`` between devices that are both ``in_crowds``."""
     storms = shared.where(F.col("others") >= crowd).withColumn("window", F.explode("combination"))
     windows = F.sort_array(F.collect_set(F.unix_micros("window"))).alias("windows")
-    attended = materialise(storms.groupBy("device_id", "location").agg(windows))
+    attended = save(storms.groupBy("device_id", "location").agg(windows))
 
     key = ["location", "combination"]
     small = shared.where(F.col("others") < crowd).select(*key, "device_id")

@@ -15,6 +15,7 @@ from gaugeline.operators import co_alarms, incidents, ordering
 from gaugeline.operators.co_alarms import co_alarm_groups
 from gaugeline.operators.graph import connected_components
 from gaugeline.operators.quantiles import exact_percentiles, median_and_spread
+from gaugeline.storage import children, shared_folder
 from tests.support import assert_rows, at, fetch, frame
 
 POINT = {"key": "string", "time": "timestamp", "value": "bigint"}
@@ -188,12 +189,13 @@ def test_storms_with_random_members_give_exact_links_from_few_edges(spark, monke
     ]
     devices = ({"device_id": f"d{device:04}", "location": "hall"} for device in range(2_000))
 
-    def counted(edges):
+    def counted(edges, save):
         assert edges.count() < 10 * len(present)
-        return connected_components(edges)
+        return connected_components(edges, save)
 
     monkeypatch.setattr(co_alarms, "connected_components", counted)
     monkeypatch.setattr(co_alarms, "_TILE", 500)
+    stored = children(spark, shared_folder(spark))
     groups = co_alarm_groups(
         frame(spark, events, {"device_id": "string", "event_timestamp": "timestamp"}),
         frame(spark, devices, {"device_id": "string", "location": "string"}),
@@ -201,6 +203,7 @@ def test_storms_with_random_members_give_exact_links_from_few_edges(spark, monke
     size = np.count_nonzero(links)
     expected = [(f"d{device:04}", size, count) for device, count in enumerate(links) if count]
     assert fetch(groups, "device_id", "group_size", "link_count") == expected
+    assert len(children(spark, shared_folder(spark))) == len(stored) + 1
 
 
 @pytest.mark.parametrize("crowd, min_shared", [(1, 2), (4, 1), (4, 2), (4, 3), (1_000, 2)])
