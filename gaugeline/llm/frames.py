@@ -22,6 +22,8 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Ten thousand documents, the usual batch, can outgrow a Python worker's share of the memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    # A scan holds a batch of rows in one array, which for thousands of texts strains the heap.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
