@@ -41,7 +41,8 @@ class Propagation:
 
     Attributes:
         damping: The share of its score that a host passes on.
-        tolerance: Spreading ends when less than this share of the seeds' mass is still moving.
+        tolerance: Spreading ends when all further steps together could change no score by more
+            than this share of ``min_distrust``, however many seeds there are.
         min_distrust: A host is blocked from this distrust on, if that also exceeds its trust.
         list_links: A host's links are cut into lists of about this many, which spreads a hub over
             many tasks and never changes the result.
@@ -53,8 +54,10 @@ class Propagation:
     list_links: int = 4_096
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0 and self.list_links > 0):
-            raise ValueError("damping must lie in [0, 1), and tolerance and list_links above 0")
+        if not 0 <= self.damping < 1:
+            raise ValueError("damping must lie in [0, 1)")
+        if not (self.tolerance > 0 and self.min_distrust > 0 and self.list_links > 0):
+            raise ValueError("tolerance, min_distrust and list_links must lie above 0")
 
 
 def filter_urls(
@@ -128,9 +131,11 @@ def _propagate(
     # PageRank is the sum of the waves that leave the seeds, and only the last wave needs joining.
     waves = [seeds.select(trusted, "host", F.lit(1.0).alias("mass"))]
     totals = [_totals(waves[0])]
-    negligible = {kind: propagation.tolerance * mass for kind, mass in totals[0].items()}
+    # Waves shrink by the damping or faster, so all that follow one are at most this multiple of it.
+    to_come = propagation.damping / (1 - propagation.damping)
+    negligible = propagation.tolerance * propagation.min_distrust
     with cached(lists.repartition(*_LIST_KEY)) as placed:
-        while any(mass > negligible[kind] for kind, mass in totals[-1].items()):
+        while any(mass * to_come > negligible for mass in totals[-1].values()):
             waves.append(save(_next_wave(waves[-1], degrees, placed, propagation.damping)))
             totals.append(_totals(waves[-1]))
 

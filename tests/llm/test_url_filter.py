@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -41,6 +42,22 @@ def test_trust_and_distrust_are_personalised_page_rank(spark):
         assert blocked == (host in (0, 3) or host not in (1, 2) and suspect)
 
 
+@pytest.mark.parametrize("unlinked", [0, 5_000])
+def test_unlinked_seeds_leave_the_verdicts_of_a_chain_unchanged(spark, unlinked):
+    chains = [("farther", "far", "feeder", "casino"), ("good", "paper", "blog")]
+    links = table(spark, (link for chain in chains for link in pairwise(chain)), LINK)
+    idle = [(f"idle-{kind}-{n}", kind) for kind in (True, False) for n in range(unlinked)]
+    seeds = table(spark, [("casino", False), ("good", True), *idle], SEED)
+    found = host_reputation(links, seeds).where("host not like 'idle-%'")
+    assert {host for (host,) in fetch(found.where("blocked"), "host")} == set(chains[0])
+    assert {host for (host,) in fetch(found.where("trust > 0"), "host")} == set(chains[1])
+
+
+def test_a_threshold_that_would_never_end_the_spreading_is_refused():
+    with pytest.raises(ValueError, match="min_distrust"):
+        Propagation(min_distrust=0)
+
+
 def test_a_hub_is_cut_into_lists_that_later_waves_do_not_shuffle(spark, monkeypatch):
     save, plans, longest = Scratch.save, [], []
 
