@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One ``wording`` of a ``license``. Only blocks with the word ``cue`` are compared with it."""
+    """One ``wording`` of a ``license``. A notice that changes the word ``cue`` is unconfirmed."""
 
     license: str
     cue: str

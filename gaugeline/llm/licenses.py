@@ -2,9 +2,10 @@
 
 A block of text that resembles a template compresses better with that template as zstandard's raw
 dictionary than on its own. Candidate blocks are the stretches of a document that are dense in the
-templates' word pairs. Each is compressed with every template, the savings are ranked, and the
-winners are confirmed word by word, because one word (``NC``, ``Lesser``, ``not``) changes a
-license and hardly its size. Documents are scanned where they lie, and nothing is shuffled.
+templates' word pairs, less those with too few words of any template to be similar to it. Each is
+compressed with every template, the savings are ranked, and the winners are confirmed word by word,
+because one word (``NC``, ``Lesser``, ``not``) changes a license and hardly its size. Documents are
+scanned where they lie, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +61,9 @@ def scan_licenses(
     A notice has its ``license``, the characters from ``start`` to before ``end``, the
     ``saved_bytes`` of its template, their ``similarity`` (agreeing words over all words), and the
     ``differences`` as ``expected`` and ``found`` wording. Case and punctuation are ignored. A
-    notice is not ``confirmed`` if it is negated, or differs in a negation, a name or a version;
-    such texts need a human reader. Of notices that overlap, the one that agrees most is reported.
+    notice is not ``confirmed`` if it is negated, or differs in a negation, a name, a version or
+    its template's cue; such texts need a human reader. Of notices that overlap, the one that agrees
+    most is reported.
 
     Each row is scanned on its own and in full. A null or empty text has no notices.
     """
@@ -73,8 +74,7 @@ def scan_licenses(
     def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = _Scanner(templates, min_similarity)
         for texts in batches:
-            cued = pc.if_else(pc.match_substring_regex(texts, scanner.cues), texts, "")
-            found = [scanner.scan(text) if text else [] for text in cued.to_pylist()]
+            found = [scanner.scan(text) if text else [] for text in texts.to_pylist()]
             yield pa.array(found, to_arrow_type(notices_type))
 
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])["license"]
@@ -93,19 +93,18 @@ class _Scanner:
         self._pairs = {pair for wording in self._wordings for pair in pairwise(wording)}
         self._alone = _compressor(None)
         self._given = [_compressor(wording) for wording in self._wordings]
-        self._own_savings = [self._saving(w, number) for number, w in enumerate(self._wordings)]
+        self._own_savings = [self._savings(w)[number] for number, w in enumerate(self._wordings)]
         for template, wording, saving in zip(templates, self._wordings, self._own_savings):
             if template.cue not in wording or len(wording) < 2 or saving <= 0:
                 raise ValueError(f"{template.license}: the wording is too short or lacks its cue")
         self._longest = 2 * max(map(len, self._wordings))
         self._best = lru_cache(4_096)(self._best)
-        self.cues = "(?i)" + "|".join({re.escape(template.cue) for template in templates})
 
     def scan(self, text: str) -> list[_Notice]:
-        found = list(_WORD.finditer(text))
-        words = tuple(word[0].lower() for word in found)
+        candidates = list(self._candidates(tuple(map(str.lower, _WORD.findall(text)))))
+        found = list(_WORD.finditer(text)) if candidates else []
         notices, taken = [], set()
-        for notice in sorted(self._candidates(words), key=lambda n: (-n.merit(), n.confirmed)):
+        for notice in sorted(candidates, key=lambda n: (-n.merit(), n.confirmed)):
             if taken.isdisjoint(span := range(notice.start, notice.end)):
                 taken.update(span)
                 start, end = found[span[0]].start(), found[span[-1]].end()
@@ -133,13 +132,23 @@ class _Scanner:
             for start in range(first, max(first + 1, end - self._longest), self._longest):
                 yield start, min(end, start + 2 * self._longest)
 
-    def _saving(self, block: Words, template: int) -> int:
+    def _savings(self, block: Words) -> list[int]:
         content = _encoded(block)
-        return len(self._alone.compress(content)) - len(self._given[template].compress(content))
+        alone = len(self._alone.compress(content))
+        return [alone - len(given.compress(content)) for given in self._given]
+
+    def _may_be_similar(self, block: Words) -> bool:
+        """Loses no notice: similarity is at most the share of a wording that the block holds."""
+        holds, least = set(block).__contains__, self._min_similarity
+        return any(
+            len(block) / len(wording) >= least and sum(map(holds, wording)) / len(wording) >= least
+            for wording in self._wordings
+        )
 
     def _best(self, block: Words) -> _Notice | None:
-        cued = (number for number, template in enumerate(self._templates) if template.cue in block)
-        savings = {number: self._saving(block, number) for number in cued}
+        if not self._may_be_similar(block):
+            return None
+        savings = dict(enumerate(self._savings(block)))
         winners = (
             _compare(self._templates[number], self._wordings[number], block, savings[number])
             for number in sorted(savings, key=savings.get, reverse=True)

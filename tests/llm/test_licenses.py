@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 from gaugeline.llm.license_templates import TEMPLATES, Template
-from gaugeline.llm.licenses import scan_licenses
+from gaugeline.llm.licenses import _Scanner, scan_licenses
 from tests.llm.corpus import documents, prose, table, with_clashes
 from tests.support import fetch
 
@@ -44,6 +44,38 @@ def test_changed_wording_is_spelt_out_and_only_harmless_changes_are_confirmed(sp
     ]
 
 
+@pytest.mark.parametrize(
+    "text, spdx, difference",
+    # The altered notices are made up.
+    [
+        ("Licensed under CC BY-NC 3.0.", "CC-BY-NC-4.0", ("4.0", "3.0")),
+        ("Shared under CC BY-NC-SA 2.5.", "CC-BY-NC-SA-4.0", ("4.0", "2.5")),
+        ("under the GNU General Public Licence, version 3", "GPL-3.0", ("license", "licence")),
+        (MIT.lower().replace("permission", "consent"), "MIT", ("permission", "consent")),
+    ],
+    ids=["cc-3.0", "cc-2.5", "gpl", "mit"],
+)
+def test_a_notice_whose_cue_is_changed_is_found_but_not_confirmed(spark, text, spdx, difference):
+    ((notice,),) = scan(spark, [text])
+    assert (notice["license"], notice["confirmed"]) == (spdx, False)
+    assert {tuple(pair.values()) for pair in notice["differences"]} == {difference}
+
+
+def test_passing_over_dissimilar_blocks_loses_no_notice(monkeypatch):
+    # The notices are damaged on purpose, with made-up words.
+    draw, texts = Random(3), []
+    for template in TEMPLATES * 10:
+        words = template.wording.split()
+        for _ in range(draw.randint(1, 1 + len(words) // 3)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = ["zinost"] * draw.randint(0, 1)
+        texts.append(f"{prose(draw, 1)} {' '.join(words)} {prose(draw, 1)}")
+    found = list(map(_Scanner(TEMPLATES, 0.8).scan, texts))
+    monkeypatch.setattr(_Scanner, "_may_be_similar", lambda scanner, block: True)
+    assert found == list(map(_Scanner(TEMPLATES, 0.8).scan, texts))
+    assert 100 < sum(map(bool, found)) < len(texts)
+
+
 def test_talk_about_licenses_is_no_notice(spark):
     texts = ["She got her driving license at MIT.", "All seats are reserved.", "Under the sea."]
     assert scan(spark, texts) == [[], [], []]
