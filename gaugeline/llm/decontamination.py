@@ -39,28 +39,38 @@ class Overlap:
     """What counts as an overlap, and the masks that find it.
 
     Attributes:
-        window: Tokens that must line up. A shorter item must line up as a whole, and exactly.
+        window: Tokens that must line up. A shorter item must line up as a whole.
         substitutions: Tokens of a full window that may differ.
         masks: They must leave no arrangement of substitutions unfound, which is checked.
         min_tokens: Shorter items are ignored, since any text may hold them by chance.
+        min_inexact_tokens: From this length on, an item shorter than the window may differ in one
+            token, if a full window may. Still shorter items must match exactly.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111010011")
     min_tokens: int = 7
+    min_inexact_tokens: int = 10
 
     def __post_init__(self) -> None:
         if not min(map(len, self.masks)) <= self.min_tokens <= self.window:
             raise ValueError("min_tokens must lie between the shortest mask and the window")
-        seeds = [
-            {offset + place for place in _ones(mask)}
-            for mask in self.masks
-            for offset in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(changed) for seed in seeds):
-                raise ValueError(f"the masks miss a window with substitutions at {changed}")
+        for length in range(self.min_tokens, self.window + 1):
+            seeds = [
+                {offset + place for place in _ones(mask)}
+                for mask in self.masks
+                for offset in range(length - len(mask) + 1)
+            ]
+            for changed in combinations(range(length), self.allowed(length)):
+                if not any(seed.isdisjoint(changed) for seed in seeds):
+                    raise ValueError(f"the masks miss {length} tokens substituted at {changed}")
+
+    def allowed(self, length: int) -> int:
+        """How many tokens of a passage of this ``length`` may differ."""
+        if length == self.window:
+            return self.substitutions
+        return min(1, self.substitutions) if length >= self.min_inexact_tokens else 0
 
 
 def mark_contamination(
@@ -73,21 +83,22 @@ def mark_contamination(
 
     The new columns are ``contaminated``, ``overlap_tokens``, the overlapping ``spans`` (``start``
     and exclusive ``end``, counted in tokens from 0) and ``item_ids``. A window that several items
-    share is put down to the least of them. Every row gets its result, repeated rows alike. Null or
+    share is put down to all of them. Every row gets its result, repeated rows alike. Null or
     empty texts overlap with nothing, and an item with a null id contaminates but is not listed.
 
     ``seeds_per_block`` bounds a broadcast, at about 50 bytes a seed, and never changes the result.
     A benchmark has one seed per token and mask, and each block takes a pass over ``docs``.
     """
     with workspace(docs.sparkSession) as save:
-        seeds = save(_benchmark_seeds(benchmark, overlap))
+        passages = save(_passages(benchmark, overlap))
+        seeds = save(_seeds(passages.drop("item_ids"), "passage", "offset", overlap))
         hashes = save(seeds.select("seed").distinct())
         blocks = max(1, ceil(hashes.count() / seeds_per_block))
         found = []
         for block in range(blocks):
             hits = _hits(docs, hashes.where(F.pmod("seed", F.lit(blocks)) == block), overlap)
             found.append(save(_verified(hits, seeds)))
-        overlaps = store(_per_document(reduce(DataFrame.unionByName, found)))
+        overlaps = store(_per_document(reduce(DataFrame.unionByName, found), passages))
 
     def report(found: Column) -> dict[str, Column]:
         return {
@@ -100,18 +111,22 @@ def mark_contamination(
     return extend(docs, document_key(), overlaps, report)
 
 
-def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct window (``passage``) with the ``seed`` at every ``offset`` of every mask."""
+def _passages(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each distinct window (``passage``), its ``allowed`` substitutions and its ``item_ids``.
+
+    Their hash, ``holders``, stands for the ids in the search, so that a hit is verified once and
+    stays narrow, however many items share the window.
+    """
     passage = F.col("passage")
     windows = _slices(_tokens("text"), overlap.window, step=1, shortest=overlap.window)
     passages = (
         benchmark.select("item_id", F.explode(windows).alias("passage"))
         .where(F.size(passage) >= overlap.min_tokens)
         .groupBy(passage)
-        .agg(F.min("item_id").alias("item_id"))
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    allowed = F.when(F.size(passage) == overlap.window, overlap.substitutions).otherwise(0)
-    return _seeds(passages.withColumn("allowed", allowed), "passage", "offset", overlap)
+    allowed = F.lit(list(map(overlap.allowed, range(overlap.window + 1))))[F.size(passage)]
+    return passages.withColumns({"allowed": allowed, "holders": F.xxhash64("item_ids")})
 
 
 def _hits(docs: DataFrame, hashes: DataFrame, overlap: Overlap) -> DataFrame:
@@ -158,12 +173,16 @@ def _verified(hits: DataFrame, seeds: DataFrame) -> DataFrame:
     matched = lookup(hits, seeds, ["seed"], "inner")
     verified = matched.where(F.when(fits, differing <= F.col("allowed")))
     in_text = (F.col("first") + start).alias("start")
-    return verified.select("key", "item_id", in_text, length.alias("length")).distinct()
+    return verified.select("key", "holders", in_text, length.alias("length")).distinct()
 
 
-def _per_document(windows: DataFrame) -> DataFrame:
+def _per_document(windows: DataFrame, passages: DataFrame) -> DataFrame:
     positions = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-    documents = windows.withColumn("position", positions).groupBy("key").agg(
+    places = windows.select("key", positions.alias("position"))
+    holders = passages.select("holders", "item_ids").distinct()
+    held = lookup(windows.select("key", "holders").distinct(), holders, ["holders"], "inner")
+    items = held.select("key", F.explode("item_ids").alias("item_id"))
+    documents = places.unionByName(items, allowMissingColumns=True).groupBy("key").agg(
         F.sort_array(F.collect_set("position")).alias("covered"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )

@@ -20,7 +20,7 @@ def mark(spark, texts, items, **options):
 def covered_by_brute_force(text: list[str], items: list[list[str]]) -> list[int]:
     covered = set()
     for item in (item for item in items if len(item) >= 7):
-        width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+        width, allowed = (13, 2) if len(item) >= 13 else (len(item), int(len(item) >= 10))
         for start in range(len(text) - width + 1):
             for first in range(len(item) - width + 1):
                 pairs = zip(text[start : start + width], item[first:])
@@ -48,6 +48,20 @@ def test_any_two_substitutions_are_caught_and_three_are_not(spark):
     assert [flag for _, flag in found] == [len(change) == 2 for change in changes]
 
 
+def test_short_items_of_ten_tokens_or_more_are_caught_despite_any_one_substitution(spark):
+    items = [rare_words(Random(size), size) for size in range(7, 13)]
+    cases = [(i, c) for i in items for n in range(3) for c in combinations(range(len(i)), n)]
+    texts = [["x" if at in change else word for at, word in enumerate(i)] for i, change in cases]
+    found = fetch(mark(spark, texts, items), "doc_id", "contaminated")
+    assert [flag for _, flag in found] == [len(change) <= (len(i) >= 10) for i, change in cases]
+
+
+def test_items_that_repeat_or_lie_inside_another_are_listed(spark):
+    long = rare_words(Random(6), 40)
+    found = mark(spark, [long, long[:13]], [long, long, long[20:35]])
+    assert fetch(found, "doc_id", "item_ids") == [(0, [0, 1, 2]), (1, [0, 1])]
+
+
 def test_a_passage_is_found_anywhere_in_a_very_long_text(spark):
     draw = Random(3)
     item, filler = rare_words(draw, 13), rare_words(draw, 200_000)
@@ -65,7 +79,7 @@ def test_odd_rows(spark):
     assert fetch(marked, "doc_id", "contaminated", "overlap_tokens", "item_ids", "key") == [
         (None, True, 15, [], "mine"),
         *[(doc_id, False, 0, [], "mine") for doc_id in (1, 2, 3)],
-        *[(3, True, 15, [7], "mine")] * 2,
+        *[(3, True, 15, [7, 8], "mine")] * 2,
     ]
     assert fetch(mark_contamination(docs.limit(0), items)) == []
     assert set(fetch(mark_contamination(docs, items.limit(0)), "contaminated")) == {(False,)}
@@ -74,3 +88,7 @@ def test_odd_rows(spark):
 def test_masks_that_would_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         Overlap(masks=("111111",))
+    with pytest.raises(ValueError, match="miss 13 tokens"):
+        Overlap(substitutions=3)
+    with pytest.raises(ValueError, match="miss 9 tokens"):
+        Overlap(min_inexact_tokens=9)
